@@ -1,10 +1,10 @@
 """The loops behind every multi-hop question: rows travel along arcs, one join per hop.
 
-Several hops run as one query before their result is saved to the shared folder, which bounds both the
+Several hops run as one query, a *step*, before their result is saved to the shared folder. That bounds both the
 size of a plan and the work that a lost executor repeats. Only counters ever leave the cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -12,32 +12,49 @@ from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import record
 from rillmap.operators.relational import union_all
-from rillmap.operators.skew import HOT_KEY_ROWS, Salting
+from rillmap.operators.skew import Salting
 from rillmap.sources.scratch import saved_step
 
 HOPS_PER_STEP = 5
 
+# Arcs are broadcast only if they are measured to take no more than this.
+BROADCAST_BYTES = 32 * 2**20
+
 
 class Router:
-    """Arcs `(tail, head)` made ready to be joined again and again. The arcs of a hub are salted."""
+    """Arcs `(tail, head)` made ready to be joined again and again: broadcast if small, else with salted hubs."""
 
     def __init__(self, arcs: DataFrame) -> None:
-        arcs, measured = saved_step(arcs.select("tail", "head"), size=F.count("*"))
-        self._salting = Salting.measure(arcs, "tail") if measured["size"] > HOT_KEY_ROWS else Salting({})
-        self._arcs = arcs.withColumn("arc_salt", self._salting.one_salt(F.col("tail")))
-
-    def forward(self, rows: DataFrame, **changes: Column) -> DataFrame:
-        """Send a copy of each `fresh` row along every arc that leaves its `node`.
-
-        The copies are fresh and have `changes` applied; the rows themselves stay, no longer fresh and
-        possibly repeated. Keeping both in one join, rather than a union, keeps the plan of many hops linear.
+        size = F.expr("coalesce(sum(octet_length(string(tail)) + octet_length(string(head)) + 16), 0)")
+        arcs, measured = saved_step(arcs.select("tail", "head"), bytes=size)
+        self.is_broadcast = measured["bytes"] <= BROADCAST_BYTES
+        if self.is_broadcast:
+            self._arcs = F.broadcast(arcs)
+        else:
+            self._salting = Salting.measure(arcs, "tail")
+            self._arcs = arcs.withColumn("arc_salt", self._salting.one_salt(F.col("tail")))
+
+    def advance(self, rows: DataFrame, hops: int, merged: Sequence[Column], **changes: Column) -> DataFrame:
+        """`hops` times over, send a copy of each `fresh` row along every arc that leaves its `node`.
+
+        The copies are fresh and have `changes` applied. The rows themselves stay, no longer fresh and possibly
+        repeated. All rows of one `node`, and `seed` if there is one, then become one by the aggregates `merged`.
+        Keeping rows and copies in one join, rather than a union, keeps the plan of many hops linear.
         """
-        same = {name: name for name in rows.columns}
+        seed = [name for name in rows.columns if name == "seed"]
+        same = {name: name for name in rows.columns if name != "seed"}
         stayed = record(**{**same, "fresh": F.lit(False)})
         moved = record(**{**same, "fresh": F.lit(True), "node": "head", **changes})
+        both = F.inline(F.nvl2("head", F.array(stayed, moved), F.array(stayed)))
+        for _ in range(hops):
+            rows = self._with_leaving_arcs(rows).select(*seed, both).groupBy(*seed, "node").agg(*merged)
+        return rows
+
+    def _with_leaving_arcs(self, rows: DataFrame) -> DataFrame:
+        if self.is_broadcast:
+            return rows.join(self._arcs, F.expr("fresh AND node = tail"), "left")
         salted = rows.withColumn("salt", self._salting.every_salt(F.expr("IF(fresh, node, NULL)")))
-        met = salted.join(self._arcs, F.expr("fresh AND node = tail AND salt = arc_salt"), "left")
-        return met.select(F.inline(F.array(stayed, moved))).where("node IS NOT NULL")
+        return salted.join(self._arcs, F.expr("fresh AND node = tail AND salt = arc_salt"), "left")
 
 
 def walk(arcs: DataFrame, starts: DataFrame, max_hops: int | None = None, label: Column | None = None) -> DataFrame:
@@ -53,17 +70,20 @@ def walk(arcs: DataFrame, starts: DataFrame, max_hops: int | None = None, label:
     if label is not None:
         changes["label"] = label
         nearest.append(F.expr("coalesce(min(IF(fresh, NULL, label)), min(label)) AS label"))
+    # Over broadcast arcs a seed's rows can stay in one partition, so hops need no shuffle and steps can be longer.
+    stride = 2 * HOPS_PER_STEP if router.is_broadcast else HOPS_PER_STEP
 
     frontier = starts.selectExpr("*", "0 AS hop", "true AS fresh")
     visited: list[DataFrame] = []
-    for done in count(step=HOPS_PER_STEP):
-        hops = HOPS_PER_STEP if max_hops is None else min(HOPS_PER_STEP, max_hops - done)
-        for _ in range(hops):
-            frontier = router.forward(frontier, **changes).groupBy("seed", "node").agg(*nearest)
+    for done in count(step=stride):
+        if router.is_broadcast:
+            frontier = frontier.repartition(starts.sparkSession.sparkContext.defaultParallelism, "seed")
+        hops = stride if max_hops is None else min(stride, max_hops - done)
+        reached = router.advance(frontier, hops, nearest, **changes)
         # A path through a node of an earlier step is never a shortest one, so it is enough to drop these now.
         if visited:
-            frontier = frontier.join(union_all(visited), ["seed", "node"], "anti")
-        found, measured = saved_step(frontier, open=F.count_if("fresh"))
+            reached = reached.join(union_all(visited), ["seed", "node"], "anti")
+        found, measured = saved_step(reached, open=F.count_if("fresh"))
         visited.append(found)
         frontier = found.where("fresh")
         if not measured["open"] or done + hops == max_hops:
@@ -89,21 +109,13 @@ def spread(
     """
     router = Router(arcs)
     merged = [combine("value").alias("value"), F.expr("bool_or(fresh) AS fresh")]
+    still_fresh = (F.col("fresh") & (summary("value") != F.col("before"))).alias("fresh")
     state = values.selectExpr("node", "value", "true AS fresh")
     while True:
-        moving = state.where("fresh")
-        for _ in range(HOPS_PER_STEP - 1):
-            moving = router.forward(moving).groupBy("node").agg(*merged)
-        before = state.select("node", "value", F.lit(False).alias("fresh"), summary("value").alias("before"))
-        after = (
-            union_all([before, router.forward(moving)])
-            .groupBy("node")
-            .agg(*merged, F.max("before").alias("before"))
-        )
-        still_fresh = F.col("fresh") & (summary("value") != F.col("before"))
-        state, measured = saved_step(
-            after.select("node", "value", still_fresh.alias("fresh")), open=F.count_if("fresh")
-        )
+        before = state.select("node", "value", F.expr("false AS fresh"), summary("value").alias("before"))
+        moved = router.advance(state.where("fresh"), HOPS_PER_STEP, merged)
+        after = union_all([before, moved]).groupBy("node").agg(*merged, F.expr("max(before) AS before"))
+        state, measured = saved_step(after.select("node", "value", still_fresh), open=F.count_if("fresh"))
         if not measured["open"]:
             return state.drop("fresh")
 
@@ -119,10 +131,10 @@ def longest_paths(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     pending = nodes.selectExpr("node", "0 AS depth", "true AS fresh")
     settled = []
     for hops in count(HOPS_PER_STEP, HOPS_PER_STEP):
-        for _ in range(HOPS_PER_STEP):
-            pending = router.forward(pending, depth=F.expr("depth + 1")).groupBy("node").agg(*deepest)
         step, measured = saved_step(
-            pending, open=F.count_if("fresh"), shrunk_by=F.expr(f"count_if(depth = {hops - 1})")
+            router.advance(pending, HOPS_PER_STEP, deepest, depth=F.expr("depth + 1")),
+            open=F.count_if("fresh"),
+            shrunk_by=F.expr(f"count_if(depth = {hops - 1})"),
         )
         settled.append(step.where("NOT fresh").drop("fresh"))
         pending = step.where("fresh")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.model import Graph
-from rillmap.operators.graph.propagation import longest_paths, spread
+from rillmap.operators.graph.propagation import HOPS_PER_STEP, longest_paths, spread
 from rillmap.operators.graph.topology import Topology, and_its_mirror, unmirrored, with_mirror_image
 from rillmap.operators.relational import union_all
-from rillmap.sources.scratch import saved_step
+from rillmap.sources.scratch import checkpointed, saved_step
 
 
 def flow_components(graph: Graph) -> DataFrame:
@@ -72,32 +72,37 @@ def _loops(arcs: DataFrame) -> DataFrame:
     vertices that disagree can go. Where the two are the same vertex, a component is found.
     """
     found = []
-    arcs, _ = saved_step(arcs.select("tail", "head"), size=F.count("*"))
     while True:
-        inner, measured = saved_step(_arcs_with_equal_bounds(arcs), open=F.expr("count_if(above != below)"))
+        inner, measured = saved_step(
+            _arcs_with_equal_bounds(_between_cycles(arcs)), open=F.expr("count_if(above != below)")
+        )
         found.append(inner.where("above = below").selectExpr("tail AS node", "above AS root"))
+        arcs = inner.where("above != below")
         if not measured["open"]:
-            break
-        arcs, measured = saved_step(_between_cycles(inner.where("above != below")), size=F.count("*"))
-        if not measured["size"]:
-            break
-    return union_all(found).distinct()
-
-
-def _ends_and_mirrors(arcs: DataFrame) -> DataFrame:
-    ends = arcs.selectExpr("explode(array(tail, head)) AS vertex").distinct()
-    return ends.withColumn("node", and_its_mirror("vertex"))
+            return union_all(found).distinct()
 
 
 def _between_cycles(arcs: DataFrame) -> DataFrame:
-    """The arcs with a cycle both above and below them. No other arc can lie on one."""
-    endless = longest_paths(with_mirror_image(arcs), _ends_and_mirrors(arcs)).where("depth IS NULL")
-    fed = arcs.join(endless.selectExpr("node AS tail"), "tail", "semi")
-    return fed.join(endless.selectExpr("~node AS head"), "head", "semi").select("tail", "head")
+    """Peel off the vertices that lack an arc in or an arc out, until none does. No cycle loses an arc."""
+    sides, _ = saved_step(
+        arcs.selectExpr("stack(2, head, tail, true, tail, head, false) AS (vertex, node, incoming)"), size=F.count("*")
+    )
+    left, before = sides.select("node").distinct(), None
+    while True:
+        for _ in range(HOPS_PER_STEP):
+            linked = left.join(sides, "node").groupBy("vertex")
+            left = linked.agg(F.expr("min(incoming) < max(incoming)")).toDF("node", "both_ways").where("both_ways")
+        left, after = saved_step(left, size=F.count("*"))
+        if after == before or not after["size"]:
+            break
+        before = after
+    kept = sides.where("incoming").join(left, "node", "semi").join(left.selectExpr("node AS vertex"), "vertex", "semi")
+    return checkpointed(kept.selectExpr("node AS tail", "vertex AS head"))
 
 
 def _arcs_with_equal_bounds(arcs: DataFrame) -> DataFrame:
-    least = spread(with_mirror_image(arcs), _ends_and_mirrors(arcs).withColumnRenamed("vertex", "value"), F.min)
+    vertices = arcs.selectExpr("tail AS value").distinct()
+    least = spread(with_mirror_image(arcs), vertices.withColumn("node", and_its_mirror("value")), F.min)
     bounds = least.groupBy(unmirrored("node")).agg(
         F.expr("min(IF(node >= 0, value, NULL))"), F.expr("min(IF(node < 0, value, NULL))")
     )

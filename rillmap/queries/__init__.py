@@ -3,3 +3,23 @@
 They run the operators and jobs with fixed settings, and show how those fit together. A query over a job lets the
 job write into a new folder under `spark.checkpoint.dir`, and answers from what was written.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rillmap.queries import analysis, changes, enrichment, events, extraction, graph, maintenance, publication, shop
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    modules = (extraction, maintenance, enrichment, graph, analysis, events, publication, changes, shop)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -56,6 +56,7 @@ SCHEMAS = {
         customer_id STRING, customer_name STRING, email STRING, country STRING, signup_date DATE,
         {_RECORD_METADATA}""",
 }
+_DOCUMENT_TABLES = ("poll_pages", "graph_files", "run_events", "audit_messages")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,7 +66,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table against its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return _dealt_out(rows) if name in _DOCUMENT_TABLES and _is_small(rows) else rows
 
 
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,4 +81,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only through a glob; the same glob also matches a folder.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    rows = reader.parquet(table_path(folder, f"{{{name}}}"))
+    is_few_documents = name in _DOCUMENT_TABLES and _is_small(read_optional_table(spark, folder, name))
+    return _dealt_out(rows) if is_few_documents else rows
+
+
+def _is_small(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _dealt_out(documents: DataFrame) -> DataFrame:
+    """Parsing JSON costs far more than moving it, so documents in too few files to occupy all cores are shuffled."""
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, documents.columns[0])
