@@ -27,9 +27,11 @@ def _sole_value(envelope: Column) -> Column:
     return F.when(envelope["closed"] & F.isnull(envelope["corrupt"]) & (F.size(found) == 1), F.get(found, 0))
 
 
-def attribute(key: str) -> Column:
-    """One member of the `attributes` column as text; null if it is absent or JSON null."""
-    return parse_document("attributes", f"STRUCT<`{key}` STRING>")[key]
+def attribute(key: str, data_type: str = "STRING") -> Column:
+    """One member of the `attributes` column, by default as text; null if it is absent or JSON null."""
+    # Most nodes lack most attributes. Unless a key is written with escapes, a text search tells that sooner.
+    may_have_key = F.expr(rf"""contains(attributes, '"{key}"') OR contains(attributes, r'\u00')""")
+    return F.when(may_have_key, parse_document("attributes", f"STRUCT<`{key}` {data_type}>")[key])
 
 
 def first_attribute(*keys: str) -> Column:

@@ -3,21 +3,14 @@
 Only the outermost SELECTs are read. A subquery or CTE is taken to pass on the columns of the tables inside it.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import record
-from rillmap.functions.sql_text import (
-    ANY_CASE,
-    QUOTED_PART,
-    TABLE_NAME,
-    WINDOW_FUNCTIONS,
-    all_matches,
-    read_tables,
-    unqualified,
-)
+from rillmap.functions.sql_text import ANY_CASE, QUOTED_PART, TABLE_NAME, WINDOW_FUNCTIONS, all_matches, unquoted
 from rillmap.functions.text import ColumnOrName, filled, strip
 
 _MAX_NESTING = 16
@@ -44,7 +37,7 @@ _SIMPLIFICATIONS = (
     (r"\b((?:SUBSTRING|TRIM|OVERLAY)\s*\([^()]*?|DISTINCT\s+)\bFROM\b", "$1 +"),
     (r"\bINTERVAL\s+\w+", ""),
 )
-_RELATION = rf"\b(?:FROM|JOIN)\s+({TABLE_NAME})(?:\s+(?:AS\s+)?+(?!(?:{_NOT_ALIASES})\b)({_IDENTIFIER}))?"
+_RELATION = rf"\b(?:FROM|JOIN)\s+(?!\()({TABLE_NAME})(?:\s+(?:AS\s+)?+(?!(?:{_NOT_ALIASES})\b)({_IDENTIFIER}))?"
 _ITEM = rf"((?:{QUOTED_PART}|\({_BALANCED}\)|[^,])++)"
 _ALIAS = rf"\bAS\s+({_IDENTIFIER})\s*\z"
 _COLUMN = rf"(?<![\w.`\"])(?:({_IDENTIFIER})\.|(?!(?:{_NOT_COLUMNS})\b))({_IDENTIFIER}|\*\z)(?!\s*\()"
@@ -62,22 +55,24 @@ def outer_selects(sql: ColumnOrName) -> Column:
     return all_matches(outer, r"(?s)\bSELECT\b(?:\s+DISTINCT\b)?(.*?)(?=\bSELECT\b|\z)")
 
 
-def relations(select: ColumnOrName, sql: ColumnOrName) -> Column:
-    """`(alias, table_name)` for each table that one SELECT of the statement draws on. Aliases are in lower case."""
-    derived = F.array_append(
-        F.transform(all_matches(sql, rf"({_IDENTIFIER})\s+AS\s*(?={_SUBQUERY})"), unqualified), _SUBQUERY_NAME
-    )
-    inner_tables = F.array_except(read_tables(F.array_join(all_matches(sql, f"({_SUBQUERY})"), " ")), derived)
+def relations(select: ColumnOrName, sql: ColumnOrName, table_of: Callable[[Column], Column]) -> Column:
+    """`(alias, table_name)` for each table that one SELECT of the statement draws on. Aliases are in lower case.
+
+    `table_of` turns a name as it is written into the name of a table, which depends on the dialect.
+    """
+    cte_names = F.transform(all_matches(sql, rf"(?:\bWITH\s|,)\s*({_IDENTIFIER})\s+AS\s*(?={_SUBQUERY})"), unquoted)
+    derived = F.array_append(cte_names, _SUBQUERY_NAME)
+    subqueries = F.array_join(all_matches(sql, f"({_SUBQUERY})"), " ")
+    inner_tables = F.array_except(F.transform(all_matches(subqueries, _RELATION), table_of), derived)
 
     def tables_behind(name: Column, alias: Column) -> Column:
-        table = unqualified(name)
-        known_as = F.lower(F.coalesce(filled(unqualified(alias)), table))
+        table = table_of(name)
+        known_as = F.lower(F.coalesce(filled(unquoted(alias)), table))
         tables = F.when(F.array_contains(derived, table), inner_tables).otherwise(F.array(table))
         return F.transform(tables, lambda table_name: record(alias=known_as, table_name=table_name))
 
-    return F.array_distinct(
-        F.flatten(F.zip_with(all_matches(select, _RELATION, 1), all_matches(select, _RELATION, 2), tables_behind))
-    )
+    names, aliases = all_matches(select, _RELATION, 1), all_matches(select, _RELATION, 2)
+    return F.array_distinct(F.flatten(F.zip_with(names, aliases, tables_behind)))
 
 
 def select_items(select: ColumnOrName) -> Column:
@@ -89,11 +84,11 @@ def select_items(select: ColumnOrName) -> Column:
             all_matches(expression, _COLUMN, 1),
             all_matches(expression, _COLUMN, 2),
             lambda qualifier, name: record(
-                qualifier=filled(F.lower(unqualified(qualifier))), column_name=unqualified(name)
+                qualifier=filled(F.lower(unquoted(qualifier))), column_name=unquoted(name)
             ),
         )
         return record(
-            item_alias=filled(unqualified(F.regexp_extract(text, ANY_CASE + _ALIAS, 1))),
+            item_alias=filled(unquoted(F.regexp_extract(text, ANY_CASE + _ALIAS, 1))),
             is_plain=F.rlike(expression, F.lit(ANY_CASE + _PLAIN_COLUMN)),
             columns=columns,
         )

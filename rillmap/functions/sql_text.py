@@ -35,9 +35,14 @@ def all_matches(sql: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return listed(F.regexp_extract_all(sql, F.lit(ANY_CASE + pattern), group))
 
 
+def unquoted(name: ColumnOrName) -> Column:
+    """A name without the quotes around it."""
+    return F.regexp_replace(name, r'(?s)\A([`"])(.*)\1\z', "$2")
+
+
 def unqualified(name: ColumnOrName) -> Column:
     """The last part of a dotted name, without its quotes. Dots inside quotes separate nothing."""
-    return F.regexp_replace(F.regexp_extract(name, _LAST_PART, 1), r'(?s)\A([`"])(.*)\1\z', "$2")
+    return unquoted(F.regexp_extract(name, _LAST_PART, 1))
 
 
 def _tables(names: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PLATFORM = "confluent"
@@ -66,6 +66,11 @@ class Graph:
     nodes: DataFrame
     edges: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.nodes.sparkSession
+
 
 def graph_scope(rows: DataFrame) -> list[str]:
     """The columns to add to every key so that the graphs of a collection never mix."""

@@ -1,9 +1,11 @@
 """Column-level lineage of the SQL jobs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions import select_lists
+from rillmap.functions import select_lists, sql_text
 from rillmap.functions.identifiers import platform_id
 from rillmap.operators.extract import sql_jobs
 from rillmap.operators.extract.schemas import current_schemas
@@ -20,8 +22,8 @@ def column_lineage(crawl: DataFrame) -> DataFrame:
     """
     uses = union_all(
         [
-            sql_jobs.with_flink_topic(_column_uses(_flink_outputs(crawl)), crawl),
-            sql_jobs.with_ksql_topic(_column_uses(_ksql_outputs(crawl)), crawl),
+            sql_jobs.with_flink_topic(_column_uses(_flink_outputs(crawl), sql_text.unqualified), crawl),
+            sql_jobs.with_ksql_topic(_column_uses(_ksql_outputs(crawl), sql_text.unquoted), crawl),
         ]
     )
     schemas = current_schemas(crawl).where("role = 'value' AND size(fields) > 0")
@@ -67,7 +69,7 @@ def _ksql_outputs(crawl: DataFrame) -> DataFrame:
     )
 
 
-def _column_uses(outputs: DataFrame) -> DataFrame:
+def _column_uses(outputs: DataFrame, table_of: Callable[[Column], Column]) -> DataFrame:
     """A row per select item, column in it and table that the column may come from."""
     job = ["job_id", "environment_id", "cluster_id", "target_topic_id"]
     statements = with_parsed(
@@ -76,7 +78,7 @@ def _column_uses(outputs: DataFrame) -> DataFrame:
         select_lists.simplified("sql_text"),
     )
     selects = statements.withColumn("select", F.explode(select_lists.outer_selects("sql")))
-    selects = with_parsed(selects, "relations", select_lists.relations("select", "sql"))
+    selects = with_parsed(selects, "relations", select_lists.relations("select", "sql", table_of))
     items = selects.select(
         *job, "relations", F.posexplode(select_lists.select_items("select")).alias("item_no", "item")
     )

@@ -15,6 +15,8 @@ from rillmap.operators.extract.topics import consumer_memberships
 from rillmap.operators.graph.columns import linked_schemas
 from rillmap.operators.graph.selection import catalog_tables, nodes_of_type
 from rillmap.operators.relational import aggregate, latest, union_all, with_previous
+from rillmap.operators.skew import one_to_many_left_join
+from rillmap.session import concurrently
 from rillmap.sources.scratch import checkpointed
 
 _VERSION_KEY = [*SUBJECT_KEY, "version"]
@@ -83,6 +85,14 @@ def topic_readers(crawl: DataFrame) -> DataFrame:
     return union_all([*jobs, groups])
 
 
+def broken_readers(crawl: DataFrame) -> DataFrame:
+    """Each of the `breaking_versions` beside every reader of its topic, or once if the topic has none."""
+    versions, readers = concurrently(
+        crawl.sparkSession, lambda: checkpointed(breaking_versions(crawl)), lambda: checkpointed(topic_readers(crawl))
+    )
+    return one_to_many_left_join(versions, readers, ["topic_id"])
+
+
 def schema_drift(graph: Graph, catalog_items: DataFrame) -> DataFrame:
     """The column names, in lower case, that only one of a topic's value schema and a table made from it has."""
     value_schemas = linked_schemas(graph).where(attribute("role") == "value")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillmap.model import DATA_EDGE_TYPES, Graph
 from rillmap.operators.graph.selection import nodes_of_type
-from rillmap.operators.relational import union_all, with_position
+from rillmap.operators.relational import aggregate, union_all, with_position
 from rillmap.sources.scratch import checkpointed
 
 LINK_KEY = ["group_id", "topic_id"]
@@ -81,11 +81,8 @@ def _with_appeal(topics: DataFrame, known: DataFrame) -> DataFrame:
     """Add `appeal`: the smoothed share of read topics among those whose names end in the same word."""
     topics = topics.withColumn("last_word", F.expr("coalesce(try_element_at(words, -1), '')"))
     read = known.selectExpr("topic_id", "true AS is_read").distinct()
-    appeals = (
-        topics.join(read, "topic_id", "left")
-        .groupBy("last_word")
-        .agg(F.expr("(count(is_read) + 1) / (count(*) + 2) AS appeal"))
-    )
+    appeal = F.expr("(count(is_read) + 1) / (count(*) + 2)")
+    appeals = aggregate(topics.join(read, "topic_id", "left"), ["last_word"], appeal=appeal)
     return topics.join(appeals, "last_word")
 
 

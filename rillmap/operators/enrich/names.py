@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.functions.text import filled, first_filled
+from rillmap.operators.relational import aggregate
 
 
 def stamp_names(nodes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Fill in empty environment and cluster names. A name that a node already has stays, even if outdated."""
-    environments = clusters.groupBy("environment_id").agg(F.min(filled("environment_name")).alias("listed_environment"))
+    environments = aggregate(clusters, ["environment_id"], listed_environment=F.min(filled("environment_name")))
     cluster_names = clusters.selectExpr("cluster_id", "cluster_name AS listed_cluster")
     looked_up = nodes.join(environments, "environment_id", "left").join(cluster_names, "cluster_id", "left")
     names = {f"{level}_name": _stamped(level) for level in ("environment", "cluster")}

@@ -1,6 +1,6 @@
 """One graph from the observations of all extractors."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,6 +17,8 @@ from rillmap.operators.extract.sql_jobs import observe_flink, observe_ksql
 from rillmap.operators.extract.topics import CONSOLE_URL, apply_governance, observe_topics
 from rillmap.operators.graph.merge import complete_edges, complete_nodes, merge_edges, merge_nodes
 from rillmap.operators.relational import union_all
+from rillmap.session import concurrently
+from rillmap.sources.scratch import checkpointed
 
 Extractor = Callable[[DataFrame], Graph]
 
@@ -77,7 +79,18 @@ def build_graph(crawl: DataFrame, clusters: DataFrame, as_of: datetime, extracti
         partial(observe_lake_tables, clusters=clusters),
         *extraction.custom_extractors,
     ]
-    observed = [(extractor(crawl), observation_order(phase=phase)) for phase, extractor in enumerate(extractors)]
-    nodes = merge_nodes(complete_nodes(union_all(part.nodes.select("*", order) for part, order in observed), as_of))
-    edges = merge_edges(complete_edges(union_all(part.edges.select("*", order) for part, order in observed), as_of))
-    return Graph(stamp_names(apply_governance(nodes, crawl), clusters), edges.select(*EDGE_COLUMNS))
+    parts = concurrently(crawl.sparkSession, *(partial(extractor, crawl) for extractor in extractors))
+
+    def nodes() -> DataFrame:
+        merged = merge_nodes(complete_nodes(_in_phases(part.nodes for part in parts), as_of))
+        return checkpointed(stamp_names(apply_governance(merged, crawl), clusters))
+
+    def edges() -> DataFrame:
+        merged = merge_edges(complete_edges(_in_phases(part.edges for part in parts), as_of))
+        return checkpointed(merged.select(*EDGE_COLUMNS))
+
+    return Graph(*concurrently(crawl.sparkSession, nodes, edges))
+
+
+def _in_phases(parts: Iterable[DataFrame]) -> DataFrame:
+    return union_all(part.select("*", observation_order(phase=phase)) for phase, part in enumerate(parts))

@@ -172,6 +172,12 @@ def connector_edges(listings: DataFrame) -> DataFrame:
     return _connections(listings).groupBy(EDGE_KEY).agg(F.bool_or("dead_letter").alias("dead_letter"))
 
 
+def dead_letter_topics(listings: DataFrame) -> DataFrame:
+    """`(connector_id, topic_id, topic_name)`: where each sink puts the records that it fails to deliver."""
+    dead_letters = _connections(listings).where("dead_letter")
+    return dead_letters.selectExpr("node_id AS connector_id", "dataset_id AS topic_id", "name AS topic_name").distinct()
+
+
 def connected_topics(listings: DataFrame) -> DataFrame:
     """A placeholder node for each topic that a connector names. A dead-letter topic says whose it is."""
     role = F.when(F.col("dead_letter"), json_object(role=F.lit("dlq"), for_connector="item_name"))

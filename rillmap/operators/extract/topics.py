@@ -8,7 +8,7 @@ from rillmap.functions.json_text import json_object, json_object_with_nulls, pat
 from rillmap.functions.text import filled, listed, sorted_set, template
 from rillmap.model import Graph
 from rillmap.operators.extract.crawl import named_items, platform_nodes
-from rillmap.operators.relational import aggregate, last_non_null, latest, union_all
+from rillmap.operators.relational import aggregate, distinct_keys, last_non_null, latest, union_all
 
 CONSOLE_URL = "https://console.example"
 
@@ -60,7 +60,7 @@ def _listed_memberships(crawl: DataFrame) -> DataFrame:
     )
     place = ["environment_id", "cluster_id", "topic_name"]
     per_topic = mentions.groupBy("seq", "item_name", *place).agg(F.max("lag").alias("max_lag"))
-    known = per_topic.join(_user_topics(crawl).select(place).distinct(), place, "semi")
+    known = per_topic.join(distinct_keys(_user_topics(crawl), place), place, "semi")
     has_lags = F.count("max_lag").over(Window.partitionBy("seq")) > 0
     return (
         known.withColumn("has_lags", has_lags)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.json_text import objects_in, parse_document, record
+from rillmap.functions.json_text import attribute, objects_in, record
 from rillmap.functions.text import filled, first_filled
 from rillmap.model import Graph, graph_scope
 from rillmap.operators.relational import earliest
@@ -13,7 +13,7 @@ from rillmap.sources.documents import with_parsed
 def linked_schemas(graph: Graph) -> DataFrame:
     """The `has_schema` edges that lead to a node with fields, each with those `fields(name, type, description)`."""
     scope = graph_scope(graph.nodes)
-    listed_fields = parse_document("attributes", "STRUCT<fields ARRAY<STRING>>")["fields"]
+    listed_fields = attribute("fields", "ARRAY<STRING>")
     fields = F.transform(objects_in(listed_fields, "name STRING, type STRING, description STRING, doc STRING"), _field)
     schemas = with_parsed(graph.nodes, "fields", fields).where("size(fields) > 0")
     links = graph.edges.where("edge_type = 'has_schema'")

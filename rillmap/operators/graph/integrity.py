@@ -4,24 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.model import EDGE_KEY, Graph, graph_scope
-from rillmap.sources.scratch import checkpointed
 
 
 class DanglingEdgeError(ValueError):
     """An edge has an end that is no node."""
 
 
-def _with_dangling_flag(graph: Graph) -> DataFrame:
+def dangling_edges(graph: Graph) -> DataFrame:
+    """The edges with an end that is no node."""
     scope, edges = graph_scope(graph.nodes), graph.edges
     for end in ("src", "dst"):
         known = graph.nodes.selectExpr(*scope, f"node_id AS {end}_id", f"true AS has_{end}")
         edges = edges.join(known, [*scope, f"{end}_id"], "left")
-    return edges.selectExpr(*graph.edges.columns, "has_src IS NULL OR has_dst IS NULL AS dangling")
-
-
-def dangling_edges(graph: Graph) -> DataFrame:
-    """The edges with an end that is no node."""
-    return _with_dangling_flag(graph).where("dangling").drop("dangling")
+    return edges.where("has_src IS NULL OR has_dst IS NULL").select(graph.edges.columns)
 
 
 def without_dangling(graph: Graph) -> Graph:
@@ -32,13 +27,6 @@ def without_dangling(graph: Graph) -> Graph:
     return Graph(graph.nodes, edges.select(graph.edges.columns))
 
 
-def split_off_dangling(graph: Graph) -> tuple[Graph, DataFrame]:
-    """`without_dangling` and `dangling_edges` together, computing the graph only once."""
-    nodes = checkpointed(graph.nodes)
-    edges = checkpointed(_with_dangling_flag(Graph(nodes, graph.edges)))
-    return Graph(nodes, edges.where("NOT dangling").drop("dangling")), edges.where("dangling").drop("dangling")
-
-
 def require_no_dangling(graph: Graph) -> Graph:
     """The strict counterpart of `without_dangling`: raise rather than drop."""
     for edge in dangling_edges(graph).select(EDGE_KEY).take(1):
@@ -66,3 +54,10 @@ def findings(graph: Graph) -> DataFrame:
            ) AS (finding, edge_count, holds)""",
     )
     return candidates.where("holds").select("finding", "node_id", "edge_count")
+
+
+def warnings_of(graph: Graph) -> DataFrame:
+    """`(warning, node_id, dst_id, edge_type)`: each `dropped_edge` of `without_dangling`, and each `orphan` left."""
+    orphans = findings(without_dangling(graph)).selectExpr("finding AS warning", "node_id")
+    dropped = dangling_edges(graph).selectExpr("'dropped_edge' AS warning", "src_id AS node_id", "dst_id", "edge_type")
+    return orphans.unionByName(dropped, allowMissingColumns=True)

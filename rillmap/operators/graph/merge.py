@@ -10,6 +10,7 @@ from rillmap.functions.text import comma_joined, listed, template
 from rillmap.functions.times import instant
 from rillmap.model import EDGE_COLUMNS, EDGE_KEY, NODE_COLUMNS, Graph, graph_scope, observation_order
 from rillmap.operators.relational import aggregate, last_non_null, union_all, with_position
+from rillmap.session import concurrently
 from rillmap.sources.scratch import checkpointed
 
 _ALWAYS_REPLACED = ("system_type", "node_type", "qualified_name", "display_name", "last_seen")
@@ -95,15 +96,24 @@ def merge_edges(observations: DataFrame, **tallies: Column) -> DataFrame:
     return merged.select(*keys, "first.observed.seq", "first.*", "last.*", *tallies)
 
 
-def upsert_nodes(stored: DataFrame, observations: DataFrame) -> DataFrame:
-    """The nodes that the observations touch, merged over what is stored for them."""
+def touched_rows(stored: Graph, observations: Graph, **edge_tallies: Column) -> Graph:
+    """Just the nodes and edges that the observations touch, merged over what is stored for them."""
+    nodes, edges = concurrently(
+        stored.spark,
+        lambda: _touched_nodes(stored.nodes, observations.nodes),
+        lambda: _touched_edges(stored.edges, observations.edges, **edge_tallies),
+    )
+    return Graph(nodes, edges)
+
+
+def _touched_nodes(stored: DataFrame, observations: DataFrame) -> DataFrame:
     touched = stored.join(observations.select("node_id").distinct(), "node_id", "semi")
     touched = touched.select(*NODE_COLUMNS, observation_order("0", phase=_STORED_PHASE))
     return merge_nodes(touched.unionByName(observations.select(touched.columns)))
 
 
-def upsert_edges(stored: DataFrame, observations: DataFrame, **tallies: Column) -> DataFrame:
-    """The edges that the observations touch. Stored ones keep their `seq`; new ones follow in their order."""
+def _touched_edges(stored: DataFrame, observations: DataFrame, **tallies: Column) -> DataFrame:
+    """Stored edges keep their `seq`; new ones follow in their order."""
     touched = stored.join(observations.select(EDGE_KEY).distinct(), EDGE_KEY, "semi")
     touched = touched.select("*", observation_order(phase=_STORED_PHASE))
     merged = with_position(merge_edges(union_all([touched, observations.drop("graph_id")]), **tallies), [], "observed")
@@ -114,10 +124,10 @@ def upsert_edges(stored: DataFrame, observations: DataFrame, **tallies: Column)
 
 def upsert_graph(stored: Graph, observations: Graph) -> Graph:
     """The stored graph with the observations merged in as later. Untouched rows pass through as they are."""
-    nodes = upsert_nodes(stored.nodes, observations.nodes)
-    edges = upsert_edges(stored.edges, observations.edges)
-    untouched_nodes = stored.nodes.join(observations.nodes.select("node_id").distinct(), "node_id", "anti")
-    return Graph(nodes.unionByName(untouched_nodes), edges.unionByName(remove_edges(stored.edges, edges)))
+    touched = touched_rows(stored, observations)
+    other_nodes = stored.nodes.join(observations.nodes.select("node_id").distinct(), "node_id", "anti")
+    other_edges = remove_edges(stored.edges, touched.edges)
+    return Graph(touched.nodes.unionByName(other_nodes), touched.edges.unionByName(other_edges))
 
 
 def union_graphs(base: Graph, incoming: Graph) -> Graph:

@@ -7,7 +7,7 @@ from rillmap.model import EDGE_KEY, Graph
 from rillmap.operators.graph.structure import flow_members
 from rillmap.operators.graph.topology import Topology
 from rillmap.operators.relational import union_all
-from rillmap.sources.scratch import checkpointed
+from rillmap.sources.scratch import checkpointed_graph
 
 _TOTALS = ["nodes", "edges", "node_types", "environments", "clusters", "flows"]
 _DIMENSIONS = ["node_type", "system_type", "environment_id", "cluster_id"]
@@ -19,9 +19,9 @@ def graph_statistics(graphs: Graph) -> DataFrame:
     The six totals have an empty label and are present for every graph. `by_type` and `by_system` count the
     nodes, with a row per label that occurs.
     """
-    nodes = checkpointed(graphs.nodes.select("graph_id", "node_id", *_DIMENSIONS))
-    edges = checkpointed(graphs.edges.select("graph_id", *EDGE_KEY))
-    topology = Topology.of(Graph(nodes, edges))
+    slim = Graph(graphs.nodes.select("graph_id", "node_id", *_DIMENSIONS), graphs.edges.select("graph_id", *EDGE_KEY))
+    slim = checkpointed_graph(slim)
+    nodes, edges, topology = slim.nodes, slim.edges, Topology.of(slim)
     flow_roots = topology.vertices.join(flow_members(topology).where("node = root"), F.expr("vertex = root"))
 
     by_value = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rillmap.model import Graph
 from rillmap.operators.graph.propagation import HOPS_PER_STEP, longest_paths, spread
 from rillmap.operators.graph.topology import Topology, and_its_mirror, unmirrored, with_mirror_image
-from rillmap.operators.relational import union_all
+from rillmap.operators.relational import aggregate, union_all
 from rillmap.sources.scratch import checkpointed, saved_step
 
 
@@ -55,13 +55,13 @@ def flow_members(topology: Topology) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbors of each vertex to its least neighbor."""
-    least = links.groupBy("node").min("root").toDF("root", "least")
+    least = aggregate(links, ["node"], least=F.min("root")).toDF("root", "least")
     return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbors to the least of them."""
-    least = links.groupBy("node").min("root").toDF("node", "least")
+    least = aggregate(links, ["node"], least=F.min("root"))
     return links.join(least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
@@ -90,8 +90,8 @@ def _between_cycles(arcs: DataFrame) -> DataFrame:
     left, before = sides.select("node").distinct(), None
     while True:
         for _ in range(HOPS_PER_STEP):
-            linked = left.join(sides, "node").groupBy("vertex")
-            left = linked.agg(F.expr("min(incoming) < max(incoming)")).toDF("node", "both_ways").where("both_ways")
+            linked = aggregate(left.join(sides, "node"), ["vertex"], both_ways=F.expr("min(incoming) < max(incoming)"))
+            left = linked.where("both_ways").selectExpr("vertex AS node")
         left, after = saved_step(left, size=F.count("*"))
         if after == before or not after["size"]:
             break

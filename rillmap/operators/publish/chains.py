@@ -30,34 +30,28 @@ _SQL_PREVIEW_LENGTH = 80
 
 
 def upstream_chain(graph: Graph, ancestry: DataFrame, step_types: Sequence[str] = STEP_TYPES) -> DataFrame:
-    """The listed ancestors of each table, nearest first, with their SQL, connector class or fields."""
-    node_type = F.col("node_type")
+    """The listed ancestors of each table, nearest first, with their SQL, connector class or fields.
+
+    `step_json` and `step_line` spell a step out. They are made once per node, not once per table that it feeds.
+    """
     steps = nodes_of_type(graph.nodes, *step_types).withColumnRenamed("node_id", "source_id")
-    named = ancestry.select("table_id", "source_id", "hop").join(
-        steps.select("source_id", "qualified_name"), "source_id"
-    )
+    names = steps.select("source_id", "qualified_name")
+    named = ancestry.select("table_id", "source_id", "hop").join(names, "source_id")
     # Ranking comes first, so that SQL and schemas are not carried through the sort.
     ranked = with_position(named, ["table_id"], "hop", "qualified_name", "source_id")
-    details = steps.join(topic_fields(graph).withColumnRenamed("node_id", "source_id"), "source_id", "left").select(
-        "source_id",
-        F.expr("IF(node_type = 'kafka_topic', 'topic', node_type) AS kind"),
-        "display_name",
-        F.when(node_type.isin(*SQL_JOB_TYPES), first_attribute("query", "sql")).alias("sql_text"),
-        F.when(
-            node_type == "connector", first_attribute("connector.class", "connector_class")
-        ).alias("connector_class"),
-        "fields",
-    )
-    return ranked.join(details, "source_id")
+    fields = topic_fields(graph).withColumnRenamed("node_id", "source_id")
+    used = steps.join(ancestry.select("source_id").distinct(), "source_id", "semi").join(fields, "source_id", "left")
+    return ranked.join(_described(used), "source_id")
 
 
-def chain_json(tables: DataFrame, chain: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """`(table_id, chain_json, hops_kept, truncated)`: each table's chain as a compact JSON array.
-
-    Under a limit in UTF-8 bytes the array holds the longest nearest-first run of whole steps that fits.
-    """
-    entry = json_object(
-        hop="hop",
+def _described(steps: DataFrame) -> DataFrame:
+    node_type = F.col("node_type")
+    details = {
+        "kind": F.expr("IF(node_type = 'kafka_topic', 'topic', node_type)"),
+        "sql_text": F.when(node_type.isin(*SQL_JOB_TYPES), first_attribute("query", "sql")),
+        "connector_class": F.when(node_type == "connector", first_attribute("connector.class", "connector_class")),
+    }
+    step_json = json_object(
         kind="kind",
         qualified_name=filled("qualified_name"),
         display_name=filled("display_name"),
@@ -65,6 +59,19 @@ def chain_json(tables: DataFrame, chain: DataFrame, max_bytes: int | None = None
         connector_class="connector_class",
         schema_fields="fields",
     )
+    name = or_empty(first_filled("qualified_name", "display_name"))
+    step_line = template("- {kind}: {name}{note}", name=name, note=_note())
+    return steps.withColumns(details).select(
+        "source_id", "display_name", *details, "fields", step_json.alias("step_json"), step_line.alias("step_line")
+    )
+
+
+def chain_json(tables: DataFrame, chain: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """`(table_id, chain_json, hops_kept, truncated)`: each table's chain as a compact JSON array.
+
+    Under a limit in UTF-8 bytes the array holds the longest nearest-first run of whole steps that fits.
+    """
+    entry = F.expr("""'{"hop":' || hop || ',' || substr(step_json, 2)""")
     entries = chain.select("table_id", "position", entry.alias("entry"))
     if max_bytes is not None:
         entries = _blank_beyond(entries, max_bytes)
@@ -93,11 +100,8 @@ def _blank_beyond(entries: DataFrame, max_bytes: int) -> DataFrame:
 
 def chain_summary(tables: DataFrame, chain: DataFrame) -> DataFrame:
     """`tables` with a `summary`: the chain as indented text, farthest step first. Empty without a chain."""
-    line = template(
-        "- {kind}: {name}{note}", name=or_empty(first_filled("qualified_name", "display_name")), note=_note()
-    )
     steps = aggregate(
-        chain.select(F.col("table_id").alias("node_id"), "hop", "position", line.alias("line")),
+        chain.selectExpr("table_id AS node_id", "hop", "position", "step_line AS line"),
         ["node_id"],
         farthest=F.max("hop"),
         steps=F.expr("sort_array(collect_list(struct(-hop AS nearness, position, line)))"),

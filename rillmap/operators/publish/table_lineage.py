@@ -58,15 +58,19 @@ class TableLineage:
         return cls(tables, ancestry, checkpointed(upstream_chain(graph, ancestry)))
 
 
-def ancestor_rows(lineage: TableLineage, as_of: datetime) -> DataFrame:
-    """A queryable row per table and ancestor, each with the table's whole chain. Needs the connecting edges."""
+def ancestor_rows(lineage: TableLineage, as_of: datetime, chain_bytes: int | None = None) -> DataFrame:
+    """A queryable row per table and ancestor, from a lineage with connecting edges.
+
+    Every row repeats its table's chain, so without `chain_bytes` a table's rows grow as its ancestors squared.
+    """
     tables = lineage.tables.select(
         F.col("node_id").alias("table_id"),
         F.col("qualified_name").alias("uc_table"),
         or_empty("environment_id").alias("environment_id"),
         or_empty("cluster_id").alias("cluster_id"),
     )
-    rows = lineage.ancestry.join(tables.join(chain_json(lineage.tables, lineage.chain), "table_id"), "table_id")
+    with_chains = checkpointed(tables.join(chain_json(lineage.tables, lineage.chain, chain_bytes), "table_id"))
+    rows = lineage.ancestry.join(with_chains, "table_id")
     return rows.withColumn("synced_at", instant(as_of)).selectExpr(
         "table_id",
         "source_id",

@@ -16,15 +16,21 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for aggregates of text, structs or lists.
+    """`groupBy(keys).agg(...)` with a hash of the key as its first grouping column, for two reasons.
 
-    Spark computes those by sorting, and its sort is fast only while the first eight bytes of the key tell
-    rows apart. Node ids all begin alike, so a hash of the key goes first.
+    Spark computes aggregates of text and structs by sorting, which is fast only while the first eight bytes of
+    the key tell rows apart, and node ids all begin alike. And a join on the key then shuffles this side afresh,
+    which is the only shape of join in which adaptive execution can split a hot key of the other side.
     """
     groups = rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
     return groups.agg(*(value.alias(name) for name, value in aggregates.items())).drop("key_hash")
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, fit to be joined with a table in which some of those keys are hot."""
+    return aggregate(rows, keys, size=F.count("*")).drop("size")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
     """The row of each key that sorts last by `order`, nulls lowest. Reduces before it shuffles."""
     return aggregate(rows, keys, row=F.max_by(_values(rows, keys), F.struct(*order))).select(*keys, "row.*")

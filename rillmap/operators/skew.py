@@ -1,9 +1,10 @@
-"""Salted joins.
+"""Joins that stay parallel on hot keys.
 
 Adaptive execution splits a join partition that is large going in. It cannot see one that is small going in
 and large coming out, as when many rows meet a key that has many partners. Salting covers that case.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,3 +52,12 @@ def salted_left_join(
     salted_facts = facts.withColumn("salt", salting.one_salt(F.col(key)))
     salted_lookup = lookup.withColumn("salt", salting.every_salt(F.col(key)))
     return salted_facts.join(salted_lookup, [key, "salt"], "left").drop("salt")
+
+
+def one_to_many_left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`parents.join(children, keys, "left")` where one parent may have most of the children.
+
+    Adaptive execution never splits the right side of a left join, but it does split either side of an inner one.
+    """
+    childless = parents.join(children.select(*keys).distinct(), list(keys), "anti")
+    return parents.join(children, list(keys)).unionByName(childless, allowMissingColumns=True)

@@ -5,13 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillmap.model import Graph
 from rillmap.operators.extract.assemble import Extraction, build_graph
-from rillmap.operators.graph.integrity import findings, split_off_dangling
+from rillmap.operators.graph.integrity import warnings_of, without_dangling
 from rillmap.operators.graph.selection import catalog_tables
 from rillmap.operators.graph.traversal import ancestors
-from rillmap.operators.relational import union_all
 from rillmap.plans.report import Report
+from rillmap.session import concurrently
 from rillmap.sources.graph_store import read_graph, write_graph
 from rillmap.sources.landed import read_optional_table
 from rillmap.sources.tables import replace_files
@@ -28,13 +27,16 @@ def extract_graph(
     """
     report = Report("extract")
     crawl, clusters = (read_optional_table(spark, landing, name) for name in ("crawl_items", "clusters"))
-    graph, dropped = split_off_dangling(build_graph(crawl, clusters, as_of, extraction))
-    report.count(**write_graph(graph, output))
-    per_system = graph.nodes.groupBy("system_type").count().collect()
-    report.count(**{f"nodes.{system}": nodes for system, nodes in per_system})
-    report.count(warnings=replace_files(_warnings(graph, dropped), f"{output}/warnings"))
-    if report.counts["warnings"]:
-        logger.warning("%d dropped edges and orphans are listed in %s/warnings", report.counts["warnings"], output)
+    built = build_graph(crawl, clusters, as_of, extraction)
+    written, warnings, per_system = concurrently(
+        spark,
+        lambda: write_graph(without_dangling(built), output),
+        lambda: replace_files(warnings_of(built), f"{output}/warnings"),
+        built.nodes.groupBy("system_type").count().collect,
+    )
+    report.count(**written, **{f"nodes.{system}": nodes for system, nodes in per_system}, warnings=warnings)
+    if warnings:
+        logger.warning("%d dropped edges and orphans are listed in %s/warnings", warnings, output)
     return report
 
 
@@ -56,10 +58,3 @@ def read_ancestors(spark: SparkSession, output: str) -> DataFrame:
     """The rows that `extract_and_publish` wrote."""
     schema = "table_id STRING, source_id STRING, source_type STRING, hop INT, catalog_type STRING"
     return spark.read.schema(schema).parquet(f"{output}/ancestors")
-
-
-def _warnings(graph: Graph, dropped: DataFrame) -> DataFrame:
-    orphans = findings(graph).selectExpr("finding AS warning", "node_id")
-    return union_all(
-        [orphans, dropped.selectExpr("'dropped_edge' AS warning", "src_id AS node_id", "dst_id", "edge_type")]
-    )

@@ -4,18 +4,18 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rillmap.model import GOOGLE, Graph
 from rillmap.operators.graph.selection import catalog_tables
 from rillmap.operators.graph.traversal import ancestors, ancestors_with_edges
 from rillmap.operators.openlineage.dialects import FacetAllowlist, event_pairs, normalize_namespaces, with_datasets
-from rillmap.operators.openlineage.from_graph import graph_events, platform_only
+from rillmap.operators.openlineage.from_graph import event_datasets, graph_events, platform_only
 from rillmap.operators.publish import assets, table_lineage
 from rillmap.operators.publish.chains import table_comments
 from rillmap.operators.publish.table_lineage import TableLineage
 from rillmap.operators.relational import latest
 from rillmap.plans.report import Report
+from rillmap.session import concurrently
 from rillmap.sources.run_events import wire_payload
 from rillmap.sources.scratch import checkpointed
 from rillmap.sources.tables import CatalogSchema, KeyedTable, bucket_of, replace_files
@@ -23,21 +23,34 @@ from rillmap.sources.tables import CatalogSchema, KeyedTable, bucket_of, replace
 ANCESTOR_TABLE = "lineage_ancestors"
 
 
-def publish_unity_lineage(graph: Graph, output: str, as_of: datetime, schema: CatalogSchema | None = None) -> Report:
+def publish_unity_lineage(
+    graph: Graph,
+    output: str,
+    as_of: datetime,
+    schema: CatalogSchema | None = None,
+    row_chain_bytes: int | None = None,
+) -> Report:
     """Replace the ancestor rows, `properties` and `comments` of all Unity tables that have ancestors.
 
-    The rows go to the table `lineage_ancestors` of `schema`, or without one to a folder of that name.
+    The rows go to the table `lineage_ancestors` of `schema`, or without one to a folder of that name. Each
+    repeats its table's whole chain; where a table has thousands of ancestors, limit that by `row_chain_bytes`.
     """
-    report = Report("unity")
     lineage = TableLineage.of(graph, ancestors_with_edges(graph, table_lineage.unity_tables(graph.nodes)))
-    rows = table_lineage.ancestor_rows(lineage, as_of)
-    report.count(
-        ancestor_rows=schema.replace_table(ANCESTOR_TABLE, rows) if schema else replace_files(
-            rows, f"{output}/{ANCESTOR_TABLE}"
-        ),
-        properties=replace_files(table_lineage.unity_properties(lineage, as_of), f"{output}/properties"),
-        tables_updated=replace_files(table_comments(lineage.tables, lineage.chain, as_of), f"{output}/comments"),
+
+    def write_ancestors() -> int:
+        rows = table_lineage.ancestor_rows(lineage, as_of, row_chain_bytes)
+        if schema:
+            return schema.replace_table(ANCESTOR_TABLE, rows)
+        return replace_files(rows, f"{output}/{ANCESTOR_TABLE}")
+
+    ancestor_rows, properties, comments = concurrently(
+        graph.spark,
+        write_ancestors,
+        lambda: replace_files(table_lineage.unity_properties(lineage, as_of), f"{output}/properties"),
+        lambda: replace_files(table_comments(lineage.tables, lineage.chain, as_of), f"{output}/comments"),
     )
+    report = Report("unity")
+    report.count(tables_updated=comments, ancestor_rows=ancestor_rows, properties=properties)
     return report
 
 
@@ -84,36 +97,34 @@ def publish_google_lineage(graph: Graph, catalog_items: DataFrame, output: str,
 
     `event_datasets` lists the graph node behind each dataset of each event, which the payloads do not tell.
     """
+
+    def write_events() -> int:
+        events = checkpointed(google_events(graph, as_of))
+        replace_files(event_datasets(events), f"{output}/event_datasets")
+        return _write_events(events, output)
+
     report = Report("google")
-    with report.isolating("entries"):
-        report.count(entries=publish_catalog_entries(assets.catalog_entries(graph), output))
-    events = checkpointed(google_events(graph, as_of))
-    report.count(events=_write_events(events, output))
-    sides = events.selectExpr(
-        "run_id", "job_namespace", "job_name", "stack(2, 'input', inputs, 'output', outputs) AS (role, datasets)"
-    )
-    datasets = sides.select("*", F.inline("datasets")).selectExpr(
-        "run_id",
-        "role",
-        "dataset_id",
-        "job_namespace",
-        "job_name",
-        "namespace AS dataset_namespace",
-        "name AS dataset_name",
+    concurrently(
+        graph.spark,
+        lambda: report.attempt("entries", lambda: publish_catalog_entries(assets.catalog_entries(graph), output)),
+        lambda: report.count(events=write_events()),
+        lambda: report.attempt("patches", lambda: publish_process_patches(graph, catalog_items, output)),
     )
-    replace_files(datasets.distinct(), f"{output}/event_datasets")
-    with report.isolating("patches"):
-        report.count(patches=publish_process_patches(graph, catalog_items, output))
     return report
 
 
 def publish_datazone_lineage(graph: Graph, output: str, as_of: datetime) -> Report:
     """Upsert the topics as `assets`, and replace the `events`. The events do not depend on the assets."""
+
+    def write_assets() -> int:
+        return _upsert_by(assets.datazone_assets(graph), "external_id", f"{output}/assets")
+
+    def write_events() -> int:
+        return _write_events(with_datasets(normalize_namespaces(graph_events(graph, as_of), "datazone")), output)
+
     report = Report("datazone")
-    with report.isolating("assets"):
-        report.count(assets=_upsert_by(assets.datazone_assets(graph), "external_id", f"{output}/assets"))
-    report.count(
-        events=_write_events(with_datasets(normalize_namespaces(graph_events(graph, as_of), "datazone")), output)
+    concurrently(
+        graph.spark, lambda: report.attempt("assets", write_assets), lambda: report.count(events=write_events())
     )
     return report
 

@@ -1,7 +1,7 @@
 """What a job tells its caller."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -36,6 +36,11 @@ class Report:
         if self.errors:
             raise RuntimeError(f"{self.job} failed: {self.errors}")
 
+    def attempt(self, step: str, write: Callable[[], int]) -> None:
+        """Count the rows that a step writes, or record why it failed."""
+        with self.isolating(step):
+            self.count(**{step: write()})
+
     @contextmanager
     def isolating(self, step: str) -> Iterator[None]:
         """Run a step whose failure must not stop the steps after it."""

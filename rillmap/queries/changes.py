@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmap.functions.text import comma_joined
+from rillmap.operators.changes import audit_changes, debounce, hashed_pages, poll_fingerprints
 from rillmap.queries.common import AS_OF
+from rillmap.sources.audit_log import parse_audit_messages
 from rillmap.sources.landed import read_table, stream_table
 from rillmap.sources.poll_pages import flatten_pages
 from rillmap.sources.scratch import scratch_folder
@@ -24,6 +26,17 @@ def flatten_poll_pages(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_pages(read_table(spark, folder, "poll_pages"))
 
 
+def snapshot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """For each poll, whether it succeeded, how many resources it listed, and a fingerprint of that list."""
+    return poll_fingerprints(hashed_pages(read_table(spark, folder, "poll_pages")))
+
+
+def debounce_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The bursts in the whole audit log and the kinds of change in each, to try out a cooldown before watching."""
+    bursts = debounce(audit_changes(parse_audit_messages(read_table(spark, folder, "audit_messages"))))
+    return bursts.withColumn("kinds", comma_joined("kinds"))
+
+
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A change event for each streamed poll whose resource list differs from the one before."""
     polls = PollLog(scratch_folder(spark, "polls"))

@@ -92,6 +92,11 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return activity.consumer_lag(read_graph(spark, folder))
 
 
+def query_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each ksql query is running."""
+    return activity.query_activity(read_table(spark, folder, "graph_nodes"))
+
+
 def attach_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The recent throughput of topics, connectors and Flink jobs, and of lake tables by way of their topics."""
     return measured_nodes(spark, folder).withColumn("window_hours", F.lit(LOOKBACK_HOURS))

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from rillmap.functions.json_text import present_keys
 from rillmap.functions.text import comma_joined
 from rillmap.model import EDGE_KEY, Graph
-from rillmap.operators.graph.merge import merge_edges, merge_nodes
+from rillmap.operators.graph.merge import complete_nodes, merge_edges, merge_node_fields
 from rillmap.operators.openlineage import event_log, from_graph, to_graph
 from rillmap.operators.openlineage.dialects import accepted_namespace
 from rillmap.operators.openlineage.entities import described_entities
 from rillmap.operators.openlineage.event_log import DATASET_KEY, JOB_KEY, EventFilter
 from rillmap.operators.openlineage.event_walk import SEED_KEY, event_uses, walk_events
 from rillmap.operators.relational import union_all
-from rillmap.queries.common import uploaded_observations
+from rillmap.queries.common import AS_OF, uploaded_observations
 from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_table, stream_table
 from rillmap.sources.run_events import valid_events
-from rillmap.sources.scratch import checkpointed, scratch_folder
+from rillmap.sources.scratch import checkpointed_graph, scratch_folder
 from rillmap.streaming import run_events
 from rillmap.streaming.live_graph import LiveGraph
 
@@ -145,6 +145,6 @@ def identity_events(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_view(spark: SparkSession, folder: str) -> DataFrame:
     """All named graphs as run events, limited to the platform's own nodes."""
     observed = uploaded_observations(spark, folder)
-    return from_graph.lineage_view(
-        Graph(checkpointed(merge_nodes(observed.nodes)), checkpointed(merge_edges(observed.edges)))
-    )
+    # The namespaces of the platform's nodes need no attributes, which are the costly part of a merge.
+    nodes = complete_nodes(merge_node_fields(observed.nodes), AS_OF)
+    return from_graph.lineage_view(checkpointed_graph(Graph(nodes, merge_edges(observed.edges))))

@@ -7,7 +7,9 @@ from rillmap.functions.text import comma_joined
 from rillmap.operators.analysis import column_lineage as columns
 from rillmap.operators.analysis import schema_evolution
 from rillmap.operators.extract import connectors, lake_tables, schemas, sql_jobs, topics
+from rillmap.operators.extract.assemble import build_graph
 from rillmap.operators.extract.crawl import named_items
+from rillmap.operators.graph.integrity import warnings_of
 from rillmap.plans import extract
 from rillmap.queries.common import AS_OF
 from rillmap.sources.graph_store import read_graph
@@ -42,6 +44,11 @@ def extract_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     return extract.read_ancestors(spark, output).select("table_id", "source_id", "catalog_type", "source_type", "hop")
 
 
+def extraction_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges that an extraction drops because an end was never found, and the nodes that it leaves orphaned."""
+    return warnings_of(build_graph(_crawl(spark, folder), read_table(spark, folder, "clusters"), AS_OF))
+
+
 def topic_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The user topics of every environment."""
     return topics.topic_inventory(_crawl(spark, folder))
@@ -74,6 +81,11 @@ def connector_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return connectors.connector_edges(_connector_listings(spark, folder))
 
 
+def dead_letter_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead-letter topic of each sink connector."""
+    return connectors.dead_letter_topics(_connector_listings(spark, folder))
+
+
 def warehouse_sink_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The BigQuery table that a warehouse sink fills from each of its topics."""
     tables = connectors.warehouse_sink_tables(_connector_listings(spark, folder))
@@ -136,9 +148,7 @@ def schema_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_compatibility(spark: SparkSession, folder: str) -> DataFrame:
     """The schema versions that break readers of the one before: a row per consumer of the topic, or one without."""
-    crawl = _crawl(spark, folder)
-    affected = schema_evolution.breaking_versions(crawl).join(schema_evolution.topic_readers(crawl), "topic_id", "left")
-    return affected.selectExpr(
+    return schema_evolution.broken_readers(_crawl(spark, folder)).selectExpr(
         "environment_id",
         "subject",
         "version",

@@ -7,6 +7,7 @@ from rillmap.operators.graph import selection, structure, traversal
 from rillmap.operators.graph.columns import topic_fields
 from rillmap.operators.graph.integrity import findings
 from rillmap.operators.graph.selection import NodeFilter, View
+from rillmap.operators.skew import one_to_many_left_join
 from rillmap.sources.graph_store import read_graph
 
 ACCOUNTS_TOPIC = "confluent:kafka_topic:env-core:core.accounts"
@@ -47,7 +48,8 @@ def focus_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """The neighborhood of the accounts topic within its cluster: a row per node and outgoing edge, or one without."""
     view = View(hidden_types=["consumer_group"], environment_id="env-core", cluster_id="lkc-core1")
     shown = selection.focus_subgraph(read_graph(spark, folder), ACCOUNTS_TOPIC, max_hops=5, view=view)
-    rows = shown.nodes.join(shown.edges.selectExpr("src_id AS node_id", "dst_id", "edge_type"), "node_id", "left")
+    outgoing = shown.edges.selectExpr("src_id AS node_id", "dst_id", "edge_type")
+    rows = one_to_many_left_join(shown.nodes, outgoing, ["node_id"])
     return rows.select("node_id", "dst_id", "edge_type", "node_type").fillna("")
 
 

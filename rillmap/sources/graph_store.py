@@ -9,8 +9,10 @@ from rillmap.functions.json_text import parse_document
 from rillmap.functions.text import template
 from rillmap.functions.times import JSON_TIME_OPTIONS
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, Graph, ddl
+from rillmap.session import concurrently
 from rillmap.sources.landed import read_table, table_path
-from rillmap.sources.tables import replace_files
+from rillmap.sources.scratch import checkpointed_graph
+from rillmap.sources.tables import path_exists, replace_files
 
 # Columns that go by another name in graph documents.
 DOCUMENT_NAMES = {"system_type": "system"}
@@ -23,20 +25,32 @@ def read_graph(spark: SparkSession, folder: str) -> Graph:
 
 
 def write_graph(graph: Graph, folder: str) -> dict[str, int]:
-    """Replace the graph stored in a folder and return the numbers of nodes and edges written."""
-    return {
-        "nodes": replace_files(graph.nodes.select(*NODE_COLUMNS), table_path(folder, "graph_nodes")),
-        "edges": replace_files(graph.edges.select(*EDGE_COLUMNS), table_path(folder, "graph_edges")),
-    }
+    """Replace the graph stored in a folder and return the numbers of nodes and edges written.
+
+    An earlier graph stays until the new one is fully computed, so the new one may well derive from it.
+    """
+    nodes_path, edges_path = table_path(folder, "graph_nodes"), table_path(folder, "graph_edges")
+    if path_exists(graph.spark, nodes_path):
+        graph = checkpointed_graph(graph)
+    nodes, edges = concurrently(
+        graph.spark,
+        lambda: replace_files(graph.nodes.select(*NODE_COLUMNS), nodes_path),
+        lambda: replace_files(graph.edges.select(*EDGE_COLUMNS), edges_path),
+    )
+    return {"nodes": nodes, "edges": edges}
 
 
 def write_graph_json(graph: Graph, folder: str, graph_id: str) -> dict[str, int]:
     """Replace one graph of a JSON folder, a line per node and per edge. Other graph ids stay untouched."""
     path = _json_path(folder, graph_id)
-    return {
-        "nodes": replace_files(_json_lines(graph.nodes, NODE_COLUMNS), f"{path}/nodes", "text"),
-        "edges": replace_files(_json_lines(graph.edges, EDGE_COLUMNS), f"{path}/edges", "text"),
-    }
+    if path_exists(graph.spark, path):
+        graph = checkpointed_graph(graph)
+    nodes, edges = concurrently(
+        graph.spark,
+        lambda: replace_files(_json_lines(graph.nodes, NODE_COLUMNS), f"{path}/nodes", "text"),
+        lambda: replace_files(_json_lines(graph.edges, EDGE_COLUMNS), f"{path}/edges", "text"),
+    )
+    return {"nodes": nodes, "edges": edges}
 
 
 def read_graph_json(spark: SparkSession, folder: str, graph_id: str) -> Graph:

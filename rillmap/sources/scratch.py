@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rillmap.model import Graph
+from rillmap.session import concurrently
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -26,8 +30,8 @@ def scratch_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path inside the shared folder."""
-    return f"{shared_folder(spark)}/{scratch_name(purpose)}"
+    """A new path inside the shared folder. All those of one application lie together, to be expired together."""
+    return f"{shared_folder(spark)}/rillmap/{spark.sparkContext.applicationId}/{scratch_name(purpose)}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -36,6 +40,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_graph(graph: Graph) -> Graph:
+    """`checkpointed` for both tables of a graph."""
+    actions = (partial(checkpointed, rows) for rows in (graph.nodes, graph.edges))
+    return Graph(*concurrently(graph.spark, *actions))
+
+
 def saved_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Save one step of an iteration, and compute aggregates of its rows in the same pass.
 

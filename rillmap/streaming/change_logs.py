@@ -21,7 +21,7 @@ from rillmap.operators.changes import (
     hashed_pages,
     poll_fingerprints,
 )
-from rillmap.operators.relational import latest
+from rillmap.operators.relational import distinct_keys, latest
 from rillmap.sources.tables import KeyedTable, read_or_empty
 from rillmap.streaming.sinks import append_batch, start_batches
 
@@ -55,7 +55,7 @@ class PollLog:
         spark, path = pages.sparkSession, f"{self.folder}/pages"
         append_batch(hashed_pages(pages), path, batch_id)
         all_pages = read_or_empty(spark, path, f"{_POLL}, hashes ARRAY<BIGINT>, batch_id BIGINT")
-        touched = all_pages.where(F.col("batch_id") == batch_id).select(POLL_KEY).distinct()
+        touched = distinct_keys(all_pages.where(F.col("batch_id") == batch_id), POLL_KEY)
         since = earliest_time(touched, "polled_at")
         is_recent, day = F.col("polled_at") >= since, utc_day("polled_at")
 

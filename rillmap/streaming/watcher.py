@@ -15,6 +15,7 @@ from rillmap.operators.graph.integrity import without_dangling
 from rillmap.operators.relational import union_all
 from rillmap.plans.publish import publish_to
 from rillmap.plans.report import Report
+from rillmap.session import concurrently
 from rillmap.sources.audit_log import parse_audit_messages
 from rillmap.sources.landed import read_optional_table, table_path
 from rillmap.sources.scratch import checkpointed
@@ -113,16 +114,21 @@ class Watcher:
             read_optional_table(environments.sparkSession, self.landing, name) for name in ("crawl_items", "clusters")
         )
         built = build_graph(crawl.join(environments, "environment_id", "semi"), clusters, now, self.extraction)
-        nodes = checkpointed(built.nodes)
-        edges = without_dangling(Graph(nodes, built.edges)).edges
-        edges = checkpointed(edges.join(nodes.selectExpr("node_id AS src_id", "environment_id"), "src_id"))
+        homes = built.nodes.selectExpr("node_id AS src_id", "environment_id")
+        graph = Graph(built.nodes, without_dangling(built).edges.join(homes, "src_id"))
 
-        bucket = bucket_of(["environment_id"], self.buckets)
-        for name, columns, rows in (("graph_nodes", NODE_COLUMNS, nodes), ("graph_edges", EDGE_COLUMNS, edges)):
+        def replace(name: str, columns: dict[str, str], rows: DataFrame) -> None:
             schema = ddl({**columns, "environment_id": "STRING", "bucket": "INT"})
+            bucket = bucket_of(["environment_id"], self.buckets)
             table = KeyedTable(table_path(self.folder, name), schema, ["environment_id"], "bucket")
             table.replace(environments.withColumn("bucket", bucket), rows.withColumn("bucket", bucket))
-        return Graph(nodes, edges)
+
+        concurrently(
+            graph.spark,
+            lambda: replace("graph_nodes", NODE_COLUMNS, graph.nodes),
+            lambda: replace("graph_edges", EDGE_COLUMNS, graph.edges),
+        )
+        return graph
 
 
 def _sizes(graph: Graph) -> DataFrame:

@@ -76,14 +76,19 @@ def flatten_poll_pages(estate):
             yield page.page_id, position, page.environment_id, page.cluster_id, page.kind, page.polled_at, *entry
 
 
-@answers
-def snapshot_changes(estate):
+def poll_contents(estate):
+    """The set of entries of each successful poll."""
     polls = grouped(((page.environment_id, page.kind, page.polled_at), page) for page in estate.table("poll_pages"))
-    contents = {
-        poll: {(page.cluster_id, *entry) for page in pages for entry in entries_of(page)}
+    return {
+        poll: frozenset((page.cluster_id, *entry) for page in pages for entry in entries_of(page))
         for poll, pages in polls.items()
         if None not in map(entries_of, pages)
     }
+
+
+@answers
+def snapshot_changes(estate):
+    contents = poll_contents(estate)
     for before, after in pairwise(sorted(contents)):
         if before[:2] == after[:2] and contents[before] != contents[after]:
             yield *after, before[2], f"poll.{after[1]}.Changed", len(contents[after])
@@ -116,3 +121,13 @@ def watch_audit_log(estate):
 def watch_polls(estate):
     changes = [(environment, time, kind) for environment, kind, time, *_ in snapshot_changes(estate)]
     return [(*head, kinds, *size) for head, kinds, size in refreshes(estate, changes)]
+
+
+@answers
+def debounce_changes(estate):
+    def kind(method):
+        listed = RELEVANT.match(method)[0]
+        return f"{listed}*" if listed.endswith(".") else listed
+
+    changes = [(row[6], row[2], kind(row[3])) for row in audit_events(estate) if row[8]]
+    return [(*head, kinds) for head, kinds, _ in refreshes(estate, changes)]

@@ -6,6 +6,7 @@ from functools import cache
 from itertools import pairwise
 
 from tests.brute_force.estate import (
+    AS_OF,
     answers,
     compact,
     distances,
@@ -288,7 +289,7 @@ def schema_changes(estate):
 
 @cache
 def extracted(estate):
-    """The node ids and the kept edges of the whole estate."""
+    """The node ids, the kept edges and the dropped edges of the whole estate."""
     edges = {edge[:3] for edge in connector_lineage(estate) + ksql_lineage(estate) + flink_lineage(estate)}
     edges |= {(*row[:2], "produces") for row in warehouse_sink_tables(estate)}
     nodes = {end for edge in edges for end in edge[:2]}
@@ -300,9 +301,10 @@ def extracted(estate):
     nodes |= {lake_id for _, _, lake_id in lake_listings(estate)} | {row[1] for row in catalog_table_lineage(estate)}
     edges |= {(id_in(i, "kafka_topic", topic), lake_id, "materializes") for i, topic, lake_id in lake_listings(estate)}
     edges |= {(*row[:2], "materializes") for row in catalog_table_lineage(estate)}
-    edges |= {(row[4], row[0], "has_schema") for row in schema_lineage(estate)}
+    edges |= {(row[4], row[0], "has_schema") for row in schema_lineage(estate) if row[4]}
     edges |= {(*row[:2], "member_of") for row in consumer_memberships(estate)}
-    return nodes, [edge for edge in edges if edge[0] in nodes and edge[1] in nodes]
+    kept = {edge for edge in edges if edge[0] in nodes and edge[1] in nodes}
+    return nodes, kept, edges - kept
 
 
 def type_in(node_id):
@@ -312,16 +314,39 @@ def type_in(node_id):
 
 @answers
 def extract_graph(estate):
-    nodes, edges = extracted(estate)
+    nodes, edges, _ = extracted(estate)
     leaving, arriving = Counter(edge[0] for edge in edges), Counter(edge[1] for edge in edges)
     return [(node, type_in(node), node.split(":")[2], arriving[node], leaving[node]) for node in nodes]
 
 
 @answers
 def extract_and_publish(estate):
-    nodes, edges = extracted(estate)
+    nodes, edges, _ = extracted(estate)
     predecessors = grouped((dst, src) for src, dst, _ in edges)
     for table in nodes:
         if catalog_type := TABLE_TYPES.get(table.split(":")[1]):
             found = distances(predecessors, [table], 10).items()
             yield from ((table, source, catalog_type, type_in(source), hop) for source, hop in found if hop)
+
+
+@answers
+def extraction_warnings(estate):
+    nodes, kept, dropped = extracted(estate)
+    orphans = nodes - {end for edge in kept for end in edge[:2]}
+    return [("orphan", node, None, None) for node in orphans] + [("dropped_edge", *edge) for edge in dropped]
+
+
+@answers
+def dead_letter_lineage(estate):
+    edges = [edge for edge in connector_lineage(estate) if edge[3]]
+    return [(connector, topic, topic.split(":", 3)[3]) for connector, topic, *_ in edges]
+
+
+@answers
+def union_graphs(estate):
+    crawled_ids, stored = extracted(estate)[0], estate.nodes
+    for node in crawled_ids:
+        yield node, type_in(node), stored[node].first_seen if node in stored else AS_OF, AS_OF
+    yield from (
+        (n.node_id, n.node_type, n.first_seen, n.last_seen) for n in stored.values() if n.node_id not in crawled_ids
+    )

@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 
 from rillmap.queries.sql import read_sql
-from rillmap.sources.landed import SCHEMAS, table_path
 
 
 def rows_of(result):
@@ -40,9 +39,8 @@ def sql_answer(query, folder):
     """The column names and rows that DuckDB gives for a query's SQL."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         answer = connection.sql(read_sql(query))
         return list(answer.columns), answer.fetchall()

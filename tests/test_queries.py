@@ -14,6 +14,7 @@ TESTED_BY_THEIR_LAWS = {
     "column_lineage",
     "impact_size_estimate",
     "schema_compatibility",
+    "snapshot_fingerprints",
     "suggest_memberships",
     "throughput_profile",
 }
