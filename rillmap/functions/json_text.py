@@ -19,12 +19,8 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
         f"found ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING",
         _STRICT,
     )
-    return F.get(F.transform(F.array(envelope), _sole_value), 0)
-
-
-def _sole_value(envelope: Column) -> Column:
-    found = envelope["found"]
-    return F.when(envelope["closed"] & F.isnull(envelope["corrupt"]) & (F.size(found) == 1), F.get(found, 0))
+    sole_value = F.expr("e -> IF(e.closed AND e.corrupt IS NULL AND size(e.found) = 1, e.found[0], NULL)")
+    return F.get(F.call_function("transform", F.array(envelope), sole_value), 0)
 
 
 def attribute(key: str, data_type: str = "STRING") -> Column:

@@ -1,19 +1,16 @@
 """Whether each node is at work, and how much it moves."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import attribute
 from rillmap.functions.text import after_last, or_empty
 from rillmap.model import Graph
-from rillmap.operators.enrich.catalog_details import catalog_freshness
 from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.relational import earliest, latest, union_all
-from rillmap.operators.telemetry import COUNTERS, throughput
+from rillmap.operators.telemetry import COUNTERS
 
-FIGURES = (*COUNTERS, "total_lag", "active", "window_hours")
+FIGURES = (*COUNTERS, "total_lag", "active")
 
 # The states in which a consumer group, and in which a ksql query, counts as active.
 _ACTIVE_GROUP_STATES = ("STABLE", "Stable")
@@ -88,17 +85,13 @@ def query_activity(nodes: DataFrame) -> DataFrame:
     return nodes_of_type(nodes, "ksqldb_query").select("node_id", active.alias("active"))
 
 
-def node_activity(
-    graph: Graph, catalog_items: DataFrame, points: DataFrame, as_of: datetime, lookback_hours: int = 1
-) -> DataFrame:
-    """`node_id` and the `FIGURES` that apply, for every node whose activity is known by any of the rules."""
-    freshness = catalog_freshness(graph.nodes, catalog_items, as_of, lookback_hours).where("active IS NOT NULL")
-    figures = [
-        node_throughput(graph, throughput(points, as_of, lookback_hours)).drop("node_type"),
-        consumer_lag(graph),
-        freshness.selectExpr(
-            "node_id", "double(row_count) AS received_records", "double(byte_count) AS received_bytes", "active"
-        ),
-        query_activity(graph.nodes),
-    ]
-    return union_all(figures).withColumn("window_hours", F.lit(lookback_hours))
+def platform_activity(graph: Graph, summary: DataFrame) -> DataFrame:
+    """`node_id` and the `FIGURES` that apply, for every node of the platform whose activity is known."""
+    return union_all([node_throughput(graph, summary), consumer_lag(graph), query_activity(graph.nodes)])
+
+
+def table_activity(freshness: DataFrame) -> DataFrame:
+    """The same for catalog tables, from their `catalog_freshness`."""
+    return freshness.where("active IS NOT NULL").selectExpr(
+        "node_id", "double(row_count) AS received_records", "double(byte_count) AS received_bytes", "active"
+    )

@@ -15,54 +15,51 @@ from rillmap.operators.enrich.warehouse_queries import discover_warehouse_querie
 from rillmap.operators.graph.merge import complete_edges, complete_nodes, remove_edges
 from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.relational import earliest, union_all
-from rillmap.sources.scratch import checkpointed
+from rillmap.session import concurrently
+from rillmap.sources.scratch import checkpointed, checkpointed_graph
 
 METRICS_PREFIX = "metrics_"
 
 
-def with_catalog_data(graph: Graph, catalog_items: DataFrame, as_of: datetime) -> Graph:
-    """Add derived Unity tables and notebooks, then describe every table and notebook that a catalog knows.
+def with_catalog_data(graph: Graph, catalog_items: DataFrame, as_of: datetime) -> tuple[Graph, DataFrame]:
+    """The graph with derived tables, notebooks, warehouse queries and metadata; and the nodes that were looked up.
 
-    A direct edge between two tables gives way to the notebook that explains it.
+    A direct edge between two tables gives way to the notebook that explains it. Tables known only as the target
+    of a warehouse query are placeholders, and are not looked up.
     """
     links = table_links(catalog_items)
-    found = discover_unity_lineage(graph.nodes, links)
-    extended = _extended(Graph(graph.nodes, remove_edges(graph.edges, explained_edges(graph, links))), found, as_of)
-    patches = union_all(
-        [
-            metadata_patches(extended.nodes, catalog_items),
-            notebook_patches(_notebooks_with_first_job(graph.nodes, found.nodes), catalog_items),
-        ]
+    unity, warehouse, explained = concurrently(
+        graph.spark,
+        lambda: checkpointed_graph(discover_unity_lineage(graph.nodes, links)),
+        lambda: checkpointed_graph(discover_warehouse_queries(graph.nodes, catalog_items)),
+        lambda: checkpointed(explained_edges(graph, links)),
     )
-    nodes = extended.nodes.join(patches, "node_id", "left").withColumns(
-        {"attributes": patched("attributes", "patch"), "display_name": F.coalesce("new_name", "display_name")}
-    )
-    return Graph(checkpointed(nodes.select(graph.nodes.columns)), extended.edges)
 
+    def not_stored(found: Graph) -> DataFrame:
+        return complete_nodes(found.nodes.join(graph.nodes, "node_id", "anti"), as_of)
 
-def with_warehouse_queries(graph: Graph, catalog_items: DataFrame, as_of: datetime) -> Graph:
-    """Add the BigQuery queries that read the graph's tables, and the tables that they write."""
-    return _extended(graph, discover_warehouse_queries(graph.nodes, catalog_items), as_of)
+    looked_up = graph.nodes.unionByName(not_stored(unity))
+    notebooks = _notebooks_with_first_job(graph.nodes, unity.nodes)
+    patches = union_all([metadata_patches(looked_up, catalog_items), notebook_patches(notebooks, catalog_items)])
+    described = looked_up.join(checkpointed(patches), "node_id", "left").withColumns(
+        {"attributes": patched("attributes", "patch"), "display_name": F.coalesce("new_name", "display_name")}
+    )
+    nodes = described.select(graph.nodes.columns).unionByName(not_stored(warehouse))
+    new_edges = complete_edges(remove_edges(unity.edges.unionByName(warehouse.edges), graph.edges), as_of)
+    return Graph(nodes, remove_edges(graph.edges, explained).unionByName(new_edges)), looked_up
 
 
-def with_activity(graph: Graph, activity: DataFrame) -> Graph:
-    """Set the `metrics_*` attributes from `node_activity`, dropping those of an earlier enrichment."""
-    patch = json_object(**{METRICS_PREFIX + figure: figure for figure in FIGURES})
+def with_activity(graph: Graph, activity: DataFrame, lookback_hours: int) -> Graph:
+    """Set the `metrics_*` attributes from a table of figures per node, dropping those of an earlier enrichment."""
+    figures = {**{figure: figure for figure in FIGURES}, "window_hours": F.lit(lookback_hours)}
+    patch = json_object(**{METRICS_PREFIX + name: value for name, value in figures.items()})
     others = F.map_filter(typed_members("attributes"), lambda key, _: ~key.startswith(METRICS_PREFIX))
     cleared = F.when(F.col("attributes").contains(METRICS_PREFIX), F.to_json(others)).otherwise(F.col("attributes"))
-    nodes = graph.nodes.withColumn("attributes", cleared).join(
-        activity.select("node_id", patch.alias("patch")), "node_id", "left"
-    )
+    patches = activity.select("node_id", patch.alias("patch"))
+    nodes = graph.nodes.withColumn("attributes", cleared).join(patches, "node_id", "left")
     return Graph(nodes.withColumn("attributes", patched("attributes", "patch")).drop("patch"), graph.edges)
 
 
-def _extended(graph: Graph, found: Graph, as_of: datetime) -> Graph:
-    """The graph plus the found nodes and edges that it lacks. What is stored stays as it is."""
-    new_nodes = complete_nodes(found.nodes.join(graph.nodes, "node_id", "anti"), as_of)
-    new_edges = complete_edges(remove_edges(found.edges, graph.edges), as_of)
-    return Graph(graph.nodes.unionByName(checkpointed(new_nodes)), graph.edges.unionByName(new_edges))
-
-
 def _notebooks_with_first_job(stored: DataFrame, found: DataFrame) -> DataFrame:
     """A stored job id sticks; a newly credited one only fills a gap."""
     both = union_all([stored.withColumn("is_new", F.lit(False)), found.withColumn("is_new", F.lit(True))])

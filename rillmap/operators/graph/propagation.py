@@ -20,6 +20,10 @@ HOPS_PER_STEP = 5
 # Arcs are broadcast only if they are measured to take no more than this.
 BROADCAST_BYTES = 32 * 2**20
 
+# Over broadcast arcs a seed's rows can stay in their partition from hop to hop, since it has no more rows than
+# there are arcs. Each such hop holds a hash table in the same task, which limits how many can share one shuffle.
+_HOPS_PER_SHUFFLE = 4
+
 
 class Router:
     """Arcs `(tail, head)` made ready to be joined again and again: broadcast if small, else with salted hubs."""
@@ -46,7 +50,9 @@ class Router:
         stayed = record(**{**same, "fresh": F.lit(False)})
         moved = record(**{**same, "fresh": F.lit(True), "node": "head", **changes})
         both = F.inline(F.nvl2("head", F.array(stayed, moved), F.array(stayed)))
-        for _ in range(hops):
+        for hop in range(hops):
+            if seed and self.is_broadcast and hop % _HOPS_PER_SHUFFLE == 0:
+                rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "seed")
             rows = self._with_leaving_arcs(rows).select(*seed, both).groupBy(*seed, "node").agg(*merged)
         return rows
 
@@ -70,14 +76,11 @@ def walk(arcs: DataFrame, starts: DataFrame, max_hops: int | None = None, label:
     if label is not None:
         changes["label"] = label
         nearest.append(F.expr("coalesce(min(IF(fresh, NULL, label)), min(label)) AS label"))
-    # Over broadcast arcs a seed's rows can stay in one partition, so hops need no shuffle and steps can be longer.
-    stride = 2 * HOPS_PER_STEP if router.is_broadcast else HOPS_PER_STEP
+    stride = 3 * _HOPS_PER_SHUFFLE if router.is_broadcast else HOPS_PER_STEP
 
     frontier = starts.selectExpr("*", "0 AS hop", "true AS fresh")
     visited: list[DataFrame] = []
     for done in count(step=stride):
-        if router.is_broadcast:
-            frontier = frontier.repartition(starts.sparkSession.sparkContext.defaultParallelism, "seed")
         hops = stride if max_hops is None else min(stride, max_hops - done)
         reached = router.advance(frontier, hops, nearest, **changes)
         # A path through a node of an earlier step is never a shortest one, so it is enough to drop these now.

@@ -111,6 +111,7 @@ def _arcs_with_equal_bounds(arcs: DataFrame) -> DataFrame:
 
 
 def _named_groups(topology: Topology, members: DataFrame, group: str) -> DataFrame:
-    groups = members.groupBy("root").agg(F.count("*").alias(f"{group}_size")).withColumn("least", F.col("root"))
-    members = topology.named(members, "node", "node_id").join(topology.named(groups, "least", f"{group}_id"), "root")
-    return members.select("node_id", f"{group}_id", f"{group}_size")
+    sizes = members.groupBy("root").count().selectExpr("root", "root AS least", f"count AS {group}_size")
+    groups = checkpointed(topology.named(sizes, "least", f"{group}_id"))
+    named_members = topology.named(members, "node", "node_id")
+    return named_members.join(groups, "root").select("node_id", f"{group}_id", f"{group}_size")

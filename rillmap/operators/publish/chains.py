@@ -40,7 +40,7 @@ def upstream_chain(graph: Graph, ancestry: DataFrame, step_types: Sequence[str]
     # Ranking comes first, so that SQL and schemas are not carried through the sort.
     ranked = with_position(named, ["table_id"], "hop", "qualified_name", "source_id")
     fields = topic_fields(graph).withColumnRenamed("node_id", "source_id")
-    used = steps.join(ancestry.select("source_id").distinct(), "source_id", "semi").join(fields, "source_id", "left")
+    used = steps.join(ranked.select("source_id").distinct(), "source_id", "semi").join(fields, "source_id", "left")
     return ranked.join(_described(used), "source_id")
 
 

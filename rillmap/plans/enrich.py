@@ -4,11 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from rillmap.operators.enrich.activity import node_activity
-from rillmap.operators.enrich.assemble import with_activity, with_catalog_data, with_warehouse_queries
+from rillmap.operators.enrich.activity import platform_activity, table_activity
+from rillmap.operators.enrich.assemble import with_activity, with_catalog_data
+from rillmap.operators.enrich.catalog_details import catalog_freshness
+from rillmap.operators.relational import union_all
+from rillmap.operators.telemetry import throughput
 from rillmap.plans.report import Report
+from rillmap.session import concurrently
 from rillmap.sources.graph_store import read_graph, write_graph
 from rillmap.sources.landed import read_optional_table
+from rillmap.sources.scratch import checkpointed
 
 
 def enrich_graph(
@@ -22,18 +27,17 @@ def enrich_graph(
     metrics: bool = True,
 ) -> Report:
     """Add catalog data and then activity metrics to a stored graph. `output` may be the graph's own folder."""
-    graph = read_graph(spark, graph_folder)
-    catalog_items = read_optional_table(spark, landing, "catalog_items")
-    if catalogs:
-        graph = with_catalog_data(graph, catalog_items, as_of)
-    # Tables that are known only as the target of a warehouse query are placeholders, and are not measured.
-    measured = graph
-    if catalogs:
-        graph = with_warehouse_queries(graph, catalog_items, as_of)
+    stored = read_graph(spark, graph_folder)
+    catalog_items, points = (read_optional_table(spark, landing, name) for name in ("catalog_items", "metric_points"))
+    summary = throughput(points, as_of, lookback_hours)
+    (graph, looked_up), figures = concurrently(
+        spark,
+        lambda: with_catalog_data(stored, catalog_items, as_of) if catalogs else (stored, stored.nodes.limit(0)),
+        lambda: checkpointed(platform_activity(stored, summary)) if metrics else None,
+    )
     if metrics:
-        points = read_optional_table(spark, landing, "metric_points")
-        answers = catalog_items if catalogs else catalog_items.limit(0)
-        graph = with_activity(graph, node_activity(measured, answers, points, as_of, lookback_hours))
+        freshness = catalog_freshness(looked_up, catalog_items, as_of, lookback_hours)
+        graph = with_activity(graph, union_all([figures, table_activity(freshness)]), lookback_hours)
 
     report = Report("enrich")
     report.count(**write_graph(graph, output))

@@ -1,9 +1,13 @@
 """The input tables. Each is a Parquet file or folder `<name>.parquet` inside one landing folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, ddl
-from rillmap.sources.tables import read_or_empty
+from rillmap.sources.tables import path_exists, read_or_empty
+
+logger = logging.getLogger(__name__)
 
 _COLUMN_LIST = "column_list ARRAY<STRUCT<column_name STRING, data_type STRING, description STRING>>"
 _TABLE_LIST = """ARRAY<STRUCT<catalog_name STRING, schema_name STRING, table_name STRING,
@@ -72,7 +76,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table that counts as empty if it has not landed."""
-    return read_or_empty(spark, table_path(folder, name), SCHEMAS[name])
+    path = table_path(folder, name)
+    if not path_exists(spark, path):
+        logger.warning("%s does not exist and counts as empty", path)
+    return read_or_empty(spark, path, SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

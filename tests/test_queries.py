@@ -1,13 +1,16 @@
 """Every query with one right answer against its SQL or its brute-force answer, on odd rows and on a sample estate."""
 
-from functools import cache
-
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from rillmap.queries import all_queries
 from rillmap.queries.sql import stated_queries
+from rillmap.sources.landed import table_path
 from tests.brute_force import ANSWERS, Estate
 from tests.comparison import assert_same_rows, sql_answer
+from tests.landing import land
+from tests.odd_estate import ODD_TABLES
 
 QUERIES = all_queries()
 TESTED_BY_THEIR_LAWS = {
@@ -19,12 +22,17 @@ TESTED_BY_THEIR_LAWS = {
     "throughput_profile",
 }
 
-estate_in = cache(Estate)
-
 
-@pytest.fixture(params=["odd", "sample"])
-def folder(request):
-    return request.getfixturevalue(f"{request.param}_folder")
+@pytest.fixture(scope="module")
+def estate(spark, sample_folder, tmp_path_factory):
+    """The sample estate with all odd rows added. Where both have a node or a cluster, the odd one stays."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for name, odd_rows in ODD_TABLES.items():
+        sample = pq.read_table(table_path(sample_folder, name))
+        if key := {"graph_nodes": "node_id", "clusters": "cluster_id"}.get(name):
+            sample = sample.filter(~pc.field(key).isin([row[key] for row in odd_rows]))
+        land(folder, **{name: sample})
+    return Estate(land(folder, **ODD_TABLES))
 
 
 def test_every_query_has_a_test():
@@ -32,16 +40,17 @@ def test_every_query_has_a_test():
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    columns, rows = sql_answer(name, folder)
-    assert result.columns == columns
-    assert rows
-    assert_same_rows(result, rows)
+def test_query_matches_its_sql(spark, estate, odd_folder, name):
+    for folder in (estate.folder, odd_folder):
+        result = QUERIES[name](spark, folder)
+        columns, rows = sql_answer(name, folder)
+        assert result.columns == columns
+        assert rows
+        assert_same_rows(result, rows)
 
 
 @pytest.mark.parametrize("name", sorted(ANSWERS))
-def test_query_matches_brute_force(spark, folder, name):
-    rows = ANSWERS[name](estate_in(folder))
+def test_query_matches_brute_force(spark, estate, name):
+    rows = ANSWERS[name](estate)
     assert rows
-    assert_same_rows(QUERIES[name](spark, folder).drop("payload"), rows)
+    assert_same_rows(QUERIES[name](spark, estate.folder).drop("payload"), rows)
