@@ -9,12 +9,16 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
+from rillmap.model import NODE_TYPES
 from rillmap.operators.changes import COOLDOWN
 from rillmap.operators.extract.assemble import EXTRACTOR_KINDS, Extraction
+from rillmap.operators.graph.selection import NodeFilter
+from rillmap.operators.graph.traversal import reachable
 from rillmap.plans import enrich, extract, publish, shop, transfer
 from rillmap.plans.report import Report
 from rillmap.queries import all_queries
 from rillmap.session import build_session
+from rillmap.sources.graph_files import read_json_files
 from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_optional_table, read_table, stream_table
 from rillmap.sources.tables import DEFAULT_BUCKETS, CatalogSchema, replace_files
@@ -22,7 +26,7 @@ from rillmap.streaming import audit_log, orders, run_events, telemetry
 from rillmap.streaming.live_graph import LiveGraph
 from rillmap.streaming.watcher import Watcher
 
-# The streams that need only their input table and a folder.
+# Per stream: its input table, its job, and the static tables that the job takes too.
 _STREAMS = {
     "ingest": ("run_events", run_events.start_ingest),
     "runs": ("run_events", run_events.start_run_history),
@@ -30,6 +34,7 @@ _STREAMS = {
     "throughput": ("metric_points", telemetry.start_throughput),
     "order-stats": ("shop_orders", orders.start_order_stats),
     "high-value-orders": ("shop_orders", orders.start_high_value_orders),
+    "enriched-orders": ("shop_orders", orders.start_enriched_orders, "shop_customers"),
 }
 
 
@@ -49,7 +54,7 @@ _OPTIONS = {
     "--lookback-hours": {"type": int, "default": 1, "help": "how far back activity counts"},
     "--no-catalogs": {"action": "store_true", "help": "leave out catalog data"},
     "--no-metrics": {"action": "store_true", "help": "leave out activity metrics"},
-    "--graph-id": {"default": "main", "help": "name to save the graph under"},
+    "--graph-id": {"default": "main", "help": "name of the graph"},
     "--to": {"action": "append", "default": [], "choices": publish.PUBLISHERS, "help": "catalog to publish to"},
     "--base": {"help": "folder with the graph to start from on first use"},
     "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash partitions of the graph's tables"},
@@ -58,6 +63,12 @@ _OPTIONS = {
     "--polls": {"action": "store_true", "help": "watch polled pages instead of the audit log"},
     "--cooldown": {"type": _seconds, "default": COOLDOWN, "help": "seconds of quiet that end a burst"},
     "--schema": {"required": True, "help": "catalog schema to write the tables to"},
+    "--node-id": {"help": "start from this node"},
+    "--node-type": {"choices": NODE_TYPES, "help": "start from the nodes of this type"},
+    "--search": {"help": "start from the nodes with this text in a name"},
+    "--hops": {"type": int, "default": 3, "help": "most edges to follow, 1 to 50"},
+    "direction": {"choices": ("upstream", "downstream")},
+    "files": {"help": "a JSON file, or a folder or glob of them"},
     "job": {"choices": _STREAMS},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
@@ -86,6 +97,12 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> Report:
     return transfer.import_graph_files(read_graph(spark, options.graph), files, options.output)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Upsert JSON graph documents into the graph in OUTPUT, which need not exist yet."""
+    files = read_json_files(spark, options.files, options.graph_id)
+    return transfer.import_graph_files(read_graph(spark, options.output, missing_ok=True), files, options.output)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Save a stored graph as JSON."""
     return transfer.export_graph(read_graph(spark, options.graph), options.output, options.graph_id)
@@ -99,6 +116,15 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> Report:
     return publish.publish_to(options.to or publish.PUBLISHERS, graph, catalog_items, options.output, options.as_of)
 
 
+def _trace(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """List what lies upstream or downstream of the matching nodes, in OUTPUT/DIRECTION."""
+    graph, report = read_graph(spark, options.graph), Report("trace")
+    seeds = graph.nodes.where(NodeFilter(options.node_id, options.node_type, search=options.search).condition())
+    found = reachable(graph, seeds, options.direction, options.hops)
+    report.count(rows=replace_files(found, f"{options.output}/{options.direction}"))
+    return report
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Take in new changes, and rebuild the environments in which they have settled. Run it on a schedule."""
     watcher = Watcher(
@@ -118,9 +144,10 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Run one of the other streaming jobs."""
-    table, start = _STREAMS[options.job]
+    table, start, *static_tables = _STREAMS[options.job]
     rows = stream_table(spark, options.landing, table, options.files_per_batch)
-    start(rows, options.output, every=options.every).awaitTermination()
+    lookups = [read_table(spark, options.landing, name) for name in static_tables]
+    start(rows, *lookups, options.output, every=options.every).awaitTermination()
     return Report(options.job)
 
 
@@ -146,8 +173,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Report],
     "extract": (_extract, f"--landing --output --as-of {_SCOPE} --ancestors"),
     "enrich": (_enrich, "--graph --landing --output --as-of --lookback-hours --no-catalogs --no-metrics"),
     "import": (_import, "--graph --landing --output"),
+    "load": (_load, "files --output --graph-id"),
     "export": (_export, "--graph --output --graph-id"),
     "publish": (_publish, "--graph --landing --output --as-of --to"),
+    "trace": (_trace, "direction --graph --output --node-id --node-type --search --hops"),
     "watch": (_watch, f"--landing --output --as-of {_SCOPE} --to --polls --cooldown --buckets --files-per-batch"),
     "follow": (_follow, "--landing --output --base --buckets --every --files-per-batch"),
     "stream": (_stream, "job --landing --output --every --files-per-batch"),

@@ -50,11 +50,8 @@ def column_lineage(crawl: DataFrame) -> DataFrame:
 
 
 def _last_listed(jobs: DataFrame) -> DataFrame:
-    return latest(
-        jobs.select("job_id", "seq", "environment_id", "cluster_id", "sql_job.sql_text", "sql_job.sink_topics"),
-        ["job_id"],
-        "seq",
-    )
+    listings = jobs.select("job_id", "seq", "environment_id", "cluster_id", "sql_job.sql_text", "sql_job.sink_topics")
+    return latest(listings, ["job_id"], "seq")
 
 
 def _flink_outputs(crawl: DataFrame) -> DataFrame:
@@ -64,19 +61,15 @@ def _flink_outputs(crawl: DataFrame) -> DataFrame:
 
 
 def _ksql_outputs(crawl: DataFrame) -> DataFrame:
-    return _last_listed(sql_jobs.ksql_jobs(crawl)).withColumn(
-        "topic_name", F.explode_outer(F.array_compact("sink_topics"))
-    )
+    queries = _last_listed(sql_jobs.ksql_jobs(crawl))
+    return queries.withColumn("topic_name", F.explode_outer(F.array_compact("sink_topics")))
 
 
 def _column_uses(outputs: DataFrame, table_of: Callable[[Column], Column]) -> DataFrame:
     """A row per select item, column in it and table that the column may come from."""
     job = ["job_id", "environment_id", "cluster_id", "target_topic_id"]
-    statements = with_parsed(
-        outputs.withColumn("target_topic_id", platform_id("kafka_topic", "topic_name")),
-        "sql",
-        select_lists.simplified("sql_text"),
-    )
+    targeted = outputs.withColumn("target_topic_id", platform_id("kafka_topic", "topic_name"))
+    statements = with_parsed(targeted, "sql", select_lists.simplified("sql_text"))
     selects = statements.withColumn("select", F.explode(select_lists.outer_selects("sql")))
     selects = with_parsed(selects, "relations", select_lists.relations("select", "sql", table_of))
     items = selects.select(

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import attribute
 from rillmap.model import Graph
+from rillmap.operators.graph.arrivals import count_arrivals
 from rillmap.operators.graph.integrity import without_dangling
 from rillmap.operators.graph.propagation import each_as_seed, walk
 from rillmap.operators.graph.selection import nodes_of_type
-from rillmap.operators.graph.topology import Topology, reversed_arcs
+from rillmap.operators.graph.topology import Topology
 from rillmap.operators.graph.traversal import ANCESTOR_HOPS
+from rillmap.session import concurrently
 from rillmap.sources.scratch import checkpointed
 
 
@@ -20,22 +22,24 @@ def stale_table_causes(
 
     `measured` is a result of `node_throughput`. A step without telemetry is no suspect.
     """
-    stale = checkpointed(freshness.where("NOT active").select("node_id", "modified_at"))
-    idle = nodes_of_type(measured, "kafka_topic", "connector", "flink_job").where("NOT active")
-
-    topology = Topology.of(graph)
-    found = walk(reversed_arcs(topology.data_arcs), each_as_seed(topology.among(stale)), max_hops)
-    suspects = found.join(topology.among(idle).selectExpr("vertex AS node"), "node", "semi").groupBy("seed")
-    suspects = suspects.agg(
-        F.count("*").alias("suspect_count"), F.expr("min(struct(hop, node)) AS nearest")
-    ).select("*", "nearest.*")
-    suspects = topology.named(topology.named(suspects, "node", "suspect_id", "suspect_type"), "seed", "table_id")
-    causes = (
-        stale.withColumnRenamed("node_id", "table_id")
-        .join(suspects, "table_id", "left")
-        .fillna({"suspect_count": 0})
+    idle_steps = nodes_of_type(measured, "kafka_topic", "connector", "flink_job").where("NOT active")
+    stale, idle, topology = concurrently(
+        graph.spark,
+        lambda: checkpointed(freshness.where("NOT active").select("node_id", "modified_at")),
+        lambda: checkpointed(idle_steps.select("node_id")),
+        lambda: Topology.of(graph),
+    )
+    origins = topology.among(idle).selectExpr("'idle' AS group", "vertex")
+    suspects = count_arrivals(topology.data_arcs, origins, topology.among(stale), max_hops)
+    suspects = topology.named(topology.named(suspects, "nearest", "suspect_id", "suspect_type"), "node", "node_id")
+    return stale.join(suspects, "node_id", "left").selectExpr(
+        "node_id AS table_id",
+        "modified_at",
+        "coalesce(origin_count, 0) AS suspect_count",
+        "suspect_id",
+        "suspect_type",
+        "hop",
     )
-    return causes.select("table_id", "modified_at", "suspect_count", "suspect_id", "suspect_type", "hop")
 
 
 def source_paths(graph: Graph) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillmap.functions.identifiers import platform_id
 from rillmap.functions.text import after_last
 from rillmap.model import Graph
+from rillmap.operators.graph.arrivals import count_arrivals
 from rillmap.operators.graph.propagation import each_as_seed, spread, walk
 from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.graph.topology import Topology, reversed_arcs
@@ -47,15 +48,11 @@ def sensitive_tag_reach(graph: Graph, tags: Sequence[str] = SENSITIVE_TAGS) -> D
     tagged = nodes_of_type(graph.nodes, "kafka_topic").select(
         "node_id", F.explode(F.array_intersect("tags", F.lit(list(tags)))).alias("tag")
     )
-    found = walk(topology.data_arcs, each_as_seed(topology.among(tagged)))
-    destinations = nodes_of_type(topology.vertices, "catalog_table", "external_dataset").selectExpr("vertex AS node")
-    origins = tagged.join(topology.vertices, "node_id").selectExpr("vertex AS seed", "tag")
-    reach = found.join(destinations, "node", "semi").join(origins, "seed").groupBy("tag", "node")
-    reach = reach.agg(
-        F.count("*").alias("origin_count"), F.expr("min(struct(hop, seed)) AS nearest")
-    ).select("*", "nearest.*")
-    reach = topology.named(topology.named(reach, "node", "node_id", "node_type"), "seed", "nearest_origin_id")
-    return reach.select("tag", "node_id", "node_type", "origin_count", "hop", "nearest_origin_id")
+    origins = checkpointed(tagged.join(topology.vertices, "node_id").selectExpr("tag AS group", "vertex"))
+    destinations = nodes_of_type(topology.vertices, "catalog_table", "external_dataset")
+    reach = count_arrivals(topology.data_arcs, origins, destinations)
+    reach = topology.named(topology.named(reach, "node", "node_id", "node_type"), "nearest", "nearest_origin_id")
+    return reach.selectExpr("group AS tag", "node_id", "node_type", "origin_count", "hop", "nearest_origin_id")
 
 
 def impact_size_estimate(graph: Graph) -> DataFrame:

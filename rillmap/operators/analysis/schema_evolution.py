@@ -14,7 +14,7 @@ from rillmap.operators.extract.sql_jobs import flink_edges, ksql_edges
 from rillmap.operators.extract.topics import consumer_memberships
 from rillmap.operators.graph.columns import linked_schemas
 from rillmap.operators.graph.selection import catalog_tables, nodes_of_type
-from rillmap.operators.relational import aggregate, latest, union_all, with_previous
+from rillmap.operators.relational import aggregate, latest, successive_pairs, union_all
 from rillmap.operators.skew import one_to_many_left_join
 from rillmap.session import concurrently
 from rillmap.sources.scratch import checkpointed
@@ -30,16 +30,12 @@ def field_changes(crawl: DataFrame) -> DataFrame:
     numbered = latest(schema_versions(crawl).where("version IS NOT NULL"), _VERSION_KEY, "seq")
     slim_fields = "transform(fields, f -> struct(f.name, f.type, f.required)) AS fields"
     versions = checkpointed(with_fields(numbered).where("size(fields) > 0").selectExpr(*_VERSION_KEY, slim_fields))
-    pairs = with_previous(versions.select(_VERSION_KEY), SUBJECT_KEY, "version").where("previous IS NOT NULL")
-    sides = pairs.selectExpr(
-        *_VERSION_KEY, "previous.version AS previous_version", "explode(array(version, previous.version)) AS side"
-    )
-    fields = versions.withColumnRenamed("version", "side").join(sides, [*SUBJECT_KEY, "side"])
+    fields = successive_pairs(versions, SUBJECT_KEY, "version").select("*", F.posexplode("fields"))
     compared = aggregate(
-        fields.select(*sides.columns, F.posexplode("fields")).withColumn("field_name", F.col("col.name")),
+        fields.withColumn("field_name", F.col("col.name")),
         [*_VERSION_KEY, "field_name", "previous_version"],
-        old=F.expr("min_by(col, IF(side = previous_version, pos, NULL))"),
-        new=F.expr("min_by(col, IF(side = version, pos, NULL))"),
+        old=F.expr("min_by(col, pos) FILTER (WHERE NOT is_later)"),
+        new=F.expr("min_by(col, pos) FILTER (WHERE is_later)"),
     )
     change = (
         F.when(F.isnull("old"), "added")
@@ -57,32 +53,28 @@ def breaking_versions(crawl: DataFrame) -> DataFrame:
     """
     dropped = F.expr("change = 'removed' AND old.required")
     unreadable = F.expr("change = 'retyped'") & ~can_read(F.col("old.type"), F.col("new.type"))
-    reason = F.when(dropped, template("{field_name}: removed")).when(
-        unreadable, template("{field_name}: {old.type} -> {new.type}")
-    )
-    breaks = field_changes(crawl).withColumn("reason", reason).where("reason IS NOT NULL")
-    return with_topic(
-        aggregate(breaks, [*_VERSION_KEY, "previous_version"], reasons=F.sort_array(F.collect_list("reason")))
-    )
+    reason = F.when(dropped, F.lit("removed")).when(unreadable, template("{old.type} -> {new.type}"))
+    breaks = field_changes(crawl).withColumn("reason", template("{field_name}: {reason}", reason=reason))
+    keys, reasons = [*_VERSION_KEY, "previous_version"], F.sort_array(F.collect_list("reason"))
+    return with_topic(aggregate(breaks.where("reason IS NOT NULL"), keys, reasons=reasons))
 
 
 def topic_readers(crawl: DataFrame) -> DataFrame:
     """`(topic_id, consumer_id, consumer_type)` for the connectors, SQL jobs and groups that read each topic."""
-    edges = {
-        "connector": connector_edges(connector_listings(crawl)),
-        "ksqldb_query": ksql_edges(crawl),
-        "flink_job": flink_edges(crawl),
+
+    def reads(edges: DataFrame) -> DataFrame:
+        return edges.where("edge_type = 'consumes'").select("src_id", "dst_id")
+
+    readers = {
+        "connector": reads(connector_edges(connector_listings(crawl))),
+        "ksqldb_query": reads(ksql_edges(crawl)),
+        "flink_job": reads(flink_edges(crawl)),
+        "consumer_group": consumer_memberships(crawl).select("topic_id", "group_id"),
     }
-    jobs = [
-        rows.where("edge_type = 'consumes'").selectExpr(
-            "src_id AS topic_id", "dst_id AS consumer_id", f"'{job_type}' AS consumer_type"
-        )
-        for job_type, rows in edges.items()
-    ]
-    groups = consumer_memberships(crawl).selectExpr(
-        "topic_id", "group_id AS consumer_id", "'consumer_group' AS consumer_type"
+    return union_all(
+        pairs.toDF("topic_id", "consumer_id").withColumn("consumer_type", F.lit(consumer_type))
+        for consumer_type, pairs in readers.items()
     )
-    return union_all([*jobs, groups])
 
 
 def broken_readers(crawl: DataFrame) -> DataFrame:
@@ -96,41 +88,29 @@ def broken_readers(crawl: DataFrame) -> DataFrame:
 def schema_drift(graph: Graph, catalog_items: DataFrame) -> DataFrame:
     """The column names, in lower case, that only one of a topic's value schema and a table made from it has."""
     value_schemas = linked_schemas(graph).where(attribute("role") == "value")
-    of_topics = checkpointed(
-        _with_names(value_schemas.withColumnRenamed("src_id", "topic_id"), "topic_id", "fields.name")
-    )
+    of_topics = _column_names(value_schemas.selectExpr("src_id AS topic_id", "fields.name AS names"))
     tables = with_description(catalog_tables(graph.nodes), catalog_items, "column_list")
-    of_tables = _with_names(tables.withColumnRenamed("node_id", "table_id"), "table_id", "column_list.column_name")
-
-    pairs = _topic_table_pairs(graph).join(of_topics, "topic_id", "semi").join(of_tables, "table_id")
-    sides = [
-        pairs.withColumn("in_table", F.lit(True)),
-        pairs.drop("names").join(of_topics, "topic_id").withColumn("in_table", F.lit(False)),
-    ]
-    names = union_all(sides).select("topic_id", "table_id", "in_table", F.explode("names").alias("column_name"))
-    drift = F.expr(
-        "CASE WHEN bool_and(in_table) THEN 'missing_in_topic' WHEN NOT bool_or(in_table) THEN 'missing_in_table' END"
-    )
-    return names.groupBy("topic_id", "table_id", "column_name").agg(drift.alias("drift")).where("drift IS NOT NULL")
+    of_tables = _column_names(tables.selectExpr("node_id AS table_id", "column_list.column_name AS names"))
+
+    pairs = _topic_table_pairs(graph).join(of_topics, "topic_id", "semi").join(of_tables, "table_id", "semi")
+    in_topic = pairs.join(of_topics, "topic_id").withColumn("drift", F.lit("missing_in_table"))
+    in_table = pairs.join(of_tables, "table_id").withColumn("drift", F.lit("missing_in_topic"))
+    keys = ["topic_id", "table_id", "column_name"]
+    sides = aggregate(in_topic.unionByName(in_table), keys, drift=F.min("drift"), sides=F.count("*"))
+    return sides.where("sides = 1").drop("sides")
 
 
-def _with_names(rows: DataFrame, key: str, names: str) -> DataFrame:
-    lowered = f"transform(filter({names}, name -> name != ''), name -> lower(name)) AS names"
-    return rows.selectExpr(key, lowered).where("size(names) > 0")
+def _column_names(owners: DataFrame) -> DataFrame:
+    names = owners.withColumn("column_name", F.explode("names")).drop("names").where("column_name != ''")
+    return checkpointed(names.withColumn("column_name", F.lower("column_name")).distinct())
 
 
 def _topic_table_pairs(graph: Graph) -> DataFrame:
-    def from_type(node_type: str) -> DataFrame:
-        sources = nodes_of_type(graph.nodes, node_type).selectExpr("node_id AS src_id")
-        return (
-            graph.edges.where("edge_type = 'materializes'")
-            .join(sources, "src_id", "semi")
-            .select("src_id", "dst_id")
-        )
-
-    two_steps = (
-        from_type("kafka_topic")
-        .toDF("topic_id", "lake_id")
-        .join(from_type("tableflow_table").toDF("lake_id", "table_id"), "lake_id")
-    )
-    return two_steps.select("topic_id", "table_id").distinct()
+    edges = graph.edges.where("edge_type = 'materializes'").select("src_id", "dst_id")
+
+    def leaving(node_type: str) -> DataFrame:
+        return edges.join(nodes_of_type(graph.nodes, node_type).selectExpr("node_id AS src_id"), "src_id", "semi")
+
+    to_lakes = leaving("kafka_topic").toDF("topic_id", "lake_id")
+    to_tables = leaving("tableflow_table").toDF("lake_id", "table_id")
+    return to_lakes.join(to_tables, "lake_id").select("topic_id", "table_id").distinct()

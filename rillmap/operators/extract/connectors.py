@@ -37,6 +37,7 @@ _CLASS_PATTERNS = {
         r"Sink\z",
     ),
 }
+_LISTING = ["seq", "environment_id", "cluster_id", "item_name"]
 
 
 def _setting(*keys: str) -> Column:
@@ -93,9 +94,8 @@ def _outside_dataset() -> Column:
 
 def connector_listings(crawl: DataFrame) -> DataFrame:
     """Every listing of a connector, with what its config says. The other functions here start from these."""
-    configured = with_parsed(
-        named_items(crawl, "connector"), "config", parse_document("connector.config", "MAP<STRING, STRING>")
-    )
+    config = parse_document("connector.config", "MAP<STRING, STRING>")
+    configured = with_parsed(named_items(crawl, "connector"), "config", config)
     facts = record(
         node_id=platform_id("connector", "item_name"),
         connector_class=or_empty(_setting("connector.class")),
@@ -108,9 +108,7 @@ def connector_listings(crawl: DataFrame) -> DataFrame:
         tasks_max=_setting("tasks.max"),
         output_data_format=_setting("output.data.format"),
     )
-    listings = with_parsed(configured, "facts", facts).select(
-        "seq", "environment_id", "cluster_id", "item_name", "facts.*"
-    )
+    listings = with_parsed(configured, "facts", facts).select(*_LISTING, "facts.*")
     # A warehouse connector leads to catalog tables rather than to one opaque dataset.
     return listings.withColumn("outside_dataset", F.expr("IF(warehouse IS NULL, outside_dataset, NULL)"))
 
@@ -123,65 +121,59 @@ def classify_connectors(listings: DataFrame) -> DataFrame:
 
 def external_datasets(listings: DataFrame) -> DataFrame:
     """One row per outside bucket, database or service, with the connector that last named it."""
-    named = listings.where("outside_dataset IS NOT NULL").withColumn(
-        "node_id", platform_id("external_dataset", "outside_dataset")
-    )
-    named = named.selectExpr(
-        "node_id", "outside_dataset AS dataset_name", "item_name AS inferred_from", "connector_class", "seq"
+    named = listings.where("outside_dataset IS NOT NULL").select(
+        platform_id("external_dataset", "outside_dataset").alias("node_id"),
+        F.col("outside_dataset").alias("dataset_name"),
+        F.col("item_name").alias("inferred_from"),
+        "connector_class",
+        "seq",
     )
     return latest(named, ["node_id"], "seq").drop("seq")
 
 
-def _connections(listings: DataFrame) -> DataFrame:
-    """A row per listing and dataset that it touches, with the edge between them."""
+def connector_graph(listings: DataFrame) -> Graph:
+    """The edges of every listing, and a placeholder node for each topic that they name.
+
+    A source leads from its outside dataset to its topics. A sink leads from its topics to its outside dataset and
+    to its dead-letter topic, whose edge is marked `dead_letter` and whose node says which connector it serves.
+    """
+    uses = listings.where("direction != 'unknown'").select(*_LISTING, "node_id", F.inline(_datasets()))
+    uses = uses.where("name IS NOT NULL")
+    role = F.when(F.col("dead_letter"), json_object(role=F.lit("dlq"), for_connector="item_name"))
+    edges = uses.selectExpr(
+        "seq",
+        "IF(is_read, dataset_id, node_id) AS src_id",
+        "IF(is_read, node_id, dataset_id) AS dst_id",
+        "IF(is_read AND is_topic, 'consumes', 'produces') AS edge_type",
+        "dead_letter",
+    )
+    return Graph(platform_nodes(uses.where("is_topic"), "kafka_topic", "name", attributes=role), edges)
+
 
-    def end(node_type: str, name: ColumnOrName, is_read: Column, dead_letter: bool = False) -> Column:
-        return record(type=F.lit(node_type), name=name, is_read=is_read, dead_letter=F.lit(dead_letter))
+def _datasets() -> Column:
+    def dataset(node_type: str, name: ColumnOrName, is_read: Column, dead_letter: bool = False) -> Column:
+        return record(
+            dataset_id=platform_id(node_type, name),
+            name=name,
+            is_topic=F.lit(node_type == "kafka_topic"),
+            is_read=is_read,
+            dead_letter=F.lit(dead_letter),
+        )
 
     is_sink = F.col("direction") == "sink"
     dead_letter_topic = F.when(is_sink, template("dlq-{resource}", resource=filled("resource_id")))
-    datasets = F.concat(
-        F.transform("topics", lambda topic: end("kafka_topic", topic, is_read=is_sink)),
+    return F.concat(
+        F.transform("topics", lambda topic: dataset("kafka_topic", topic, is_read=is_sink)),
         F.array(
-            end("external_dataset", "outside_dataset", is_read=~is_sink),
-            end("kafka_topic", dead_letter_topic, is_read=F.lit(False), dead_letter=True),
+            dataset("external_dataset", "outside_dataset", is_read=~is_sink),
+            dataset("kafka_topic", dead_letter_topic, is_read=F.lit(False), dead_letter=True),
         ),
     )
-    directed = listings.where("direction != 'unknown'")
-    ends = directed.select("seq", "environment_id", "cluster_id", "item_name", "node_id", F.inline(datasets))
-    dataset_id = F.when(
-        F.expr("type = 'kafka_topic'"), platform_id("kafka_topic", "name")
-    ).otherwise(platform_id("external_dataset", "name"))
-    return (
-        ends.where("name IS NOT NULL")
-        .withColumn("dataset_id", dataset_id)
-        .selectExpr(
-            "*",
-            "IF(is_read, dataset_id, node_id) AS src_id",
-            "IF(is_read, node_id, dataset_id) AS dst_id",
-            "IF(is_read AND type = 'kafka_topic', 'consumes', 'produces') AS edge_type",
-        )
-    )
 
 
 def connector_edges(listings: DataFrame) -> DataFrame:
-    """The distinct edges of all listings; `dead_letter` marks those to a sink's dead-letter topic.
-
-    A source leads from its outside dataset to its topics, a sink from its topics to its outside dataset.
-    """
-    return _connections(listings).groupBy(EDGE_KEY).agg(F.bool_or("dead_letter").alias("dead_letter"))
-
-
-def dead_letter_topics(listings: DataFrame) -> DataFrame:
-    """`(connector_id, topic_id, topic_name)`: where each sink puts the records that it fails to deliver."""
-    dead_letters = _connections(listings).where("dead_letter")
-    return dead_letters.selectExpr("node_id AS connector_id", "dataset_id AS topic_id", "name AS topic_name").distinct()
-
-
-def connected_topics(listings: DataFrame) -> DataFrame:
-    """A placeholder node for each topic that a connector names. A dead-letter topic says whose it is."""
-    role = F.when(F.col("dead_letter"), json_object(role=F.lit("dlq"), for_connector="item_name"))
-    return platform_nodes(_connections(listings).where("type = 'kafka_topic'"), "kafka_topic", "name", attributes=role)
+    """The distinct edges of `connector_graph`."""
+    return connector_graph(listings).edges.groupBy(EDGE_KEY).agg(F.bool_or("dead_letter").alias("dead_letter"))
 
 
 def warehouse_sink_tables(listings: DataFrame) -> DataFrame:
@@ -237,8 +229,9 @@ def observe_connectors(crawl: DataFrame) -> Graph:
             project_id="project", dataset_id="dataset", table_name="table_name", source_topic="source_topic"
         ),
     )
+    connected = connector_graph(listings)
     edges = [
-        _connections(listings).select("seq", *EDGE_KEY),
+        connected.edges.drop("dead_letter"),
         sunk.selectExpr("seq", "connector_id AS src_id", "table_id AS dst_id", "'produces' AS edge_type"),
     ]
-    return Graph(union_all([connectors, outside, connected_topics(listings), tables]), union_all(edges))
+    return Graph(union_all([connectors, outside, connected.nodes, tables]), union_all(edges))

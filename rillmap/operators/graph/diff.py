@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import canonical_members, json_object, record
 from rillmap.functions.text import sorted_set
-from rillmap.operators.relational import aggregate, with_previous
+from rillmap.operators.relational import aggregate, successive_pairs
 from rillmap.sources.graph_files import edge_confidence, valid_files
 from rillmap.sources.scratch import checkpointed
 
@@ -20,19 +20,12 @@ def snapshot_differences(checked_files: DataFrame) -> DataFrame:
     """
     digests = F.concat(F.transform("nodes", _node_digest), F.transform("edges", _edge_digest))
     files = checkpointed(valid_files(checked_files).select("graph_id", "file_id", digests.alias("entries")))
-    pairs = with_previous(files.select("graph_id", "file_id"), ["graph_id"], "file_id").where("previous IS NOT NULL")
-    sides = pairs.selectExpr(
-        "graph_id",
-        "file_id",
-        "previous.file_id AS previous_file_id",
-        "explode(array(file_id, previous.file_id)) AS side",
-    )
-    entries = files.selectExpr("file_id AS side", "entries").join(sides, "side")
+    entries = successive_pairs(files, ["graph_id"], "file_id").select("*", F.posexplode("entries"))
     compared = aggregate(
-        entries.select(*sides.columns, F.posexplode("entries")).select("*", "col.*"),
+        entries.select("*", "col.*"),
         ["file_id", *_ITEM_KEY, "graph_id", "previous_file_id"],
-        old=F.expr("max_by(digest, IF(side = previous_file_id, pos, NULL))"),
-        new=F.expr("max_by(digest, IF(side = file_id, pos, NULL))"),
+        old=F.expr("max_by(digest, pos) FILTER (WHERE NOT is_later)"),
+        new=F.expr("max_by(digest, pos) FILTER (WHERE is_later)"),
     )
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("modified")
     return compared.where("old IS DISTINCT FROM new").withColumn("change", change).drop("old", "new")

@@ -1,4 +1,4 @@
-"""Looking up nodes, and cutting out parts of a graph for display."""
+"""Looking up nodes."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -8,13 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.text import filled_or
 from rillmap.model import Graph
 from rillmap.operators.graph.integrity import without_dangling
-from rillmap.operators.graph.propagation import walk
-from rillmap.operators.graph.topology import Topology, and_its_mirror, unmirrored, with_mirror_image
-from rillmap.operators.graph.traversal import check_hop_limit
-from rillmap.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -35,22 +30,6 @@ class NodeFilter:
         return reduce(and_, tests, F.lit(True))
 
 
-@dataclass(frozen=True)
-class View:
-    """Which nodes to show. Schemas never show; a node without an environment or cluster passes that test."""
-
-    hidden_types: Sequence[str] = ()
-    environment_id: str | None = None
-    cluster_id: str | None = None
-    hide_disconnected: bool = True
-
-    def condition(self) -> Column:
-        """The type, environment and cluster tests as a predicate on nodes."""
-        scope = {"environment_id": self.environment_id, "cluster_id": self.cluster_id}
-        tests = [filled_or(name, value) == value for name, value in scope.items() if value]
-        return reduce(and_, tests, ~F.col("node_type").isin("schema", *self.hidden_types))
-
-
 def _names_contain(text: str) -> Column:
     needle = F.lower(F.lit(text))
     return F.lower("display_name").contains(needle) | F.lower("qualified_name").contains(needle)
@@ -75,36 +54,3 @@ def find_nodes(nodes: DataFrame, requests: Sequence[NodeFilter]) -> DataFrame:
 def filter_graph(graph: Graph, wanted: NodeFilter) -> Graph:
     """The matching nodes and the edges between them."""
     return without_dangling(Graph(graph.nodes.where(wanted.condition()), graph.edges))
-
-
-def focus_subgraph(graph: Graph, focus_id: str, max_hops: int = 5, view: View = View()) -> Graph:
-    """One node with its ancestors and descendants. A focus that is no node restricts nothing."""
-    focus = graph.nodes.where(F.col("node_id") == focus_id)
-    return _shown(graph, graph.nodes if focus.isEmpty() else _around(graph, focus, max_hops), view)
-
-
-def search_subgraph(graph: Graph, text: str, max_hops: int = 2, view: View = View()) -> Graph:
-    """The nodes that match a search, flagged `is_match`, with their ancestors and descendants."""
-    is_match = _names_contain(text) & (F.col("node_type") != "schema")
-    candidates = _around(graph, graph.nodes.where(is_match), max_hops)
-    return _shown(graph, candidates.withColumn("is_match", is_match), view)
-
-
-def _around(graph: Graph, centers: DataFrame, max_hops: int) -> DataFrame:
-    """The nodes up- or downstream of any center. The centers share a seed, so each node is met once a side."""
-    check_hop_limit(max_hops)
-    topology = Topology.of(graph)
-    starts = topology.among(centers).select(F.lit(0).alias("seed"), and_its_mirror("vertex").alias("node"))
-    found = walk(with_mirror_image(topology.arcs), starts, max_hops).select(unmirrored("node").alias("node"))
-    return graph.nodes.join(topology.named(found, "node", "node_id"), "node_id", "semi")
-
-
-def _shown(graph: Graph, candidates: DataFrame, view: View) -> Graph:
-    drawn_edges = graph.edges.where("edge_type != 'has_schema'")
-    nodes = candidates.where(view.condition())
-    if view.hide_disconnected:
-        ends = without_dangling(Graph(graph.nodes, drawn_edges)).edges.selectExpr(
-            "explode(array(src_id, dst_id)) AS node_id"
-        )
-        nodes = nodes.join(ends.distinct(), "node_id", "semi")
-    return without_dangling(Graph(checkpointed(nodes), drawn_edges))

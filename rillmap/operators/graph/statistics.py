@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmap.functions.text import filled
 from rillmap.model import EDGE_KEY, Graph
 from rillmap.operators.graph.structure import flow_members
 from rillmap.operators.graph.topology import Topology
-from rillmap.operators.relational import union_all
 from rillmap.sources.scratch import checkpointed_graph
 
+_DESCRIBING = ["node_type", "system_type", "environment_id", "cluster_id"]
 _TOTALS = ["nodes", "edges", "node_types", "environments", "clusters", "flows"]
-_DIMENSIONS = ["node_type", "system_type", "environment_id", "cluster_id"]
 
 
 def graph_statistics(graphs: Graph) -> DataFrame:
@@ -19,32 +19,23 @@ def graph_statistics(graphs: Graph) -> DataFrame:
     The six totals have an empty label and are present for every graph. `by_type` and `by_system` count the
     nodes, with a row per label that occurs.
     """
-    slim = Graph(graphs.nodes.select("graph_id", "node_id", *_DIMENSIONS), graphs.edges.select("graph_id", *EDGE_KEY))
-    slim = checkpointed_graph(slim)
-    nodes, edges, topology = slim.nodes, slim.edges, Topology.of(slim)
-    flow_roots = topology.vertices.join(flow_members(topology).where("node = root"), F.expr("vertex = root"))
-
-    by_value = (
-        nodes.unpivot("graph_id", _DIMENSIONS, "dimension", "value")
-        .groupBy("graph_id", "dimension", "value")
-        .count()
-    )
-    node_figures = by_value.where("value != ''").selectExpr(
-        "graph_id",
-        "dimension",
-        """stack(6, 'node_type', 'nodes', '', count,
-                    'node_type', 'by_type', value, count,
-                    'system_type', 'by_system', value, count,
-                    'node_type', 'node_types', '', 1L,
-                    'environment_id', 'environments', '', 1L,
-                    'cluster_id', 'clusters', '', 1L) AS (counted_by, measure, label, total)""",
+    nodes, edges = graphs.nodes.select("graph_id", "node_id", *_DESCRIBING), graphs.edges.select("graph_id", *EDGE_KEY)
+    graphs = checkpointed_graph(Graph(nodes, edges))
+    labelled = graphs.nodes.selectExpr("graph_id", "node_type AS by_type", "system_type AS by_system")
+    labels = labelled.unpivot("graph_id", ["by_type", "by_system"], "measure", "label")
+    totals = _totals(graphs).unpivot("graph_id", _TOTALS, "measure", "total").withColumn("label", F.lit(""))
+    return labels.groupBy("graph_id", "measure", "label").agg(F.count("*").alias("total")).unionByName(totals)
+
+
+def _totals(graphs: Graph) -> DataFrame:
+    nodes = graphs.nodes.groupBy("graph_id").agg(
+        F.count("*").alias("nodes"),
+        F.count_distinct("node_type").alias("node_types"),
+        F.count_distinct(filled("environment_id")).alias("environments"),
+        F.count_distinct(filled("cluster_id")).alias("clusters"),
     )
-    contributions = [
-        node_figures.where("dimension = counted_by").drop("dimension", "counted_by"),
-        edges.selectExpr("graph_id", "'edges' AS measure", "'' AS label", "1L AS total"),
-        flow_roots.selectExpr("graph_id", "'flows' AS measure", "'' AS label", "1L AS total"),
-        nodes.select("graph_id").distinct().select("*", F.explode(F.lit(_TOTALS)).alias("measure")).selectExpr(
-            "*", "'' AS label", "0L AS total"
-        ),
-    ]
-    return union_all(contributions).groupBy("graph_id", "measure", "label").agg(F.sum("total").alias("total"))
+    edges = graphs.edges.groupBy("graph_id").agg(F.count("*").alias("edges"))
+    topology = Topology.of(graphs)
+    roots = flow_members(topology).where("node = root").selectExpr("root AS vertex")
+    flows = topology.vertices.join(roots, "vertex").groupBy("graph_id").agg(F.count("*").alias("flows"))
+    return nodes.join(edges, "graph_id", "left").join(flows, "graph_id", "left").fillna(0)

@@ -1,5 +1,6 @@
 """Provenance and impact: what lies upstream or downstream of a whole table of nodes."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rillmap.model import Graph
 from rillmap.operators.graph.integrity import without_dangling
 from rillmap.operators.graph.propagation import each_as_seed, walk
+from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.graph.topology import Topology, reversed_arcs
 
 Direction = Literal["upstream", "downstream"]
@@ -40,21 +42,38 @@ def neighbors(graph: Graph, seeds: DataFrame | None = None) -> DataFrame:
     return pairs.join(types, "neighbor_id").select("seed_id", "neighbor_id", "direction", "neighbor_type")
 
 
-def reachable(graph: Graph, seeds: DataFrame, direction: Direction, max_hops: int = 3) -> DataFrame:
-    """`(seed_id, node_id, hop, node_type)` for every other node within `max_hops` edges of any type."""
+def reachable(
+    graph: Graph, seeds: DataFrame, direction: Direction, max_hops: int = 3, node_types: Sequence[str] | None = None
+) -> DataFrame:
+    """`(seed_id, node_id, hop, node_type)` for every other node within `max_hops` edges of any type.
+
+    With `node_types`, paths still pass through all nodes, but only nodes of those types are listed.
+    """
     if direction not in ("upstream", "downstream"):
         raise ValueError(f"the direction must be upstream or downstream, not {direction!r}")
     check_hop_limit(max_hops)
     topology = Topology.of(graph)
     arcs = topology.arcs if direction == "downstream" else reversed_arcs(topology.arcs)
+    if node_types:
+        arcs = _without_dead_ends(arcs, nodes_of_type(topology.vertices, *node_types))
     found = walk(arcs, each_as_seed(topology.among(seeds)), max_hops).where("hop > 0")
-    found = topology.named(topology.named(found, "seed", "seed_id"), "node", "node_id", "node_type")
-    return found.select("seed_id", "node_id", "hop", "node_type")
+    found = topology.named(found, "node", "node_id", "node_type")
+    listed = nodes_of_type(found, *node_types) if node_types else found
+    return topology.named(listed, "seed", "seed_id").select("seed_id", "node_id", "hop", "node_type")
+
+
+def _without_dead_ends(arcs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spares every table below a popular topic a visit to each of that topic's consumer groups."""
+    worth_a_visit = wanted.selectExpr("vertex AS head").union(arcs.select("tail").distinct())
+    return arcs.join(worth_a_visit, "head", "semi")
 
 
-def ancestors(graph: Graph, tables: DataFrame, max_hops: int = ANCESTOR_HOPS) -> DataFrame:
+def ancestors(
+    graph: Graph, tables: DataFrame, source_types: Sequence[str] | None = None, max_hops: int = ANCESTOR_HOPS
+) -> DataFrame:
     """`(table_id, source_id, hop, source_type)`: what feeds each of `tables`, and from how far away."""
-    return reachable(graph, tables, "upstream", max_hops).toDF("table_id", "source_id", "hop", "source_type")
+    found = reachable(graph, tables, "upstream", max_hops, source_types)
+    return found.toDF("table_id", "source_id", "hop", "source_type")
 
 
 def ancestors_with_edges(graph: Graph, tables: DataFrame, max_hops: int = ANCESTOR_HOPS) -> DataFrame:

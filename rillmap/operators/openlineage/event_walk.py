@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from rillmap.operators.graph.traversal import check_hop_limit
 from rillmap.operators.openlineage.event_log import DATASET_KEY, JOB_KEY, dataset_mentions
-from rillmap.operators.relational import union_all
+from rillmap.operators.relational import aggregate, union_all
 from rillmap.operators.skew import Salting
 from rillmap.sources.scratch import checkpointed, saved_step
 
 SEED_KEY = ["seed_namespace", "seed_name"]
 
+_VISIT = [*SEED_KEY, *JOB_KEY]
+_PASSAGE = ["seq", "is_downstream"]
+
 # The roles in which a job must have a frontier dataset to be visited.
 _ROLES = {"upstream": ["output"], "downstream": ["input"], "both": ["input", "output"]}
 
@@ -40,42 +43,30 @@ def walk_events(
     frontier dataset, the job lies upstream and the walk goes on with the event's inputs; else with its outputs.
     """
     check_hop_limit(depth)
-    # An entrance is twice the event's seq, plus 1 for an input: the least is the first event, outputs first.
-    # A job that has run a million times thus has one row per dataset.
+    # However often a job has run, a walk enters it from a dataset through one event, and as a writer if it can.
     touching = uses.where(F.col("role").isin(_ROLES[direction]))
-    entrances = touching.groupBy(*DATASET_KEY, *JOB_KEY).agg(
-        F.expr("min(2 * CAST(seq AS DECIMAL(20)) + int(role = 'input')) AS entrance")
-    )
-    entrances = checkpointed(entrances)
-    exits = uses.selectExpr("2 * CAST(seq AS DECIMAL(20)) + int(role = 'output') AS entrance", *DATASET_KEY)
-    exits = checkpointed(exits.join(entrances, "entrance", "semi"))
+    first_use = F.expr("min(struct(seq, role = 'input' AS is_downstream))")
+    entrances = checkpointed(aggregate(touching, [*DATASET_KEY, *JOB_KEY], entrance=first_use))
+    exits = uses.selectExpr("seq", "role = 'output' AS is_downstream", *DATASET_KEY)
+    exits = checkpointed(exits.join(entrances.select("entrance.*"), _PASSAGE, "semi"))
     salting = Salting.measure(entrances, "dataset_name")
     entrances = entrances.withColumn("salt", salting.one_salt(F.col("dataset_name")))
 
-    frontier = seeds.selectExpr(
-        "dataset_namespace AS seed_namespace", "dataset_name AS seed_name", *DATASET_KEY
-    ).distinct()
+    frontier = seeds.select(DATASET_KEY * 2).toDF(*SEED_KEY, *DATASET_KEY).distinct()
     frontiers, levels = [], []
     for level_no in range(1, depth + 1):
         frontiers.append(frontier)
-        met = frontier.withColumn("salt", salting.every_salt(F.col("dataset_name"))).join(
-            entrances, [*DATASET_KEY, "salt"]
-        )
-        jobs = met.groupBy(*SEED_KEY, *JOB_KEY).agg(F.min("entrance").alias("entrance"))
+        salted = frontier.withColumn("salt", salting.every_salt(F.col("dataset_name")))
+        met = salted.join(entrances, [*DATASET_KEY, "salt"])
+        jobs = aggregate(met, _VISIT, entrance=F.min("entrance")).select(*_VISIT, "entrance.*")
         # A dataset of an earlier frontier leads only to visited jobs, so datasets need no such check.
         if levels:
-            jobs = jobs.join(union_all(levels), [*SEED_KEY, *JOB_KEY], "anti")
+            jobs = jobs.join(union_all(levels), _VISIT, "anti")
         jobs, measured = saved_step(jobs, size=F.count("*"))
         levels.append(jobs.withColumn("level_no", F.lit(level_no)))
         if not measured["size"]:
             break
-        frontier = jobs.join(exits, "entrance").select(*SEED_KEY, *DATASET_KEY).distinct()
-
-    visited = union_all(levels).selectExpr(
-        *SEED_KEY,
-        *JOB_KEY,
-        "level_no",
-        "IF(entrance % 2 = 0, 'upstream', 'downstream') AS direction",
-        "bigint(floor(entrance / 2)) AS seq",
-    )
-    return EventWalk(visited, union_all(frontiers).distinct())
+        frontier = jobs.join(exits, _PASSAGE).select(*SEED_KEY, *DATASET_KEY).distinct()
+
+    side = "IF(is_downstream, 'downstream', 'upstream') AS direction"
+    return EventWalk(union_all(levels).selectExpr(*_VISIT, "level_no", side, "seq"), union_all(frontiers).distinct())

@@ -68,9 +68,8 @@ def _by_kind(value_of: Callable[[_EntryKind], Column]) -> Column:
 
 
 def _fqn(kind: _EntryKind) -> Column:
-    name = F.when(
-        F.col("qualified_name").rlike("[. ]"), template("`{qualified_name}`")
-    ).otherwise(F.col("qualified_name"))
+    plain = F.col("qualified_name")
+    name = F.when(plain.rlike("[. ]"), template("`{qualified_name}`")).otherwise(plain)
     return template(kind.fqn_prefix + ":{scope}.{name}", scope=filled_or(f"{kind.scope}_id", "unknown"), name=name)
 
 
@@ -78,9 +77,8 @@ def _with_job_aspect(nodes: DataFrame) -> DataFrame:
     def aspect(kind: _EntryKind) -> Column:
         return json_object(**{key: filled(F.element_at("members", key)) for key in kind.aspects})
 
-    return with_parsed(
-        nodes, "members", parse_document("attributes", "MAP<STRING, STRING>")
-    ).withColumn("aspect", _by_kind(aspect))
+    parsed = with_parsed(nodes, "members", parse_document("attributes", "MAP<STRING, STRING>"))
+    return parsed.withColumn("aspect", _by_kind(aspect))
 
 
 def catalog_entries(graph: Graph) -> DataFrame:
@@ -105,10 +103,8 @@ def catalog_entries(graph: Graph) -> DataFrame:
         first_filled(F.element_at("members", "description"), whereabouts).alias("description"),
         "aspect",
     )
-    with_fields = entries.join(topic_fields(graph), "node_id", "left")
-    return with_fields.withColumn(
-        "aspect", F.nvl2("fields", json_object(fields="fields"), "aspect")
-    ).select(entries.columns)
+    aspect = F.nvl2("fields", json_object(fields="fields"), "aspect")
+    return entries.join(topic_fields(graph), "node_id", "left").withColumn("aspect", aspect).select(entries.columns)
 
 
 def process_jobs(nodes: DataFrame) -> DataFrame:

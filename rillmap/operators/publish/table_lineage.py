@@ -11,10 +11,12 @@ from rillmap.functions.text import filled, filled_or, is_filled, or_empty, templ
 from rillmap.functions.times import in_utc, instant
 from rillmap.model import GLUE, UNITY, Graph
 from rillmap.operators.enrich.catalog_details import with_description
+from rillmap.operators.graph.integrity import without_dangling
 from rillmap.operators.graph.selection import catalog_tables, nodes_of_type
-from rillmap.operators.graph.traversal import ancestors
-from rillmap.operators.publish.chains import chain_json, table_comments, upstream_chain
+from rillmap.operators.graph.traversal import ancestors, ancestors_with_edges
+from rillmap.operators.publish.chains import STEP_TYPES, chain_json, table_comments, upstream_chain
 from rillmap.operators.relational import aggregate
+from rillmap.session import concurrently
 from rillmap.sources.scratch import checkpointed
 
 PROPERTY_PREFIX = "lineage."
@@ -45,8 +47,9 @@ class TableLineage:
     chain: DataFrame
 
     @classmethod
-    def of(cls, graph: Graph, ancestry: DataFrame) -> "TableLineage":
-        """Complete a result of `ancestors` or `ancestors_with_edges`."""
+    def of(cls, graph: Graph, tables: DataFrame, in_full: bool = False) -> "TableLineage":
+        """Trace the steps of the tables' chains or, `in_full`, ancestors of all types with their connecting edges."""
+        ancestry = ancestors_with_edges(graph, tables) if in_full else ancestors(graph, tables, STEP_TYPES)
         sources = graph.nodes.selectExpr(
             "node_id AS source_id",
             "qualified_name AS source_name",
@@ -54,12 +57,17 @@ class TableLineage:
             "system_type AS source_system",
         )
         ancestry = checkpointed(ancestry.join(sources, "source_id"))
-        tables = graph.nodes.join(ancestry.selectExpr("table_id AS node_id").distinct(), "node_id", "semi")
-        return cls(tables, ancestry, checkpointed(upstream_chain(graph, ancestry)))
+        fed = without_dangling(graph).edges.where("src_id != dst_id").selectExpr("dst_id AS node_id").distinct()
+        fed_tables, chain = concurrently(
+            graph.spark,
+            lambda: checkpointed(tables.drop("attributes").join(fed, "node_id", "semi")),
+            lambda: checkpointed(upstream_chain(graph, ancestry).drop("sql_text", "fields")),
+        )
+        return cls(fed_tables, ancestry, chain)
 
 
 def ancestor_rows(lineage: TableLineage, as_of: datetime, chain_bytes: int | None = None) -> DataFrame:
-    """A queryable row per table and ancestor, from a lineage with connecting edges.
+    """A queryable row per table and ancestor, from a lineage that was traced in full.
 
     Every row repeats its table's chain, so without `chain_bytes` a table's rows grow as its ancestors squared.
     """
@@ -89,7 +97,7 @@ def ancestor_rows(lineage: TableLineage, as_of: datetime, chain_bytes: int | Non
 
 
 def _properties(lineage: TableLineage, as_of: datetime, chain_bytes: int, prefix: str) -> DataFrame:
-    """`(table_id, properties)`, a map in which the properties that do not apply are null."""
+    """`(table_id, qualified_name, properties)`, the last a map in which those that do not apply are null."""
 
     def nearest_first(source_type: str, name: str) -> Column:
         sources = f"collect_list(IF(source_type = '{source_type}', struct(hop, {name} AS name), NULL))"
@@ -102,8 +110,8 @@ def _properties(lineage: TableLineage, as_of: datetime, chain_bytes: int, prefix
         connectors=nearest_first("connector", "source_label"),
     )
     values = {
-        "source_topics": F.col("topics"),
-        "source_connectors": F.col("connectors"),
+        "source_topics": or_empty("topics"),
+        "source_connectors": or_empty("connectors"),
         "upstream_chain": F.expr("IF(hops_kept > 0 OR truncated, chain_json, NULL)"),
         "upstream_truncated": F.expr("IF(truncated, 'true', NULL)"),
         "pipeline_type": F.lit("tableflow"),
@@ -112,18 +120,17 @@ def _properties(lineage: TableLineage, as_of: datetime, chain_bytes: int, prefix
         "cluster_id": or_empty("cluster_id"),
     }
     properties = F.map_from_arrays(F.lit([prefix + key for key in values]), F.array(*values.values()))
-    tables = lineage.tables.withColumnRenamed("node_id", "table_id").join(sources, "table_id")
+    tables = lineage.tables.withColumnRenamed("node_id", "table_id").join(sources, "table_id", "left")
     return tables.join(chain_json(lineage.tables, lineage.chain, chain_bytes), "table_id").select(
-        "table_id", properties.alias("properties")
+        "table_id", "qualified_name", properties.alias("properties")
     )
 
 
 def unity_properties(lineage: TableLineage, as_of: datetime, prefix: str = PROPERTY_PREFIX) -> DataFrame:
-    """`(table_id, property_key, property_value)` for every property with a non-empty value."""
+    """`(table_id, qualified_name, property_key, property_value)` for every property with a non-empty value."""
     properties = _properties(lineage, as_of, UNITY_CHAIN_BYTES, prefix)
-    return properties.select(
-        "table_id", F.explode("properties").alias("property_key", "property_value")
-    ).where(is_filled("property_value"))
+    rows = properties.select("*", F.explode("properties").alias("property_key", "property_value"))
+    return rows.where(is_filled("property_value")).drop("properties")
 
 
 def glue_updates(
@@ -141,7 +148,7 @@ def glue_updates(
     return (
         described.selectExpr("node_id AS table_id", "matched", *_GLUE_DEFINITION, "parameters")
         .join(_properties(lineage, as_of, GLUE_CHAIN_BYTES, prefix), "table_id")
-        .join(table_comments(lineage.tables, lineage.chain, as_of), "table_id")
+        .join(table_comments(lineage.tables, lineage.chain, as_of).drop("qualified_name"), "table_id")
         .withColumn("parameters", F.map_filter(merged, lambda _, value: F.isnotnull(value)))
         .withColumnRenamed("comment", "description")
         .drop("properties")
@@ -165,11 +172,6 @@ def external_lineage_pairs(graph: Graph) -> DataFrame:
         template("Confluent topic {qualified_name}{place}", place=or_empty(place)).alias("description"),
         "url",
     )
-    pairs = (
-        ancestors(graph, tables)
-        .where("source_type = 'kafka_topic'")
-        .selectExpr("table_id", "source_id AS topic_id")
-    )
-    return pairs.join(
-        tables.selectExpr("node_id AS table_id", "qualified_name AS uc_table"), "table_id"
-    ).join(topics, "topic_id")
+    pairs = ancestors(graph, tables, ["kafka_topic"]).selectExpr("table_id", "source_id AS topic_id")
+    names = tables.selectExpr("node_id AS table_id", "qualified_name AS uc_table")
+    return pairs.join(names, "table_id").join(topics, "topic_id")

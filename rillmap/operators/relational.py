@@ -71,3 +71,18 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     numbered = with_position(rows, keys, order)
     shifted = numbered.select(*keys, F.expr("position + 1 AS position"), _values(rows, keys).alias("previous"))
     return numbered.join(shifted, [*keys, "position"], "left").drop("position")
+
+
+def successive_pairs(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Both rows of each pair that follow each other within a key, for comparing wide rows such as snapshots.
+
+    Each has the pair's later `order` value, its earlier one as `previous_<order>`, and `is_later`.
+    """
+    pairs = with_previous(rows.select(*keys, order), keys, order).where("previous IS NOT NULL")
+    sides = pairs.selectExpr(
+        *keys,
+        order,
+        f"previous.{order} AS previous_{order}",
+        f"stack(2, {order}, true, previous.{order}, false) AS (member, is_later)",
+    )
+    return rows.withColumnRenamed(order, "member").join(sides, [*keys, "member"]).drop("member")

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 20_000
 
-# Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined without salt.
+# Any key beyond the hottest thousand holds under a thousandth of the rows, and is treated like any other.
 MAX_HOT_KEYS = 1_000
 
 
+def hot_keys(rows: DataFrame, key: str, more_rows_than: int) -> dict:
+    """The row counts of the keys above a size, for at most `MAX_HOT_KEYS` of them."""
+    counts = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {more_rows_than}")
+    return dict(counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect())
+
+
 @dataclass(frozen=True)
 class Salting:
     """How many ways each hot key of a table is split."""
@@ -26,9 +32,8 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str, rows_per_salt: int = HOT_KEY_ROWS) -> "Salting":
         """Find the keys with more than `rows_per_salt` rows."""
         most_ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {rows_per_salt}")
-        hottest = counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()
-        return cls({value: min(count // rows_per_salt + 1, most_ways) for value, count in hottest})
+        sizes = hot_keys(rows, key, rows_per_salt)
+        return cls({value: min(size // rows_per_salt + 1, most_ways) for value, size in sizes.items()})
 
     def one_salt(self, key: Column) -> Column:
         """The salt of a row of the measured table. It derives from the row, so a retried task repeats it."""

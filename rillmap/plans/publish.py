@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from rillmap.model import GOOGLE, Graph
 from rillmap.operators.graph.selection import catalog_tables
-from rillmap.operators.graph.traversal import ancestors, ancestors_with_edges
 from rillmap.operators.openlineage.dialects import FacetAllowlist, event_pairs, normalize_namespaces, with_datasets
 from rillmap.operators.openlineage.from_graph import event_datasets, graph_events, platform_only
 from rillmap.operators.publish import assets, table_lineage
@@ -35,7 +34,7 @@ def publish_unity_lineage(
     The rows go to the table `lineage_ancestors` of `schema`, or without one to a folder of that name. Each
     repeats its table's whole chain; where a table has thousands of ancestors, limit that by `row_chain_bytes`.
     """
-    lineage = TableLineage.of(graph, ancestors_with_edges(graph, table_lineage.unity_tables(graph.nodes)))
+    lineage = TableLineage.of(graph, table_lineage.unity_tables(graph.nodes), in_full=True)
 
     def write_ancestors() -> int:
         rows = table_lineage.ancestor_rows(lineage, as_of, row_chain_bytes)
@@ -68,7 +67,7 @@ def publish_external_lineage(graph: Graph, output: str) -> Report:
 def publish_glue_lineage(graph: Graph, catalog_items: DataFrame, output: str, as_of: datetime) -> Report:
     """Replace the `updates` of all Glue tables that have ancestors. Those the catalog lacks go to `missing`."""
     report = Report("glue")
-    lineage = TableLineage.of(graph, ancestors(graph, table_lineage.glue_tables(graph.nodes)))
+    lineage = TableLineage.of(graph, table_lineage.glue_tables(graph.nodes))
     updates = checkpointed(table_lineage.glue_updates(lineage, catalog_items, as_of))
     report.count(tables_updated=replace_files(updates.where("matched").drop("matched"), f"{output}/updates"))
     if missing := replace_files(updates.where("NOT matched").select("table_id", "qualified_name"), f"{output}/missing"):

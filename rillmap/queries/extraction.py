@@ -82,8 +82,9 @@ def connector_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    """The dead-letter topic of each sink connector."""
-    return connectors.dead_letter_topics(_connector_listings(spark, folder))
+    """The topic in which each sink connector puts the records that it fails to deliver."""
+    edges = connectors.connector_edges(_connector_listings(spark, folder))
+    return edges.where("dead_letter").selectExpr("src_id AS connector_id", "dst_id AS topic_id")
 
 
 def warehouse_sink_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmap.operators.graph import selection, structure, traversal
+from rillmap.operators.graph import selection, structure, subgraphs, traversal
 from rillmap.operators.graph.columns import topic_fields
 from rillmap.operators.graph.integrity import findings
-from rillmap.operators.graph.selection import NodeFilter, View
+from rillmap.operators.graph.selection import NodeFilter
 from rillmap.operators.skew import one_to_many_left_join
 from rillmap.sources.graph_store import read_graph
 
@@ -46,8 +46,8 @@ def upstream_hops(spark: SparkSession, folder: str) -> DataFrame:
 
 def focus_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """The neighborhood of the accounts topic within its cluster: a row per node and outgoing edge, or one without."""
-    view = View(hidden_types=["consumer_group"], environment_id="env-core", cluster_id="lkc-core1")
-    shown = selection.focus_subgraph(read_graph(spark, folder), ACCOUNTS_TOPIC, max_hops=5, view=view)
+    view = subgraphs.View(hidden_types=["consumer_group"], environment_id="env-core", cluster_id="lkc-core1")
+    shown = subgraphs.focus_subgraph(read_graph(spark, folder), ACCOUNTS_TOPIC, max_hops=5, view=view)
     outgoing = shown.edges.selectExpr("src_id AS node_id", "dst_id", "edge_type")
     rows = one_to_many_left_join(shown.nodes, outgoing, ["node_id"])
     return rows.select("node_id", "dst_id", "edge_type", "node_type").fillna("")
@@ -55,7 +55,7 @@ def focus_subgraph(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """Everything within two hops of the nodes about refunds, with the direct hits flagged."""
-    shown = selection.search_subgraph(read_graph(spark, folder), "refund", max_hops=2)
+    shown = subgraphs.search_subgraph(read_graph(spark, folder), "refund", max_hops=2)
     outgoing = shown.edges.groupBy("src_id").count().toDF("node_id", "out_edges")
     return shown.nodes.select("node_id", "node_type", "is_match").join(outgoing, "node_id", "left").fillna(0)
 

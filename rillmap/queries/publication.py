@@ -21,7 +21,7 @@ _JOB_AND_COUNTS = ["job_namespace", "job_name", "size(inputs) AS input_count", "
 def _tables_and_chain(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     graph = read_graph(spark, folder)
     tables = catalog_tables(graph.nodes)
-    return tables, chains.upstream_chain(graph, ancestors(graph, tables))
+    return tables, chains.upstream_chain(graph, ancestors(graph, tables, chains.STEP_TYPES))
 
 
 def _written_events(spark: SparkSession, output: str) -> DataFrame:
@@ -50,8 +50,8 @@ def chain_summary(spark: SparkSession, folder: str) -> DataFrame:
 def table_properties(spark: SparkSession, folder: str) -> DataFrame:
     """The lineage properties to set on each Unity table."""
     graph = read_graph(spark, folder)
-    lineage = table_lineage.TableLineage.of(graph, ancestors(graph, table_lineage.unity_tables(graph.nodes)))
-    return table_lineage.unity_properties(lineage, AS_OF)
+    lineage = table_lineage.TableLineage.of(graph, table_lineage.unity_tables(graph.nodes))
+    return table_lineage.unity_properties(lineage, AS_OF).drop("qualified_name")
 
 
 def publish_unity_lineage(spark: SparkSession, folder: str) -> DataFrame:

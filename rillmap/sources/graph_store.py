@@ -10,7 +10,7 @@ from rillmap.functions.text import template
 from rillmap.functions.times import JSON_TIME_OPTIONS
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, Graph, ddl
 from rillmap.session import concurrently
-from rillmap.sources.landed import read_table, table_path
+from rillmap.sources.landed import read_optional_table, read_table, table_path
 from rillmap.sources.scratch import checkpointed_graph
 from rillmap.sources.tables import path_exists, replace_files
 
@@ -18,9 +18,10 @@ from rillmap.sources.tables import path_exists, replace_files
 DOCUMENT_NAMES = {"system_type": "system"}
 
 
-def read_graph(spark: SparkSession, folder: str) -> Graph:
-    """Load the graph stored in a folder."""
-    nodes, edges = read_table(spark, folder, "graph_nodes"), read_table(spark, folder, "graph_edges")
+def read_graph(spark: SparkSession, folder: str, missing_ok: bool = False) -> Graph:
+    """Load the graph stored in a folder. With `missing_ok`, a folder without one holds an empty graph."""
+    read = read_optional_table if missing_ok else read_table
+    nodes, edges = read(spark, folder, "graph_nodes"), read(spark, folder, "graph_edges")
     return Graph(nodes.select(*NODE_COLUMNS), edges.select(*EDGE_COLUMNS))
 
 

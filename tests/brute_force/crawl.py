@@ -332,14 +332,13 @@ def extract_and_publish(estate):
 @answers
 def extraction_warnings(estate):
     nodes, kept, dropped = extracted(estate)
-    orphans = nodes - {end for edge in kept for end in edge[:2]}
+    orphans = {node for node in nodes if type_in(node) != "schema"} - {end for edge in kept for end in edge[:2]}
     return [("orphan", node, None, None) for node in orphans] + [("dropped_edge", *edge) for edge in dropped]
 
 
 @answers
 def dead_letter_lineage(estate):
-    edges = [edge for edge in connector_lineage(estate) if edge[3]]
-    return [(connector, topic, topic.split(":", 3)[3]) for connector, topic, *_ in edges]
+    return [edge[:2] for edge in connector_lineage(estate) if edge[3]]
 
 
 @answers

@@ -6,6 +6,7 @@ import pytest
 
 from rillmap.cli import main
 from rillmap.streaming.run_events import read_run_history
+from tests.landing import file_edge, file_node
 
 
 @pytest.fixture
@@ -39,3 +40,17 @@ def test_streams_queries_and_shop_tables(run, spark, odd_folder, tmp_path):
     )["counts"] == {"bursts": 0}
     assert run(f"query top_orders {landing} --output {tmp_path}")["counts"] == {"rows": 20}
     assert run(f"shop {landing} --schema cli_test")["counts"]["mirror.orders_v2"] == 7
+
+
+def test_json_files_are_loaded_in_the_order_of_their_names_and_can_be_traced(run, spark, tmp_path):
+    documents = {
+        "2.json": {"nodes": [file_node("a", display_name="Später")]},
+        "1.json": {"nodes": [file_node("a"), file_node("b")], "edges": [file_edge("a", "b")]},
+        "3.json": [],
+    }
+    for name, document in documents.items():
+        (tmp_path / name).write_text(json.dumps(document, indent=2, ensure_ascii=False), encoding="utf-8")
+    counts = run(f"load {tmp_path}/*.json --output {tmp_path}/graph")["counts"]
+    assert counts == {"nodes": 2, "edges": 1, "imported_files": 2, "rejected_files": 1}
+    assert run(f"trace downstream --graph {tmp_path}/graph --output {tmp_path} --search SPÄT")["counts"] == {"rows": 1}
+    assert spark.read.parquet(f"{tmp_path}/downstream").first() == ("a", "b", 1, "kafka_topic")

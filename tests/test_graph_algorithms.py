@@ -6,13 +6,14 @@ from itertools import pairwise
 
 import pytest
 
-from rillmap.operators.graph import propagation
+from rillmap.operators.graph import arrivals, propagation
+from rillmap.operators.graph.topology import Topology
 from rillmap.operators.graph.traversal import reachable
 from rillmap.operators.skew import Salting
 from rillmap.queries import all_queries
 from rillmap.sources.graph_store import read_graph
 from tests.brute_force import ANSWERS, Estate
-from tests.brute_force.estate import distances
+from tests.brute_force.estate import distances, grouped
 from tests.comparison import assert_same_rows, sql_answer
 from tests.landing import edge, land, node, run_event
 
@@ -49,6 +50,23 @@ def test_ancestors_and_their_edges_match_sql(spark, tangle):
     assert_same_rows(all_queries()["upstream_hops"](spark, tangle), sql_answer("upstream_hops", tangle)[1])
 
 
+@pytest.mark.parametrize("max_hops", [3, None])
+def test_arrivals_through_hubs_are_counted_exactly(spark, tangle, monkeypatch, max_hops):
+    monkeypatch.setattr(arrivals, "HUB_ARCS", 2)
+    estate, topology = Estate(tangle), Topology.of(read_graph(spark, tangle))
+    origins = topology.vertices.selectExpr("vertex", "explode(array(node_type, 'any')) AS group")
+    counted = arrivals.count_arrivals(topology.arcs, origins, topology.vertices, max_hops)
+    counted = topology.named(topology.named(counted, "node", "target"), "nearest", "origin")
+    expected = grouped(
+        ((group, target), (hop, origin.node_id))
+        for origin in estate.nodes.values()
+        for target, hop in distances(estate.successors(), [origin.node_id], max_hops).items()
+        for group in (origin.node_type, "any")
+    )
+    rows = [(*key, len(found), *min(found)) for key, found in expected.items()]
+    assert_same_rows(counted.select("group", "target", "origin_count", "hop", "origin"), rows)
+
+
 def test_any_table_of_seeds_can_be_walked_upstream(spark, tangle):
     graph, estate = read_graph(spark, tangle), Estate(tangle)
     seeds = graph.nodes.select("node_id")

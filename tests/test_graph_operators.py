@@ -6,7 +6,8 @@ import pytest
 
 from rillmap.operators.graph.integrity import DanglingEdgeError, require_no_dangling, without_dangling
 from rillmap.operators.graph.merge import union_graphs
-from rillmap.operators.graph.selection import NodeFilter, View, filter_graph, focus_subgraph
+from rillmap.operators.graph.selection import NodeFilter, filter_graph
+from rillmap.operators.graph.subgraphs import View, focus_subgraph
 from rillmap.operators.graph.traversal import ancestors, neighbors
 from rillmap.operators.publish.chains import chain_json, upstream_chain
 from rillmap.sources.scratch import checkpointed, checkpointed_graph

@@ -34,7 +34,7 @@ def test_unity_gets_properties_and_comments_and_no_copies(spark, odd_folder, out
         first.counts["ancestor_rows"],
     ) == (3, len(rows))
     assert max(len(row.chain_json.encode()) for row in rows) <= 200
-    assert_same_rows(spark.read.parquet(f"{output}/properties"), table_properties(estate))
+    assert_same_rows(spark.read.parquet(f"{output}/properties").drop("qualified_name"), table_properties(estate))
     comment = spark.read.parquet(f"{output}/comments").where("table_id = 'unity'").first().comment
     summary = dict(chain_summary(estate))["unity"]
     assert comment == f"{summary}\nEnvironment: env-core\nLast synced: 2025-03-10T00:00:00+00:00"
