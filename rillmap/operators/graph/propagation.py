@@ -56,6 +56,10 @@ class Router:
             rows = self._with_leaving_arcs(rows).select(*seed, both).groupBy(*seed, "node").agg(*merged)
         return rows
 
+    def leaving(self, nodes: DataFrame) -> "Router":
+        """A router over just the arcs that leave the given nodes, for loops that are done with all others."""
+        return Router(self._arcs.join(nodes.selectExpr("node AS tail"), "tail", "semi"))
+
     def _with_leaving_arcs(self, rows: DataFrame) -> DataFrame:
         if self.is_broadcast:
             return rows.join(self._arcs, F.expr("fresh AND node = tail"), "left")
@@ -143,4 +147,6 @@ def longest_paths(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
         pending = step.where("fresh")
         if not measured["open"] or not measured["shrunk_by"]:
             break
+        if not router.is_broadcast:
+            router = router.leaving(pending)
     return union_all([*settled, pending.select("node")])

@@ -1,10 +1,12 @@
 """The large-scale structure of a graph: separate flows, processing stages and feedback loops."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.model import Graph
-from rillmap.operators.graph.propagation import HOPS_PER_STEP, longest_paths, spread
+from rillmap.operators.graph.propagation import HOPS_PER_STEP, Router, longest_paths, spread
 from rillmap.operators.graph.topology import Topology, and_its_mirror, unmirrored, with_mirror_image
 from rillmap.operators.relational import aggregate, union_all
 from rillmap.sources.scratch import checkpointed, saved_step
@@ -74,7 +76,7 @@ def _loops(arcs: DataFrame) -> DataFrame:
     found = []
     while True:
         inner, measured = saved_step(
-            _arcs_with_equal_bounds(_between_cycles(arcs)), open=F.expr("count_if(above != below)")
+            _arcs_with_equal_bounds(_peeled(arcs)), open=F.expr("count_if(above != below)")
         )
         found.append(inner.where("above = below").selectExpr("tail AS node", "above AS root"))
         arcs = inner.where("above != below")
@@ -82,27 +84,34 @@ def _loops(arcs: DataFrame) -> DataFrame:
             return union_all(found).distinct()
 
 
-def _between_cycles(arcs: DataFrame) -> DataFrame:
-    """Peel off the vertices that lack an arc in or an arc out, until none does. No cycle loses an arc."""
-    sides, _ = saved_step(
-        arcs.selectExpr("stack(2, head, tail, true, tail, head, false) AS (vertex, node, incoming)"), size=F.count("*")
-    )
-    left, before = sides.select("node").distinct(), None
+def _peeled(arcs: DataFrame) -> DataFrame:
+    """Peel off vertices that lack an arc in or an arc out, for as long as that halves their number.
+
+    No cycle loses an arc, and most of a lineage graph goes at little cost.
+    """
+    # A vertex greets its successors, and the mirror images of its predecessors, and stays if greeted from both sides.
+    router = Router(arcs.selectExpr("stack(2, tail, head, head, ~tail) AS (tail, head)"))
+    greeting = {"node": unmirrored("head"), "from_above": F.expr("head >= 0")}
+    stays = F.expr("bool_or(fresh AND from_above) AND bool_or(fresh AND NOT from_above) AS fresh")
+    left, before = _ends(arcs).selectExpr("vertex AS node", "false AS from_above", "true AS fresh"), math.inf
     while True:
-        for _ in range(HOPS_PER_STEP):
-            linked = aggregate(left.join(sides, "node"), ["vertex"], both_ways=F.expr("min(incoming) < max(incoming)"))
-            left = linked.where("both_ways").selectExpr("vertex AS node")
-        left, after = saved_step(left, size=F.count("*"))
-        if after == before or not after["size"]:
+        greeted = router.advance(left, HOPS_PER_STEP, [F.expr("false AS from_above"), stays], **greeting)
+        left, measured = saved_step(greeted.where("fresh"), size=F.count("*"))
+        if not 0 < measured["size"] <= before / 2:
             break
-        before = after
-    kept = sides.where("incoming").join(left, "node", "semi").join(left.selectExpr("node AS vertex"), "vertex", "semi")
-    return checkpointed(kept.selectExpr("node AS tail", "vertex AS head"))
+        before = measured["size"]
+    for end in ("tail", "head"):
+        arcs = arcs.join(left.selectExpr(f"node AS {end}"), end, "semi")
+    return checkpointed(arcs.select("tail", "head"))
+
+
+def _ends(arcs: DataFrame) -> DataFrame:
+    return arcs.selectExpr("explode(array(tail, head)) AS vertex").distinct()
 
 
 def _arcs_with_equal_bounds(arcs: DataFrame) -> DataFrame:
-    vertices = arcs.selectExpr("tail AS value").distinct()
-    least = spread(with_mirror_image(arcs), vertices.withColumn("node", and_its_mirror("value")), F.min)
+    own_numbers = _ends(arcs).select(and_its_mirror("vertex").alias("node"), F.col("vertex").alias("value"))
+    least = spread(with_mirror_image(arcs), own_numbers, F.min)
     bounds = least.groupBy(unmirrored("node")).agg(
         F.expr("min(IF(node >= 0, value, NULL))"), F.expr("min(IF(node < 0, value, NULL))")
     )
