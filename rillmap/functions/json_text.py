@@ -1,11 +1,14 @@
 """Expressions on JSON held as text. Broken text gives null or an empty value, never an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillmap.functions.text import ColumnOrName, first_filled, listed, sorted_set, template
+from rillmap.functions.text import ColumnOrName, comma_joined, first_filled, listed, sorted_set, template
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
@@ -45,9 +48,30 @@ def objects_in(json_values: ColumnOrName, schema: str) -> Column:
     return F.transform(F.filter(listed(json_values), is_object), lambda value: F.from_json(value, schema))
 
 
-def typed_members(text: ColumnOrName) -> Column:
-    """A JSON object as a map of variants, which keep types and explicit nulls. Other text has no members."""
-    return F.coalesce(parse_document(text, "MAP<STRING, VARIANT>"), F.create_map())
+def members_of(text: ColumnOrName) -> Column:
+    """A JSON object as a map from key to JSON text, which keeps types and explicit nulls. Other text has no members.
+
+    Parsed as text, `"1"` and `1` come out alike, so string values are first marked with a leading colon. Variants
+    would keep types too, but Spark turns those back into text with the JVM's default charset.
+    """
+
+    def unmarked(_: Column, value: Column) -> Column:
+        other = F.coalesce(F.regexp_replace(value, f'(?:(:)":|")({_STRING_BODY})"', '$1"$2"'), F.lit("null"))
+        return F.when(F.startswith(value, F.lit(":")), quoted(F.substr(value, F.lit(2)))).otherwise(other)
+
+    marked = F.regexp_replace(text, rf'(?:(:)\s*+)?"({_STRING_BODY}"?)', '$1"$1$2')
+    return F.transform_values(F.coalesce(parse_document(marked, "MAP<STRING, STRING>"), F.create_map()), unmarked)
+
+
+def object_from(members: Column) -> Column:
+    """The JSON object of a map from key to JSON text."""
+    pairs = F.transform_values(members, lambda key, value: F.concat(quoted(key), F.lit(":"), value))
+    return template("{{{pairs}}}", pairs=comma_joined(F.map_values(pairs)))
+
+
+def quoted(text: ColumnOrName) -> Column:
+    """Text as a JSON string; null for null."""
+    return F.nullif(F.btrim(F.to_json(F.array(text)), F.lit("[]")), F.lit("null"))
 
 
 def present_keys(text: ColumnOrName) -> Column:
@@ -71,13 +95,31 @@ def json_object_with_nulls(**members: ColumnOrName) -> Column:
     return F.to_json(record(**members), {"ignoreNullFields": "false"})
 
 
+def spliced_object(**members: ColumnOrName) -> Column:
+    """A JSON object of those members that are not null, each of which is JSON text already."""
+    pairs = (F.concat(F.lit(f'"{key}":'), value) for key, value in members.items())
+    return template("{{{pairs}}}", pairs=F.concat_ws(",", *pairs))
+
+
 def patched(text: ColumnOrName, patch: ColumnOrName) -> Column:
     """The JSON object with the members of `patch` set. A null patch leaves the text as it is."""
-    members = F.map_zip_with(typed_members(text), typed_members(patch), lambda _, old, new: F.coalesce(new, old))
-    return F.nvl2(patch, F.to_json(members), text)
+    members = F.map_zip_with(members_of(text), members_of(patch), lambda _, old, new: F.coalesce(new, old))
+    return F.nvl2(patch, object_from(members), text)
+
+
+def keeping_keys(text: ColumnOrName, keep: Callable[[Column], Column]) -> Column:
+    """The JSON object with only the members whose keys pass a test."""
+    return object_from(F.map_filter(members_of(text), lambda key, _: keep(key)))
 
 
 def canonical_members(text: ColumnOrName) -> Column:
-    """A value that is equal for objects that differ only in key order, spacing, escapes or null members."""
-    members = F.filter(F.map_entries(typed_members(text)), lambda member: ~F.is_variant_null(member["value"]))
-    return F.sort_array(F.transform(members, lambda member: F.array(member["key"], F.to_json(member["value"]))))
+    """Text that is equal for objects that differ only in key order, spacing, escapes or top-level null members."""
+    normalized = object_from(F.map_filter(members_of(text), lambda _, value: value != "null"))
+    # A variant sorts keys at every depth.
+    return F.to_json(F.try_parse_json(_in_ascii(normalized)))
+
+
+def _in_ascii(json_text: Column) -> Column:
+    """The same JSON with percent codes for non-ASCII characters and `\\u` escapes, keeping texts distinct."""
+    encoded = F.replace(F.url_encode(json_text), F.lit("%5C%5C"), F.lit("%FF"))
+    return F.url_decode(F.regexp_replace(encoded, "%([89A-F]|25|5Cu)", "%25$1"))

@@ -41,7 +41,7 @@ NODE_COLUMNS = {
     "last_seen": "TIMESTAMP",
 }
 
-# `seq` orders edges by when they entered the graph.
+# `seq` orders edges by when they were first observed. Edges found in the same input row may share it.
 EDGE_COLUMNS = {
     "seq": "BIGINT",
     "src_id": "STRING",

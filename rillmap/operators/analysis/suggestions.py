@@ -20,7 +20,7 @@ from rillmap.sources.scratch import checkpointed
 
 LINK_KEY = ["group_id", "topic_id"]
 
-_WORD_ORIGINS = ("topic", "job")
+_WORD_ORIGINS = ["topic", "job"]
 
 
 def membership_links(graph: Graph) -> DataFrame:
@@ -37,9 +37,8 @@ def suggest_memberships(graph: Graph, known_links: DataFrame, per_group: int = 5
     """
     known = checkpointed(known_links.select(LINK_KEY).distinct())
     topics = _with_appeal(_named(graph, "kafka_topic", "topic_id").where("environment_id IS NOT NULL"), known)
-    members = checkpointed(
-        with_position(_family_members(graph, checkpointed(topics)), ["family"], F.desc("appeal"), "topic_id")
-    )
+    families = _family_members(graph, checkpointed(topics))
+    members = checkpointed(with_position(families, ["family"], F.desc("appeal"), "topic_id"))
     pointers = checkpointed(_pointers(graph, members, known))
 
     pointer_kind = ["by_name", "origin", "size_class"]
@@ -107,15 +106,13 @@ def _family_members(graph: Graph, topics: DataFrame) -> DataFrame:
 def _pointers(graph: Graph, members: DataFrame, known: DataFrame) -> DataFrame:
     """A row per group, family and way of pointing at it, with the `hits` and `tries` that it teaches."""
     groups = _named(graph, "consumer_group", "group_id").where("environment_id IS NOT NULL")
-    worded = groups.withColumn("word", F.explode(F.array_distinct("words"))).withColumn(
-        "origin", F.explode(F.lit(list(_WORD_ORIGINS)))
-    )
-    named = worded.select("group_id", _family(), F.lit(True).alias("named"))
+    worded = groups.withColumn("word", F.explode("words"))
+    named = worded.withColumn("origin", F.explode(F.lit(_WORD_ORIGINS))).select("group_id", _family(), "word")
     at_home = known.join(members, "topic_id").join(groups, ["group_id", "environment_id"], "semi")
     evidence = (
         union_all([named, at_home])
         .groupBy("group_id", "family")
-        .agg(F.expr("count(named) > 0 AS named"), F.expr("count(topic_id) AS linked"))
+        .agg(F.expr("count(word) > 0 AS named"), F.expr("count(topic_id) AS linked"))
     )
     sizes = members.groupBy("family", "origin").agg(F.count("*").alias("size"))
     # The link that makes a group point at a family is left out of what that pointer is credited with.

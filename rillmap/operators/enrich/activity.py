@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rillmap.functions.json_text import attribute
 from rillmap.functions.text import after_last, or_empty
 from rillmap.model import Graph
+from rillmap.operators.graph.integrity import without_dangling
 from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.relational import earliest, latest, union_all
 from rillmap.operators.telemetry import COUNTERS
@@ -64,14 +65,9 @@ def node_throughput(graph: Graph, summary: DataFrame) -> DataFrame:
 
 def consumer_lag(graph: Graph) -> DataFrame:
     """`(node_id, total_lag, active)` per consumer group. A group is active if it lags or is stable."""
-    memberships = graph.edges.where("edge_type = 'member_of'").join(
-        graph.nodes.selectExpr("node_id AS dst_id"), "dst_id", "semi"
-    )
-    lags = (
-        memberships.groupBy("src_id")
-        .agg(F.try_sum(attribute("max_lag").try_cast("bigint")))
-        .toDF("node_id", "total_lag")
-    )
+    memberships = without_dangling(graph).edges.where("edge_type = 'member_of'")
+    total_lag = F.try_sum(attribute("max_lag").try_cast("bigint"))
+    lags = memberships.groupBy("src_id").agg(total_lag).toDF("node_id", "total_lag")
     groups = nodes_of_type(graph.nodes, "consumer_group").select(
         "node_id", or_empty(attribute("state")).isin(*_ACTIVE_GROUP_STATES).alias("stable")
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.json_text import attribute, json_object, patched, typed_members
+from rillmap.functions.json_text import attribute, json_object, keeping_keys, patched
 from rillmap.model import Graph
 from rillmap.operators.enrich.activity import FIGURES
 from rillmap.operators.enrich.catalog_details import metadata_patches
@@ -53,8 +53,8 @@ def with_activity(graph: Graph, activity: DataFrame, lookback_hours: int) -> Gra
     """Set the `metrics_*` attributes from a table of figures per node, dropping those of an earlier enrichment."""
     figures = {**{figure: figure for figure in FIGURES}, "window_hours": F.lit(lookback_hours)}
     patch = json_object(**{METRICS_PREFIX + name: value for name, value in figures.items()})
-    others = F.map_filter(typed_members("attributes"), lambda key, _: ~key.startswith(METRICS_PREFIX))
-    cleared = F.when(F.col("attributes").contains(METRICS_PREFIX), F.to_json(others)).otherwise(F.col("attributes"))
+    others = keeping_keys("attributes", lambda key: ~key.startswith(METRICS_PREFIX))
+    cleared = F.when(F.col("attributes").contains(METRICS_PREFIX), others).otherwise(F.col("attributes"))
     patches = activity.select("node_id", patch.alias("patch"))
     nodes = graph.nodes.withColumn("attributes", cleared).join(patches, "node_id", "left")
     return Graph(nodes.withColumn("attributes", patched("attributes", "patch")).drop("patch"), graph.edges)

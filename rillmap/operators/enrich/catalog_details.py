@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.json_text import json_object
+from rillmap.functions.json_text import json_object, members_of, object_from, patched, spliced_object
 from rillmap.functions.times import instant, parse_epoch_millis_or_instant
 from rillmap.model import GLUE, GOOGLE, UNITY
 from rillmap.operators.graph.selection import catalog_tables
@@ -54,9 +54,9 @@ def metadata_patches(nodes: DataFrame, catalog_items: DataFrame) -> DataFrame:
     patch = json_object(
         **{name: name for name in plain},
         columns=F.expr(f"transform(array_compact(column_list), c -> {column})"),
-        parameters=F.try_parse_json("parameters"),
     )
-    return described.where("matched").select("node_id", patch.alias("patch"))
+    parameters = F.when(F.isnotnull("parameters"), spliced_object(parameters=object_from(members_of("parameters"))))
+    return described.where("matched").select("node_id", patched(patch, parameters).alias("patch"))
 
 
 def catalog_freshness(

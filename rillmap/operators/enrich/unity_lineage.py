@@ -44,11 +44,8 @@ def reached_tables(nodes: DataFrame, links: DataFrame) -> DataFrame:
     `parent_id`, the least id among its nearest parents, and gets its own id from that environment.
     """
     seeds = earliest(_unity_names(nodes), ["qualified_name"], "node_id")
-    starts = seeds.selectExpr(
-        "0 AS seed",
-        "qualified_name AS node",
-        "struct(string(NULL) AS parent_id, node_id, environment_id, cluster_id) AS label",
-    )
+    label = "struct(string(NULL) AS parent_id, node_id, environment_id, cluster_id) AS label"
+    starts = seeds.selectExpr("qualified_name AS node", label)
     child = record(
         parent_id="label.node_id",
         node_id=catalog_table_id(UNITY, "head", "label.environment_id"),
@@ -78,10 +75,9 @@ def resolve_links(reached: DataFrame, links: DataFrame) -> DataFrame:
         links.join(sources, "source")
         .join(targets, "target")
         .withColumn("notebook", F.explode_outer("notebook_ids"))
+        .withColumn("notebook_id", node_id("databricks:notebook", "notebook"))
     )
-    return checkpointed(
-        resolved.withColumn("notebook_id", node_id("databricks:notebook", "notebook")).drop("notebook_ids")
-    )
+    return checkpointed(resolved.drop("source", "target", "notebook_ids"))
 
 
 def notebook_edges(resolved: DataFrame) -> DataFrame:

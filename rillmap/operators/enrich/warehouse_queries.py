@@ -20,24 +20,23 @@ def _link_ends(nodes: DataFrame, catalog_items: DataFrame) -> DataFrame:
     """The tables at the two ends of each link that starts at a known table. `new_name` marks unknown targets."""
     addressed = catalog_tables(nodes, GOOGLE).selectExpr("'bigquery:' || qualified_name AS address", "node_id")
     known = aggregate(addressed, ["address"], table_id=F.min("node_id"))
-    links = catalog_items.where("kind = 'link'").selectExpr("item_name AS link", "bq_link.*")
-    links = links.join(known.toDF("source_fqn", "source_id"), "source_fqn").join(
-        known.toDF("target_fqn", "known_id"), "target_fqn", "left"
-    )
-    ends = (
-        links.withColumn(
-            "new_name", F.when(F.isnull("known_id"), filled(F.regexp_extract("target_fqn", _TABLE_ADDRESS, 1)))
-        )
+    new_name = F.when(F.isnull("known_id"), filled(F.regexp_extract("target_fqn", _TABLE_ADDRESS, 1)))
+    links = (
+        catalog_items.where("kind = 'link'")
+        .selectExpr("item_name AS link", "bq_link.*")
+        .join(known.toDF("source_fqn", "source_id"), "source_fqn")
+        .join(known.toDF("target_fqn", "known_id"), "target_fqn", "left")
+        .withColumn("new_name", new_name)
         .withColumn("target_id", F.coalesce("known_id", catalog_table_id(GOOGLE, "new_name", F.lit(_ENVIRONMENT))))
-        .selectExpr(
-            "link", "stack(2, true, source_id, NULL, false, target_id, new_name) AS (is_read, table_id, new_name)"
-        )
+    )
+    ends = links.selectExpr(
+        "link", "stack(2, true, source_id, NULL, false, target_id, new_name) AS (is_read, table_id, new_name)"
     )
     return ends.where("table_id IS NOT NULL").distinct()
 
 
 def query_uses(nodes: DataFrame, catalog_items: DataFrame) -> DataFrame:
-    """A row per process listing and table that it reads or writes. One hop only: new tables are never sources."""
+    """A row per process, link and table read or written by it. One hop only: new tables are never sources."""
     short_name = after_last("item_name", "/")
     processes = catalog_items.where("kind = 'process'").select(
         "seq",
@@ -46,7 +45,7 @@ def query_uses(nodes: DataFrame, catalog_items: DataFrame) -> DataFrame:
         F.col("item_name").alias("process_resource"),
         F.explode(F.array_distinct("bq_process.links")).alias("link"),
     )
-    return processes.join(_link_ends(nodes, catalog_items), "link")
+    return latest(processes, ["query_id", "link"], "seq").join(_link_ends(nodes, catalog_items), "link")
 
 
 def query_edges(uses: DataFrame) -> DataFrame:

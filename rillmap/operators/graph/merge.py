@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.json_text import record, typed_members
-from rillmap.functions.text import comma_joined, listed, template
+from rillmap.functions.json_text import members_of, object_from, record
+from rillmap.functions.text import listed
 from rillmap.functions.times import instant
 from rillmap.model import EDGE_COLUMNS, EDGE_KEY, NODE_COLUMNS, Graph, graph_scope, observation_order
 from rillmap.operators.relational import aggregate, last_non_null, union_all, with_position
@@ -65,18 +65,18 @@ def _merge_attributes_and_tags(observations: DataFrame) -> DataFrame:
     """Reduces per attribute and per tag first, so a node collects only what it ends up holding."""
     keys = [*graph_scope(observations), "node_id"]
     attributes = F.transform(
-        F.map_entries(typed_members("attributes")),
-        lambda member: record(is_tag=F.lit(False), name=member["key"], json=F.to_json(member["value"])),
+        F.map_entries(members_of("attributes")),
+        lambda member: record(is_tag=F.lit(False), name=member["key"], json=member["value"]),
     )
     tags = F.transform(listed("tags"), lambda tag: record(is_tag=F.lit(True), name=tag, json=F.lit("")))
     facts = observations.select(*keys, "observed", F.inline_outer(F.concat(attributes, tags)))
     facts = aggregate(facts, [*keys, "is_tag", "name"], json=F.max_by("json", "observed"))
-    members = F.expr("sort_array(collect_list(IF(is_tag, NULL, to_json(CAST(name AS VARIANT)) || ':' || json)))")
+    members = F.expr("map_from_entries(sort_array(collect_list(struct(name, json)) FILTER (WHERE NOT is_tag)))")
     return aggregate(
         facts,
         keys,
-        attributes=template("{{{members}}}", members=comma_joined(members)),
-        tags=F.expr("sort_array(collect_list(IF(is_tag, name, NULL)))"),
+        attributes=object_from(members),
+        tags=F.expr("sort_array(collect_list(name) FILTER (WHERE is_tag))"),
     )
 
 
@@ -116,7 +116,8 @@ def _touched_edges(stored: DataFrame, observations: DataFrame, **tallies: Column
     """Stored edges keep their `seq`; new ones follow in their order."""
     touched = stored.join(observations.select(EDGE_KEY).distinct(), EDGE_KEY, "semi")
     touched = touched.select("*", observation_order(phase=_STORED_PHASE))
-    merged = with_position(merge_edges(union_all([touched, observations.drop("graph_id")]), **tallies), [], "observed")
+    merged = merge_edges(union_all([touched, observations.drop("graph_id")]), **tallies)
+    merged = with_position(merged, [], "observed", *EDGE_KEY)
     highest_seq = stored.agg(F.max("seq")).first()[0] or 0
     seq = F.expr(f"IF(observed.phase = {_STORED_PHASE}, seq, position + {highest_seq})")
     return merged.withColumn("seq", seq).select(*EDGE_COLUMNS, *tallies)

@@ -25,6 +25,10 @@ BROADCAST_BYTES = 32 * 2**20
 _HOPS_PER_SHUFFLE = 4
 
 
+def _seed_column(rows: DataFrame) -> list[str]:
+    return ["seed"] if "seed" in rows.columns else []
+
+
 class Router:
     """Arcs `(tail, head)` made ready to be joined again and again: broadcast if small, else with salted hubs."""
 
@@ -45,7 +49,7 @@ class Router:
         repeated. All rows of one `node`, and `seed` if there is one, then become one by the aggregates `merged`.
         Keeping rows and copies in one join, rather than a union, keeps the plan of many hops linear.
         """
-        seed = [name for name in rows.columns if name == "seed"]
+        seed = _seed_column(rows)
         same = {name: name for name in rows.columns if name != "seed"}
         stayed = record(**{**same, "fresh": F.lit(False)})
         moved = record(**{**same, "fresh": F.lit(True), "node": "head", **changes})
@@ -70,9 +74,9 @@ class Router:
 def walk(arcs: DataFrame, starts: DataFrame, max_hops: int | None = None, label: Column | None = None) -> DataFrame:
     """Search breadth-first from all `starts(seed, node)` at once, giving `(seed, node, hop)`.
 
-    Each seed meets each node once, at its fewest hops; the starts themselves are at hop 0. Starts that share
-    a seed are searched as one. To carry a value along, give the starts a non-null column `label` and pass
-    its next value as an expression of `label`, `node` and `head`. Between shortest paths the least wins.
+    Each seed meets each node once, at its fewest hops; the starts themselves are at hop 0. Without a `seed`
+    column all starts make up one search. To carry a value along, give the starts a non-null column `label` and
+    pass its next value as an expression of `label`, `node` and `head`. Between shortest paths the least wins.
     """
     router = Router(arcs)
     changes = {"hop": F.expr("hop + 1")}
@@ -89,7 +93,7 @@ def walk(arcs: DataFrame, starts: DataFrame, max_hops: int | None = None, label:
         reached = router.advance(frontier, hops, nearest, **changes)
         # A path through a node of an earlier step is never a shortest one, so it is enough to drop these now.
         if visited:
-            reached = reached.join(union_all(visited), ["seed", "node"], "anti")
+            reached = reached.join(union_all(visited), [*_seed_column(starts), "node"], "anti")
         found, measured = saved_step(reached, open=F.count_if("fresh"))
         visited.append(found)
         frontier = found.where("fresh")

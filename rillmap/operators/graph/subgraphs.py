@@ -48,10 +48,10 @@ def search_subgraph(graph: Graph, text: str, max_hops: int = 2, view: View = Vie
 
 
 def _around(graph: Graph, centers: DataFrame, max_hops: int) -> DataFrame:
-    """The nodes up- or downstream of any center. The centers share a seed, so each node is met once a side."""
+    """The nodes up- or downstream of any center. It is one search, so each node is met once a side."""
     check_hop_limit(max_hops)
     topology = Topology.of(graph)
-    starts = topology.among(centers).select(F.lit(0).alias("seed"), and_its_mirror("vertex").alias("node"))
+    starts = topology.among(centers).select(and_its_mirror("vertex").alias("node"))
     found = walk(with_mirror_image(topology.arcs), starts, max_hops).select(unmirrored("node").alias("node"))
     return graph.nodes.join(topology.named(found, "node", "node_id"), "node_id", "semi")
 

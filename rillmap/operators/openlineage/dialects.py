@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.json_text import typed_members
+from rillmap.functions.json_text import keeping_keys
 from rillmap.functions.text import ColumnOrName, after_last, filled_or, template
 
 Target = Literal["google", "datazone"]
@@ -81,5 +81,4 @@ def event_pairs(events: DataFrame, allowed: FacetAllowlist = FacetAllowlist()) -
 
 
 def _only(facets: ColumnOrName, names: Sequence[str]) -> Column:
-    kept = F.map_filter(typed_members(facets), lambda name, _: name.isin(*names))
-    return F.nullif(F.to_json(kept), F.lit("{}"))
+    return F.nullif(keeping_keys(facets, lambda name: name.isin(*names)), F.lit("{}"))

@@ -15,7 +15,7 @@ _TABLE_LIST = """ARRAY<STRUCT<catalog_name STRING, schema_name STRING, table_nam
 _MESSAGES = "seq BIGINT, received_at TIMESTAMP, payload STRING"
 _RECORD_METADATA = "row_time TIMESTAMP, kafka_partition INT, kafka_offset BIGINT"
 
-# `seq`, `file_id` and `page_id` are unique and give the order of landing.
+# `seq`, `file_id` and `page_id` give the order of landing: higher is later.
 SCHEMAS = {
     "clusters": """
         cluster_id STRING, cluster_name STRING, environment_id STRING, environment_name STRING,

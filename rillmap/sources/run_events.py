@@ -7,7 +7,8 @@ An event row has `event_time`, `event_type`, `run_id`, `run_facets`, `job_namesp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.functions.json_text import json_object, parse_document, record
+from rillmap.functions.json_text import parse_document, quoted, spliced_object
+from rillmap.functions.text import comma_joined, template
 from rillmap.functions.times import format_instant, parse_instant
 from rillmap.sources.documents import with_parsed
 
@@ -67,18 +68,21 @@ def valid_events(messages: DataFrame) -> DataFrame:
 
 def wire_payload() -> Column:
     """An event row as one line of OpenLineage JSON without null fields."""
-    return json_object(
-        eventTime=format_instant("event_time"),
-        eventType="event_type",
-        run=record(runId="run_id", facets=F.try_parse_json("run_facets")),
-        job=record(namespace="job_namespace", name="job_name", facets=F.try_parse_json("job_facets")),
-        inputs=F.transform("inputs", _wire_dataset),
-        outputs=F.transform("outputs", _wire_dataset),
-        producer="producer",
-        schemaURL=F.lit(EVENT_SCHEMA_URL),
+    return spliced_object(
+        eventTime=quoted(format_instant("event_time")),
+        eventType=quoted("event_type"),
+        run=spliced_object(runId=quoted("run_id"), facets="run_facets"),
+        job=spliced_object(namespace=quoted("job_namespace"), name=quoted("job_name"), facets="job_facets"),
+        inputs=_wire_datasets("inputs"),
+        outputs=_wire_datasets("outputs"),
+        producer=quoted("producer"),
+        schemaURL=quoted(F.lit(EVENT_SCHEMA_URL)),
     )
 
 
-def _wire_dataset(dataset: Column) -> Column:
-    facets = {name: F.try_parse_json(dataset[name]) for name in ("facets", "inputFacets", "outputFacets")}
-    return record(namespace=dataset["namespace"], name=dataset["name"], **facets)
+def _wire_datasets(side: str) -> Column:
+    def wire_dataset(dataset: Column) -> Column:
+        facets = {name: dataset[name] for name in ("facets", "inputFacets", "outputFacets")}
+        return spliced_object(namespace=quoted(dataset["namespace"]), name=quoted(dataset["name"]), **facets)
+
+    return template("[{datasets}]", datasets=comma_joined(F.transform(side, wire_dataset)))

@@ -9,15 +9,17 @@ from tests.odd_estate import ODD_TABLES
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """No result may depend on the session's time zone or the JVM's default charset, so both are awkward here."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("JAVA_TOOL_OPTIONS", "-Dfile.encoding=US-ASCII", prepend=" ")
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

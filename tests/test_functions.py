@@ -1,6 +1,7 @@
 """Column expressions, against the standard library where it does the same thing."""
 
 import json
+import random
 import uuid
 from datetime import datetime, timezone
 from fnmatch import fnmatchcase
@@ -72,6 +73,27 @@ def test_a_patch_keeps_types_and_other_members(spark):
     assert list(map(json.loads, texts)) == [{"a": [None], "b": None, "c": "1"}, {"b": None, "c": "1"}]
 
 
+def random_object(chance, depth=0):
+    def text():
+        return "".join(
+            chance.choices(['"', "\\", ":", ",", "{", "}", "[", "]", " ", "\n", "1", "é", "🌊"], k=chance.randrange(4))
+        )
+
+    def value():
+        nested = [random_object(chance, depth + 1), [text(), random_object(chance, depth + 1)]] if depth < 2 else []
+        return chance.choice([text(), text(), "null", None, True, 1, 1.0, -2.5e-9, 10**30, *nested])
+
+    return {text(): value() for _ in range(chance.randrange(4))}
+
+
+def test_objects_survive_being_taken_apart_and_put_together(spark):
+    chance = random.Random(2)
+    objects = [random_object(chance) for _ in range(300)]
+    texts = [json.dumps(one, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5) for one in objects]
+    rebuilt = applied(spark, patched("text", F.lit("{}")), texts)
+    assert [json.dumps(json.loads(text)) for text in rebuilt] == list(map(json.dumps, objects))
+
+
 def test_canonical_members_ignore_spelling_but_not_types(spark):
     texts = [
         '{"a": {"x": 1, "y": "é"}, "b": null}',
@@ -80,6 +102,8 @@ def test_canonical_members_ignore_spelling_but_not_types(spark):
     ]
     first, respelled, retyped = applied(spark, canonical_members("text"), texts)
     assert first == respelled != retyped
+    look_alikes = [json.dumps({"a": [text]}) for text in ("é", "ü", "%C3%A9", "🌊", "🌋", "\\uD83C\\uDF0A")]
+    assert len(set(map(str, applied(spark, canonical_members("text"), look_alikes)))) == len(look_alikes)
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,7 @@ def test_exported_payloads_are_valid_and_complete(spark, odd_folder):
 
 def test_a_received_event_goes_back_on_the_wire_with_all_its_facets(spark):
     written = party("s3://b out", custom={"n": [1, "1"]}) | {"outputFacets": {"outputStatistics": {"rowCount": 5}}}
-    sent = run_event(party("jobs j", sql={"query": "SELECT 1"}), ["s3://b in"], [written])
+    sent = run_event(party("jobs j", sql={"query": "SELECT 'größe 🌊'"}), ["s3://b in"], [written])
     (payload,) = valid_events(table(spark, "run_events", [sent])).select(wire_payload()).first()
     assert {
         key: value for key, value in json.loads(payload).items() if key != "schemaURL"
