@@ -63,6 +63,7 @@ _OPTIONS = {
     "--polls": {"action": "store_true", "help": "watch polled pages instead of the audit log"},
     "--cooldown": {"type": _seconds, "default": COOLDOWN, "help": "seconds of quiet that end a burst"},
     "--schema": {"required": True, "help": "catalog schema to write the tables to"},
+    "--location": {"help": "absolute folder for the tables; needed unless the catalog outlives the session"},
     "--node-id": {"help": "start from this node"},
     "--node-type": {"choices": NODE_TYPES, "help": "start from the nodes of this type"},
     "--search": {"help": "start from the nodes with this text in a name"},
@@ -154,7 +155,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _shop(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Mirror the shop's tables into a schema, and rebuild its summary tables."""
     tables = [read_table(spark, options.landing, name) for name in ("shop_orders", "shop_customers")]
-    report, schema = Report("shop"), CatalogSchema(options.schema)
+    report, schema = Report("shop"), CatalogSchema(options.schema, options.location)
     report.include(shop.mirror_tables(shop.shop_tables(*tables), schema))
     report.include(shop.rebuild_customer_order_summary(*tables, schema))
     report.include(shop.rebuild_joined_orders(*tables, schema, options.as_of))
@@ -180,7 +181,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Report],
     "watch": (_watch, f"--landing --output --as-of {_SCOPE} --to --polls --cooldown --buckets --files-per-batch"),
     "follow": (_follow, "--landing --output --base --buckets --every --files-per-batch"),
     "stream": (_stream, "job --landing --output --every --files-per-batch"),
-    "shop": (_shop, "--landing --schema --as-of"),
+    "shop": (_shop, "--landing --schema --location --as-of"),
     "query": (_query, "query --landing --output"),
 }
 

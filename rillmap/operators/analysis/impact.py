@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.functions.identifiers import platform_id
@@ -17,8 +17,8 @@ from rillmap.sources.scratch import checkpointed
 
 SENSITIVE_TAGS = ("PII", "Sensitive")
 
-# A sketch is exact up to 2^10 nodes, and has a standard error of about 3% beyond.
-_SKETCH_BITS = 10
+# A sketch of 2^11 registers is all but exact for a hundred nodes, and has a standard error of 2.3% for many.
+_SKETCH_BITS = 11
 
 
 def deleted_topic_impact(graph: Graph, audit_events: DataFrame) -> DataFrame:
@@ -58,23 +58,22 @@ def sensitive_tag_reach(graph: Graph, tags: Sequence[str] = SENSITIVE_TAGS) -> D
 def impact_size_estimate(graph: Graph) -> DataFrame:
     """For every node, the exact `direct_count` and the estimated `impact_size` of the nodes that depend on it.
 
-    Listing the dependents would take a row per pair of nodes. Instead each node holds a theta sketch of fixed
-    size and merges those of its successors, as in Boldi, Rosa and Vigna, "HyperANF" (2011).
+    Listing the dependents would take a row per pair of nodes. Instead each node holds a HyperLogLog sketch of
+    fixed size and merges those of its successors, as in Boldi, Rosa and Vigna, "HyperANF" (2011).
     """
     topology = Topology.of(graph)
     arcs = topology.data_arcs.where("tail != head").select("tail", "head").distinct()
     # Vertex numbers vary with the partitioning, so the sketches take ids, for the same estimate on every run.
-    own = (
-        topology.vertices.groupBy("vertex")
-        .agg(F.theta_sketch_agg(F.xxhash64("node_id"), _SKETCH_BITS))
-        .toDF("node", "value")
-    )
-    merged = spread(
-        reversed_arcs(arcs), own, lambda sketch: F.theta_union_agg(sketch, _SKETCH_BITS), F.theta_sketch_estimate
-    )
-    estimates = merged.selectExpr("node AS vertex", "theta_sketch_estimate(value) - 1 AS estimate")
+    own = topology.vertices.groupBy("vertex").agg(F.hll_sketch_agg(F.xxhash64("node_id"), _SKETCH_BITS))
+    merged = spread(reversed_arcs(arcs), own.toDF("node", "value"), F.hll_union_agg, _estimate)
+    estimates = merged.select("node", _estimate("value") - 1).toDF("vertex", "estimate")
     sizes = arcs.groupBy("tail").count().toDF("vertex", "direct_count").join(estimates, "vertex")
     every_node = topology.vertices.join(sizes, "vertex", "left").fillna({"direct_count": 0})
     return every_node.selectExpr(
         "node_id", "node_type", "direct_count", "greatest(direct_count, estimate) AS impact_size"
     )
+
+
+def _estimate(sketch: str) -> Column:
+    """A union with itself makes a sketch forget the order in which it was filled, which would sway the estimate."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

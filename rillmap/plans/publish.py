@@ -85,8 +85,13 @@ def publish_process_patches(graph: Graph, catalog_items: DataFrame, output: str)
     return replace_files(assets.process_patches(graph.nodes, catalog_items), f"{output}/patches")
 
 
+def write_events(events: DataFrame, output: str) -> int:
+    """Replace `events` with a line of JSON per event that has datasets, be it from a graph or from the event log."""
+    return replace_files(with_datasets(events).select(wire_payload()), f"{output}/events", "text")
+
+
 def google_events(graph: Graph, as_of: datetime) -> DataFrame:
-    """The events that Google's lineage service can link. None if the graph has no BigQuery table to link to."""
+    """The events that Google's lineage service can link. There are none without a BigQuery table to link to."""
     events = with_datasets(normalize_namespaces(graph_events(graph, as_of), "google"))
     return events.limit(0) if catalog_tables(graph.nodes, GOOGLE, "google").isEmpty() else events
 
@@ -97,16 +102,16 @@ def publish_google_lineage(graph: Graph, catalog_items: DataFrame, output: str,
     `event_datasets` lists the graph node behind each dataset of each event, which the payloads do not tell.
     """
 
-    def write_events() -> int:
+    def send_events() -> int:
         events = checkpointed(google_events(graph, as_of))
         replace_files(event_datasets(events), f"{output}/event_datasets")
-        return _write_events(events, output)
+        return write_events(events, output)
 
     report = Report("google")
     concurrently(
         graph.spark,
         lambda: report.attempt("entries", lambda: publish_catalog_entries(assets.catalog_entries(graph), output)),
-        lambda: report.count(events=write_events()),
+        lambda: report.count(events=send_events()),
         lambda: report.attempt("patches", lambda: publish_process_patches(graph, catalog_items, output)),
     )
     return report
@@ -115,15 +120,15 @@ def publish_google_lineage(graph: Graph, catalog_items: DataFrame, output: str,
 def publish_datazone_lineage(graph: Graph, output: str, as_of: datetime) -> Report:
     """Upsert the topics as `assets`, and replace the `events`. The events do not depend on the assets."""
 
-    def write_assets() -> int:
+    def send_assets() -> int:
         return _upsert_by(assets.datazone_assets(graph), "external_id", f"{output}/assets")
 
-    def write_events() -> int:
-        return _write_events(with_datasets(normalize_namespaces(graph_events(graph, as_of), "datazone")), output)
+    def send_events() -> int:
+        return write_events(normalize_namespaces(graph_events(graph, as_of), "datazone"), output)
 
     report = Report("datazone")
     concurrently(
-        graph.spark, lambda: report.attempt("assets", write_assets), lambda: report.count(events=write_events())
+        graph.spark, lambda: report.attempt("assets", send_assets), lambda: report.count(events=send_events())
     )
     return report
 
@@ -133,7 +138,7 @@ def publish_event_pairs(
 ) -> Report:
     """Replace `events` with a START and a COMPLETE per run, for catalogs that insist on both."""
     report = Report("event_pairs")
-    report.count(events=_write_events(event_pairs(graph_events(graph, as_of), allowed), output))
+    report.count(events=write_events(event_pairs(graph_events(graph, as_of), allowed), output))
     return report
 
 
@@ -141,7 +146,7 @@ def export_run_events(graph: Graph, output: str, as_of: datetime, platform_nodes
     """Replace `events` with the graph's events as they are, for any OpenLineage endpoint."""
     report = Report("openlineage")
     events = graph_events(platform_only(graph) if platform_nodes_only else graph, as_of)
-    report.count(events=_write_events(with_datasets(events), output))
+    report.count(events=write_events(events, output))
     return report
 
 
@@ -165,10 +170,6 @@ def publish_to(catalogs: Iterable[str], graph: Graph, catalog_items: DataFrame,
     return report
 
 
-def _write_events(events: DataFrame, output: str) -> int:
-    return replace_files(events.select(wire_payload()), f"{output}/events", "text")
-
-
 def _upsert_by(rows: DataFrame, key: str, path: str) -> int:
     """Of several nodes with one key, the greatest node id wins."""
     winners = checkpointed(latest(rows, [key], "node_id").withColumn("bucket", bucket_of([key])))

@@ -43,8 +43,8 @@ def write_graph(graph: Graph, folder: str) -> dict[str, int]:
 
 def write_graph_json(graph: Graph, folder: str, graph_id: str) -> dict[str, int]:
     """Replace one graph of a JSON folder, a line per node and per edge. Other graph ids stay untouched."""
-    path = _json_path(folder, graph_id)
-    if path_exists(graph.spark, path):
+    path = json_graph_path(folder, graph_id)
+    if path_exists(graph.spark, f"{path}/nodes"):
         graph = checkpointed_graph(graph)
     nodes, edges = concurrently(
         graph.spark,
@@ -60,12 +60,13 @@ def read_graph_json(spark: SparkSession, folder: str, graph_id: str) -> Graph:
     def read(part: str, columns: dict[str, str]) -> DataFrame:
         schema = ddl({DOCUMENT_NAMES.get(name, name): data_type for name, data_type in columns.items()})
         reader = spark.read.schema(schema).options(mode="FAILFAST", **JSON_TIME_OPTIONS)
-        return reader.json(f"{_json_path(folder, graph_id)}/{part}").toDF(*columns)
+        return reader.json(f"{json_graph_path(folder, graph_id)}/{part}").toDF(*columns)
 
     return Graph(read("nodes", NODE_COLUMNS), read("edges", EDGE_COLUMNS))
 
 
-def _json_path(folder: str, graph_id: str) -> str:
+def json_graph_path(folder: str, graph_id: str) -> str:
+    """Where one graph of a JSON folder lies."""
     return f"{folder}/graph_id={quote(graph_id, safe='')}"
 
 

@@ -1,6 +1,7 @@
 """Writing result tables so that a rerun replaces its output instead of adding to it."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -15,10 +16,26 @@ from rillmap.sources.scratch import checkpointed
 DEFAULT_BUCKETS = 8
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists, on any file system that the session can reach."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def _set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    file_system, hadoop_path = _located(spark, path)
+    with closing(file_system.create(hadoop_path)) as flag:
+        flag.writeBytes("1" if raised else "")
+
+
+def _is_raised(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).getLen() > 0
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -59,7 +76,9 @@ class CatalogSchema:
         spark = rows.sparkSession
         create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :location" if self.location else "")
         spark.sql(create, {"name": self.name, "location": self.location})
-        rows.write.saveAsTable(f"{self.name}.{table}", self.table_format, "overwrite")
+        # With a path of its own a table also replaces files that the catalog has forgotten, as an in-memory one does.
+        options = {"path": f"{self.location}/{table}"} if self.location else {}
+        rows.write.saveAsTable(f"{self.name}.{table}", self.table_format, "overwrite", **options)
         return self.read_table(spark, table).count()
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
@@ -73,6 +92,9 @@ class KeyedTable:
 
     `partition` is a non-null column of `schema` whose value never changes for a key: a day or a hash bucket.
     Every change can be repeated without effect, which makes the table a safe sink for replayed micro-batches.
+
+    Spark swaps a partition by deleting it and then moving the new one in. So that nothing is lost if the application
+    dies in between, the new partitions are first written to `<path>.pending`, where they count until they are in place.
     """
 
     path: str
@@ -82,36 +104,58 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        return read_or_empty(spark, self.path, self.schema)
+        stored, pending = read_or_empty(spark, self.path, self.schema), self._pending(spark)
+        if pending is None:
+            return stored
+        untouched = stored.where(~F.col(self.partition).isin(self._partitions(pending)))
+        return untouched.unionByName(pending.where("stays").drop("stays"))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of `rows`."""
         return self.read(rows.sparkSession).where(F.col(self.partition).isin(self._partitions(rows)))
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Start the table with `rows`, unless an earlier call has done so."""
-        if not path_exists(rows.sparkSession, f"{self.path}/_SUCCESS"):
-            replace_files(rows.hint("rebalance", self.partition), self.path, partitionBy=self.partition)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Let `rows` replace the stored rows with equal keys."""
-        if path_exists(rows.sparkSession, self.path):
-            rows = checkpointed(rows)
-            rows = self._without(rows).unionByName(rows)
-        self._write_partitions(rows)
-
-    def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
-        """Upsert `rows`, and drop the stored rows with the keys of `outdated` in the same write."""
-        if not path_exists(rows.sparkSession, self.path):
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with `rows`."""
+        replace_files(rows.hint("rebalance", self.partition), self.path, partitionBy=self.partition)
+
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Let `rows` replace the stored rows with equal keys, and drop those with the keys of `outdated`."""
+        spark = rows.sparkSession
+        if not path_exists(spark, self.path):
             self._write_partitions(rows)
             return
-        rows, addresses = checkpointed(rows), [*self.keys, self.partition]
-        outdated = checkpointed(outdated.select(addresses).union(rows.select(addresses)).distinct())
-        remaining = checkpointed(self._without(outdated).unionByName(rows))
+        changes = rows.withColumn("stays", F.lit(True))
+        if outdated is not None:
+            removals = outdated.selectExpr(*self.keys, self.partition, "false AS stays")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = checkpointed(changes)
+        self._apply_pending(spark)
+        kept = self._without(changes).withColumn("stays", F.lit(True))
+        replace_files(kept.unionByName(changes), self._pending_path)
+        _set_flag(spark, self._pending_flag, raised=True)
+        self._apply_pending(spark)
+
+    @property
+    def _pending_path(self) -> str:
+        return f"{self.path}.pending"
+
+    @property
+    def _pending_flag(self) -> str:
+        return f"{self._pending_path}/_UNAPPLIED"
+
+    def _pending(self, spark: SparkSession) -> DataFrame | None:
+        return spark.read.parquet(self._pending_path) if _is_raised(spark, self._pending_flag) else None
+
+    def _apply_pending(self, spark: SparkSession) -> None:
+        pending = self._pending(spark)
+        if pending is None:
+            return
+        remaining = pending.where("stays").drop("stays")
         self._write_partitions(remaining)
         # A dynamic overwrite passes over the partitions that are left without rows.
-        for emptied in self._partitions(outdated) - self._partitions(remaining):
+        for emptied in self._partitions(pending) - self._partitions(remaining):
             replace_files(remaining.drop(self.partition).limit(0), f"{self.path}/{self.partition}={emptied}")
+        _set_flag(spark, self._pending_flag, raised=False)
 
     def _partitions(self, rows: DataFrame) -> set:
         return {row[0] for row in rows.select(self.partition).distinct().collect()}

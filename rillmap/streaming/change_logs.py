@@ -63,9 +63,8 @@ class PollLog:
         self._polls.upsert(fingerprints.withColumn("day", day))
         polls = self._polls.read(spark).where("succeeded")
         with_baselines = polls.where(is_recent).unionByName(latest(polls.where(~is_recent), SERIES_KEY, "polled_at"))
-        self._changes.replace(
-            self._changes.read(spark).where(is_recent), fingerprint_changes(with_baselines).withColumn("day", day)
-        )
+        changes = fingerprint_changes(with_baselines).withColumn("day", day)
+        self._changes.upsert(changes, outdated=self._changes.read(spark).where(is_recent))
         return since
 
     def changes(self, spark: SparkSession) -> DataFrame:
@@ -96,7 +95,7 @@ class BurstLog:
         outdated = self._table.read(changes.sparkSession).where(is_open)
         recent = changes.where(F.col("changed_at") >= F.least(since, earliest_time(outdated, "first_event_at")))
         bursts = debounce(recent, self.cooldown).where(is_open)
-        self._table.replace(outdated, bursts.withColumn("day", utc_day("first_event_at")))
+        self._table.upsert(bursts.withColumn("day", utc_day("first_event_at")), outdated)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per burst."""

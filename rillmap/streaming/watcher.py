@@ -121,7 +121,7 @@ class Watcher:
             schema = ddl({**columns, "environment_id": "STRING", "bucket": "INT"})
             bucket = bucket_of(["environment_id"], self.buckets)
             table = KeyedTable(table_path(self.folder, name), schema, ["environment_id"], "bucket")
-            table.replace(environments.withColumn("bucket", bucket), rows.withColumn("bucket", bucket))
+            table.upsert(rows.withColumn("bucket", bucket), outdated=environments.withColumn("bucket", bucket))
 
         concurrently(
             graph.spark,

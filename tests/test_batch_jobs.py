@@ -129,6 +129,7 @@ def test_export_replaces_only_its_own_graph_id(spark, odd_folder, output):
     graph = read_graph(spark, odd_folder)
     assert export_graph(graph, output, "../a").counts["edges_left_out"] == 4
     export_graph(graph, output, "b")
+    assert spark.read.json(f"{output}/graph_id=b/left_out").where("'missing' IN (src_id, dst_id)").count() == 4
     export_graph(Graph(graph.nodes.where("node_id = 'indented'"), graph.edges), output, "b")
 
     assert_same_rows(
