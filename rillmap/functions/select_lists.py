@@ -49,6 +49,12 @@ def simplified(sql: ColumnOrName) -> Column:
     return reduce(lambda text, rule: F.regexp_replace(text, ANY_CASE + rule[0], rule[1]), _SIMPLIFICATIONS, sql)
 
 
+def insert_columns(sql: ColumnOrName) -> Column:
+    """The columns of `INSERT INTO table (...)`, which name the select items by position. Empty without such a list."""
+    pattern = rf"\bINSERT\s+INTO\s+{TABLE_NAME}\s*\((?!\s*(?:SELECT|WITH)\b)([^()]*)\)"
+    return F.transform(all_matches(F.regexp_extract(sql, ANY_CASE + pattern, 1), f"({_IDENTIFIER})"), unquoted)
+
+
 def outer_selects(sql: ColumnOrName) -> Column:
     """The text of each outermost SELECT, such as the branches of a UNION, after that keyword."""
     outer = F.regexp_replace(sql, ANY_CASE + _SUBQUERY, f" {_SUBQUERY_NAME} ")

@@ -12,6 +12,8 @@ from rillmap.operators.extract.schemas import current_schemas
 from rillmap.operators.relational import latest, union_all
 from rillmap.sources.documents import with_parsed
 
+_JOB = ["job_id", "environment_id", "cluster_id", "target_topic_id"]
+
 
 def column_lineage(crawl: DataFrame) -> DataFrame:
     """A row per SQL job as last listed, topic that it writes, output column and topic field behind that column.
@@ -22,8 +24,8 @@ def column_lineage(crawl: DataFrame) -> DataFrame:
     """
     uses = union_all(
         [
-            sql_jobs.with_flink_topic(_column_uses(_flink_outputs(crawl), sql_text.unqualified), crawl),
-            sql_jobs.with_ksql_topic(_column_uses(_ksql_outputs(crawl), sql_text.unquoted), crawl),
+            sql_jobs.with_flink_topic(_column_uses(_select_items(_flink_outputs(crawl), sql_text.unqualified)), crawl),
+            sql_jobs.with_ksql_topic(_column_uses(_select_items(_ksql_outputs(crawl), sql_text.unquoted)), crawl),
         ]
     )
     schemas = current_schemas(crawl).where("role = 'value' AND size(fields) > 0")
@@ -65,19 +67,27 @@ def _ksql_outputs(crawl: DataFrame) -> DataFrame:
     return queries.withColumn("topic_name", F.explode_outer(F.array_compact("sink_topics")))
 
 
-def _column_uses(outputs: DataFrame, table_of: Callable[[Column], Column]) -> DataFrame:
-    """A row per select item, column in it and table that the column may come from."""
-    job = ["job_id", "environment_id", "cluster_id", "target_topic_id"]
+def _select_items(outputs: DataFrame, table_of: Callable[[Column], Column]) -> DataFrame:
+    """A row per select item, with the `relations` of its SELECT and the `item_alias` that it is written under."""
     targeted = outputs.withColumn("target_topic_id", platform_id("kafka_topic", "topic_name"))
     statements = with_parsed(targeted, "sql", select_lists.simplified("sql_text"))
-    selects = statements.withColumn("select", F.explode(select_lists.outer_selects("sql")))
-    selects = with_parsed(selects, "relations", select_lists.relations("select", "sql", table_of))
-    items = selects.select(
-        *job, "relations", F.posexplode(select_lists.select_items("select")).alias("item_no", "item")
-    )
-    columns = items.select(
-        *job, "relations", "item_no", "item.item_alias", "item.is_plain", F.inline_outer("item.columns")
+    selects = statements.withColumn("select", F.explode(select_lists.outer_selects("sql"))).withColumns(
+        {
+            "relations": select_lists.relations("select", "sql", table_of),
+            "insert_columns": select_lists.insert_columns("sql"),
+        }
     )
+    selects = with_parsed(selects, "items", select_lists.select_items("select"))
+    # A star stands for any number of columns, which leaves the positions in a column list unknown.
+    has_star = F.expr("exists(items, item -> array_contains(item.columns.column_name, '*'))")
+    items = selects.withColumn("has_star", has_star).select("*", F.posexplode("items").alias("item_no", "item"))
+    item_alias = "coalesce(IF(has_star, NULL, get(insert_columns, item_no)), item.item_alias) AS item_alias"
+    return items.selectExpr(*_JOB, "relations", "item_no", item_alias, "item.is_plain", "item.columns")
+
+
+def _column_uses(items: DataFrame) -> DataFrame:
+    """A row per select item, column in it and table that the column may come from."""
+    columns = items.select("*", F.inline_outer("columns"))
     # A qualifier that is no alias is a struct column, and the name after it one of its members.
     is_member = "qualifier IS NOT NULL AND NOT array_contains(relations.alias, qualifier)"
     may_hold = f"column_name IS NOT NULL AND (qualifier IS NULL OR r.alias = qualifier OR {is_member})"
@@ -88,7 +98,7 @@ def _column_uses(outputs: DataFrame, table_of: Callable[[Column], Column]) -> Da
         }
     )
     return columns.selectExpr(
-        *job,
+        *_JOB,
         "item_no",
         "item_alias",
         "is_plain",

@@ -1,7 +1,7 @@
 """The loops behind every multi-hop question: rows travel along arcs, one join per hop.
 
 Several hops run as one query, a *step*, before their result is saved to the shared folder. That bounds both the
-size of a plan and the work that a lost executor repeats. Only counters ever leave the cluster.
+size of a plan and the work that a lost executor repeats. Only counters and hub ids leave the executors.
 """
 
 from collections.abc import Callable, Sequence

@@ -41,7 +41,8 @@ def upstream_chain(graph: Graph, ancestry: DataFrame, step_types: Sequence[str]
     ranked = with_position(named, ["table_id"], "hop", "qualified_name", "source_id")
     fields = topic_fields(graph).withColumnRenamed("node_id", "source_id")
     used = steps.join(ranked.select("source_id").distinct(), "source_id", "semi").join(fields, "source_id", "left")
-    return ranked.join(_described(used), "source_id")
+    # Only against a freshly shuffled side can adaptive execution split a step that feeds a great many tables.
+    return ranked.join(_described(used.hint("rebalance")), "source_id")
 
 
 def _described(steps: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ class KeyedTable:
 
     def _without(self, changed: DataFrame) -> DataFrame:
         same_key = reduce(and_, (F.equal_null(f"stored.{key}", f"changed.{key}") for key in self.keys))
-        return self.read_partitions_of(changed).alias("stored").join(changed.alias("changed"), same_key, "anti")
+        changed_keys = changed.select(*dict.fromkeys([self.partition, *self.keys])).distinct().alias("changed")
+        return self.read_partitions_of(changed).alias("stored").join(changed_keys, same_key, "anti")
 
     def _write_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.

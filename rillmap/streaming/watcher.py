@@ -99,10 +99,10 @@ class Watcher:
         with report.isolating("rebuild"):
             graph = self._rebuild(checkpointed(settled.select("environment_id").distinct()), now)
             outcomes = settled.join(_sizes(graph), "environment_id", "left").fillna({"node_count": 0, "edge_count": 0})
-            output = f"{self.folder}/publications/{in_utc(now):%Y%m%dT%H%M%S.%f}"
-            report.include(
-                publish_to(self.catalogs, graph, read_optional_table(spark, self.landing, "catalog_items"), output, now)
-            )
+            if self.catalogs:
+                output = f"{self.folder}/publications/{in_utc(now):%Y%m%dT%H%M%S.%f}"
+                catalog_items = read_optional_table(spark, self.landing, "catalog_items")
+                report.include(publish_to(self.catalogs, graph, catalog_items, output, now))
         error = "; ".join(f"{step}: {message}" for step, message in report.errors.items()) or None
         outcomes = outcomes.withColumns({"error": F.lit(error).cast("string"), "refreshed_at": instant(now)})
         outcomes.write.parquet(f"{self.folder}/history", "append")
@@ -133,6 +133,5 @@ class Watcher:
 
 def _sizes(graph: Graph) -> DataFrame:
     nodes = graph.nodes.groupBy("environment_id").agg(F.count("*").alias("node_count"))
-    return nodes.join(
-        graph.edges.groupBy("environment_id").agg(F.count("*").alias("edge_count")), "environment_id", "left"
-    )
+    edges = graph.edges.groupBy("environment_id").agg(F.count("*").alias("edge_count"))
+    return nodes.join(edges, "environment_id", "left")

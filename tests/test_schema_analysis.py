@@ -40,6 +40,10 @@ STATEMENTS = {
         "SELECT w.price FROM TABLE(TUMBLE(TABLE orders_t, DESCRIPTOR(at), INTERVAL '1' MINUTE)) w",
         ["price orders price copied"],
     ),
+    "column-list": (
+        "(`key`, price) SELECT id, price * 2 AS ignored FROM orders",
+        ["key orders id renamed", "price orders price computed"],
+    ),
     "subquery": ("SELECT s.id FROM (SELECT * FROM orders) s JOIN customers c ON true", ["id orders id copied"]),
     "cte": (
         "WITH recent AS (SELECT * FROM orders WHERE f(at)) SELECT price FROM recent",
