@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.model import Graph
+from rillmap.operators.graph.components import connected_components
 from rillmap.operators.graph.propagation import HOPS_PER_STEP, Router, longest_paths, spread
 from rillmap.operators.graph.topology import Topology, and_its_mirror, unmirrored, with_mirror_image
-from rillmap.operators.relational import aggregate, union_all
+from rillmap.operators.relational import union_all
 from rillmap.sources.scratch import checkpointed, saved_step
 
 
@@ -38,33 +39,8 @@ def cycle_members(graph: Graph) -> DataFrame:
 
 
 def flow_members(topology: Topology) -> DataFrame:
-    """`(node, root)`: the least vertex of each vertex's flow.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The links never grow in number, and a path of n links takes about log n steps.
-    """
-    flow_arcs = topology.arcs.where("edge_type != 'has_schema'")
-    links = flow_arcs.selectExpr("greatest(tail, head) AS node", "least(tail, head) AS root")
-    # Both steps only lower an end of a link or merge links, so an unchanged sum means unchanged links.
-    total = F.expr("sum(CAST(node AS DECIMAL(20)) + root)")
-    links, after = saved_step(links, total=total)
-    before = None
-    while after != before:
-        before = after
-        links, after = saved_step(_small_star(_large_star(links)), total=total)
-    return links.selectExpr("explode(array(node, root)) AS node", "root").distinct()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link the larger neighbors of each vertex to its least neighbor."""
-    least = aggregate(links, ["node"], least=F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbors to the least of them."""
-    least = aggregate(links, ["node"], least=F.min("root"))
-    return links.join(least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+    """`(node, root)`: the least vertex of each vertex's flow."""
+    return connected_components(topology.arcs.where("edge_type != 'has_schema'").select("tail", "head"))
 
 
 def _loops(arcs: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from rillmap.functions.text import template
 from rillmap.functions.times import JSON_TIME_OPTIONS
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, Graph, ddl
 from rillmap.session import concurrently
+from rillmap.sources.files import path_exists
 from rillmap.sources.landed import read_optional_table, read_table, table_path
 from rillmap.sources.scratch import checkpointed_graph
-from rillmap.sources.tables import path_exists, replace_files
+from rillmap.sources.tables import replace_files
 
 # Columns that go by another name in graph documents.
 DOCUMENT_NAMES = {"system_type": "system"}

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, ddl
-from rillmap.sources.tables import path_exists, read_or_empty
+from rillmap.sources.files import path_exists
+from rillmap.sources.tables import read_or_empty
 
 logger = logging.getLogger(__name__)
 

@@ -46,13 +46,19 @@ def checkpointed_graph(graph: Graph) -> Graph:
     return Graph(*concurrently(graph.spark, *actions))
 
 
-def saved_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Save one step of an iteration, and compute aggregates of its rows in the same pass.
+def saved(rows: DataFrame) -> DataFrame:
+    """Write the rows as a table and go on from there.
 
-    The step is written as a table. A checkpoint would carry over the planner's size estimate, which every
-    join multiplies, whereas a table starts the next step from its real size.
+    A checkpoint would carry over the planner's size estimate, which every join multiplies, whereas a table starts
+    from its real size. Its readers also skip the columns that they do not use.
     """
-    spark, observation = rows.sparkSession, Observation()
-    path = scratch_folder(spark, "step")
-    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def saved_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Save one step of an iteration, and compute aggregates of its rows in the same pass."""
+    observation = Observation()
+    table = saved(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return table, observation.get

@@ -1,7 +1,6 @@
 """Writing result tables so that a rerun replaces its output instead of adding to it."""
 
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -10,32 +9,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillmap.sources.files import path_exists, stored_bytes, write_bytes
 from rillmap.sources.scratch import checkpointed
 
 # Hash buckets of a keyed table. They set how much an upsert rewrites, not how many tasks write.
 DEFAULT_BUCKETS = 8
 
 
-def _located(spark: SparkSession, path: str) -> tuple:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists, on any file system that the session can reach."""
-    file_system, hadoop_path = _located(spark, path)
-    return file_system.exists(hadoop_path)
-
-
 def _set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    file_system, hadoop_path = _located(spark, path)
-    with closing(file_system.create(hadoop_path)) as flag:
-        flag.writeBytes("1" if raised else "")
+    write_bytes(spark, path, b"1" if raised else b"")
 
 
 def _is_raised(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _located(spark, path)
-    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).getLen() > 0
+    return stored_bytes(spark, path) > 0
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
