@@ -47,7 +47,7 @@ class Gru:
             "members": (CLASSES, MEMBERS, hidden + 1),
         }
         self.hidden, self.weights = hidden, zero_weights(self._shapes) if weights is None else weights.copy()
-        self._layers = layers_of(self.weights, self._shapes)
+        self.layers = layers_of(self.weights, self._shapes)
 
     def __reduce__(self) -> tuple:
         return Gru, (self.hidden, self.weights)
@@ -56,7 +56,7 @@ class Gru:
     def from_frequencies(cls, frequencies: np.ndarray, hidden: int, seed: int) -> "Gru":
         """An untrained network that predicts each unit by its frequency, whatever came before."""
         net, random = cls(hidden), np.random.default_rng(seed)
-        layers, by_class = net._layers, np.maximum(frequencies, 1e-12).reshape(CLASSES, MEMBERS)
+        layers, by_class = net.layers, np.maximum(frequencies, 1e-12).reshape(CLASSES, MEMBERS)
         layers.embedding[:] = random.normal(0, 0.5, layers.embedding.shape)
         layers.reading[:, :-1], layers.recurrence[:] = random.normal(0, hidden**-0.5, (2, *layers.recurrence.shape))
         # Update gates that start out ever more inclined to keep the state, for memories of many lengths.
@@ -92,7 +92,7 @@ class Gru:
 
     def gradient(self, window: Window, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The mean loss over one window, its gradient, and the state after the window."""
-        layers, size, flat = self._layers, self.hidden, np.zeros_like(self.weights)
+        layers, size, flat = self.layers, self.hidden, np.zeros_like(self.weights)
         slopes = layers_of(flat, self._shapes)
         states, tape = self._recur(window.inputs, state)
         at_states = np.empty_like(states[:-1])
@@ -108,6 +108,7 @@ class Gru:
             np.multiply(renewed, (before - candidate) * update, out=at_update)
             np.multiply(renewed, 1 - candidate * candidate, out=at_candidate)
             np.multiply(at_candidate, recalled * (1 - reset), out=at_reset)
+            at_gates[: 2 * size] *= 2
             slopes.reading += at_gates @ read.T
             np.matmul(layers.reading[:, :-1].T, at_gates, out=at_inputs[:, step])
             at_candidate *= reset
@@ -120,7 +121,7 @@ class Gru:
 
     def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """The state after each step, with a last feature of ones, and what backpropagation needs of each step."""
-        layers, size = self._layers, self.hidden
+        layers, size = self.layers, self.hidden
         embedded, states = np.empty((2, size + 1, *inputs.shape), state.dtype)
         layers.embedding.take(inputs, axis=1, out=embedded[:-1], mode="clip")
         embedded[-1] = states[-1] = 1
@@ -143,7 +144,7 @@ class Gru:
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, slopes=None, at_states=None) -> np.ndarray:
         """The log-probability of each target. Given `slopes` and `at_states`, fills in the gradient of the loss too."""
-        layers, count = self._layers, targets.size
+        layers, count = self.layers, targets.size
         order = np.argsort((targets.ravel() // MEMBERS).astype(np.int8), kind="stable")
         padding = np.count_nonzero(targets == _NO_TARGET)
         real = order[padding:]

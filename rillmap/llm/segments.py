@@ -24,8 +24,8 @@ MEMO_BYTES = 12 * 2**20
 
 _SPACE = ord(" ")
 
-# The bytes that come second to last in the UTF-8 of white space beyond ASCII.
-_BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# The bytes that come second to last in the UTF-8 of white space beyond ASCII, and of SentencePiece's space marker.
+_BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x96, 0x9A, 0xC2)
 
 Encoder = Callable[[list[str]], pa.Array]
 
