@@ -1,39 +1,19 @@
 """Running numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmap.llm.arrays import balanced_slices, byte_lengths, run_bounds
-from rillmap.sources.files import write_bytes
-from rillmap.sources.scratch import scratch_folder
+from rillmap.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at a time. Its working arrays take some twenty times as much.
 BATCH_BYTES = 2**20
 
-_ARCHIVE = "rillmap_sources.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'sources')}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
 
 def utf8(text_column: str) -> Column:
     """A text's bytes; none for a null."""
