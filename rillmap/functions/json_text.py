@@ -1,5 +1,6 @@
 """Expressions on JSON held as text. Broken text gives null or an empty value, never an error."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -9,23 +10,41 @@ from rillmap.functions.text import ColumnOrName, comma_joined, first_filled, lis
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# Sets this library's own additions apart from outside text, which cannot know it. No result contains it.
+_MARK = secrets.token_hex(8)
 
 
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """Parse exactly one complete JSON value of the declared type, else give null.
 
-    `from_json` alone ignores whatever follows the first value and answers broken text with a struct of
-    nulls. Inside an envelope both show up as errors, at no extra pass over the text.
+    `from_json` alone ignores whatever follows the first value and answers broken text with a struct of nulls.
+    Inside an envelope both show up as errors, at no extra pass over the text. A text that closes the envelope, or
+    opens it anew, cannot leave its two secret keys as the only ones.
     """
     envelope = F.from_json(
-        template('{{"found":[{text}],"closed":true}}', text=text),
-        f"found ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING",
+        F.concat(F.lit(f'{{"found":{{"{_MARK}":['), text, F.lit(f'],"{_MARK}.":[]}}}}')),
+        f"found MAP<STRING, ARRAY<{data_type}>>, corrupt STRING",
         _STRICT,
     )
-    sole_value = F.expr("e -> IF(e.closed AND e.corrupt IS NULL AND size(e.found) = 1, e.found[0], NULL)")
+    is_sealed = f"e.corrupt IS NULL AND map_keys(e.found) = array('{_MARK}', '{_MARK}.')"
+    sole_value = F.expr(f"e -> IF({is_sealed} AND size(e.found['{_MARK}']) = 1, e.found['{_MARK}'][0], NULL)")
     return F.get(F.call_function("transform", F.array(envelope), sole_value), 0)
 
 
+def fractions_quoted(text: ColumnOrName) -> Column:
+    """Turn the fractions of a JSON text into marked strings. Parsed as numbers, they would be rounded to doubles."""
+    skipped = rf'(?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+'
+    return F.regexp_replace(text, rf"\G({skipped})({_FRACTION})(?!\s*+:)", f'$1"{_MARK}$2"')
+
+
+def fractions_unquoted(value: ColumnOrName) -> Column:
+    """Undo `fractions_quoted` in a value that was parsed as text."""
+    restored = F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")
+    return F.nvl2(F.nullif(F.instr(value, _MARK), F.lit(0)), restored, value)
+
+
 def attribute(key: str, data_type: str = "STRING") -> Column:
     """One member of the `attributes` column, by default as text; null if it is absent or JSON null."""
     # Most nodes lack most attributes. Unless a key is written with escapes, a text search tells that sooner.
@@ -49,7 +68,12 @@ def objects_in(json_values: ColumnOrName, schema: str) -> Column:
 
 
 def members_of(text: ColumnOrName) -> Column:
-    """A JSON object as a map from key to JSON text, which keeps types and explicit nulls. Other text has no members.
+    """A JSON object as a map from key to JSON text, which keeps types, nulls and digits. Other text has none."""
+    return F.transform_values(_rounded_members(fractions_quoted(text)), lambda _, value: fractions_unquoted(value))
+
+
+def _rounded_members(text: ColumnOrName) -> Column:
+    """`members_of`, with fractions as doubles print them.
 
     Parsed as text, `"1"` and `1` come out alike, so string values are first marked with a leading colon. Variants
     would keep types too, but Spark turns those back into text with the JVM's default charset.
@@ -114,7 +138,7 @@ def keeping_keys(text: ColumnOrName, keep: Callable[[Column], Column]) -> Column
 
 def canonical_members(text: ColumnOrName) -> Column:
     """Text that is equal for objects that differ only in key order, spacing, escapes or top-level null members."""
-    normalized = object_from(F.map_filter(members_of(text), lambda _, value: value != "null"))
+    normalized = object_from(F.map_filter(_rounded_members(text), lambda _, value: value != "null"))
     # A variant sorts keys at every depth.
     return F.to_json(F.try_parse_json(_in_ascii(normalized)))
 

@@ -9,7 +9,8 @@ import pytest
 from rillmap.queries import all_queries
 from rillmap.sources.scratch import shared_folder
 from tests.brute_force.estate import parse
-from tests.landing import land
+from tests.comparison import assert_same_rows
+from tests.landing import file_edge, file_node, graph_file, land, message, run_event
 from tests.odd_estate import ODD_TABLES
 
 WRONG_VALUES = ["7", "1e400", "true", '""', '"{"', '["x", null]', '{"a": 1, "a": {"b": 2, "b": 3}}', "[[]]", "null"]
@@ -54,6 +55,29 @@ def test_query_survives_corrupted_json(spark, corrupted_folder, name):
     assert all_queries()[name](spark, corrupted_folder).toArrow().num_rows
 
 
+def test_uploads_with_a_crafted_tail_are_rejected(spark, tmp_path):
+    tails = ['],"x":[1', '],"closed":true} trailing junk']
+    event = run_event("jobs j")["payload"]
+    files, events = [graph_file("g", f"{{}}{tail}") for tail in tails], [message(event + tail) for tail in ["", *tails]]
+    folder = land(tmp_path, graph_files=files, run_events=events)
+    assert_same_rows(all_queries()["validate_graph_files"](spark, folder).select("verdict"), [("bad_json",)] * 2)
+    assert sorted(row[:2] for row in all_queries()["ingest_run_events"](spark, folder).collect()) == [
+        (10, True),
+        (20, False),
+        (30, False),
+    ]
+
+
+def test_uploaded_numbers_keep_their_digits(spark, tmp_path):
+    attributes = '{"huge":1e400,"precise":12345678901234567.89}'
+    body = json.dumps({"nodes": [file_node("a", attributes=0)], "edges": [file_edge("a", "a", confidence=0.25)]})
+    folder = land(
+        tmp_path, graph_files=[graph_file("g", body.replace('"attributes": 0', f'"attributes": {attributes}'))]
+    )
+    assert all_queries()["merge_nodes"](spark, folder).first().attributes == attributes
+    assert all_queries()["merge_edges"](spark, folder).first().confidence == 0.25
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
