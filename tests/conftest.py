@@ -11,6 +11,7 @@ from tests.odd_estate import ODD_TABLES
 def spark(tmp_path_factory):
     """No result may depend on the session's time zone or the JVM's default charset, so both are awkward here."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

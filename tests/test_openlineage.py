@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from rillmap import Graph
 from rillmap.operators.openlineage import event_log
-from rillmap.operators.openlineage.dialects import normalize_namespaces
+from rillmap.operators.openlineage.dialects import event_pairs, normalize_namespaces
 from rillmap.operators.openlineage.event_walk import event_uses, walk_events
-from rillmap.operators.openlineage.from_graph import event_datasets, graph_events, lineage_view
+from rillmap.operators.openlineage.from_graph import graph_events, lineage_view
 from rillmap.operators.openlineage.to_graph import events_to_graph
 from rillmap.queries.publication import export_run_events
 from rillmap.sources.graph_store import read_graph
@@ -68,12 +69,13 @@ def test_a_graph_survives_the_trip_through_events(spark):
     assert_same_rows(back.edges.drop(*lost), rows_of(graph.edges.drop(*lost)))
 
 
-def test_a_job_with_too_many_datasets_is_told_in_parts_that_lose_none(spark):
-    topics = [f"t{n}" for n in range(200)]
-    graph = graph_of(spark, [node("j", "connector"), *map(node, topics)], [edge(t, "j", "consumes") for t in topics])
-    events = graph_events(graph, AS_OF, datasets_per_event=50)
-    assert events.agg(F.count("*"), F.count_distinct("run_id"), F.sum(F.size("inputs"))).first() == (4, 1, 200)
-    assert_same_rows(event_datasets(events).select("dataset_id"), zip(topics))
+def test_a_job_with_a_quarter_of_a_million_datasets_is_one_event(spark):
+    one = graph_of(spark, [node("j", "connector"), node("t")], [edge("t", "j", "consumes")])
+    many = F.expr("explode(CAST(sequence(1, 250001) AS ARRAY<STRING>))")
+    topics = one.nodes.where("node_id = 't'").withColumn("node_id", many).repartition(4)
+    graph = Graph(topics.union(one.nodes.where("node_id = 'j'")), one.edges.withColumn("src_id", many))
+    pairs = event_pairs(graph_events(graph, AS_OF, producer="p"))
+    assert_same_rows(pairs.select("event_type", F.size("inputs")), [("START", 250_001), ("COMPLETE", 250_001)])
 
 
 def test_the_view_over_all_systems_can_be_narrowed_by_namespace(spark, odd_folder):
