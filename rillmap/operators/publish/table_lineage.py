@@ -17,7 +17,7 @@ from rillmap.operators.graph.traversal import ancestors, ancestors_with_edges
 from rillmap.operators.publish.chains import STEP_TYPES, chain_json, table_comments, upstream_chain
 from rillmap.operators.relational import aggregate
 from rillmap.session import concurrently
-from rillmap.sources.scratch import checkpointed
+from rillmap.sources.scratch import checkpointed, saved_step
 
 PROPERTY_PREFIX = "lineage."
 
@@ -25,6 +25,7 @@ PROPERTY_PREFIX = "lineage."
 UNITY_CHAIN_BYTES = 3 * 1024
 GLUE_CHAIN_BYTES = 64 * 1024
 
+_BYTES_PER_SALT = 4 * 2**20
 _GLUE_DEFINITION = ("owner", "table_type", "storage_location", "column_list", "partition_keys")
 
 
@@ -66,10 +67,11 @@ class TableLineage:
         return cls(fed_tables, ancestry, chain)
 
 
-def ancestor_rows(lineage: TableLineage, as_of: datetime, chain_bytes: int | None = None) -> DataFrame:
-    """A queryable row per table and ancestor, from a lineage that was traced in full.
+def ancestor_rows(lineage: TableLineage, as_of: datetime) -> tuple[DataFrame, int]:
+    """A queryable row per table and ancestor, from a lineage that was traced in full; and the longest chain's size.
 
-    Every row repeats its table's chain, so without `chain_bytes` a table's rows grow as its ancestors squared.
+    Every row repeats its table's whole chain, so a table's output grows as its ancestors squared. Its narrow rows are
+    therefore dealt to as many tasks as that output calls for, and the chain is attached last, after every shuffle.
     """
     tables = lineage.tables.select(
         F.col("node_id").alias("table_id"),
@@ -77,9 +79,19 @@ def ancestor_rows(lineage: TableLineage, as_of: datetime, chain_bytes: int | Non
         or_empty("environment_id").alias("environment_id"),
         or_empty("cluster_id").alias("cluster_id"),
     )
-    with_chains = checkpointed(tables.join(chain_json(lineage.tables, lineage.chain, chain_bytes), "table_id"))
-    rows = lineage.ancestry.join(with_chains, "table_id")
-    return rows.withColumn("synced_at", instant(as_of)).selectExpr(
+    spark = tables.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ways = F.expr(f"int(least(ceil(count * octet_length(chain_json) / {_BYTES_PER_SALT}), {16 * tasks}))")
+    chains = tables.join(chain_json(lineage.tables, lineage.chain), "table_id")
+    chains = chains.join(lineage.ancestry.groupBy("table_id").count(), "table_id").withColumn("ways", ways)
+    chains, measured = saved_step(chains, longest=F.expr("coalesce(max(octet_length(chain_json)), 0)"))
+    salted = lineage.ancestry.join(chains.where("ways > 1").select("table_id", "ways"), "table_id", "left")
+    salted = salted.withColumn("salt", F.expr("pmod(hash(source_id), coalesce(ways, 1))"))
+    copies = chains.withColumn("salt", F.expr("explode(sequence(0, ways - 1))"))
+    # A fixed number of partitions, or adaptive execution would merge the salts again, as they are small going in.
+    key = ["table_id", "salt"]
+    rows = salted.repartition(tasks, *key).join(copies.repartition(tasks, *key).hint("merge"), key)
+    rows = rows.withColumn("synced_at", instant(as_of)).selectExpr(
         "table_id",
         "source_id",
         "uc_table",
@@ -94,6 +106,7 @@ def ancestor_rows(lineage: TableLineage, as_of: datetime, chain_bytes: int | Non
         "chain_json",
         "synced_at",
     )
+    return rows, measured["longest"]
 
 
 def _properties(lineage: TableLineage, as_of: datetime, chain_bytes: int, prefix: str) -> DataFrame:

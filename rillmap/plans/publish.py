@@ -17,30 +17,23 @@ from rillmap.plans.report import Report
 from rillmap.session import concurrently
 from rillmap.sources.run_events import wire_payload
 from rillmap.sources.scratch import checkpointed
-from rillmap.sources.tables import CatalogSchema, KeyedTable, bucket_of, replace_files
+from rillmap.sources.tables import CatalogSchema, KeyedTable, bucket_of, replace_files, wide_value_options
 
 ANCESTOR_TABLE = "lineage_ancestors"
 
 
-def publish_unity_lineage(
-    graph: Graph,
-    output: str,
-    as_of: datetime,
-    schema: CatalogSchema | None = None,
-    row_chain_bytes: int | None = None,
-) -> Report:
+def publish_unity_lineage(graph: Graph, output: str, as_of: datetime, schema: CatalogSchema | None = None) -> Report:
     """Replace the ancestor rows, `properties` and `comments` of all Unity tables that have ancestors.
 
-    The rows go to the table `lineage_ancestors` of `schema`, or without one to a folder of that name. Each
-    repeats its table's whole chain; where a table has thousands of ancestors, limit that by `row_chain_bytes`.
+    The rows go to the table `lineage_ancestors` of `schema`, or without one to a folder of that name.
     """
     lineage = TableLineage.of(graph, table_lineage.unity_tables(graph.nodes), in_full=True)
 
     def write_ancestors() -> int:
-        rows = table_lineage.ancestor_rows(lineage, as_of, row_chain_bytes)
+        rows, longest_chain = table_lineage.ancestor_rows(lineage, as_of)
         if schema:
-            return schema.replace_table(ANCESTOR_TABLE, rows)
-        return replace_files(rows, f"{output}/{ANCESTOR_TABLE}")
+            return schema.replace_table(ANCESTOR_TABLE, rows, **wide_value_options(longest_chain))
+        return replace_files(rows, f"{output}/{ANCESTOR_TABLE}", **wide_value_options(longest_chain))
 
     ancestor_rows, properties, comments = concurrently(
         graph.spark,

@@ -15,6 +15,9 @@ from rillmap.sources.scratch import checkpointed
 # Hash buckets of a keyed table. They set how much an upsert rewrites, not how many tasks write.
 DEFAULT_BUCKETS = 8
 
+_READER_BATCH_ROWS = 4096
+_DECODED_BYTES = 128 * 2**20
+
 
 def _set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     write_bytes(spark, path, b"1" if raised else b"")
@@ -44,6 +47,21 @@ def replace_files(rows: DataFrame, path: str, file_format: str = "parquet", **op
     return observation.get["rows"]
 
 
+def wide_value_options(longest_bytes: int) -> dict[str, int]:
+    """Parquet options for a column of long values that repeat.
+
+    The dictionary holds each value once, and a row group, which is the most that a reader decodes at a time, stays
+    within bounds even when its values are spelled out.
+    """
+    if longest_bytes * _READER_BATCH_ROWS <= _DECODED_BYTES:
+        return {}
+    return {
+        "parquet.block.row.count.limit": max(_DECODED_BYTES // longest_bytes, 1),
+        "parquet.dictionary.page.size": min(16 * longest_bytes, 2**30),
+        "parquet.page.size.row.check.min": 1,
+    }
+
+
 def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
     """A stable partition for tables that have no time to be partitioned by."""
     return F.pmod(F.hash(*keys), F.lit(buckets))
@@ -57,13 +75,13 @@ class CatalogSchema:
     location: str | None = None
     table_format: str = "parquet"
 
-    def replace_table(self, table: str, rows: DataFrame) -> int:
+    def replace_table(self, table: str, rows: DataFrame, **options) -> int:
         """Create or replace a table, and the schema if it is absent. Returns the table's row count."""
         spark = rows.sparkSession
         create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :location" if self.location else "")
         spark.sql(create, {"name": self.name, "location": self.location})
         # With a path of its own a table also replaces files that the catalog has forgotten, as an in-memory one does.
-        options = {"path": f"{self.location}/{table}"} if self.location else {}
+        options |= {"path": f"{self.location}/{table}"} if self.location else {}
         rows.write.saveAsTable(f"{self.name}.{table}", self.table_format, "overwrite", **options)
         return self.read_table(spark, table).count()
 

@@ -1,8 +1,12 @@
 """What the publication jobs write besides the tables that the queries return."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from rillmap import Graph
 from rillmap.operators.publish import assets
 from rillmap.plans import publish
@@ -11,7 +15,7 @@ from rillmap.sources.landed import read_table
 from tests.brute_force import Estate
 from tests.brute_force.publication import chain_summary, table_properties
 from tests.comparison import assert_same_rows
-from tests.landing import AS_OF, answer, table
+from tests.landing import AS_OF, answer, catalog_table, edge, graph_of, node, table
 
 
 def written_events(output):
@@ -27,13 +31,10 @@ def fail(*_):
 def test_unity_gets_properties_and_comments_and_no_copies(spark, odd_folder, output):
     graph, estate = read_graph(spark, odd_folder), Estate(odd_folder)
     first = publish.publish_unity_lineage(graph, output, AS_OF)
-    again = publish.publish_unity_lineage(graph, output, AS_OF, row_chain_bytes=200)
+    again = publish.publish_unity_lineage(graph, output, AS_OF)
     rows = spark.read.parquet(f"{output}/lineage_ancestors").collect()
-    assert first.counts == again.counts and (
-        first.counts["tables_updated"],
-        first.counts["ancestor_rows"],
-    ) == (3, len(rows))
-    assert max(len(row.chain_json.encode()) for row in rows) <= 200
+    assert first.counts == again.counts
+    assert (first.counts["tables_updated"], first.counts["ancestor_rows"]) == (3, len(rows))
     assert_same_rows(spark.read.parquet(f"{output}/properties").drop("qualified_name"), table_properties(estate))
     comment = spark.read.parquet(f"{output}/comments").where("table_id = 'unity'").first().comment
     summary = dict(chain_summary(estate))["unity"]
@@ -107,3 +108,15 @@ def test_a_platform_only_export_replaces_a_full_one(spark, odd_folder, output):
     assert all(
         d["namespace"].startswith("confluent://") for event in events for d in event["inputs"] + event["outputs"]
     )
+
+
+def test_a_table_with_thousands_of_ancestors_is_written_by_all_tasks_with_its_whole_chain(spark, output):
+    topics = [f"topic-{n}" for n in range(4000)]
+    nodes = [catalog_table("hot", "UNITY_CATALOG", "a.b.hot"), *map(node, topics)]
+    publish.publish_unity_lineage(graph_of(spark, nodes, [edge(topic, "hot") for topic in topics]), output, AS_OF)
+    rows = spark.read.parquet(f"{output}/lineage_ancestors")
+    files = rows.select(F.input_file_name().alias("file"), F.xxhash64("chain_json").alias("chain")).collect()
+    assert len({row.chain for row in files}) == 1 and len(json.loads(rows.first().chain_json)) == len(files) == 4000
+    assert max(Counter(row.file for row in files).values()) < 2000
+    footers = map(pq.read_metadata, Path(output).glob("lineage_ancestors/*.parquet"))
+    assert max(footer.row_group(0).num_rows for footer in footers) < 500
