@@ -7,7 +7,7 @@ from rillmap.functions.json_text import attribute
 from rillmap.model import Graph
 from rillmap.operators.graph.arrivals import count_arrivals
 from rillmap.operators.graph.integrity import without_dangling
-from rillmap.operators.graph.propagation import each_as_seed, walk
+from rillmap.operators.graph.propagation import each_as_seed, leading_to, walk
 from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.graph.topology import Topology
 from rillmap.operators.graph.traversal import ANCESTOR_HOPS
@@ -49,8 +49,9 @@ def source_paths(graph: Graph) -> DataFrame:
     """
     topology = Topology.of(graph)
     starts = each_as_seed(topology.of_type("external_dataset")).withColumn("label", F.array("node"))
-    found = walk(topology.data_arcs, starts, label=F.expr("label || array(head)"))
-    arrivals = found.join(topology.of_type("catalog_table").selectExpr("vertex AS node"), "node", "semi")
+    tables = topology.of_type("catalog_table")
+    found = walk(leading_to(topology.data_arcs, tables), starts, label=F.expr("label || array(head)"))
+    arrivals = found.join(tables.selectExpr("vertex AS node"), "node", "semi")
     stops = arrivals.select("seed", "node", "hop", F.posexplode("label").alias("position", "stop"))
     routes = topology.named(stops, "stop", "stop_id").groupBy("seed", "node", "hop")
     routes = routes.agg(F.expr("sort_array(collect_list(struct(position, stop_id))).stop_id AS route"))

@@ -65,7 +65,7 @@ def impact_size_estimate(graph: Graph) -> DataFrame:
     arcs = topology.data_arcs.where("tail != head").select("tail", "head").distinct()
     # Vertex numbers vary with the partitioning, so the sketches take ids, for the same estimate on every run.
     own = topology.vertices.groupBy("vertex").agg(F.hll_sketch_agg(F.xxhash64("node_id"), _SKETCH_BITS))
-    merged = spread(reversed_arcs(arcs), own.toDF("node", "value"), F.hll_union_agg, _estimate)
+    merged = spread(reversed_arcs(arcs), own.toDF("node", "value"), F.hll_union_agg, _has_grown)
     estimates = merged.select("node", _estimate("value") - 1).toDF("vertex", "estimate")
     sizes = arcs.groupBy("tail").count().toDF("vertex", "direct_count").join(estimates, "vertex")
     every_node = topology.vertices.join(sizes, "vertex", "left").fillna({"direct_count": 0})
@@ -74,6 +74,11 @@ def impact_size_estimate(graph: Graph) -> DataFrame:
     )
 
 
+def _has_grown(before: Column, after: Column) -> Column:
+    """Equal sketches may be laid out differently, but a union that adds nothing to one leaves it as it is."""
+    return F.hll_union(before, after) != F.hll_union(before, before)
+
+
 def _estimate(sketch: str) -> Column:
     """A union with itself makes a sketch forget the order in which it was filled, which would sway the estimate."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -1,51 +1,81 @@
-"""Counting, exactly, how many of a set of nodes reach each of another set, without listing all pairs at a hub."""
+"""Counting, exactly, how many of a set of nodes reach each of another set, without listing all pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.operators.graph.propagation import each_as_seed, walk
-from rillmap.operators.relational import aggregate
-from rillmap.operators.skew import hot_keys
-from rillmap.sources.scratch import checkpointed
+from rillmap.operators.graph.propagation import each_as_seed, leading_to, spread, walk
+from rillmap.operators.relational import aggregate, union_all
+from rillmap.session import concurrently
+from rillmap.sources.scratch import saved, saved_step
 
-HUB_ARCS = 1_000
+# A node is crowded if about this many cohorts reach it, or more. The number shapes the plan, and never the result.
+CROWD = 16
 
 
 def count_arrivals(arcs: DataFrame, origins: DataFrame, targets: DataFrame, max_hops: int | None = None) -> DataFrame:
     """`(group, node, origin_count, hop, nearest)` for each of `targets(vertex)` that `origins(group, vertex)` reach.
 
-    `nearest` is the least origin at the fewest hops. Walks from the origins stop at hubs. Origins that meet the same
-    hubs at the same distances form a cohort, which has everything beyond in common and goes on as one weighted row.
+    `nearest` is the least origin at the fewest hops. Both come from a single search per group.
     """
-
-    def at_targets(found: DataFrame) -> DataFrame:
-        return found.join(targets.selectExpr("vertex AS node"), "node", "semi")
-
-    hubs = list(hot_keys(arcs, "tail", HUB_ARCS))
-    near = walk(arcs.where(~F.col("tail").isin(hubs)), each_as_seed(origins), max_hops)
-    members = origins.selectExpr("group", "vertex AS seed")
-    arrivals = at_targets(near).join(members, "seed").withColumn("weight", F.lit(1))
-    if hubs:
-        gates = F.expr("sort_array(collect_list(struct(node AS hub, hop AS hops_to_hub)))")
-        gated = checkpointed(aggregate(near.where(F.col("node").isin(hubs)), ["seed"], gates=gates))
-        met_hubs = gated.selectExpr("explode(gates.hub) AS vertex").distinct()
-        far = _beyond_gates(gated, at_targets(walk(arcs, each_as_seed(met_hubs), max_hops)), max_hops)
-        cohorts = aggregate(gated.join(members, "seed"), ["group", "gates"], weight=F.count("*"), seed=F.min("seed"))
-        # An origin that also arrives with its cohort is counted there, but may be nearer by its own path.
-        also_far = far.selectExpr("gates", "node", "true AS counted")
-        own = arrivals.join(gated, "seed", "left").join(also_far, ["gates", "node"], "left")
-        own = own.withColumn("weight", F.expr("IF(counted, 0, 1)"))
-        arrivals = own.select(arrivals.columns).union(far.join(cohorts, "gates").select(arrivals.columns))
-    return arrivals.groupBy("group", "node").agg(
-        F.sum("weight").alias("origin_count"),
-        F.min("hop").alias("hop"),
-        F.min_by("seed", F.struct("hop", "seed")).alias("nearest"),
+    arcs = leading_to(arcs, targets, max_hops)
+    starts = origins.selectExpr("group AS seed", "vertex AS node", "vertex AS label")
+    nearest, counts = concurrently(
+        arcs.sparkSession,
+        lambda: walk(arcs, starts, max_hops, label=F.col("label")),
+        lambda: _origin_counts(arcs, origins, max_hops),
     )
+    nearest = nearest.selectExpr("seed AS group", "node", "hop", "label AS nearest")
+    return counts.join(targets.selectExpr("vertex AS node"), "node", "semi").join(nearest, ["group", "node"])
+
+
+def _origin_counts(arcs: DataFrame, origins: DataFrame, max_hops: int | None) -> DataFrame:
+    """`(group, node, origin_count)`.
+
+    Each origin begins as a *cohort* of its own, and walks until it meets crowded nodes, its *gates*. All that lies
+    beyond a gate is crowded too, so cohorts with the same gates have the rest of their way in common, and go on as one.
+    That thins the crowds, and is repeated until no gate is left or no two cohorts merge.
+    """
+    weights = origins.selectExpr("vertex AS seed", "group", "1L AS weight")
+    starts, measured = saved_step(each_as_seed(origins).distinct().withColumn("hop", F.lit(0)), n=F.count("*"))
+    cohorts, is_merging, counted = measured["n"], True, []
+    while cohorts > CROWD and is_merging:
+        crowded = _crowded(arcs, starts)
+        reached = _walk_on(arcs.join(crowded.toDF("tail"), "tail", "anti"), starts, max_hops)
+        counted.append(reached.join(crowded, "node", "anti").join(weights, "seed"))
+        gates = reached.join(crowded, "node", "semi")
+        if max_hops is None:
+            gates = gates.withColumn("hop", F.lit(0))
+        leaders, measured = saved_step(_leaders(gates), seeds=F.count("*"), n=F.expr("count_if(seed = leader)"))
+        cohorts, is_merging = measured["n"], measured["n"] < measured["seeds"]
+        weights = saved(weights.join(leaders, "seed").groupBy("leader", "group").sum("weight").toDF(*weights.columns))
+        starts = saved(gates.join(leaders.where("seed = leader"), "seed", "semi"))
+    if cohorts or not counted:
+        counted.append(_walk_on(arcs, starts, max_hops).join(weights, "seed"))
+    return union_all(counted).groupBy("group", "node").agg(F.sum("weight").alias("origin_count"))
+
+
+def _crowded(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each cohort sets one of 64 bits, and a node gathers the bits of all that reach it."""
+    bits = starts.groupBy("node").agg(F.expr("bit_or(shiftleft(1L, int(xxhash64(seed) & 63))) AS value"))
+    return spread(arcs, bits, F.bit_or).where(F.bit_count("value") >= CROWD).select("node")
+
+
+def _leaders(gates: DataFrame) -> DataFrame:
+    """`(seed, leader)`: the least seed with the same gates. Sets of gates compare by 128-bit digests."""
+    digests = gates.groupBy("seed").agg(*(F.expr(f"bit_xor(xxhash64({n}, node, hop)) AS digest_{n}") for n in (0, 1)))
+    digest = digests.columns[1:]
+    return digests.join(aggregate(digests, digest, leader=F.min("seed")), digest).select("seed", "leader")
+
+
+def _walk_on(arcs: DataFrame, starts: DataFrame, max_hops: int | None) -> DataFrame:
+    """`walk` from starts that have already come `hop` hops: each runs up to its node over that many made-up ones."""
+    if max_hops is None:
+        return walk(arcs, starts.select("seed", "node"))
 
+    def before(hops: str) -> str:
+        return f"IF({hops} = 0, node, ~(node * {max_hops + 1} + {hops}))"
 
-def _beyond_gates(gated: DataFrame, from_hubs: DataFrame, max_hops: int | None) -> DataFrame:
-    """`(gates, node, hop)`: what each cohort reaches through its hubs."""
-    entries = gated.select("gates").distinct().select("gates", F.inline("gates"))
-    paths = entries.join(from_hubs.withColumnRenamed("seed", "hub"), "hub")
-    shortest = aggregate(paths, ["gates", "node"], hop=F.expr("min(hops_to_hub + hop)"))
-    return checkpointed(shortest if max_hops is None else shortest.where(F.col("hop") <= max_hops))
+    steps = starts.where("hop > 0").selectExpr("node", "explode(sequence(1, hop)) AS away").distinct()
+    run_ups = steps.selectExpr(f"{before('away')} AS tail", f"{before('away - 1')} AS head")
+    first_steps = starts.selectExpr("seed", f"{before('hop')} AS node")
+    return walk(arcs.select("tail", "head").union(run_ups), first_steps, max_hops).where("node >= 0")

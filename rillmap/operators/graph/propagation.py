@@ -4,6 +4,7 @@ Several hops run as one query, a *step*, before their result is saved to the sha
 size of a plan and the work that a lost executor repeats. Only counters and hub ids leave the executors.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from itertools import count
 
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import record
+from rillmap.operators.graph.topology import reversed_arcs
 from rillmap.operators.relational import union_all
 from rillmap.operators.skew import Salting
-from rillmap.sources.scratch import saved_step
+from rillmap.sources.scratch import saved, saved_step
 
 HOPS_PER_STEP = 5
 
@@ -107,23 +109,29 @@ def each_as_seed(vertices: DataFrame) -> DataFrame:
     return vertices.selectExpr("vertex AS seed", "vertex AS node")
 
 
+def leading_to(arcs: DataFrame, targets: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """The arcs on paths to any of `targets(vertex)`. One search backwards spares every later seed the dead ends."""
+    useful = walk(reversed_arcs(arcs), targets.selectExpr("vertex AS node"), max_hops)
+    return saved(arcs.join(useful.selectExpr("node AS head"), "head", "semi").select("tail", "head"))
+
+
 def spread(
     arcs: DataFrame,
     values: DataFrame,
     combine: Callable[[str], Column],
-    summary: Callable[[str], Column] = F.col,
+    differs: Callable[[Column, Column], Column] = operator.ne,
 ) -> DataFrame:
-    """Give each node of `values(node, value)` the combination of its value and those of all that reach it.
+    """`(node, value)`: the combination of a node's own value in `values`, if any, and those of all that reach it.
 
     `combine` is an aggregate that ignores order and repeats, such as a minimum or a union of sketches.
-    A node passes its value on only while `summary` of that value keeps changing.
+    A node passes its value on for as long as the new one `differs` from the old one.
     """
     router = Router(arcs)
     merged = [combine("value").alias("value"), F.expr("bool_or(fresh) AS fresh")]
-    still_fresh = (F.col("fresh") & (summary("value") != F.col("before"))).alias("fresh")
+    still_fresh = (F.col("fresh") & (F.isnull("before") | differs(F.col("before"), F.col("value")))).alias("fresh")
     state = values.selectExpr("node", "value", "true AS fresh")
     while True:
-        before = state.select("node", "value", F.expr("false AS fresh"), summary("value").alias("before"))
+        before = state.selectExpr("node", "value", "false AS fresh", "value AS before")
         moved = router.advance(state.where("fresh"), HOPS_PER_STEP, merged)
         after = union_all([before, moved]).groupBy("node").agg(*merged, F.expr("max(before) AS before"))
         state, measured = saved_step(after.select("node", "value", still_fresh), open=F.count_if("fresh"))

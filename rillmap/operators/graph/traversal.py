@@ -12,6 +12,7 @@ from rillmap.operators.graph.propagation import each_as_seed, walk
 from rillmap.operators.graph.selection import nodes_of_type
 from rillmap.operators.graph.topology import Topology, reversed_arcs
 from rillmap.operators.relational import aggregate
+from rillmap.sources.scratch import saved
 
 Direction = Literal["upstream", "downstream"]
 
@@ -85,9 +86,9 @@ def ancestors_with_edges(graph: Graph, tables: DataFrame, max_hops: int = ANCEST
     check_hop_limit(max_hops)
     topology = Topology.of(graph)
     starts = each_as_seed(topology.among(tables)).withColumn("label", F.col("node"))
-    found = walk(reversed_arcs(topology.arcs), starts, max_hops, label=F.col("node")).where("hop > 0")
-    least_types = aggregate(topology.arcs, ["tail", "head"], edge_type=F.min("edge_type"))
-    first_edges = least_types.toDF("node", "label", "edge_type")
+    arcs = saved(aggregate(topology.arcs, ["tail", "head"], edge_type=F.min("edge_type")))
+    found = walk(reversed_arcs(arcs), starts, max_hops, label=F.col("node")).where("hop > 0")
+    first_edges = arcs.toDF("node", "label", "edge_type")
     found = topology.named(found.join(first_edges, ["node", "label"]), "node", "source_id", "source_type")
     found = topology.named(topology.named(found, "label", "via_id"), "seed", "table_id")
     return found.select("table_id", "source_id", "hop", "via_id", "edge_type", "source_type")

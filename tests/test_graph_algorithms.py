@@ -51,8 +51,8 @@ def test_ancestors_and_their_edges_match_sql(spark, tangle):
 
 
 @pytest.mark.parametrize("max_hops", [3, None])
-def test_arrivals_through_hubs_are_counted_exactly(spark, tangle, monkeypatch, max_hops):
-    monkeypatch.setattr(arrivals, "HUB_ARCS", 2)
+def test_arrivals_through_crowded_nodes_are_counted_exactly(spark, tangle, monkeypatch, max_hops):
+    monkeypatch.setattr(arrivals, "CROWD", 4)
     estate, topology = Estate(tangle), Topology.of(read_graph(spark, tangle))
     origins = topology.vertices.selectExpr("vertex", "explode(array(node_type, 'any')) AS group")
     counted = arrivals.count_arrivals(topology.arcs, origins, topology.vertices, max_hops)
