@@ -1,5 +1,7 @@
 """Applying the enrichments to a whole graph."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,15 +16,27 @@ from rillmap.operators.enrich.unity_lineage import discover_unity_lineage, expla
 from rillmap.operators.enrich.warehouse_queries import discover_warehouse_queries
 from rillmap.operators.graph.merge import complete_edges, complete_nodes, remove_edges
 from rillmap.operators.graph.selection import nodes_of_type
-from rillmap.operators.relational import earliest, union_all
+from rillmap.operators.relational import aggregate, earliest, union_all
 from rillmap.session import concurrently
 from rillmap.sources.scratch import checkpointed, checkpointed_graph
 
 METRICS_PREFIX = "metrics_"
 
 
-def with_catalog_data(graph: Graph, catalog_items: DataFrame, as_of: datetime) -> tuple[Graph, DataFrame]:
-    """The graph with derived tables, notebooks, warehouse queries and metadata; and the nodes that were looked up.
+@dataclass(frozen=True)
+class Enrichment:
+    """A `graph` with its additions, the nodes that were `looked_up` in the catalogs, and `patches` still to be applied.
+
+    A patch is a row `(node_id, patch, new_name)`: the attributes to set, and a display name or null.
+    """
+
+    graph: Graph
+    looked_up: DataFrame
+    patches: Sequence[DataFrame] = ()
+
+
+def with_catalog_data(graph: Graph, catalog_items: DataFrame, as_of: datetime) -> Enrichment:
+    """Add derived tables, notebooks and warehouse queries, and the metadata that the catalogs hold.
 
     A direct edge between two tables gives way to the notebook that explains it. Tables known only as the target
     of a warehouse query are placeholders, and are not looked up.
@@ -40,24 +54,36 @@ def with_catalog_data(graph: Graph, catalog_items: DataFrame, as_of: datetime) -
 
     looked_up = graph.nodes.unionByName(not_stored(unity))
     notebooks = _notebooks_with_first_job(graph.nodes, unity.nodes)
-    patches = union_all([metadata_patches(looked_up, catalog_items), notebook_patches(notebooks, catalog_items)])
-    described = looked_up.join(checkpointed(patches), "node_id", "left").withColumns(
-        {"attributes": patched("attributes", "patch"), "display_name": F.coalesce("new_name", "display_name")}
-    )
-    nodes = described.select(graph.nodes.columns).unionByName(not_stored(warehouse))
+    patches = [metadata_patches(looked_up, catalog_items), notebook_patches(notebooks, catalog_items)]
+    nodes = looked_up.unionByName(not_stored(warehouse))
     new_edges = complete_edges(remove_edges(unity.edges.unionByName(warehouse.edges), graph.edges), as_of)
-    return Graph(nodes, remove_edges(graph.edges, explained).unionByName(new_edges)), looked_up
+    return Enrichment(Graph(nodes, remove_edges(graph.edges, explained).unionByName(new_edges)), looked_up, patches)
 
 
-def with_activity(graph: Graph, activity: DataFrame, lookback_hours: int) -> Graph:
+def with_activity(enrichment: Enrichment, activity: DataFrame, lookback_hours: int) -> Enrichment:
     """Set the `metrics_*` attributes from a table of figures per node, dropping those of an earlier enrichment."""
     figures = {**{figure: figure for figure in FIGURES}, "window_hours": F.lit(lookback_hours)}
     patch = json_object(**{METRICS_PREFIX + name: value for name, value in figures.items()})
     others = keeping_keys("attributes", lambda key: ~key.startswith(METRICS_PREFIX))
     cleared = F.when(F.col("attributes").contains(METRICS_PREFIX), others).otherwise(F.col("attributes"))
-    patches = activity.select("node_id", patch.alias("patch"))
-    nodes = graph.nodes.withColumn("attributes", cleared).join(patches, "node_id", "left")
-    return Graph(nodes.withColumn("attributes", patched("attributes", "patch")).drop("patch"), graph.edges)
+    graph = Graph(enrichment.graph.nodes.withColumn("attributes", cleared), enrichment.graph.edges)
+    patches = [*enrichment.patches, activity.select("node_id", patch.alias("patch"), F.lit(None).alias("new_name"))]
+    return Enrichment(graph, enrichment.looked_up, patches)
+
+
+def applied(enrichment: Enrichment) -> Graph:
+    """The enriched graph. The narrow patches are combined first, so that the wide nodes are joined and parsed once."""
+    graph = enrichment.graph
+    if not enrichment.patches:
+        return graph
+    # No two patches of a node set the same attribute, so their members can be strung together as text.
+    members = "sort_array(collect_list(nullif(substr(patch, 2, length(patch) - 2), '')))"
+    combined = F.expr(f"IF(count(patch) > 0, '{{' || concat_ws(',', {members}) || '}}', NULL)")
+    patches = aggregate(union_all(enrichment.patches), ["node_id"], patch=combined, new_name=F.max("new_name"))
+    nodes = graph.nodes.join(checkpointed(patches), "node_id", "left").withColumns(
+        {"attributes": patched("attributes", "patch"), "display_name": F.coalesce("new_name", "display_name")}
+    )
+    return Graph(nodes.select(graph.nodes.columns), graph.edges)
 
 
 def _notebooks_with_first_job(stored: DataFrame, found: DataFrame) -> DataFrame:

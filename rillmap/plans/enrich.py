@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from rillmap.operators.enrich.activity import platform_activity, table_activity
-from rillmap.operators.enrich.assemble import with_activity, with_catalog_data
+from rillmap.operators.enrich.assemble import Enrichment, applied, with_activity, with_catalog_data
 from rillmap.operators.enrich.catalog_details import catalog_freshness
 from rillmap.operators.relational import union_all
 from rillmap.operators.telemetry import throughput
@@ -29,16 +29,16 @@ def enrich_graph(
     """Add catalog data and then activity metrics to a stored graph. `output` may be the graph's own folder."""
     stored = read_graph(spark, graph_folder)
     catalog_items, points = (read_optional_table(spark, landing, name) for name in ("catalog_items", "metric_points"))
-    summary = throughput(points, as_of, lookback_hours)
-    (graph, looked_up), figures = concurrently(
+    summary, unchanged = throughput(points, as_of, lookback_hours), Enrichment(stored, stored.nodes.limit(0))
+    enrichment, figures = concurrently(
         spark,
-        lambda: with_catalog_data(stored, catalog_items, as_of) if catalogs else (stored, stored.nodes.limit(0)),
+        lambda: with_catalog_data(stored, catalog_items, as_of) if catalogs else unchanged,
         lambda: checkpointed(platform_activity(stored, summary)) if metrics else None,
     )
     if metrics:
-        freshness = catalog_freshness(looked_up, catalog_items, as_of, lookback_hours)
-        graph = with_activity(graph, union_all([figures, table_activity(freshness)]), lookback_hours)
+        freshness = catalog_freshness(enrichment.looked_up, catalog_items, as_of, lookback_hours)
+        enrichment = with_activity(enrichment, union_all([figures, table_activity(freshness)]), lookback_hours)
 
     report = Report("enrich")
-    report.count(**write_graph(graph, output))
+    report.count(**write_graph(applied(enrichment), output))
     return report
