@@ -21,10 +21,10 @@ from rillmap.session import build_session
 from rillmap.sources.graph_files import read_json_files
 from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_optional_table, read_table, stream_table
-from rillmap.sources.tables import DEFAULT_BUCKETS, CatalogSchema, replace_files
+from rillmap.sources.tables import CatalogSchema, replace_files
 from rillmap.streaming import audit_log, orders, run_events, telemetry
 from rillmap.streaming.live_graph import LiveGraph
-from rillmap.streaming.watcher import Watcher
+from rillmap.streaming.watcher import AUDIT_LOG, POLLS, Watcher
 
 # Per stream: its input table, its job, and the static tables that the job takes too.
 _STREAMS = {
@@ -57,7 +57,6 @@ _OPTIONS = {
     "--graph-id": {"default": "main", "help": "name of the graph"},
     "--to": {"action": "append", "default": [], "choices": publish.PUBLISHERS, "help": "catalog to publish to"},
     "--base": {"help": "folder with the graph to start from on first use"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash partitions of the graph's tables"},
     "--every": {"type": _seconds, "help": "seconds between batches (default: take what has landed, then stop)"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
     "--polls": {"action": "store_true", "help": "watch polled pages instead of the audit log"},
@@ -111,9 +110,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Write the payloads for the chosen catalogs, by default for all."""
-    graph, catalog_items = read_graph(spark, options.graph), read_optional_table(
-        spark, options.landing, "catalog_items"
-    )
+    graph = read_graph(spark, options.graph)
+    catalog_items = read_optional_table(spark, options.landing, "catalog_items")
     return publish.publish_to(options.to or publish.PUBLISHERS, graph, catalog_items, options.output, options.as_of)
 
 
@@ -127,19 +125,22 @@ def _trace(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Report:
-    """Take in new changes, and rebuild the environments in which they have settled. Run it on a schedule."""
-    watcher = Watcher(
-        options.landing, options.output, options.cooldown, options.to, _extraction(options), options.buckets
-    )
-    watch, table = (watcher.watch_polls, "poll_pages") if options.polls else (watcher.watch_audit_log, "audit_messages")
-    return watch(stream_table(spark, options.landing, table, options.files_per_batch), options.as_of)
+    """Take in changes, and rebuild the environments in which they have settled: once, or with --every until stopped."""
+    source, base = POLLS if options.polls else AUDIT_LOG, read_graph(spark, options.base) if options.base else None
+    watcher = Watcher(options.landing, options.output, source, options.cooldown, options.to, _extraction(options), base)
+    records = stream_table(spark, options.landing, source.table, options.files_per_batch)
+    if not options.every:
+        return watcher.catch_up(records, options.as_of)
+    with watcher.start(records, options.every) as running:
+        running.wait()
+    return Report("watch")
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Keep a graph current from the stream of run events."""
     messages = stream_table(spark, options.landing, "run_events", options.files_per_batch)
     base = read_graph(spark, options.base) if options.base else None
-    LiveGraph(options.output, options.buckets).follow(messages, base, options.every).awaitTermination()
+    LiveGraph(options.output).follow(messages, base, options.every).awaitTermination()
     return Report("follow")
 
 
@@ -178,8 +179,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Report],
     "export": (_export, "--graph --output --graph-id"),
     "publish": (_publish, "--graph --landing --output --as-of --to"),
     "trace": (_trace, "direction --graph --output --node-id --node-type --search --hops"),
-    "watch": (_watch, f"--landing --output --as-of {_SCOPE} --to --polls --cooldown --buckets --files-per-batch"),
-    "follow": (_follow, "--landing --output --base --buckets --every --files-per-batch"),
+    "watch": (_watch, f"--landing --output --as-of {_SCOPE} --to --polls --cooldown --base --every --files-per-batch"),
+    "follow": (_follow, "--landing --output --base --every --files-per-batch"),
     "stream": (_stream, "job --landing --output --every --files-per-batch"),
     "shop": (_shop, "--landing --schema --location --as-of"),
     "query": (_query, "query --landing --output"),

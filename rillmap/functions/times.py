@@ -18,7 +18,6 @@ _ISO_8601 = (
 _SPELLED_OUT = "${year}-${month}-${day} ${hour}:${minute}:${second}.${fraction}0UTC${offset}"
 _OMITTED_PART = r"(?<=[ :])(?=[:.])"
 _YEAR_10000_MILLIS = 253_402_300_800_000
-_SECONDS_PER_DAY = 86_400
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -44,11 +43,6 @@ def parse_epoch_millis_or_instant(text: Column) -> Column:
     return F.when(usable, F.timestamp_millis(millis)).otherwise(parse_instant(text))
 
 
-def utc_day(time: ColumnOrName) -> Column:
-    """The calendar day in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))
-
-
 def format_instant(time: ColumnOrName) -> Column:
     """ISO 8601 text in UTC, with a fraction only where the second has one."""
     in_json_list = F.to_json(F.array(time), JSON_TIME_OPTIONS)

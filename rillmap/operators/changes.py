@@ -69,9 +69,10 @@ def debounce(changes: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
         raise ValueError("the cooldown must be positive")
     micros = F.unix_micros("changed_at")
     slots = changes.groupBy("environment_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot")).agg(
-        F.min(micros).alias(
-            "first"
-        ), F.max(micros).alias("last"), F.count("*").alias("size"), F.collect_set("kind").alias("kinds")
+        F.min(micros).alias("first"),
+        F.max(micros).alias("last"),
+        F.count("*").alias("size"),
+        F.collect_set("kind").alias("kinds"),
     )
     in_time = Window.partitionBy("environment_id").orderBy("slot")
     opens_burst = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))

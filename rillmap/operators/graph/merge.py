@@ -96,12 +96,17 @@ def merge_edges(observations: DataFrame, **tallies: Column) -> DataFrame:
     return merged.select(*keys, "first.observed.seq", "first.*", "last.*", *tallies)
 
 
-def touched_rows(stored: Graph, observations: Graph, **edge_tallies: Column) -> Graph:
+def highest_seq(edges: DataFrame) -> int:
+    """The `seq` after which new edges are numbered."""
+    return edges.agg(F.max("seq")).first()[0] or 0
+
+
+def touched_rows(stored: Graph, observations: Graph, after_seq: int, **edge_tallies: Column) -> Graph:
     """Just the nodes and edges that the observations touch, merged over what is stored for them."""
     nodes, edges = concurrently(
         stored.spark,
         lambda: _touched_nodes(stored.nodes, observations.nodes),
-        lambda: _touched_edges(stored.edges, observations.edges, **edge_tallies),
+        lambda: _touched_edges(stored.edges, observations.edges, after_seq, **edge_tallies),
     )
     return Graph(nodes, edges)
 
@@ -112,20 +117,19 @@ def _touched_nodes(stored: DataFrame, observations: DataFrame) -> DataFrame:
     return merge_nodes(touched.unionByName(observations.select(touched.columns)))
 
 
-def _touched_edges(stored: DataFrame, observations: DataFrame, **tallies: Column) -> DataFrame:
+def _touched_edges(stored: DataFrame, observations: DataFrame, after_seq: int, **tallies: Column) -> DataFrame:
     """Stored edges keep their `seq`; new ones follow in their order."""
     touched = stored.join(observations.select(EDGE_KEY).distinct(), EDGE_KEY, "semi")
     touched = touched.select("*", observation_order(phase=_STORED_PHASE))
     merged = merge_edges(union_all([touched, observations.drop("graph_id")]), **tallies)
     merged = with_position(merged, [], "observed", *EDGE_KEY)
-    highest_seq = stored.agg(F.max("seq")).first()[0] or 0
-    seq = F.expr(f"IF(observed.phase = {_STORED_PHASE}, seq, position + {highest_seq})")
+    seq = F.expr(f"IF(observed.phase = {_STORED_PHASE}, seq, position + {after_seq})")
     return merged.withColumn("seq", seq).select(*EDGE_COLUMNS, *tallies)
 
 
 def upsert_graph(stored: Graph, observations: Graph) -> Graph:
     """The stored graph with the observations merged in as later. Untouched rows pass through as they are."""
-    touched = touched_rows(stored, observations)
+    touched = touched_rows(stored, observations, highest_seq(stored.edges))
     other_nodes = stored.nodes.join(observations.nodes.select("node_id").distinct(), "node_id", "anti")
     other_edges = remove_edges(stored.edges, touched.edges)
     return Graph(touched.nodes.unionByName(other_nodes), touched.edges.unionByName(other_edges))

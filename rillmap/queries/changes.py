@@ -1,17 +1,20 @@
 """Queries over the audit log and the change poller."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmap.functions.text import comma_joined
 from rillmap.operators.changes import audit_changes, debounce, hashed_pages, poll_fingerprints
 from rillmap.queries.common import AS_OF
 from rillmap.sources.audit_log import parse_audit_messages
+from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_table, stream_table
 from rillmap.sources.poll_pages import flatten_pages
 from rillmap.sources.scratch import scratch_folder
 from rillmap.streaming.audit_log import read_audit_events, start_audit_events
-from rillmap.streaming.change_logs import PollLog
-from rillmap.streaming.watcher import Watcher
+from rillmap.streaming.change_logs import read_poll_changes, start_poll_changes
+from rillmap.streaming.watcher import POLLS, Watcher
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,20 +42,29 @@ def debounce_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A change event for each streamed poll whose resource list differs from the one before."""
-    polls = PollLog(scratch_folder(spark, "polls"))
-    polls.follow(stream_table(spark, folder, "poll_pages")).awaitTermination()
-    return polls.changes(spark)
+    output = scratch_folder(spark, "polls")
+    start_poll_changes(stream_table(spark, folder, "poll_pages"), output).awaitTermination()
+    return read_poll_changes(spark, output)
 
 
 def watch_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each burst of audited changes, with the size of the environment's graph that it had rebuilt."""
     watcher = Watcher(folder, scratch_folder(spark, "watch"))
-    watcher.watch_audit_log(stream_table(spark, folder, "audit_messages"), AS_OF, flush=True).raise_errors()
+    watcher.catch_up(stream_table(spark, folder, "audit_messages"), AS_OF, flush=True).raise_errors()
     return watcher.bursts(spark).drop("kinds")
 
 
 def watch_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Each burst of polled changes, with the size of the environment's graph that it had rebuilt."""
-    watcher = Watcher(folder, scratch_folder(spark, "watch"))
-    watcher.watch_polls(stream_table(spark, folder, "poll_pages"), AS_OF, flush=True).raise_errors()
+    watcher = Watcher(folder, scratch_folder(spark, "watch"), POLLS)
+    watcher.catch_up(stream_table(spark, folder, "poll_pages"), AS_OF, flush=True).raise_errors()
     return watcher.bursts(spark).withColumn("kinds", comma_joined("kinds")).withColumnRenamed("kinds", "changed_kinds")
+
+
+def watch_lineage_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a watcher until the audit log is worked off; list what each stored environment gained and lost."""
+    watcher = Watcher(folder, scratch_folder(spark, "watch"), base=read_graph(spark, folder))
+    messages = stream_table(spark, folder, "audit_messages")
+    with watcher.start(messages, timedelta(seconds=0.25), clock=lambda: AS_OF, flush=True) as running:
+        running.wait_until_idle().raise_errors()
+    return watcher.updates(spark).drop("refreshed_at")

@@ -16,7 +16,7 @@ from rillmap.streaming.telemetry import read_throughput, start_throughput
 
 
 def _nodes_and_answers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "graph_nodes"), read_table(spark, folder, "catalog_items")
+    return read_graph(spark, folder).nodes, read_table(spark, folder, "catalog_items")
 
 
 def enrich_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def enrich_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_names(spark: SparkSession, folder: str) -> DataFrame:
     """The environment and cluster name of each node, with the missing ones filled in."""
-    stamped = names.stamp_names(read_table(spark, folder, "graph_nodes"), read_table(spark, folder, "clusters"))
+    stamped = names.stamp_names(read_graph(spark, folder).nodes, read_table(spark, folder, "clusters"))
     return stamped.select("node_id", "environment_name", "cluster_name")
 
 
@@ -94,7 +94,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each ksql query is running."""
-    return activity.query_activity(read_table(spark, folder, "graph_nodes"))
+    return activity.query_activity(read_graph(spark, folder).nodes)
 
 
 def attach_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small files and facts about paths, on any file system that the session can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, hadoop_path = _located(spark, path)
     with closing(file_system.create(hadoop_path)) as file:
         file.write(content)
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Add one small file, so that readers see either all of it or no file."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, content)
+    file_system, hadoop_path = _located(spark, path)
+    if file_system.exists(hadoop_path) or not file_system.rename(_located(spark, draft)[1], hadoop_path):
+        raise FileExistsError(f"another writer has made {path}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
+    file_system, hadoop_path = _located(spark, path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes())

@@ -11,34 +11,45 @@ from rillmap.functions.times import JSON_TIME_OPTIONS
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, Graph, ddl
 from rillmap.session import concurrently
 from rillmap.sources.files import path_exists
-from rillmap.sources.landed import read_optional_table, read_table, table_path
+from rillmap.sources.landed import read_optional_table, read_table
 from rillmap.sources.scratch import checkpointed_graph
 from rillmap.sources.tables import replace_files
+from rillmap.sources.versions import Table, Version
 
 # Columns that go by another name in graph documents.
 DOCUMENT_NAMES = {"system_type": "system"}
 
+NODES = Table("graph_nodes", ddl(NODE_COLUMNS))
+EDGES = Table("graph_edges", ddl(EDGE_COLUMNS))
+
 
 def read_graph(spark: SparkSession, folder: str, missing_ok: bool = False) -> Graph:
-    """Load the graph stored in a folder. With `missing_ok`, a folder without one holds an empty graph."""
-    read = read_optional_table if missing_ok else read_table
-    nodes, edges = read(spark, folder, "graph_nodes"), read(spark, folder, "graph_edges")
-    return Graph(nodes.select(*NODE_COLUMNS), edges.select(*EDGE_COLUMNS))
+    """Load the graph that a job last stored in a folder, or else the two tables that were landed there.
+
+    With `missing_ok`, a folder with neither holds an empty graph.
+    """
+    version = Version(spark, folder)
+
+    def read(table: Table) -> DataFrame:
+        if version.number:
+            return version.read(version.table(table.name) or table)
+        return (read_optional_table if missing_ok else read_table)(spark, folder, table.name)
+
+    return Graph(read(NODES).select(*NODE_COLUMNS), read(EDGES).select(*EDGE_COLUMNS))
 
 
 def write_graph(graph: Graph, folder: str) -> dict[str, int]:
     """Replace the graph stored in a folder and return the numbers of nodes and edges written.
 
-    An earlier graph stays until the new one is fully computed, so the new one may well derive from it.
+    Readers get the earlier graph until both new tables are complete, so the new one may well derive from it.
     """
-    nodes_path, edges_path = table_path(folder, "graph_nodes"), table_path(folder, "graph_edges")
-    if path_exists(graph.spark, nodes_path):
-        graph = checkpointed_graph(graph)
+    version = Version(graph.spark, folder)
     nodes, edges = concurrently(
         graph.spark,
-        lambda: replace_files(graph.nodes.select(*NODE_COLUMNS), nodes_path),
-        lambda: replace_files(graph.edges.select(*EDGE_COLUMNS), edges_path),
+        lambda: version.replace(NODES, graph.nodes.select(*NODE_COLUMNS)),
+        lambda: version.replace(EDGES, graph.edges.select(*EDGE_COLUMNS)),
     )
+    version.commit()
     return {"nodes": nodes, "edges": edges}
 
 

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, ddl
 from rillmap.sources.files import path_exists
@@ -61,6 +62,7 @@ SCHEMAS = {
         customer_id STRING, customer_name STRING, email STRING, country STRING, signup_date DATE,
         {_RECORD_METADATA}""",
 }
+SCHEMAS["crawl_supplement"] = SCHEMAS["crawl_items"]
 _DOCUMENT_TABLES = ("poll_pages", "graph_files", "run_events", "audit_messages")
 
 
@@ -83,6 +85,13 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
     return read_or_empty(spark, path, SCHEMAS[name])
 
 
+def read_full_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """`crawl_items` followed by `crawl_supplement`, all of whose rows count as later. `seq` becomes a sortable pair."""
+    items, supplement = read_table(spark, folder, "crawl_items"), read_optional_table(spark, folder, "crawl_supplement")
+    parts = (part.withColumn("seq", F.expr(f"struct({n} AS part, seq)")) for n, part in enumerate([items, supplement]))
+    return DataFrame.union(*parts)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -1,107 +1,105 @@
 """Tables of changes and of bursts, kept exact under late data.
 
-A late page can undo a change, and a late change can join two bursts, which no append-only session window could
-take back. So each micro-batch revises these tables from its earliest record onwards, and leaves the rest alone.
+A late page can undo a change, and a late change can join two bursts, which no append-only session window could take
+back. So a micro-batch revises each series or environment that it has records for, `since` the earliest of those
+records, and leaves everything else alone.
 """
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillmap.functions.times import utc_day
 from rillmap.operators.changes import (
-    COOLDOWN,
     POLL_KEY,
     SERIES_KEY,
+    audit_changes,
     debounce,
     fingerprint_changes,
     hashed_pages,
     poll_fingerprints,
 )
-from rillmap.operators.relational import distinct_keys, latest
-from rillmap.sources.tables import KeyedTable, read_or_empty
-from rillmap.streaming.sinks import append_batch, start_batches
-
-BURST_SCHEMA = """environment_id STRING, first_event_at TIMESTAMP, triggered_at TIMESTAMP, event_count BIGINT,
-    kinds ARRAY<STRING>"""
+from rillmap.operators.relational import aggregate, distinct_keys, latest, union_all
+from rillmap.session import concurrently
+from rillmap.sources.audit_log import parse_audit_messages
+from rillmap.sources.scratch import saved, saved_step
+from rillmap.sources.versions import Table, Version
+from rillmap.streaming.sinks import start_versions
 
 _POLL = "environment_id STRING, kind STRING, polled_at TIMESTAMP"
+_PAGES = Table("pages", f"{_POLL}, hashes ARRAY<BIGINT>")
+_POLLS = Table("polls", f"{_POLL}, succeeded BOOLEAN, item_count BIGINT, fingerprint BIGINT", POLL_KEY)
+_LAST_GOOD_POLLS = Table("last_good_polls", _POLLS.schema, SERIES_KEY)
 
+POLL_CHANGES = Table(
+    "changes", f"{_POLL}, previous_polled_at TIMESTAMP, method_name STRING, item_count BIGINT", POLL_KEY
+)
+AUDITED_CHANGES = Table("changes", "environment_id STRING, changed_at TIMESTAMP, kind STRING")
 
-def earliest_time(rows: DataFrame, time: str) -> Column:
-    """The least value of a time column as a literal, which lets scans skip older files. Null without rows."""
-    return F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros(time))).first()[0]).cast("bigint"))
-
+BURST_SCHEMA = """environment_id STRING, first_event_at TIMESTAMP, triggered_at TIMESTAMP, event_count BIGINT,
+    kinds ARRAY<STRING>"""
+# `revised_in` is the number of the version that last wrote the burst.
+BURSTS = Table("bursts", f"{BURST_SCHEMA}, revised_in BIGINT", ["environment_id", "triggered_at"])
 
-@dataclass(frozen=True)
-class PollLog:
-    """The hashed pages of the change poller, the fingerprint of each poll, and the changes between polls."""
 
-    folder: str
+def saved_from(rows: DataFrame, time: str) -> tuple[DataFrame, Column]:
+    """Save rows, and give their least `time` as a literal, by which scans skip older files. It is null without rows."""
+    rows, measured = saved_step(rows, earliest=F.min(F.unix_micros(time)))
+    return rows, F.timestamp_micros(F.lit(measured["earliest"]).cast("bigint"))
 
-    def follow(self, pages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Keep the changes up to date with a stream of pages."""
 
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.absorb(batch, batch_id)
+def start_poll_changes(pages: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
+    """Keep the fingerprint of each poll, and the changes between polls, up to date with a stream of pages."""
+    return start_versions(pages, absorb_pages, folder, every)
 
-        return start_batches(pages, process, self.folder, every)
 
-    def absorb(self, pages: DataFrame, batch_id: int) -> Column:
-        """Take in one micro-batch, and return the time from which changes were revised."""
-        spark, path = pages.sparkSession, f"{self.folder}/pages"
-        append_batch(hashed_pages(pages), path, batch_id)
-        all_pages = read_or_empty(spark, path, f"{_POLL}, hashes ARRAY<BIGINT>, batch_id BIGINT")
-        touched = distinct_keys(all_pages.where(F.col("batch_id") == batch_id), POLL_KEY)
-        since = earliest_time(touched, "polled_at")
-        is_recent, day = F.col("polled_at") >= since, utc_day("polled_at")
+def read_poll_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per poll whose content differs from that of the successful poll before."""
+    return Version(spark, folder).read(POLL_CHANGES)
 
-        fingerprints = poll_fingerprints(all_pages.where(is_recent).join(touched, POLL_KEY, "semi"))
-        self._polls.upsert(fingerprints.withColumn("day", day))
-        polls = self._polls.read(spark).where("succeeded")
-        with_baselines = polls.where(is_recent).unionByName(latest(polls.where(~is_recent), SERIES_KEY, "polled_at"))
-        changes = fingerprint_changes(with_baselines).withColumn("day", day)
-        self._changes.upsert(changes, outdated=self._changes.read(spark).where(is_recent))
-        return since
 
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """One row per poll whose content differs from that of the successful poll before."""
-        return self._changes.read(spark).drop("day")
+def absorb_pages(version: Version, pages: DataFrame) -> DataFrame:
+    """Revise `POLL_CHANGES` by one micro-batch. Returns the series that it touched, and `since` when."""
+    touched = distinct_keys(version.add(_PAGES, hashed_pages(pages)), POLL_KEY)
+    series, earliest = saved_from(aggregate(touched, SERIES_KEY, since=F.min("polled_at")), "since")
+    is_recent = F.col("polled_at") >= earliest
 
-    @property
-    def _polls(self) -> KeyedTable:
-        schema = f"{_POLL}, succeeded BOOLEAN, item_count BIGINT, fingerprint BIGINT, day DATE"
-        return KeyedTable(f"{self.folder}/polls", schema, POLL_KEY, "day")
+    def revised(table: Table) -> DataFrame:
+        return version.read(table, is_recent).join(series, SERIES_KEY).where("polled_at >= since")
 
-    @property
-    def _changes(self) -> KeyedTable:
-        schema = f"{_POLL}, previous_polled_at TIMESTAMP, method_name STRING, item_count BIGINT, day DATE"
-        return KeyedTable(f"{self.folder}/changes", schema, POLL_KEY, "day")
+    version.add(_POLLS, poll_fingerprints(version.read(_PAGES, is_recent).join(touched, POLL_KEY, "semi")))
+    # A series goes on from its last good poll. Only one with a late page has its baseline looked up in its history.
+    last = version.read(_LAST_GOOD_POLLS).join(series, SERIES_KEY)
+    late = last.where("polled_at >= since").select(*SERIES_KEY, "since")
+    history = version.look_up(_POLLS, late).join(late, SERIES_KEY).where("succeeded AND polled_at < since")
+    polls = union_all([revised(_POLLS), last.where("polled_at < since"), latest(history, SERIES_KEY, "polled_at")])
+    polls = saved(polls.where("succeeded").drop("since"))
+    concurrently(
+        version.spark,
+        lambda: version.add(POLL_CHANGES, fingerprint_changes(polls), outdated=revised(POLL_CHANGES)),
+        lambda: version.add(_LAST_GOOD_POLLS, latest(polls, SERIES_KEY, "polled_at"), outdated=late),
+    )
+    return series
 
 
-@dataclass(frozen=True)
-class BurstLog:
-    """The bursts of changes per environment, including those that have not settled yet."""
+def absorb_audit_messages(version: Version, messages: DataFrame) -> DataFrame:
+    """Add one micro-batch to `AUDITED_CHANGES`. Returns the environments that it touched, and `since` when."""
+    changes = version.add(AUDITED_CHANGES, audit_changes(parse_audit_messages(messages)))
+    return changes.selectExpr("environment_id", "changed_at AS since")
 
-    folder: str
-    cooldown: timedelta = COOLDOWN
 
-    def revise(self, changes: DataFrame, since: Column) -> None:
-        """Bring the bursts in line with a table of all changes, which is the same as before up to `since`."""
-        is_open = F.col("triggered_at") >= since
-        outdated = self._table.read(changes.sparkSession).where(is_open)
-        recent = changes.where(F.col("changed_at") >= F.least(since, earliest_time(outdated, "first_event_at")))
-        bursts = debounce(recent, self.cooldown).where(is_open)
-        self._table.upsert(bursts.withColumn("day", utc_day("first_event_at")), outdated)
+def revise_bursts(version: Version, changes: Table, time: str, touched: DataFrame, cooldown: timedelta) -> None:
+    """Bring `BURSTS` in line with a table of changes, in which `touched(environment_id, since)` tells what is new."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per burst."""
-        return self._table.read(spark).drop("day")
+    def onwards(table: Table, column: str, starts: DataFrame) -> DataFrame:
+        starts, earliest = saved_from(aggregate(starts, ["environment_id"], since=F.min("since")), "since")
+        is_revised = F.expr(f"environment_id <=> revised_id AND {column} >= since")
+        return version.read(table, F.col(column) >= earliest).join(
+            starts.toDF("revised_id", "since"), is_revised, "semi"
+        )
 
-    @property
-    def _table(self) -> KeyedTable:
-        schema = f"{BURST_SCHEMA}, day DATE"
-        return KeyedTable(f"{self.folder}/bursts", schema, ["environment_id", "first_event_at"], "day")
+    outdated = onwards(BURSTS, "triggered_at", touched)
+    starts = union_all([touched, outdated.selectExpr("environment_id", "first_event_at AS since")])
+    bursts = debounce(onwards(changes, time, starts).withColumnRenamed(time, "changed_at"), cooldown)
+    version.add(BURSTS, bursts.withColumn("revised_in", F.lit(version.number + 1).cast("bigint")), outdated)

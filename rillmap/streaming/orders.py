@@ -6,12 +6,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rillmap.functions.times import utc_day
 from rillmap.operators.orders import HIGH_VALUE_PRICE, enriched_orders, high_value_orders, order_stats
-from rillmap.sources.tables import KeyedTable, read_or_empty
-from rillmap.streaming.sinks import append_batch, start_appending, start_batches
+from rillmap.sources.tables import read_or_empty
+from rillmap.sources.versions import Table, Version
+from rillmap.streaming.sinks import append_batch, start_appending, start_batches, start_versions
 
 _PURCHASE = "product_name STRING, quantity INT, price DECIMAL(10, 2), order_status STRING"
+_STATS = Table(
+    "stats",
+    "order_status STRING, window_start TIMESTAMP, window_end TIMESTAMP, order_count BIGINT, total_quantity BIGINT",
+    keys=["order_status", "window_start", "window_end"],
+    totals=["sum(order_count) AS order_count", "sum(total_quantity) AS total_quantity"],
+)
 
 
 def start_enriched_orders(
@@ -44,28 +50,11 @@ def read_high_value_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/orders", f"order_id STRING, customer_id STRING, {_PURCHASE}")
 
 
-def start_order_stats(
-    orders: DataFrame, folder: str, lateness: timedelta | None = None, every: timedelta | None = None
-) -> StreamingQuery:
-    """Keep one row per status and minute up to date.
-
-    The state is one row per status and minute. `lateness` bounds it, at the price of ignoring later orders.
-    """
-    if lateness:
-        orders = orders.withWatermark("row_time", f"{lateness.total_seconds()} seconds")
-
-    def process(updated: DataFrame, _: int) -> None:
-        _stats_table(folder).upsert(updated.withColumn("day", utc_day("window_start")))
-
-    return start_batches(order_stats(orders), process, folder, every)
+def start_order_stats(orders: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
+    """Keep one row per status and minute up to date. The table is the only state, so an order counts however late."""
+    return start_versions(orders, lambda version, batch: version.add(_STATS, order_stats(batch)), folder, every)
 
 
 def read_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of `start_order_stats`."""
-    return _stats_table(folder).read(spark).drop("day")
-
-
-def _stats_table(folder: str) -> KeyedTable:
-    schema = """order_status STRING, window_start TIMESTAMP, window_end TIMESTAMP, order_count BIGINT,
-        total_quantity BIGINT, day DATE"""
-    return KeyedTable(f"{folder}/stats", schema, ["order_status", "window_start"], "day")
+    return Version(spark, folder).read(_STATS)

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillmap.functions.times import utc_day
 from rillmap.sources.run_events import EVENT_LOG_SCHEMA, accepted, check_messages, rejected, valid_events
-from rillmap.sources.tables import KeyedTable, read_or_empty
-from rillmap.streaming.sinks import accumulate, append_batch, start_batches
+from rillmap.sources.tables import read_or_empty
+from rillmap.sources.versions import Table, Version
+from rillmap.streaming.sinks import append_batch, start_batches, start_versions
 
 logger = logging.getLogger(__name__)
 
-_RUN_SCHEMA = """run_id STRING, first_event_at TIMESTAMP, event_count BIGINT, batch_id BIGINT, day DATE,
-    latest STRUCT<event_time TIMESTAMP, seq BIGINT, event_type STRING, job_namespace STRING, job_name STRING>"""
+_RUNS = Table(
+    "runs",
+    """run_id STRING, first_event_at TIMESTAMP, event_count BIGINT,
+    latest STRUCT<event_time TIMESTAMP, seq BIGINT, event_type STRING, job_namespace STRING, job_name STRING>""",
+    keys=["run_id"],
+    totals=["min(first_event_at) AS first_event_at", "sum(event_count) AS event_count", "max(latest) AS latest"],
+)
 
 
 def start_ingest(messages: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
@@ -47,35 +52,24 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def start_run_history(messages: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
     """Keep one row per run id up to date. The latest event by event time gives the state, and no run expires.
 
-    A run stays in the partition of the day on which it was first heard of, so batches rewrite mostly recent days.
+    A batch writes the totals of its own events and reads no stored run. They are added up when the table is read.
     """
 
-    def process(events: DataFrame, batch_id: int) -> None:
+    def absorb(version: Version, events: DataFrame) -> None:
         runs = events.groupBy("run_id").agg(
-            F.expr("max(struct(event_time, seq, event_type, job_namespace, job_name)) AS latest"),
             F.expr("min(event_time) AS first_event_at"),
             F.expr("count(*) AS event_count"),
-            utc_day(F.min("received_at")).alias("day"),
-        )
-        accumulate(
-            _run_table(folder),
-            runs,
-            batch_id,
-            F.expr("max(latest) AS latest"),
-            F.expr("min(first_event_at) AS first_event_at"),
-            F.expr("sum(event_count) AS event_count"),
-            F.expr("min_by(day, batch_id) AS day"),
+            F.expr("max(struct(event_time, seq, event_type, job_namespace, job_name)) AS latest"),
         )
+        version.add(_RUNS, runs)
 
-    return start_batches(
-        valid_events(messages).drop("inputs", "outputs", "run_facets", "job_facets"), process, folder, every
-    )
+    events = valid_events(messages).drop("inputs", "outputs", "run_facets", "job_facets")
+    return start_versions(events, absorb, folder, every)
 
 
 def read_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of `start_run_history`."""
-    runs = _run_table(folder).read(spark)
-    return runs.selectExpr(
+    return Version(spark, folder).read(_RUNS).selectExpr(
         "run_id",
         "latest.event_type AS run_state",
         "latest.job_namespace",
@@ -84,7 +78,3 @@ def read_run_history(spark: SparkSession, folder: str) -> DataFrame:
         "latest.event_time AS last_event_at",
         "event_count",
     )
-
-
-def _run_table(folder: str) -> KeyedTable:
-    return KeyedTable(f"{folder}/runs", _RUN_SCHEMA, ["run_id"], "day")

@@ -1,137 +1,223 @@
 """Rebuilding and republishing an environment once a burst of changes to it has settled."""
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillmap.functions.times import in_utc, instant
-from rillmap.model import EDGE_COLUMNS, NODE_COLUMNS, Graph, ddl
-from rillmap.operators.changes import COOLDOWN, audit_changes
-from rillmap.operators.extract.assemble import Extraction, build_graph
-from rillmap.operators.graph.integrity import without_dangling
+from rillmap.model import Graph
+from rillmap.operators.changes import COOLDOWN
+from rillmap.operators.extract.assemble import Extraction
 from rillmap.operators.relational import union_all
 from rillmap.plans.publish import publish_to
+from rillmap.plans.refresh import UPDATES, is_stored_by_environment, refresh_environments, store_by_environment
 from rillmap.plans.report import Report
-from rillmap.session import concurrently
-from rillmap.sources.audit_log import parse_audit_messages
-from rillmap.sources.landed import read_optional_table, table_path
-from rillmap.sources.scratch import checkpointed
-from rillmap.sources.tables import DEFAULT_BUCKETS, KeyedTable, bucket_of, read_or_empty
-from rillmap.streaming.change_logs import BURST_SCHEMA, BurstLog, PollLog, earliest_time
-from rillmap.streaming.sinks import append_batch, start_batches
+from rillmap.sources.graph_store import NODES, read_graph
+from rillmap.sources.landed import read_optional_table
+from rillmap.sources.scratch import saved, saved_step, scratch_folder
+from rillmap.sources.versions import Table, Version
+from rillmap.streaming import change_logs
+from rillmap.streaming.change_logs import BURST_SCHEMA, BURSTS, saved_from
+from rillmap.streaming.sinks import start_batches, start_versions
 
 # A burst that late data has grown or shrunk is a new trigger, so all of these identify a refresh.
 _TRIGGER = ["environment_id", "first_event_at", "triggered_at", "event_count", "kinds"]
-_HISTORY_SCHEMA = f"{BURST_SCHEMA}, node_count BIGINT, edge_count BIGINT, error STRING, refreshed_at TIMESTAMP"
-_CHANGE_SCHEMA = "environment_id STRING, changed_at TIMESTAMP, kind STRING, batch_id BIGINT"
+_HISTORY = Table(
+    "history", f"{BURST_SCHEMA}, node_count BIGINT, edge_count BIGINT, error STRING, refreshed_at TIMESTAMP"
+)
+_RETRY_SECONDS = 30
+_UNCRAWLED = "rebuild: the crawl has no items of this environment"
+
+
+@dataclass(frozen=True)
+class ChangeSource:
+    """A landed table whose records tell of changes: how a batch is absorbed, into which table, and with which time."""
+
+    table: str
+    absorb: Callable[[Version, DataFrame], DataFrame]
+    changes: Table
+    time: str
+
+
+AUDIT_LOG = ChangeSource("audit_messages", change_logs.absorb_audit_messages, change_logs.AUDITED_CHANGES, "changed_at")
+POLLS = ChangeSource("poll_pages", change_logs.absorb_pages, change_logs.POLL_CHANGES, "polled_at")
 
 
 @dataclass(frozen=True)
 class Watcher:
     """Keeps the graph in `folder` current from the crawl in `landing`, and publishes it to `catalogs`.
 
-    One call of a `watch_*` method is one pass: it takes in what has arrived, then refreshes the environments
-    whose bursts have settled by `now`, all in one rebuild. Run passes on a schedule, so that the last burst is
-    refreshed even if nothing arrives after it. With `flush`, bursts that are still open count as settled.
+    On first use the graph starts as `base`, or as the one that another job has stored in the folder, or empty. Changes
+    are grouped into bursts in `<folder>/intake`. A refresh rebuilds all environments whose bursts have settled, and
+    commits their graphs, their updates and its history in one version. With `flush`, bursts that are still open count
+    as settled.
     """
 
     landing: str
     folder: str
+    source: ChangeSource = AUDIT_LOG
     cooldown: timedelta = COOLDOWN
     catalogs: Sequence[str] = ()
     extraction: Extraction = Extraction()
-    buckets: int = DEFAULT_BUCKETS
-
-    def watch_audit_log(self, messages: DataFrame, now: datetime, flush: bool = False) -> Report:
-        """One pass over a stream of audit messages."""
-        path = f"{self.folder}/changes"
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            append_batch(batch, path, batch_id)
-            changes = read_or_empty(batch.sparkSession, path, _CHANGE_SCHEMA)
-            self._bursts.revise(changes, earliest_time(changes.where(F.col("batch_id") == batch_id), "changed_at"))
-
-        start_batches(audit_changes(parse_audit_messages(messages)), process, self.folder).awaitTermination()
-        return self._refresh_settled(messages.sparkSession, now, flush)
+    base: Graph | None = None
+
+    def start(
+        self,
+        records: DataFrame,
+        every: timedelta,
+        clock: Callable[[], datetime] = partial(datetime.now, timezone.utc),
+        flush: bool = False,
+    ) -> "RunningWatcher":
+        """Take in a stream of records and refresh what has settled, `every` so often, until stopped."""
+        spark = records.sparkSession
+        return RunningWatcher(
+            spark, self._start_intake(records, every), lambda: self.refresh(spark, clock(), flush), every
+        )
 
-    def watch_polls(self, pages: DataFrame, now: datetime, flush: bool = False) -> Report:
-        """One pass over a stream of polled pages, for estates without an audit log."""
-        polls = PollLog(self.folder)
+    def catch_up(self, records: DataFrame, now: datetime, flush: bool = False) -> Report:
+        """One pass, for a schedule: take in what has landed, and refresh what has settled by `now`."""
+        self._start_intake(records, None).awaitTermination()
+        return self.refresh(records.sparkSession, now, flush)
+
+    def refresh(self, spark: SparkSession, now: datetime, flush: bool = False) -> Report:
+        """Refresh the bursts that have settled. After a failed rebuild they stay due. With nothing due, no job runs."""
+        report, intake, version = Report("refresh", {"bursts": 0}), self._intake(spark), Version(spark, self.folder)
+        due_at = version.marks.get("due_at")
+        is_due = due_at is not None and (flush or in_utc(now).timestamp() >= due_at)
+        if version.marks.get("seen", 0) == intake.number and not is_due:
+            return report
 
-        def process(batch: DataFrame, batch_id: int) -> None:
-            since = polls.absorb(batch, batch_id)
-            self._bursts.revise(polls.changes(batch.sparkSession).withColumnRenamed("polled_at", "changed_at"), since)
+        is_settled = F.lit(True) if flush else F.col("triggered_at") <= instant(now)
+        pending, measured = saved_step(
+            self._pending(intake, version).withColumn("is_settled", is_settled),
+            bursts=F.count_if("is_settled"),
+            pending_from=F.expr(f"coalesce(min(IF(is_settled, NULL, revised_in)), {intake.number + 1})"),
+            due_at=F.expr("min(IF(is_settled, NULL, double(triggered_at)))"),
+        )
+        report.count(bursts=measured["bursts"])
+        marks = {"pending_from": measured["pending_from"], "due_at": measured["due_at"], "seen": intake.number}
+        if measured["bursts"]:
+            settled = pending.where("is_settled").select(_TRIGGER).withColumn("refreshed_at", instant(now))
+            with report.isolating("rebuild"):
+                version.add(_HISTORY, self._rebuild(version, settled, now, report))
+            if "rebuild" in report.errors:
+                version, marks = Version(spark, self.folder), {}
+                version.add(_HISTORY, settled.withColumn("error", F.lit(_error_text(report))))
+        version.marks.update(marks)
+        version.commit()
+        return report
 
-        start_batches(pages, process, self.folder).awaitTermination()
-        return self._refresh_settled(pages.sparkSession, now, flush)
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """The feed of the nodes and edges that each refresh has `added` to or `removed` from an environment."""
+        return Version(spark, self.folder).read(UPDATES)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every refresh ever attempted, with its trigger, and its counts or its error."""
-        return read_or_empty(spark, f"{self.folder}/history", _HISTORY_SCHEMA)
+        return Version(spark, self.folder).read(_HISTORY)
 
     def bursts(self, spark: SparkSession) -> DataFrame:
         """Each burst as it now stands, with the `node_count` and `edge_count` of its rebuild; null before one."""
-        rows = union_all([self._bursts.read(spark), self.history(spark)])
-        outcomes = rows.groupBy(_TRIGGER).agg(
-            F.max("node_count").alias("node_count"),
-            F.max("edge_count").alias("edge_count"),
-            F.expr("bool_or(refreshed_at IS NULL) AS is_current"),
-        )
-        return outcomes.where("is_current").drop("is_current")
+        return _with_outcomes(self._intake(spark).read(BURSTS), self.history(spark)).drop("revised_in")
+
+    def _intake(self, spark: SparkSession) -> Version:
+        return Version(spark, f"{self.folder}/intake")
+
+    def _start_intake(self, records: DataFrame, every: timedelta | None) -> StreamingQuery:
+        stored, source = Version(records.sparkSession, self.folder), self.source
+        if not is_stored_by_environment(stored) and (self.base or stored.table(NODES.name)):
+            store_by_environment(stored, self.base or read_graph(stored.spark, self.folder))
+            stored.commit()
+
+        def absorb(intake: Version, batch: DataFrame) -> None:
+            change_logs.revise_bursts(intake, source.changes, source.time, source.absorb(intake, batch), self.cooldown)
+
+        return start_versions(records, absorb, f"{self.folder}/intake", every)
+
+    def _pending(self, intake: Version, version: Version) -> DataFrame:
+        """The bursts without a rebuild. Those written before `pending_from` are known to have had theirs."""
+        unchecked = intake.read(BURSTS).where(F.col("revised_in") >= version.marks.get("pending_from", 0))
+        unchecked, earliest = saved_from(unchecked, "triggered_at")
+        history = version.read(_HISTORY).where(F.col("triggered_at") >= earliest)
+        return _with_outcomes(unchecked, history).where("node_count IS NULL")
+
+    def _rebuild(self, version: Version, settled: DataFrame, now: datetime, report: Report) -> DataFrame:
+        """Refresh and publish the environments of the settled bursts, and return those with their outcomes."""
+        environments = saved(settled.select("environment_id").distinct())
+        graph, crawled = refresh_environments(version, environments, self.landing, now, self.extraction)
+        if self.catalogs:
+            output = f"{self.folder}/publications/{in_utc(now):%Y%m%dT%H%M%S.%f}"
+            catalog_items = read_optional_table(version.spark, self.landing, "catalog_items")
+            report.include(publish_to(self.catalogs, graph, catalog_items, output, now))
+        parts = {"node": graph.nodes, "edge": graph.edges, "environment": crawled}
+        rows = union_all(part.selectExpr("environment_id", f"'{item}' AS item") for item, part in parts.items())
+        counts = (F.expr(f"count_if(item = '{item}') AS {item}_count") for item in ("node", "edge"))
+        outcomes = settled.join(rows.groupBy("environment_id").agg(*counts), "environment_id", "left")
+        error = F.nvl2("node_count", F.lit(_error_text(report)), F.lit(_UNCRAWLED))
+        return outcomes.withColumn("error", error).fillna({"node_count": 0, "edge_count": 0})
+
+
+class RunningWatcher:
+    """Two streams: one takes in changes, and one ticks, so that the last burst is refreshed without a further record.
+
+    A long rebuild does not hold up the intake, and a failed one is tried again after a pause. Leaving a `with` block
+    stops both.
+    """
+
+    def __init__(
+        self, spark: SparkSession, intake: StreamingQuery, refresh: Callable[[], Report], every: timedelta
+    ) -> None:
+        self._intake, self._ticks, self._last_refresh = intake, 0, Report("refresh")
+        self._resumes_at = time.monotonic()
+
+        def tick(_: DataFrame, __: int) -> None:
+            if time.monotonic() >= self._resumes_at and (report := refresh()).counts["bursts"]:
+                self._last_refresh = report
+                self._resumes_at = time.monotonic() + _RETRY_SECONDS * ("rebuild" in report.errors)
+            self._ticks += 1
+
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        self._ticker = start_batches(ticks, tick, scratch_folder(spark, "ticks"), every)
+
+    def __enter__(self) -> "RunningWatcher":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
 
     @property
-    def _bursts(self) -> BurstLog:
-        return BurstLog(self.folder, self.cooldown)
-
-    def _refresh_settled(self, spark: SparkSession, now: datetime, flush: bool) -> Report:
-        """A failed rebuild leaves its bursts without counts, so the next pass tries them again."""
-        report = Report("refresh")
-        pending = self.bursts(spark).where("node_count IS NULL").select(_TRIGGER)
-        settled = checkpointed(pending if flush else pending.where(F.col("triggered_at") <= instant(now)))
-        report.count(bursts=settled.count())
-        if not report.counts["bursts"]:
-            return report
+    def is_active(self) -> bool:
+        """Whether both streams are running."""
+        return self._intake.isActive and self._ticker.isActive
 
-        outcomes = settled
-        with report.isolating("rebuild"):
-            graph = self._rebuild(checkpointed(settled.select("environment_id").distinct()), now)
-            outcomes = settled.join(_sizes(graph), "environment_id", "left").fillna({"node_count": 0, "edge_count": 0})
-            if self.catalogs:
-                output = f"{self.folder}/publications/{in_utc(now):%Y%m%dT%H%M%S.%f}"
-                catalog_items = read_optional_table(spark, self.landing, "catalog_items")
-                report.include(publish_to(self.catalogs, graph, catalog_items, output, now))
-        error = "; ".join(f"{step}: {message}" for step, message in report.errors.items()) or None
-        outcomes = outcomes.withColumns({"error": F.lit(error).cast("string"), "refreshed_at": instant(now)})
-        outcomes.write.parquet(f"{self.folder}/history", "append")
-        return report
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Block until a condition holds or a stream ends. Raises what a stream has failed with."""
+        while not until() and not (self._intake.awaitTermination(0.05) or self._ticker.awaitTermination(0.05)):
+            continue
 
-    def _rebuild(self, environments: DataFrame, now: datetime) -> Graph:
-        """Replace the nodes and edges of the given environments. No extracted edge joins two environments."""
-        crawl, clusters = (
-            read_optional_table(environments.sparkSession, self.landing, name) for name in ("crawl_items", "clusters")
-        )
-        built = build_graph(crawl.join(environments, "environment_id", "semi"), clusters, now, self.extraction)
-        homes = built.nodes.selectExpr("node_id AS src_id", "environment_id")
-        graph = Graph(built.nodes, without_dangling(built).edges.join(homes, "src_id"))
-
-        def replace(name: str, columns: dict[str, str], rows: DataFrame) -> None:
-            schema = ddl({**columns, "environment_id": "STRING", "bucket": "INT"})
-            bucket = bucket_of(["environment_id"], self.buckets)
-            table = KeyedTable(table_path(self.folder, name), schema, ["environment_id"], "bucket")
-            table.upsert(rows.withColumn("bucket", bucket), outdated=environments.withColumn("bucket", bucket))
-
-        concurrently(
-            graph.spark,
-            lambda: replace("graph_nodes", NODE_COLUMNS, graph.nodes),
-            lambda: replace("graph_edges", EDGE_COLUMNS, graph.edges),
-        )
-        return graph
+    def wait_until_idle(self) -> Report:
+        """Block until all that has landed is taken in and, if it has settled, refreshed. Returns the last refresh."""
+        self._intake.processAllAvailable()
+        # The tick under way may have begun too early to see everything.
+        goal = self._ticks + 2
+        self.wait(lambda: self._ticks >= goal)
+        return self._last_refresh
+
+    def stop(self) -> None:
+        """Stop both streams. A refresh that is cut short leaves no trace, and is made up for after the next start."""
+        self._ticker.stop()
+        self._intake.stop()
+
+
+def _with_outcomes(bursts: DataFrame, history: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("node_count", "edge_count", "revised_in"))
+    return union_all([bursts, history]).groupBy(_TRIGGER).agg(*latest).where("revised_in IS NOT NULL")
 
 
-def _sizes(graph: Graph) -> DataFrame:
-    nodes = graph.nodes.groupBy("environment_id").agg(F.count("*").alias("node_count"))
-    edges = graph.edges.groupBy("environment_id").agg(F.count("*").alias("edge_count"))
-    return nodes.join(edges, "environment_id", "left")
+def _error_text(report: Report) -> str | None:
+    return "; ".join(f"{step}: {message}" for step, message in report.errors.items()) or None

@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
-from tests.brute_force.crawl import extract_graph
+from tests.brute_force.crawl import extract_graph, extracted
 from tests.brute_force.estate import (
     DATA_EDGES,
     answers,
@@ -123,6 +123,22 @@ def watch_polls(estate):
     return [(*head, kinds, *size) for head, kinds, size in refreshes(estate, changes)]
 
 
+@answers
+def watch_lineage_updates(estate):
+    def items(nodes, edges, home):
+        return {(home(node), "node", node, "", "") for node in nodes} | {
+            (home(edge[0]), "edge", *edge) for edge in edges
+        }
+
+    refreshed = {row[0] for row in watch_audit_log(estate)} & {
+        item.environment_id for item in estate.table("crawl_items")
+    }
+    stored_edges = [(edge.src_id, edge.dst_id, edge.edge_type) for edge in estate.edges]
+    old = items(estate.nodes, stored_edges, lambda node: estate.nodes[node].environment_id)
+    new = items(*extracted(estate)[:2], lambda node: node.split(":")[2])
+    return [(*item, "added" if item in new else "removed") for item in old ^ new if item[0] in refreshed]
+
+
 @answers
 def debounce_changes(estate):
     def kind(method):

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from rillmap.functions import sql_text
 from rillmap.functions.identifiers import uuid5
 from rillmap.functions.json_text import attribute, canonical_members, parse_document, patched
-from rillmap.functions.schema_text import can_read
 from rillmap.functions.text import matches_glob, strip, template
-from rillmap.functions.times import format_instant, parse_instant, utc_day
+from rillmap.functions.times import format_instant, parse_instant
 from tests.comparison import rows_of
 from tests.odd_estate import NOT_OBJECTS
 
@@ -48,7 +47,6 @@ def test_times_are_utc_whatever_the_session_zone(spark):
     spellings = ["2025-03-04T12:00:00", "2025-03-04 12:00Z", "20250304T063000-0530", "2025-03-04T14:00:00.000+02"]
     assert applied(spark, parse_instant("text"), spellings) == [noon] * 4
     assert applied(spark, parse_instant("text"), ["2025", "now", "2025-13-01", "2025-03-04T25:00", None]) == [None] * 5
-    assert applied(spark, utc_day(parse_instant("text")), ["2025-03-04T23:59:59"]) == [noon.date()]
 
 
 def test_formatted_times_parse_back(spark):
@@ -63,6 +61,17 @@ def test_only_a_complete_object_is_a_document(spark):
     assert parsed == [None] * (len(NOT_OBJECTS) + 1) + [{"a": "[1]"}, {"a": None}]
 
 
+def test_no_text_can_close_or_reopen_the_envelope(spark):
+    # These texts are crafted to break out of a surrounding document.
+    tails = ['],"x":[1', '],"closed":true} trailing junk', "]}} junk", '],"x":[', ']},"found":{"y":[{}', ",{}", ","]
+    assert applied(spark, parse_document("text", "STRUCT<a STRING>"), [f"{{}}{tail}" for tail in tails]) == [None] * 7
+
+
+def test_numbers_keep_their_digits(spark):
+    text = '{"a":12345678901234567.89,"b":1e400,"c":[-0.10,{"d":1E-400}],"e":"1.50","f":-7}'
+    assert applied(spark, patched("text", F.lit("{}")), [text, '{"a":01.5}', "{1.5:2}"]) == [text, "{}", "{}"]
+
+
 def test_attributes_are_top_level_members_however_their_keys_are_spelled(spark):
     texts = ['{"a.b": 1}', '{"\\u0061.b": "x"}', '{"n": {"a.b": 1}}', '{"a.b": null}', '{"A.B": 1}']
     assert applied(spark, attribute("a.b"), texts, "attributes") == ["1", "x", None, None, None]
@@ -125,10 +134,3 @@ def test_tables_are_found_in_the_whole_statement(spark, sql, read, written):
 
 def test_thousands_of_leading_settings_are_skipped(spark):
     assert applied(spark, sql_text.moves_data("text"), ["SET 'a' = 'b'; " * 20_000 + "INSERT INTO t"]) == [True]
-
-
-def test_a_reader_takes_its_own_branches_and_narrower_numbers(spark):
-    writers = ["long", "int", '["int","null"]', "double", '["null","string"]', None]
-    assert applied(
-        spark, can_read(F.lit('["null","long"]'), F.col("text")), writers
-    ) == [True] * 3 + [False] * 2 + [None]

@@ -1,9 +1,20 @@
 """Tables that are changed in place."""
 
+import json
+import random
+from collections import Counter
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
+from rillmap import Graph
+from rillmap.sources import versions
+from rillmap.sources.graph_store import read_graph, write_graph
 from rillmap.sources.tables import CatalogSchema, KeyedTable, replace_files
-from tests.comparison import assert_same_rows
+from rillmap.sources.versions import Table, Version
+from tests.comparison import assert_same_rows, rows_of
+from tests.landing import edge, graph_of, node
 
 SCHEMA = "key STRING, value INT, part INT"
 
@@ -41,3 +52,49 @@ def test_nothing_is_lost_if_the_application_dies_while_swapping_a_partition(spar
 def test_a_catalog_table_replaces_files_that_the_catalog_does_not_know(rows, output):
     replace_files(rows("('left', 1, 1), ('behind', 1, 1)"), f"{output}/t")
     assert CatalogSchema("forgetful", output).replace_table("t", rows("('new', 1, 1)")) == 1
+
+
+def test_segments_add_up_like_a_dictionary_however_they_are_compacted(spark, rows, output, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_SEGMENTS", 3)
+    keyed, summed = Table("keyed", SCHEMA, ["key"]), Table(
+        "summed", "key STRING, value BIGINT", ["key"], ["sum(value) AS value"]
+    )
+    chance, state, totals = random.Random(1), {}, Counter()
+    for step in range(9):
+        version = Version(spark, output)
+        removed, *changed = chance.sample([None, *"abcdefgh"], 3) + [f"old-{n}" for n in range(40 * (step == 0))]
+        added = rows(f"('', {step}, 0)").withColumn("key", F.explode(F.lit(changed)))
+        version.add(keyed, added, outdated=spark.range(1).select(F.lit(removed).cast("string").alias("key")))
+        version.add(summed, added.selectExpr("key", "bigint(value)"))
+        version.commit()
+        state.pop(removed, None)
+        state.update(dict.fromkeys(changed, step))
+        totals.update(dict.fromkeys(changed, step))
+    assert version.number == Version(spark, output).number == 9
+    assert_same_rows(version.read(keyed).drop("part"), state.items())
+    assert_same_rows(version.read(summed), totals.items())
+    wanted = version.look_up(keyed, rows("('a', 0, 0), (NULL, 0, 0), ('old-7', 0, 0), ('never', 0, 0)"))
+    assert_same_rows(wanted.drop("part"), [item for item in state.items() if item[0] in ("a", None, "old-7")])
+    segments = json.loads(max(Path(output, "_versions").glob("*.json")).read_text())["tables"]["keyed"]["segments"]
+    assert len(segments) <= 4 and segments[0]["rows"] == 43
+
+
+def test_changes_count_only_once_committed_and_only_for_one_writer(spark, rows, output):
+    table, first, second = Table("t", SCHEMA), Version(spark, output), Version(spark, output)
+    first.add(table, rows("('a', 1, 1)"))
+    assert first.read(table).count() == 1 and Version(spark, output).read(table).isEmpty()
+    first.commit()
+    with pytest.raises(FileExistsError):
+        second.commit()
+    assert Version(spark, output).read(table).count() == 1
+
+
+def test_a_graph_that_is_rewritten_in_place_survives_a_failure_between_its_tables(spark, output):
+    write_graph(graph_of(spark, [node("a"), node("b")], [edge("a", "b")]), output)
+    old = read_graph(spark, output)
+    renamed = old.nodes.withColumn("display_name", F.lit("new"))
+    with pytest.raises(Exception, match="interrupted by the test"):
+        write_graph(Graph(renamed, old.edges.where("raise_error('interrupted by the test') IS NULL")), output)
+    assert_same_rows(read_graph(spark, output).nodes.select("display_name"), [("a",), ("b",)])
+    assert write_graph(Graph(renamed, read_graph(spark, output).edges), output) == {"nodes": 2, "edges": 1}
+    assert_same_rows(read_graph(spark, output).nodes, rows_of(renamed))
