@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.model import EDGE_KEY, Graph, graph_scope
+from rillmap.sources.scratch import checkpointed
 
 
 class DanglingEdgeError(ValueError):
     """An edge has an end that is no node."""
 
 
-def dangling_edges(graph: Graph) -> DataFrame:
-    """The edges with an end that is no node."""
+def flagged_edges(graph: Graph) -> DataFrame:
+    """The edges with `is_dangling`: whether an end is no node."""
     scope, edges = graph_scope(graph.nodes), graph.edges
     for end in ("src", "dst"):
         known = graph.nodes.selectExpr(*scope, f"node_id AS {end}_id", f"true AS has_{end}")
         edges = edges.join(known, [*scope, f"{end}_id"], "left")
-    return edges.where("has_src IS NULL OR has_dst IS NULL").select(graph.edges.columns)
+    return edges.selectExpr(*graph.edges.columns, "has_src IS NULL OR has_dst IS NULL AS is_dangling")
+
+
+def dangling_edges(graph: Graph) -> DataFrame:
+    """The edges with an end that is no node."""
+    return flagged_edges(graph).where("is_dangling").drop("is_dangling")
+
+
+def sorted_out(graph: Graph) -> tuple[Graph, DataFrame]:
+    """`without_dangling` and `dangling_edges` for callers that need both. The ends are looked up once."""
+    flagged = checkpointed(flagged_edges(graph))
+    kept, dropped = (flagged.where(test).drop("is_dangling") for test in ("NOT is_dangling", "is_dangling"))
+    return Graph(graph.nodes, kept), dropped
 
 
 def without_dangling(graph: Graph) -> Graph:
@@ -56,8 +69,8 @@ def findings(graph: Graph) -> DataFrame:
     return candidates.where("holds").select("finding", "node_id", "edge_count")
 
 
-def warnings_of(graph: Graph) -> DataFrame:
-    """`(warning, node_id, dst_id, edge_type)`: each `dropped_edge` of `without_dangling`, and each `orphan` left."""
-    orphans = findings(without_dangling(graph)).selectExpr("finding AS warning", "node_id")
-    dropped = dangling_edges(graph).selectExpr("'dropped_edge' AS warning", "src_id AS node_id", "dst_id", "edge_type")
+def warnings_of(kept: Graph, dropped: DataFrame) -> DataFrame:
+    """`(warning, node_id, dst_id, edge_type)` for a graph that was `sorted_out`: each `dropped_edge` and `orphan`."""
+    orphans = findings(kept).selectExpr("finding AS warning", "node_id")
+    dropped = dropped.selectExpr("'dropped_edge' AS warning", "src_id AS node_id", "dst_id", "edge_type")
     return orphans.unionByName(dropped, allowMissingColumns=True)

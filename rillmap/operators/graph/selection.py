@@ -1,4 +1,4 @@
-"""Looking up nodes."""
+"""Looking up nodes and edges."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -8,8 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.model import Graph
+from rillmap.model import EDGE_KEY, Graph
 from rillmap.operators.graph.integrity import without_dangling
+from rillmap.operators.relational import latest
+from rillmap.sources.scratch import saved
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,16 @@ def find_nodes(nodes: DataFrame, requests: Sequence[NodeFilter]) -> DataFrame:
     return nodes.select(F.explode(F.array_compact(matches)).alias("request_no"), "*")
 
 
+def find_edges(edges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each distinct source, target and type of `keys`, whether it was `found`, and then the edge's other columns.
+
+    Of several edges with one key, that with the highest `seq` counts.
+    """
+    keys = saved(keys.select(EDGE_KEY).distinct())
+    matches = latest(edges.join(keys, EDGE_KEY, "semi").selectExpr("true AS found", "*"), EDGE_KEY, "seq")
+    return keys.join(matches, EDGE_KEY, "left").fillna({"found": False})
+
+
 def filter_graph(graph: Graph, wanted: NodeFilter) -> Graph:
     """The matching nodes and the edges between them."""
     return without_dangling(Graph(graph.nodes.where(wanted.condition()), graph.edges))

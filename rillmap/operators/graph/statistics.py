@@ -19,14 +19,28 @@ def graph_statistics(graphs: Graph) -> DataFrame:
     The six totals have an empty label and are present for every graph. `by_type` and `by_system` count the
     nodes, with a row per label that occurs.
     """
-    nodes, edges = graphs.nodes.select("graph_id", "node_id", *_DESCRIBING), graphs.edges.select("graph_id", *EDGE_KEY)
-    graphs = checkpointed_graph(Graph(nodes, edges))
+    graphs = _outline(graphs)
     labelled = graphs.nodes.selectExpr("graph_id", "node_type AS by_type", "system_type AS by_system")
     labels = labelled.unpivot("graph_id", ["by_type", "by_system"], "measure", "label")
     totals = _totals(graphs).unpivot("graph_id", _TOTALS, "measure", "total").withColumn("label", F.lit(""))
     return labels.groupBy("graph_id", "measure", "label").agg(F.count("*").alias("total")).unionByName(totals)
 
 
+def graph_listing(graphs: Graph, uploads: DataFrame) -> DataFrame:
+    """Each graph of `uploads(graph_id, uploaded_at)` with its size, and the times of its first and last upload."""
+    times = uploads.groupBy("graph_id").agg(
+        F.min("uploaded_at").alias("created_at"), F.max("uploaded_at").alias("last_modified")
+    )
+    counts = (f"coalesce({item}s, 0) AS {item}_count" for item in ("node", "edge", "flow"))
+    listed = times.join(_totals(_outline(graphs)), "graph_id", "left")
+    return listed.selectExpr("graph_id", *counts, "created_at", "last_modified")
+
+
+def _outline(graphs: Graph) -> Graph:
+    nodes, edges = graphs.nodes.select("graph_id", "node_id", *_DESCRIBING), graphs.edges.select("graph_id", *EDGE_KEY)
+    return checkpointed_graph(Graph(nodes, edges))
+
+
 def _totals(graphs: Graph) -> DataFrame:
     nodes = graphs.nodes.groupBy("graph_id").agg(
         F.count("*").alias("nodes"),

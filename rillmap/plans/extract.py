@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmap.operators.extract.assemble import Extraction, build_graph
-from rillmap.operators.graph.integrity import warnings_of, without_dangling
+from rillmap.operators.graph.integrity import sorted_out, warnings_of
 from rillmap.operators.graph.selection import catalog_tables
 from rillmap.operators.graph.traversal import ancestors
 from rillmap.plans.report import Report
@@ -27,11 +27,11 @@ def extract_graph(
     """
     report = Report("extract")
     crawl, clusters = (read_optional_table(spark, landing, name) for name in ("crawl_items", "clusters"))
-    built = build_graph(crawl, clusters, as_of, extraction)
+    built, dropped = sorted_out(build_graph(crawl, clusters, as_of, extraction))
     written, warnings, per_system = concurrently(
         spark,
-        lambda: write_graph(without_dangling(built), output),
-        lambda: replace_files(warnings_of(built), f"{output}/warnings"),
+        lambda: write_graph(built, output),
+        lambda: replace_files(warnings_of(built, dropped), f"{output}/warnings"),
         built.nodes.groupBy("system_type").count().collect,
     )
     report.count(**written, **{f"nodes.{system}": nodes for system, nodes in per_system}, warnings=warnings)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rillmap.model import Graph
 from rillmap.operators.enrich.activity import node_throughput
 from rillmap.operators.telemetry import throughput
-from rillmap.sources.graph_files import check_files, file_observations
+from rillmap.sources.graph_files import check_files, file_observations, valid_files
 from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_table
-from rillmap.sources.scratch import scratch_folder, scratch_name
+from rillmap.sources.scratch import checkpointed, scratch_folder, scratch_name
 from rillmap.sources.tables import CatalogSchema
 
 # The moment that the queries report on. The operators and jobs take it as an argument.
@@ -24,10 +24,15 @@ def checked_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uploaded_observations(spark: SparkSession, folder: str) -> Graph:
-    """The node and edge entries of all valid graph files."""
+    """The node and edge entries of all valid graph files. Each use parses the files."""
     return file_observations(checked_files(spark, folder))
 
 
+def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid graph files, parsed once for queries that use them more than once."""
+    return checkpointed(valid_files(checked_files(spark, folder)).drop("body"))
+
+
 def measured_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored graph's nodes that reported telemetry within the lookback, with their throughput."""
     summary = throughput(read_table(spark, folder, "metric_points"), AS_OF, LOOKBACK_HOURS)

@@ -15,7 +15,8 @@ from rillmap.operators.openlineage.entities import described_entities
 from rillmap.operators.openlineage.event_log import DATASET_KEY, JOB_KEY, EventFilter
 from rillmap.operators.openlineage.event_walk import SEED_KEY, event_uses, walk_events
 from rillmap.operators.relational import union_all
-from rillmap.queries.common import AS_OF, uploaded_observations
+from rillmap.queries.common import AS_OF, parsed_uploads
+from rillmap.sources.graph_files import file_observations
 from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_table, stream_table
 from rillmap.sources.run_events import valid_events
@@ -144,7 +145,7 @@ def identity_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineage_view(spark: SparkSession, folder: str) -> DataFrame:
     """All named graphs as run events, limited to the platform's own nodes."""
-    observed = uploaded_observations(spark, folder)
+    observed = file_observations(parsed_uploads(spark, folder))
     # The namespaces of the platform's nodes need no attributes, which are the costly part of a merge.
     nodes = complete_nodes(merge_node_fields(observed.nodes), AS_OF)
     return from_graph.lineage_view(checkpointed_graph(Graph(nodes, merge_edges(observed.edges))))

@@ -127,6 +127,21 @@ def graph_stats(estate):
             yield from ((graph_id, measure, *count) for count in Counter(node[column] for node in nodes).items())
 
 
+@answers
+def list_graphs(estate):
+    times = grouped((file.graph_id, file.uploaded_at) for file in valid_files(estate))
+    for graph_id, nodes, edges in named_graphs(estate):
+        yield graph_id, len(nodes), len(edges), len(components(edges)), min(times[graph_id]), max(times[graph_id])
+
+
+@answers
+def find_edges(estate):
+    stored = {edge_key(edge): edge for edge in estate.table("graph_edges")}
+    for key in {key for _, _, edges in named_graphs(estate) for key in edges}:
+        values = map(stored.get(key, {}).get, ("seq", "confidence", "attributes", "first_seen", "last_seen"))
+        yield *key, key in stored, *values
+
+
 @answers
 def graph_diff(estate):
     def attributes(entry):

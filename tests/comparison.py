@@ -22,7 +22,7 @@ def assert_same_rows(result, expected):
     def comparable(name, value):
         if isinstance(value, float):
             return f"{value:.10g}"
-        if name == "attributes":
+        if name == "attributes" and value is not None:
             return json.dumps(json.loads(value), sort_keys=True)
         return json.dumps(value, default=str) if isinstance(value, list | dict) else value
 
