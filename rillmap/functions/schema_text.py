@@ -8,62 +8,32 @@ from pyspark.sql import functions as F
 from rillmap.functions.json_text import objects_in, parse_document, record
 from rillmap.functions.text import filled, first_filled, is_filled, listed
 
-# Types whose readers also take other types: Avro's promotions, then JSON Schema's one.
-_ALSO_READS = {
-    "long": ["int"],
-    "float": ["int", "long"],
-    "double": ["int", "long", "float"],
-    "string": ["bytes"],
-    "bytes": ["string"],
-    "number": ["integer"],
-}
-
 
 def declared_fields(schema_type: Column, schema_text: Column) -> Column:
-    """`(name, type, description, required)` per field, in document order.
+    """`(name, type, description)` per field, in document order.
 
-    A complex type stays compact JSON. A field is required if a reader cannot do without it. The list is
-    null for other formats and for text that is no JSON object.
+    A complex type stays compact JSON. The list is null for other formats and for text that is no JSON object.
     """
     avro = parse_document(schema_text, "STRUCT<fields ARRAY<STRING>>")
-    json_schema = parse_document(schema_text, "STRUCT<properties MAP<STRING, STRING>, required STRING>")
+    json_schema = parse_document(schema_text, "STRUCT<properties MAP<STRING, STRING>>")
     return F.when(schema_type == "AVRO", _unless_null(avro, _avro_fields)).when(
         schema_type == "JSON", _unless_null(json_schema, _json_schema_fields)
     )
 
 
-def can_read(reader_type: Column, writer_type: Column) -> Column:
-    """Whether every branch of the writer's type is one of the reader's, or can be promoted to one.
-
-    Complex types must be equal. The answer is null if either type is not declared.
-    """
-
-    def promotions(branch: Column) -> Column:
-        return F.coalesce(*(F.when(branch == wide, F.lit(narrow)) for wide, narrow in _ALSO_READS.items()), F.array())
-
-    readable = F.concat(_branches(reader_type), F.flatten(F.transform(_branches(reader_type), promotions)))
-    return F.array_size(F.array_except(_branches(writer_type), readable)) == 0
-
-
-def _branches(field_type: Column) -> Column:
-    """The members of a union, or the type itself."""
-    return F.when(F.isnotnull(field_type), F.coalesce(F.from_json(field_type, "ARRAY<STRING>"), F.array(field_type)))
-
-
 def _unless_null(document: Column, read_fields: Callable[[Column], Column]) -> Column:
     """Apply `read_fields` to a document that is not null, parsing the document only once."""
     return F.get(F.transform(F.array_compact(F.array(document)), read_fields), 0)
 
 
 def _avro_fields(document: Column) -> Column:
-    members = "name STRING, type STRING, doc STRING, description STRING, default VARIANT"
+    members = "name STRING, type STRING, doc STRING, description STRING"
     return F.transform(
         F.filter(objects_in(document["fields"], members), lambda field: is_filled(field["name"])),
         lambda field: record(
             name=field["name"],
             type=field["type"],
             description=first_filled(field["doc"], field["description"]),
-            required=F.isnull(field["default"]),
         ),
     )
 
@@ -72,13 +42,11 @@ def _json_schema_fields(document: Column) -> Column:
     properties = F.transform_values(
         document["properties"], lambda _, text: F.from_json(text, "type STRING, description STRING")
     )
-    required = listed(F.from_json(document["required"], "ARRAY<STRING>"))
     return F.transform(
         listed(F.map_entries(properties)),
         lambda member: record(
             name=member["key"],
             type=member["value"]["type"],
             description=filled(member["value"]["description"]),
-            required=F.array_contains(required, member["key"]),
         ),
     )

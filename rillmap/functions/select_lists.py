@@ -1,103 +1,125 @@
-"""Expressions that read the select lists of a statement, for column lineage.
+"""Expressions that read one item of a select list, or one input of a FROM clause, for column lineage.
 
-Only the outermost SELECTs are read. A subquery or CTE is taken to pass on the columns of the tables inside it.
+They work on flat text: comments are gone, literals are empty, and each subquery is a `placeholder` with its number.
+None of them matches nested parentheses, so none has a depth limit.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillmap.functions.json_text import record
 from rillmap.functions.sql_text import ANY_CASE, QUOTED_PART, TABLE_NAME, WINDOW_FUNCTIONS, all_matches, unquoted
-from rillmap.functions.text import ColumnOrName, filled, strip
+from rillmap.functions.text import ColumnOrName, filled
 
-_MAX_NESTING = 16
-_BALANCED = reduce(lambda inner, _: rf"(?:[^()]++|\({inner}\))*+", range(_MAX_NESTING), "[^()]*+")
-_IDENTIFIER = rf"(?:{QUOTED_PART}|[\p{{L}}_]\w*+)"
-_SUBQUERY = rf"\(\s*(?:SELECT|WITH)\b{_BALANCED}\)"
-_SUBQUERY_NAME = "_subquery_"
+_MARK = "\x01"
+_PLACEHOLDER = rf"{_MARK}(\d++){_MARK}"
+_IDENTIFIER = rf"(?:{QUOTED_PART}|[\p{{L}}_$][\w$]*+)"
+_NAME = rf"{_IDENTIFIER}(?:(?:\.|->){_IDENTIFIER})*+"
+_END = r"(?![\w$.])"
 
-# Keywords that can follow a table name, and keywords that can stand in an expression.
-_NOT_ALIASES = (
-    "ON|USING|JOIN|INNER|LEFT|RIGHT|FULL|CROSS|WHERE|GROUP|HAVING|ORDER|LIMIT|UNION|WINDOW|WITHIN|PARTITION|EMIT|FOR"
+# Keywords that can follow an input, keywords that end an operand, and keywords that stand between operands.
+_AFTER_INPUT = (
+    "ON|USING|INNER|LEFT|RIGHT|FULL|CROSS|NATURAL|WHERE|GROUP|HAVING|ORDER|LIMIT|WINDOW|WITHIN|PARTITION|EMIT"
 )
-_NOT_COLUMNS = (
-    "CASE|WHEN|THEN|ELSE|END|AND|OR|NOT|IS|IN|LIKE|BETWEEN|NULL|TRUE|FALSE|DISTINCT|OVER|PARTITION|ORDER|BY|ASC|DESC|"
-    r"FOR|CURRENT_\w+"
+_VALUES = "END|NULL|TRUE|FALSE|ASC|DESC|CURRENT_DATE|CURRENT_TIME|CURRENT_TIMESTAMP|LOCALTIME|LOCALTIMESTAMP"
+_OPERATORS = "CASE|WHEN|THEN|ELSE|AND|OR|NOT|IS|IN|EXISTS|LIKE|ESCAPE|BETWEEN|DISTINCT|OVER|FROM|FOR|WHERE"
+
+# One term of an expression. Group 1 is the end of an operand, group 2 a column, and group 3 the number of a subquery.
+_TERM = rf"""(?x)
+    ( INTERVAL \s*+ '' \s*+ \w++ (?: \s*+ \(\d++\) )?+ (?: \s++ TO \s++ \w++ )?+
+    | (?: (?:DATE|TIMESTAMP|TIME) \s*+ )?+ '' | \d[\w.]*+ | (?:{_VALUES}){_END} | [)\]] (?: (?:\.|->){_IDENTIFIER} )*+ )
+  | AS{_END} (?: [^()] | \([^()]*+\) )*+
+  | (?:EXTRACT|TIMESTAMPADD|TIMESTAMPDIFF) \s*+ \( \s*+ \w++ | TO \s++ \w++ (?= \s*+ \) )
+  | TRIM \s*+ \( \s*+ (?:BOTH|LEADING|TRAILING){_END}
+  | (?:ROWS|RANGE) \s++ (?:BETWEEN \s++)?+ (?:UNBOUNDED | CURRENT | \d++ | INTERVAL \s*+ '' \s*+ \w++)
+    \s++ (?:PRECEDING|ROW) [^)]*+
+  | (?:PARTITION|ORDER) \s++ BY | NULLS \s++ (?:FIRST|LAST) | (?:{_OPERATORS}){_END}
+  | (?:ARRAY|MAP) (?= \s*+ \[ ) | {_NAME} (?= \s*+ \( )
+  | ({_NAME}) | {_PLACEHOLDER} | \S"""
+
+_WINDOW = (
+    rf"(?:TABLE\s*+\(\s*+)?+(?:{'|'.join(WINDOW_FUNCTIONS)})\s*+\(\s*+TABLE\s++({TABLE_NAME})[^()]*?"
+    rf"DESCRIPTOR\s*+\(\s*+({_IDENTIFIER})\s*+\)(?:[^()]|\(\d++\))*+[\s)]++"
 )
-
-# Rewrites, in order, after which FROM only ever introduces a table and every bare word is a column or keyword.
-_SIMPLIFICATIONS = (
-    (rf"(?s)({QUOTED_PART})|'[^']*+'|--[^\n]*+|/\*.*?\*/", "$1"),
-    (rf"\b(?:{'|'.join(WINDOW_FUNCTIONS)})\s*\(\s*TABLE\s+({TABLE_NAME}){_BALANCED}\)", "$1"),
-    (rf"\bTABLE\s*\(\s*({TABLE_NAME})\s*\)", "$1"),
-    (r"\bEXTRACT\s*\(\s*\w+\s+FROM\b", "EXTRACT("),
-    (r"\b((?:SUBSTRING|TRIM|OVERLAY)\s*\([^()]*?|DISTINCT\s+)\bFROM\b", "$1 +"),
-    (r"\bINTERVAL\s+\w+", ""),
+_INPUT = (
+    rf"\A\s*+(?:LATERAL\s++)?+(?:{_PLACEHOLDER}|{_WINDOW}|(?![\w.]*+\s*+\()({TABLE_NAME}))"
+    rf"(?:\s++FOR\s++SYSTEM_TIME\s++AS\s++OF\s++\S++)?+"
+    rf"\s*+(?:AS{_END}\s*+)?+(?:(?!(?:{_AFTER_INPUT}){_END})({_IDENTIFIER}))?"
 )
-_RELATION = rf"\b(?:FROM|JOIN)\s+(?!\()({TABLE_NAME})(?:\s+(?:AS\s+)?+(?!(?:{_NOT_ALIASES})\b)({_IDENTIFIER}))?"
-_ITEM = rf"((?:{QUOTED_PART}|\({_BALANCED}\)|[^,])++)"
-_ALIAS = rf"\bAS\s+({_IDENTIFIER})\s*\z"
-_COLUMN = rf"(?<![\w.`\"])(?:({_IDENTIFIER})\.|(?!(?:{_NOT_COLUMNS})\b))({_IDENTIFIER}|\*\z)(?!\s*\()"
-_PLAIN_COLUMN = rf"\A(?:{_IDENTIFIER}\.)?(?:{_IDENTIFIER}|\*)\z"
+_EXPLICIT_ALIAS = rf"(?<![\w$.])AS{_END}\s*+({_IDENTIFIER})\s*+\z"
+_QUANTIFIER = rf"\A\s*+(?:(?:DISTINCT|ALL){_END}\s*+(?=\S))?+"
+
+
+def without_comments(sql: ColumnOrName) -> Column:
+    """The statement with blanks for its comments, and with its text literals emptied."""
+    literal, line_comment, block_comment = "(')(?:[^']|'')*+'", r"--[^\n]*+", r"/\*.*?\*/"
+    # A block comment may be all that separates two words.
+    up_to_comment = rf"(?s)\G(?:{QUOTED_PART}|{literal}|{line_comment}|(?!/\*).)*+{block_comment}"
+    spaced = F.regexp_replace(F.replace(sql, F.lit(_MARK), F.lit(" ")), up_to_comment, "$0 ")
+    return F.regexp_replace(spaced, rf"(?s)({QUOTED_PART})|{literal}|{line_comment}|{block_comment}", "$1$2$2")
+
 
+def tokens(sql: ColumnOrName) -> Column:
+    """Names, keywords, numbers and single signs, each with the white space after it."""
+    return all_matches(sql, rf"(?:IS\s++(?:NOT\s++)?+DISTINCT\s++FROM|{_NAME}|\d[\w.]*+|\S)\s*+", 0)
 
-def simplified(sql: ColumnOrName) -> Column:
-    """The statement without comments, literals and window functions. The other functions here expect this form."""
-    return reduce(lambda text, rule: F.regexp_replace(text, ANY_CASE + rule[0], rule[1]), _SIMPLIFICATIONS, sql)
+
+def placeholder(query: Column) -> Column:
+    """What stands for a subquery in the text around it."""
+    return F.concat(F.lit(_MARK), query.cast("string"), F.lit(f"{_MARK} "))
+
+
+def subquery_in(text: ColumnOrName) -> Column:
+    """The number of the first subquery, else null."""
+    return _group(text, _PLACEHOLDER, 1).cast("int")
 
 
 def insert_columns(sql: ColumnOrName) -> Column:
     """The columns of `INSERT INTO table (...)`, which name the select items by position. Empty without such a list."""
     pattern = rf"\bINSERT\s+INTO\s+{TABLE_NAME}\s*\((?!\s*(?:SELECT|WITH)\b)([^()]*)\)"
-    return F.transform(all_matches(F.regexp_extract(sql, ANY_CASE + pattern, 1), f"({_IDENTIFIER})"), unquoted)
+    return _identifiers(_group(sql, pattern, 1))
+
+
+def defined_name(text: ColumnOrName) -> Column:
+    """The name in `name AS (query)` of a WITH clause, else null."""
+    return unquoted(_group(text, rf"\A\s*+({_IDENTIFIER})\s*+AS\s*+{_MARK}", 1))
 
 
-def outer_selects(sql: ColumnOrName) -> Column:
-    """The text of each outermost SELECT, such as the branches of a UNION, after that keyword."""
-    outer = F.regexp_replace(sql, ANY_CASE + _SUBQUERY, f" {_SUBQUERY_NAME} ")
-    return all_matches(outer, r"(?s)\bSELECT\b(?:\s+DISTINCT\b)?(.*?)(?=\bSELECT\b|\z)")
+def input_parts(text: ColumnOrName) -> dict[str, Column]:
+    """An input is a `subquery`, or the table `written_name`, perhaps with a `time_column` and an `alias`."""
+    return {
+        "subquery": _group(text, _INPUT, 1).cast("int"),
+        "written_name": F.coalesce(_group(text, _INPUT, 4), _group(text, _INPUT, 2)),
+        "time_column": unquoted(_group(text, _INPUT, 3)),
+        "alias": unquoted(_group(text, _INPUT, 5)),
+    }
 
 
-def relations(select: ColumnOrName, sql: ColumnOrName, table_of: Callable[[Column], Column]) -> Column:
-    """`(alias, table_name)` for each table that one SELECT of the statement draws on. Aliases are in lower case.
+def item_parts(text: ColumnOrName) -> dict[str, Column]:
+    """An item is a star, for which `star_of` is its qualifier or empty, or has `terms` and perhaps an `alias` after AS.
 
-    `table_of` turns a name as it is written into the name of a table, which depends on the dialect.
+    A term has the `path` of a column or the number of a `subquery`, and tells whether it `ends_operand`.
     """
-    cte_names = F.transform(all_matches(sql, rf"(?:\bWITH\s|,)\s*({_IDENTIFIER})\s+AS\s*(?={_SUBQUERY})"), unquoted)
-    derived = F.array_append(cte_names, _SUBQUERY_NAME)
-    subqueries = F.array_join(all_matches(sql, f"({_SUBQUERY})"), " ")
-    inner_tables = F.array_except(F.transform(all_matches(subqueries, _RELATION), table_of), derived)
-
-    def tables_behind(name: Column, alias: Column) -> Column:
-        table = table_of(name)
-        known_as = F.lower(F.coalesce(filled(unquoted(alias)), table))
-        tables = F.when(F.array_contains(derived, table), inner_tables).otherwise(F.array(table))
-        return F.transform(tables, lambda table_name: record(alias=known_as, table_name=table_name))
-
-    names, aliases = all_matches(select, _RELATION, 1), all_matches(select, _RELATION, 2)
-    return F.array_distinct(F.flatten(F.zip_with(names, aliases, tables_behind)))
-
-
-def select_items(select: ColumnOrName) -> Column:
-    """`(item_alias, is_plain, columns)` per item of a select list, with `(qualifier, column_name)` per column."""
-
-    def item(text: Column) -> Column:
-        expression = strip(F.regexp_replace(text, ANY_CASE + rf"\bAS\s+{_IDENTIFIER}", ""))
-        columns = F.zip_with(
-            all_matches(expression, _COLUMN, 1),
-            all_matches(expression, _COLUMN, 2),
-            lambda qualifier, name: record(
-                qualifier=filled(F.lower(unquoted(qualifier))), column_name=unquoted(name)
-            ),
-        )
-        return record(
-            item_alias=filled(unquoted(F.regexp_extract(text, ANY_CASE + _ALIAS, 1))),
-            is_plain=F.rlike(expression, F.lit(ANY_CASE + _PLAIN_COLUMN)),
-            columns=columns,
-        )
-
-    select_list = F.regexp_extract(select, ANY_CASE + rf"(?s)\A((?:{QUOTED_PART}|(?!\bFROM\b).)*+)", 1)
-    return F.transform(all_matches(select_list, _ITEM), item)
+    expression = F.regexp_replace(text, rf"{ANY_CASE}{_QUANTIFIER}|{_EXPLICIT_ALIAS}", "")
+    groups = F.arrays_zip(*(all_matches(expression, _TERM, group) for group in (1, 2, 3)))
+    terms = F.transform(
+        groups,
+        lambda term: record(
+            path=_identifiers(term["1"]),
+            subquery=filled(term["2"]).cast("int"),
+            ends_operand=F.concat(term["0"], term["1"], term["2"]) != "",
+        ),
+    )
+    return {
+        "star_of": unquoted(F.get(all_matches(text, rf"{_QUANTIFIER}(?:({_IDENTIFIER})\.)*+\*\s*+\z"), 0)),
+        "alias": unquoted(_group(text, _EXPLICIT_ALIAS, 1)),
+        "terms": terms,
+    }
+
+
+def _identifiers(text: Column) -> Column:
+    return F.transform(all_matches(text, f"({_IDENTIFIER})"), unquoted)
+
+
+def _group(text: ColumnOrName, pattern: str, group: int) -> Column:
+    return filled(F.regexp_extract(text, ANY_CASE + pattern, group))

@@ -1,108 +1,247 @@
-"""Column-level lineage of the SQL jobs."""
+"""Column-level lineage of the SQL jobs, through subqueries, CTEs, unions and windows.
 
-from collections.abc import Callable
+Every query and every table in a statement is a *relation* with numbered columns. Stars are expanded to give each
+relation its columns, each name in a select list is joined to a column of an input, and those links are followed down to
+the tables. Stars and links are both followed by doubling, so n levels of nesting take about log n joins.
 
-from pyspark.sql import Column, DataFrame
+Every table also has a column `*` that stands for all fields its schema does not list. Where the schema is known, that
+column is *hidden*: it is no output, but a name that nothing else explains still leads to it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillmap.functions import select_lists, sql_text
 from rillmap.functions.identifiers import platform_id
+from rillmap.operators.analysis.sql_outline import OUTERMOST_QUERY, Outline
 from rillmap.operators.extract import sql_jobs
 from rillmap.operators.extract.schemas import current_schemas
 from rillmap.operators.relational import latest, union_all
-from rillmap.sources.documents import with_parsed
+from rillmap.session import concurrently
+from rillmap.sources.scratch import saved, saved_step
 
-_JOB = ["job_id", "environment_id", "cluster_id", "target_topic_id"]
+_SELECT = ["job_id", "select"]
+_WINDOW_COLUMNS = "array('window_start', 'window_end', 'window_time')"
+
+# What speaks against a column as the meaning of a name, the weightiest first.
+_DRAWBACKS = (
+    "NOT is_qualified",
+    "next.position < 0 AND NOT is_window",
+    "distance",
+    "NOT is_window",
+    "next.position < 0",
+    "key = '*'",
+    "offered_name != field",
+)
 
 
 def column_lineage(crawl: DataFrame) -> DataFrame:
     """A row per SQL job as last listed, topic that it writes, output column and topic field behind that column.
 
-    `transformation` is `copied`, `renamed`, `computed`, or `constant` for a column that no field feeds. A star
-    expands to the fields of the source's value schema, and stays `*` without one. A name that fits several
-    tables goes to those whose schema has it, or is unknown. `in_schema` tells whether the schema confirms the field.
+    `derivation` is `copied`, `renamed`, `computed`, or `constant` for a column that no field feeds. A job without
+    readable output columns has one row that is `unknown`. A star expands to the fields of the source's value schema,
+    and stays `*` without one. A name that fits several inputs goes to those that are known to have it, or else may have
+    it. `in_schema` tells whether the schema confirms the field. Names compare exactly where that finds any, else in any
+    case.
     """
-    uses = union_all(
-        [
-            sql_jobs.with_flink_topic(_column_uses(_select_items(_flink_outputs(crawl), sql_text.unqualified)), crawl),
-            sql_jobs.with_ksql_topic(_column_uses(_select_items(_ksql_outputs(crawl), sql_text.unquoted)), crawl),
-        ]
+    jobs = saved(_statements(crawl))
+    outline = Outline.of(jobs)
+    items, inputs, targets = concurrently(
+        crawl.sparkSession,
+        lambda: saved(_with_relations(outline.items())),
+        lambda: saved(_with_topics(outline.inputs(), jobs, crawl)),
+        lambda: saved(_targets(jobs, crawl)),
     )
-    schemas = current_schemas(crawl).where("role = 'value' AND size(fields) > 0")
-    schemas = schemas.selectExpr("topic_id AS source_topic_id", "fields.name AS field_names")
-    checked = (
-        uses.withColumn("source_topic_id", platform_id("kafka_topic", "topic_name"))
-        .join(schemas, "source_topic_id", "left")
-        .withColumn(
-            "field",
-            F.expr("explode_outer(filter(field_names, name -> column_name = '*' OR lower(name) = lower(column_name)))"),
-        )
-        .where("field IS NOT NULL OR field_names IS NULL OR NOT is_ambiguous")
+    columns = saved(_columns(items, inputs))
+    origins = _origins(columns, items, inputs).where(F.col("relation") == OUTERMOST_QUERY)
+    outputs = columns.where(f"relation = {OUTERMOST_QUERY} AND position > 0").select("job_id", "position", "name")
+    traced = outputs.join(origins, ["job_id", "position"], "left").join(_has_open_star(outputs), "job_id")
+    # An unexpanded star stands for any number of columns, which leaves the positions in a column list unknown.
+    listed_name = "IF(has_open_star, NULL, get(insert_columns, position - 1))"
+    named = targets.join(traced, "job_id", "left").withColumn(
+        "column_name", F.expr(f"coalesce({listed_name}, name, 'EXPR$' || (position - 1))")
     )
-    return checked.selectExpr(
+    return named.selectExpr(
         "job_id",
-        "target_topic_id",
-        "coalesce(item_alias, IF(is_plain, coalesce(field, column_name), NULL), 'EXPR$' || item_no) AS output_column",
-        "source_topic_id",
-        "coalesce(field, column_name) AS source_field",
-        """CASE WHEN column_name IS NULL THEN 'constant' WHEN NOT is_plain THEN 'computed'
-                WHEN lower(item_alias) != lower(column_name) THEN 'renamed' ELSE 'copied' END AS transformation""",
-        "field IS NOT NULL AS in_schema",
+        "target_id",
+        "column_name",
+        "source_id",
+        "IF(source_id IS NULL, NULL, coalesce(field, '*')) AS source_field",
+        """CASE WHEN position IS NULL THEN 'unknown' WHEN source_id IS NULL THEN 'constant'
+                WHEN is_computed THEN 'computed' WHEN lower(column_name) != lower(field) THEN 'renamed'
+                ELSE 'copied' END AS derivation""",
+        "in_schema IS TRUE AS in_schema",
     ).distinct()
 
 
-def _last_listed(jobs: DataFrame) -> DataFrame:
-    listings = jobs.select("job_id", "seq", "environment_id", "cluster_id", "sql_job.sql_text", "sql_job.sink_topics")
-    return latest(listings, ["job_id"], "seq")
+def _statements(crawl: DataFrame) -> DataFrame:
+    listings = union_all([sql_jobs.flink_jobs(crawl), sql_jobs.ksql_jobs(crawl)])
+    listings = listings.select(
+        "job_id", "seq", "kind", "environment_id", "cluster_id", "sql_job.sql_text", "sql_job.sink_topics"
+    )
+    return latest(listings, ["job_id"], "seq").withColumn(
+        "sql", select_lists.without_comments("sql_text")
+    ).drop("sql_text")
 
 
-def _flink_outputs(crawl: DataFrame) -> DataFrame:
-    jobs = _last_listed(sql_jobs.flink_jobs(crawl))
-    sinks = sql_jobs.table_references(jobs, "sql_text").where("role = 'sink'")
-    return sql_jobs.with_flink_topic(sinks, crawl)
+def _targets(jobs: DataFrame, crawl: DataFrame) -> DataFrame:
+    sinks = jobs.where("kind = 'flink_statement'").withColumn(
+        "table_name", F.explode_outer(sql_text.written_tables("sql"))
+    )
+    queries = jobs.where("kind = 'ksql_query'").withColumn(
+        "topic_name", F.explode_outer(F.array_compact("sink_topics"))
+    )
+    return union_all([sql_jobs.with_flink_topic(sinks, crawl), queries]).select(
+        "job_id",
+        platform_id("kafka_topic", "topic_name").alias("target_id"),
+        select_lists.insert_columns("sql").alias("insert_columns"),
+    )
 
 
-def _ksql_outputs(crawl: DataFrame) -> DataFrame:
-    queries = _last_listed(sql_jobs.ksql_jobs(crawl))
-    return queries.withColumn("topic_name", F.explode_outer(F.array_compact("sink_topics")))
+def _with_relations(items: DataFrame) -> DataFrame:
+    """The first select of a query names its columns, and so stands for it. A later one goes by its own number."""
+    is_first = F.col("select") == F.min("select").over(Window.partitionBy("job_id", "query"))
+    return items.withColumn("relation", F.when(is_first, F.col("query")).otherwise(F.col("select")))
 
 
-def _select_items(outputs: DataFrame, table_of: Callable[[Column], Column]) -> DataFrame:
-    """A row per select item, with the `relations` of its SELECT and the `item_alias` that it is written under."""
-    targeted = outputs.withColumn("target_topic_id", platform_id("kafka_topic", "topic_name"))
-    statements = with_parsed(targeted, "sql", select_lists.simplified("sql_text"))
-    selects = statements.withColumn("select", F.explode(select_lists.outer_selects("sql"))).withColumns(
-        {
-            "relations": select_lists.relations("select", "sql", table_of),
-            "insert_columns": select_lists.insert_columns("sql"),
-        }
+def _with_topics(inputs: DataFrame, jobs: DataFrame, crawl: DataFrame) -> DataFrame:
+    """Add the relation that each input `reads`, and for a table its topic `source_id` and its `field_names`."""
+    inputs = saved(inputs.join(jobs.select("job_id", "kind", "environment_id", "cluster_id"), "job_id"))
+    tables = inputs.where("subquery IS NULL AND written_name IS NOT NULL")
+    of_flink = tables.where("kind = 'flink_statement'").withColumn("table_name", sql_text.unqualified("written_name"))
+    of_ksql = tables.where("kind = 'ksql_query'").withColumn("table_name", sql_text.unquoted("written_name"))
+    topics = union_all([sql_jobs.with_flink_topic(of_flink, crawl), sql_jobs.with_ksql_topic(of_ksql, crawl)])
+    schemas = current_schemas(crawl).where("role = 'value' AND size(fields) > 0")
+    described = topics.withColumn("source_id", platform_id("kafka_topic", "topic_name")).join(
+        schemas.selectExpr("topic_id AS source_id", "fields.name AS field_names"), "source_id", "left"
     )
-    selects = with_parsed(selects, "items", select_lists.select_items("select"))
-    # A star stands for any number of columns, which leaves the positions in a column list unknown.
-    has_star = F.expr("exists(items, item -> array_contains(item.columns.column_name, '*'))")
-    items = selects.withColumn("has_star", has_star).select("*", F.posexplode("items").alias("item_no", "item"))
-    item_alias = "coalesce(IF(has_star, NULL, get(insert_columns, item_no)), item.item_alias) AS item_alias"
-    return items.selectExpr(*_JOB, "relations", "item_no", item_alias, "item.is_plain", "item.columns")
-
-
-def _column_uses(items: DataFrame) -> DataFrame:
-    """A row per select item, column in it and table that the column may come from."""
-    columns = items.select("*", F.inline_outer("columns"))
-    # A qualifier that is no alias is a struct column, and the name after it one of its members.
-    is_member = "qualifier IS NOT NULL AND NOT array_contains(relations.alias, qualifier)"
-    may_hold = f"column_name IS NOT NULL AND (qualifier IS NULL OR r.alias = qualifier OR {is_member})"
-    columns = columns.withColumns(
-        {
-            "column_name": F.expr(f"IF({is_member}, qualifier, column_name)"),
-            "tables": F.expr(f"filter(relations, r -> {may_hold}).table_name"),
-        }
+    return union_all([described, inputs.where("subquery IS NOT NULL")]).selectExpr(
+        *_SELECT, "input", "alias", "time_column", "coalesce(subquery, input) AS reads", "source_id", "field_names"
     )
-    return columns.selectExpr(
-        *_JOB,
-        "item_no",
-        "item_alias",
-        "is_plain",
-        "column_name",
-        "size(tables) > 1 AS is_ambiguous",
-        "explode_outer(tables) AS table_name",
+
+
+def _columns(items: DataFrame, inputs: DataFrame) -> DataFrame:
+    """`(job_id, relation, query, position, name, place)` for the columns of every select and table.
+
+    `place` sorts a relation's columns. For one that a star brings in, it lists the item, the input, 0, and the column's
+    place in that input's relation; or 1 for a window column. Hidden columns have negative positions.
+    """
+    owner = ["job_id", "relation", "query"]
+    fields = inputs.where("source_id IS NOT NULL").selectExpr(
+        "job_id",
+        "reads AS relation",
+        "reads AS query",
+        "array_size(field_names) AS listed",
+        "posexplode(coalesce(field_names, array()) || array('*')) AS (pos, name)",
+    )
+    starred = items.drop("name").join(inputs, _SELECT).where("star_of = '' OR lower(star_of) = alias")
+    starred = starred.withColumn("is_windowed", F.isnotnull("time_column"))
+    windows = starred.where("is_windowed").selectExpr("*", f"posexplode({_WINDOW_COLUMNS}) AS (pos, name)")
+    entries = [
+        fields.selectExpr(*owner, "array(pos) AS place", "name", "pos = listed AS is_hidden"),
+        items.where("star_of IS NULL").selectExpr(*owner, "array(part) AS place", "name"),
+        starred.selectExpr(*owner, "array(part, input, 0) AS place", "reads AS next", "is_windowed"),
+        windows.selectExpr(*owner, "array(part, input, 1, pos) AS place", "name"),
+    ]
+    is_window_column = f"array_contains({_WINDOW_COLUMNS}, lower(further.name))"
+    expanded = _followed(
+        union_all(entries).selectExpr("*", "relation AS node", "false AS is_replaced"),
+        keeps=[*owner, "node"],
+        place="place || further.place",
+        is_windowed="is_windowed OR further.is_windowed",
+        is_replaced=f"further.is_replaced OR is_windowed AND {is_window_column}",
+    ).where("is_replaced IS NOT TRUE")
+    sign = F.expr("IF(is_hidden, -1, 1)")
+    position = sign * F.row_number().over(Window.partitionBy("job_id", "relation", sign).orderBy("place"))
+    return expanded.select(*owner, position.alias("position"), "name", "place")
+
+
+def _origins(columns: DataFrame, items: DataFrame, inputs: DataFrame) -> DataFrame:
+    """`(job_id, relation, position, source_id, field, in_schema, is_computed)`; `field` is null for an open star.
+
+    The selects of a union link from the same `node`, their query's column at that position.
+    """
+    own = columns.selectExpr("*", "struct(query AS relation, position) AS node")
+    offered = columns.selectExpr(
+        "job_id",
+        "relation AS reads",
+        "name AS offered_name",
+        "place AS offered_place",
+        "struct(relation, position) AS next",
+    )
+    tables = inputs.where("source_id IS NOT NULL").selectExpr("job_id", "reads AS relation", "source_id")
+    of_tables = own.join(tables, ["job_id", "relation"]).selectExpr(
+        "job_id", "node", "source_id", "nullif(name, '*') AS field", "name != '*' AS in_schema"
     )
+
+    starred = own.selectExpr("*", "get(place, 1) AS input", "slice(place, 4, size(place)) AS offered_place")
+    starred = starred.join(inputs, ["job_id", "input"])
+    of_stars = starred.where("get(place, 2) = 0").join(offered, ["job_id", "reads", "offered_place"])
+    windows = starred.where("get(place, 2) = 1").selectExpr("*", "array(name) AS path", "0 AS distance")
+
+    expressions = items.where("star_of IS NULL").drop("query", "name")
+    listed = own.withColumn("part", F.get("place", 0)).join(expressions, ["job_id", "relation", "part"])
+    first_columns = "transform(subqueries, query -> struct(query AS relation, 1 AS position))"
+    of_subqueries = listed.selectExpr("job_id", "node", f"explode({first_columns}) AS next", "true AS is_computed")
+    mentions = listed.selectExpr(*_SELECT, "node", "is_bare", "explode(paths) AS path")
+    of_names = _resolved(union_all([mentions.join(_visible(items, inputs), _SELECT), windows]), offered)
+
+    links = union_all([of_tables, of_stars.select("job_id", "node", "next"), of_subqueries, of_names])
+    return _followed(
+        links.fillna({"is_computed": False}),
+        keeps=["job_id", "node"],
+        field="coalesce(further.field, field)",
+        is_computed="is_computed OR further.is_computed",
+    ).select("job_id", "node.*", "source_id", "field", "in_schema", "is_computed")
+
+
+def _visible(items: DataFrame, inputs: DataFrame) -> DataFrame:
+    """The inputs that each select can name: its own, and at a `distance` those of the select lists around it."""
+    selects = items.select(*_SELECT, "query").distinct()
+    hosts = items.selectExpr("job_id", "select AS next", "explode(subqueries) AS query")
+    own = inputs.selectExpr(*_SELECT, "alias", "time_column", "reads", "0 AS distance")
+    enclosing = selects.join(hosts, ["job_id", "query"]).selectExpr(*_SELECT, "next", "1 AS distance")
+    scopes = union_all([own, enclosing]).withColumn("node", F.col("select"))
+    return _followed(scopes, keeps=[*_SELECT, "node"], distance="distance + further.distance").select(own.columns)
+
+
+def _resolved(mentions: DataFrame, offered: DataFrame) -> DataFrame:
+    """Link each dotted `path`, given once per visible input, to the best of the columns that it could mean.
+
+    A first part that is no alias is a column, and the rest are its members.
+    """
+    mentions = mentions.selectExpr(
+        *_SELECT,
+        *("node", "path", "is_bare", "reads", "distance"),
+        "size(path) > 1 AND lower(path[0]) <=> alias AS is_qualified",
+        "path[int(is_qualified)] AS written",
+        f"time_column IS NOT NULL AND array_contains({_WINDOW_COLUMNS}, lower(written)) AS is_window",
+        "IF(is_window, time_column, written) AS field",
+    )
+    sought = mentions.withColumn("key", F.expr("explode(array(lower(field), '*'))"))
+    candidates = sought.join(offered.withColumn("key", F.lower("offered_name")), ["job_id", "reads", "key"])
+    rank = F.rank().over(Window.partitionBy(*_SELECT, "node", "path").orderBy(*map(F.expr, _DRAWBACKS)))
+    is_computed = "NOT is_bare OR is_window OR size(path) > 1 + int(is_qualified) AS is_computed"
+    best = candidates.withColumn("rank", rank).where("rank = 1")
+    return best.selectExpr("job_id", "node", "next", "field", is_computed)
+
+
+def _followed(rows: DataFrame, keeps: Sequence[str], **combined: str) -> DataFrame:
+    """Replace each row that points to a `next` node of its job by that node's rows, until no such row is left.
+
+    The result `keeps` some columns of the row, and takes the others from the `further` row, unless they are `combined`.
+    """
+    sources = {name: f"`{name}`" if name in keeps else f"further.{name}" for name in rows.columns} | combined
+    values = [f"{source} AS `{name}`" for name, source in sources.items()]
+    while True:
+        rows, measured = saved_step(rows, open=F.count("next"))
+        if not measured["open"]:
+            return rows
+        further = rows.select("job_id", F.col("node").alias("next"), F.struct("*").alias("further"))
+        rows = rows.where("next IS NULL").union(rows.join(further, ["job_id", "next"]).selectExpr(*values).distinct())
+
+
+def _has_open_star(outputs: DataFrame) -> DataFrame:
+    return outputs.groupBy("job_id").agg(F.expr("bool_or(name <=> '*') AS has_open_star"))

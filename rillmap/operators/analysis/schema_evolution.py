@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmap.functions import compatibility
 from rillmap.functions.json_text import attribute
-from rillmap.functions.schema_text import can_read
-from rillmap.functions.text import template
 from rillmap.model import Graph
 from rillmap.operators.enrich.catalog_details import with_description
 from rillmap.operators.extract.connectors import connector_edges, connector_listings
@@ -14,10 +13,11 @@ from rillmap.operators.extract.sql_jobs import flink_edges, ksql_edges
 from rillmap.operators.extract.topics import consumer_memberships
 from rillmap.operators.graph.columns import linked_schemas
 from rillmap.operators.graph.selection import catalog_tables, nodes_of_type
-from rillmap.operators.relational import aggregate, latest, successive_pairs, union_all
+from rillmap.operators.relational import aggregate, latest, successive_pairs, union_all, with_previous
 from rillmap.operators.skew import one_to_many_left_join
 from rillmap.session import concurrently
-from rillmap.sources.scratch import checkpointed
+from rillmap.sources.scratch import checkpointed, saved
+from rillmap.sources.shipping import ship_library
 
 _VERSION_KEY = [*SUBJECT_KEY, "version"]
 
@@ -27,8 +27,7 @@ def field_changes(crawl: DataFrame) -> DataFrame:
 
     `old` and `new` are the field on either side, and null where it is missing.
     """
-    numbered = latest(schema_versions(crawl).where("version IS NOT NULL"), _VERSION_KEY, "seq")
-    slim_fields = "transform(fields, f -> struct(f.name, f.type, f.required)) AS fields"
+    numbered, slim_fields = _numbered_versions(crawl), "transform(fields, f -> struct(f.name, f.type)) AS fields"
     versions = checkpointed(with_fields(numbered).where("size(fields) > 0").selectExpr(*_VERSION_KEY, slim_fields))
     fields = successive_pairs(versions, SUBJECT_KEY, "version").select("*", F.posexplode("fields"))
     compared = aggregate(
@@ -45,18 +44,28 @@ def field_changes(crawl: DataFrame) -> DataFrame:
     return compared.withColumn("change", change).where("change IS NOT NULL")
 
 
-def breaking_versions(crawl: DataFrame) -> DataFrame:
-    """The versions whose records a reader of the previous version cannot read, with the `reasons`.
+def breaking_changes(crawl: DataFrame) -> DataFrame:
+    """Each `field_path` at which a version's records defeat a reader of the version before it, with the `reason`.
 
-    A version breaks readers if it drops a field that they require, or gives a field a type that theirs cannot
-    take. Added fields are harmless, because readers skip what they do not know.
+    Only Avro and JSON Schema versions whose text is complete are compared; all others are passed over.
     """
-    dropped = F.expr("change = 'removed' AND old.required")
-    unreadable = F.expr("change = 'retyped'") & ~can_read(F.col("old.type"), F.col("new.type"))
-    reason = F.when(dropped, F.lit("removed")).when(unreadable, template("{old.type} -> {new.type}"))
-    breaks = field_changes(crawl).withColumn("reason", template("{field_name}: {reason}", reason=reason))
-    keys, reasons = [*_VERSION_KEY, "previous_version"], F.sort_array(F.collect_list("reason"))
-    return with_topic(aggregate(breaks.where("reason IS NOT NULL"), keys, reasons=reasons))
+    ship_library(crawl.sparkSession)
+    readable = F.udf(compatibility.is_readable, "BOOLEAN", useArrow=True)
+    breaks = F.udf(compatibility.breaks, "ARRAY<STRUCT<field_path STRING, reason STRING>>", useArrow=True)
+    versions = saved(_numbered_versions(crawl).where(readable("schema_type", "schema_text")).drop("seq"))
+    steps = with_previous(versions.select(_VERSION_KEY), SUBJECT_KEY, "version")
+    olds = versions.selectExpr(
+        *SUBJECT_KEY, "version AS previous_version", "schema_type AS old_type", "schema_text AS old"
+    )
+    pairs = steps.selectExpr(*_VERSION_KEY, "previous.version AS previous_version").join(versions, _VERSION_KEY)
+    found = pairs.join(olds, [*SUBJECT_KEY, "previous_version"]).select(
+        *_VERSION_KEY, "previous_version", F.inline(breaks("old_type", "old", "schema_type", "schema_text"))
+    )
+    return with_topic(found)
+
+
+def _numbered_versions(crawl: DataFrame) -> DataFrame:
+    return latest(schema_versions(crawl).where("version IS NOT NULL"), _VERSION_KEY, "seq")
 
 
 def topic_readers(crawl: DataFrame) -> DataFrame:
@@ -78,11 +87,11 @@ def topic_readers(crawl: DataFrame) -> DataFrame:
 
 
 def broken_readers(crawl: DataFrame) -> DataFrame:
-    """Each of the `breaking_versions` beside every reader of its topic, or once if the topic has none."""
-    versions, readers = concurrently(
-        crawl.sparkSession, lambda: checkpointed(breaking_versions(crawl)), lambda: checkpointed(topic_readers(crawl))
+    """Each of the `breaking_changes` beside every reader of its topic, or once if the topic has none."""
+    changes, readers = concurrently(
+        crawl.sparkSession, lambda: checkpointed(breaking_changes(crawl)), lambda: checkpointed(topic_readers(crawl))
     )
-    return one_to_many_left_join(versions, readers, ["topic_id"])
+    return one_to_many_left_join(changes, readers, ["topic_id"])
 
 
 def schema_drift(graph: Graph, catalog_items: DataFrame) -> DataFrame:

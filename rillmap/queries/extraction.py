@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmap.functions.text import comma_joined
+from rillmap.operators.analysis import column_impact, schema_evolution
 from rillmap.operators.analysis import column_lineage as columns
-from rillmap.operators.analysis import schema_evolution
 from rillmap.operators.extract import connectors, lake_tables, schemas, sql_jobs, topics
 from rillmap.operators.extract.assemble import build_graph
 from rillmap.operators.extract.crawl import named_items
-from rillmap.operators.graph.integrity import warnings_of
+from rillmap.operators.graph.integrity import sorted_out, warnings_of
 from rillmap.plans import extract
 from rillmap.queries.common import AS_OF
 from rillmap.sources.graph_store import read_graph
-from rillmap.sources.landed import read_table
+from rillmap.sources.landed import read_full_crawl, read_table
 from rillmap.sources.scratch import scratch_folder
 
 
@@ -46,7 +46,7 @@ def extract_and_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """The edges that an extraction drops because an end was never found, and the nodes that it leaves orphaned."""
-    return warnings_of(build_graph(_crawl(spark, folder), read_table(spark, folder, "clusters"), AS_OF))
+    return warnings_of(*sorted_out(build_graph(_crawl(spark, folder), read_table(spark, folder, "clusters"), AS_OF)))
 
 
 def topic_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,15 +148,20 @@ def schema_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_compatibility(spark: SparkSession, folder: str) -> DataFrame:
-    """The schema versions that break readers of the one before: a row per consumer of the topic, or one without."""
-    return schema_evolution.broken_readers(_crawl(spark, folder)).selectExpr(
+    """Where and why each schema version breaks readers of the one before, with each consumer of its topic, if any."""
+    return schema_evolution.broken_readers(_crawl(spark, folder)).select(
         "environment_id",
         "subject",
         "version",
         "previous_version",
-        "size(reasons) AS breaking_changes",
-        "array_join(reasons, '; ') AS reasons",
+        "field_path",
+        "reason",
         "topic_id",
         "consumer_id",
         "consumer_type",
     )
+
+
+def breaking_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every downstream column that a broken field of a value schema reaches, through any number of SQL jobs."""
+    return column_impact.breaking_change_impact(read_full_crawl(spark, folder))

@@ -14,6 +14,7 @@ from tests.odd_estate import ODD_TABLES
 
 QUERIES = all_queries()
 TESTED_BY_THEIR_LAWS = {
+    "breaking_change_impact",
     "column_lineage",
     "impact_size_estimate",
     "schema_compatibility",

@@ -1,15 +1,18 @@
 """Column lineage and schema compatibility, on crawls whose answers are worked out by hand."""
 
+import json
+
 import pytest
 
-from rillmap.queries.extraction import column_lineage, schema_compatibility
+from rillmap.functions.compatibility import breaks
+from rillmap.queries.extraction import breaking_change_impact, column_lineage, schema_compatibility
 from tests.brute_force import Estate
-from tests.brute_force.crawl import flink_lineage, ksql_lineage, schema_changes
+from tests.brute_force.crawl import flink_lineage, ksql_lineage
 from tests.brute_force.estate import grouped
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows
 from tests.landing import avro, connector, crawled, flink, ksql, land, schema_version
 
-# Per statement: its SQL, and the expected output column, source topic, source field and transformation.
+# Per statement: its SQL, and the expected output column, source topic, source field and derivation.
 STATEMENTS = {
     "aliases": (
         "SELECT o.id, c.name AS buyer, 'from x, y' AS label FROM `db`.`orders_t` AS o JOIN customers c ON o.id = c.id",
@@ -53,6 +56,66 @@ STATEMENTS = {
         "SELECT id FROM orders UNION ALL SELECT id FROM customers",
         ["id orders id copied", "id customers id copied"],
     ),
+    "union-by-position": (
+        "SELECT * FROM customers UNION SELECT at, price + 1 AS other FROM orders UNION ALL (SELECT 1, id FROM orders)",
+        ["id customers id copied", "id orders at renamed"]
+        + ["name customers name copied", "name orders price computed", "name orders id renamed"],
+    ),
+    "hiding-alias": ("SELECT id FROM (SELECT price AS id FROM orders) s", ["id orders price renamed"]),
+    "inner-expression": (
+        "SELECT total FROM (SELECT price * 2 AS total FROM orders) s", ["total orders price computed"]
+    ),
+    "star-of-subquery": ("SELECT * FROM (SELECT id FROM orders) s", ["id orders id copied"]),
+    "joined-cte": (
+        "WITH r AS (SELECT o.price AS p FROM orders o JOIN customers c ON o.id = c.id) SELECT p FROM r",
+        ["p orders price renamed"],
+    ),
+    "shadowing-ctes": (
+        "WITH orders AS (SELECT at AS id FROM orders), b AS (WITH orders AS (SELECT name id FROM customers)"
+        " SELECT * FROM orders) SELECT orders.id, b.id AS other FROM orders, b",
+        ["id orders at renamed", "other customers name renamed"],
+    ),
+    "implied-aliases": (
+        "SELECT price cost, NOT id, TRUE `from`, CASE WHEN at > 0 THEN 'it''s -- x' END größe,"
+        " id/* , at */k FROM orders",
+        ["cost orders price renamed", "EXPR$1 orders id computed", "from - - constant"]
+        + ["größe orders at computed", "k orders id renamed"],
+    ),
+    "comma-join": (
+        "SELECT o.id, c.name FROM orders o, customers c GROUP BY o.id, opaque",
+        ["id orders id copied", "name customers name copied"],
+    ),
+    "scalar-subqueries": (
+        "SELECT (SELECT max(name) FROM customers) AS m, (SELECT id + price FROM customers WHERE id = o.at) n"
+        " FROM orders o",
+        ["m customers name computed", "n customers id computed", "n orders price computed"],
+    ),
+    "filter-subquery": ("SELECT id FROM orders WHERE id IN (SELECT id FROM customers);", ["id orders id copied"]),
+    "window-column": (
+        "SELECT window_start FROM TUMBLE(TABLE orders, DESCRIPTOR(at), INTERVAL '1' MINUTE)",
+        ["window_start orders at computed"],
+    ),
+    "window-star": (
+        "SELECT * FROM (SELECT w.* FROM TABLE(HOP(TABLE hours, DESCRIPTOR($rowtime), INTERVAL '1' DAY)) AS w)",
+        ["n hours n copied", *(f"window_{edge} hours $rowtime computed" for edge in ("start", "end", "time"))],
+    ),
+    "members": (
+        "SELECT o.at.zone AS a, at.zone AS b, price[1] AS c, SUM(id) OVER (ORDER BY at DESC ROWS 2 PRECEDING) d"
+        " FROM orders o",
+        ["a orders at computed", "b orders at computed", "c orders price computed"]
+        + ["d orders id computed", "d orders at computed"],
+    ),
+    "unlisted-fields": (
+        "SELECT a.gone, other FROM (SELECT * FROM orders) a JOIN (SELECT * FROM opaque) b ON true",
+        ["gone orders gone copied", "other opaque other copied"],
+    ),
+    "deep-expression": (f"SELECT {'COALESCE(' * 50}price{', 0)' * 50} AS x FROM orders", ["x orders price computed"]),
+    "deep-subqueries": (
+        "".join(f"SELECT * FROM (SELECT c{n + 1} AS c{n} FROM (" for n in range(25))
+        + f"SELECT price AS c25 FROM orders{') s' * 50}",
+        ["c0 orders price renamed"],
+    ),
+    "values": ("VALUES (1, 'SELECT id FROM orders')", ["- - - unknown"]),
 }
 
 
@@ -65,6 +128,9 @@ def traced(spark, tmp_path_factory):
     crawl = [
         schema_version("orders-value", 1, avro(id="long", price="double", at="long")),
         schema_version("customers-value", 1, avro(id="long", name="string")),
+        schema_version("hours-value", 1, avro(window_start="long", n="long")),
+        flink("cut-off", "INSERT INTO result SELECT (id, (SELECT"),
+        flink("unbalanced", "INSERT INTO result SELECT id)) FROM (SELECT * FROM ) x, ,"),
         flink("ddl", "CREATE TABLE orders_t (id BIGINT) WITH ('kafka.topic' = 'orders')"),
         flink("union", "INSERT INTO result SELECT outdated FROM orders"),
         *(flink(name, f"INSERT INTO result {sql}") for name, (sql, _) in STATEMENTS.items()),
@@ -72,13 +138,13 @@ def traced(spark, tmp_path_factory):
         ksql("ksql", "CREATE STREAM s AS SELECT PRICE, o.GONE FROM order_stream o EMIT CHANGES;", ["result"]),
     ]
     rows = column_lineage(spark, land(tmp_path_factory.mktemp("columns"), crawl_items=crawl)).collect()
-    assert {short(row.target_topic_id) for row in rows} == {"result"}
+    assert {short(row.target_id) for row in rows} == {"result"}
     return grouped((short(row.job_id), row) for row in rows)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_output_columns_are_traced_to_their_fields(traced, name):
-    found = [(r.output_column, short(r.source_topic_id), r.source_field, r.transformation) for r in traced[name]]
+    found = [(r.column_name, short(r.source_id), r.source_field, r.derivation) for r in traced[name]]
     assert sorted(" ".join(part or "-" for part in row) for row in found) == sorted(STATEMENTS[name][1])
 
 
@@ -86,27 +152,66 @@ def test_a_field_that_the_schema_lacks_is_marked(traced):
     assert {(row.source_field, row.in_schema) for row in traced["ksql"]} == {("price", True), ("GONE", False)}
 
 
-def test_column_lineage_stays_within_table_lineage(spark, odd_folder, sample_folder):
-    for folder in (odd_folder, sample_folder):
+def test_column_lineage_exceeds_table_lineage_only_by_comma_joins(spark, odd_folder, sample_folder):
+    for folder, comma_joined in ((odd_folder, {"x"}), (sample_folder, set())):
         estate = Estate(folder)
         edges = {edge[:2] for edge in flink_lineage(estate) + ksql_lineage(estate)}
         rows = column_lineage(spark, folder).collect()
-        assert rows
-        for row in rows:
-            assert row.target_topic_id is None or (row.job_id, row.target_topic_id) in edges
-            assert row.source_topic_id in (None, row.target_topic_id) or (row.source_topic_id, row.job_id) in edges
+        assert rows and all(row.target_id is None or (row.job_id, row.target_id) in edges for row in rows)
+        reads = {(row.source_id, row.job_id) for row in rows if row.source_id not in (None, row.target_id)}
+        assert {short(source_id) for source_id, _ in reads - edges} == comma_joined
+
+
+def json_schema(required=(), **properties):
+    return {"type": "object", "properties": properties, "required": required}
+
+
+def with_field(record, **field):
+    return record | {"fields": [*record["fields"], field]}
+
+
+def enum(*symbols, **members):
+    return {"type": "enum", "symbols": symbols} | members
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "expected"),
+    [
+        (avro(a="string"), avro(a={"type": "string"}), []),
+        (avro(a=avro(b="int")), avro(a=avro(b="int") | {"doc": "new", "name": "Other"}), []),
+        (avro(a=avro(b="int")), avro(a=with_field(avro(b="int"), name="c", type=["null", "int"], default=None)), []),
+        (avro(a=["null", "double"]), avro(a={"type": "long", "logicalType": "timestamp-millis"}), []),
+        (with_field(avro(), name="a", type="int", aliases=["b"]), avro(b="int"), []),
+        (avro(a="int"), with_field(avro(), name="b", type="int", aliases=["a"]), [("a", "removed")]),
+        (avro(a="int", b="int"), avro(), [("a", "removed"), ("b", "removed")]),
+        (avro(a="int"), avro(a=["null", "int"]), [("a", "int -> null|int")]),
+        (avro(a=["null", avro(b="int")]), avro(a=avro(b="string")), [("a.b", "int -> string")]),
+        (
+            avro(a={"type": "array", "items": avro(b="int")}),
+            avro(a={"type": "array", "items": avro()}),
+            [("a.[].b", "removed")],
+        ),
+        (avro(a=enum("X", "Y")), avro(a=enum("Z", "X")), [("a", "new symbols Z")]),
+        (avro(a=enum("X", default="X")), avro(a=enum("X", "Z")), []),
+        ("int", "long", [("", "int -> long")]),
+        (json_schema(["a"], a={}), json_schema(a={}), [("a", "no longer required")]),
+        (json_schema(a={"type": "string"}), json_schema(a={"$ref": "#/other"}), []),
+        (json_schema(a={"type": "integer"}), json_schema(a={"type": ["number"]}), [("a", "integer -> number")]),
+    ],
+)
+def test_schemas_compare_by_what_a_reader_needs(old, new, expected):
+    assert breaks("AVRO", json.dumps(old), "AVRO", json.dumps(new)) == expected
 
 
 def test_only_changes_that_readers_cannot_follow_are_flagged(spark, tmp_path):
     optional = {"name": "note", "type": ["null", "string"], "default": None}
     crawl = [
-        schema_version("t-value", 1, {"fields": [*avro(id="long", size=["null", "int"])["fields"], optional]}),
+        schema_version("t-value", 1, with_field(avro(id="long", size=["null", "int"]), **optional)),
         schema_version("t-value", 2, avro(id="int", size="int", added="string")),
         schema_version("t-value", 4, avro(id="long", size="int")),
-        schema_version(
-            "j-key", 1, {"properties": {"a": {}, "b": {}, "n": {"type": "number"}}, "required": ["a"]}, "JSON"
-        ),
-        schema_version("j-key", 2, {"properties": {"n": {"type": "integer"}}}, "JSON"),
+        schema_version("t-value", 3, '{"type": "record", "fields": ['),
+        schema_version("j-key", 1, json_schema(["a"], a={}, b={}, n={"type": "number"}), "JSON"),
+        schema_version("j-key", 2, json_schema(n={"type": "integer"}), "JSON"),
         crawled("topic", "t"),
         crawled("consumer_group", "group", consumer={"offset_topics": ["t"]}),
         connector("sink", {"topics": "t"}, "sink"),
@@ -116,15 +221,41 @@ def test_only_changes_that_readers_cannot_follow_are_flagged(spark, tmp_path):
     flagged = schema_compatibility(spark, land(tmp_path, crawl_items=crawl))
     readers = ("consumer_group", "connector", "flink_job")
     assert_same_rows(
-        flagged.select("subject", "version", "previous_version", "breaking_changes", "reasons", "consumer_type"),
+        flagged.select("subject", "version", "previous_version", "field_path", "reason", "consumer_type"),
         [
-            ("j-key", 2, 1, 1, "a: removed", None),
-            *(("t-value", 4, 2, 2, "added: removed; id: int -> long", r) for r in readers),
+            ("j-key", 2, 1, "a", "removed", None),
+            *(("t-value", 4, 2, "added", "removed", reader) for reader in readers),
+            *(("t-value", 4, 2, "id", "int -> long", reader) for reader in readers),
         ],
     )
 
 
-def test_every_flagged_version_removes_or_retypes_a_field(spark, odd_folder, sample_folder):
-    for folder in (odd_folder, sample_folder):
-        suspects = {row[:3] for row in schema_changes(Estate(folder)) if row[5] != "added"}
-        assert set() < {row[:3] for row in rows_of(schema_compatibility(spark, folder))} <= suspects
+def test_a_break_is_followed_through_all_jobs_by_the_shortest_way(spark, tmp_path):
+    crawl = [
+        schema_version("a-value", 1, avro(id="int", gone="int", nested=avro(x="int"), fine="int", unread="int")),
+        schema_version("a-value", 2, avro(id="long", nested=avro(), fine="int")),
+        schema_version("a-key", 1, avro(fine="int")),
+        schema_version("a-key", 2, avro()),
+        schema_version("e-value", 1, avro(x="int")),
+        flink("first", "INSERT INTO outdated SELECT id FROM a"),
+    ]
+    supplement = [
+        flink("first", "INSERT INTO b SELECT id, gone + 1 AS sum, a.nested.x AS x, fine FROM a"),
+        flink("second", "INSERT INTO c SELECT id, sum FROM b"),
+        flink("another", "INSERT INTO c SELECT sum FROM b"),
+        flink("shortcut", "INSERT INTO c SELECT id FROM a"),
+        flink("loop", "INSERT INTO a SELECT id FROM c"),
+        flink("all", "INSERT INTO f SELECT *, y FROM e"),
+        schema_version("a-value", 3, avro(id="string", nested=avro(), fine="int")),
+        schema_version("e-value", 2, json_schema(), "JSON"),
+    ]
+    found = breaking_change_impact(spark, land(tmp_path, crawl_items=crawl, crawl_supplement=supplement)).collect()
+    assert sorted(" ".join(short(str(value)) for value in row) for row in found) == [
+        "a gone b sum 2 1 first",
+        "a gone c sum 2 2 another",
+        "a id b id 3 1 first",
+        "a id c id 3 1 shortcut",
+        "a nested b x 2 1 first",
+        "e * f * 2 1 all",
+        "e y f y 2 1 all",
+    ]
