@@ -64,7 +64,9 @@ class PieceModel:
         model = _message(content, _MODEL)
         entries = (_last_values(entry, _PIECE) for entry in model["pieces"])
         pieces = tuple(
-            Piece(entry["text"].decode(), *struct.unpack("<f", entry.get("score", bytes(4))), Kind(entry.get("kind", 1)))
+            Piece(
+                entry["text"].decode(), *struct.unpack("<f", entry.get("score", bytes(4))), Kind(entry.get("kind", 1))
+            )
             for entry in entries
         )
         trainer = _last_values(b"".join(model["trainer"]), _TRAINER)
@@ -136,7 +138,9 @@ class PieceModel:
         if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in self.pieces):
             raise ValueError("BPE models with user-defined or unused pieces cannot be rebuilt exactly")
         ids = {name: number for number, name in enumerate(names)}
-        return Tokenizer(models.BPE(ids, merges, unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback))
+        return Tokenizer(
+            models.BPE(ids, merges, unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback)
+        )
 
 
 def _last_values(content: bytes, numbers: dict[str, int]) -> dict:

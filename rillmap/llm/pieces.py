@@ -1,4 +1,7 @@
-"""Encoding texts as SentencePiece ids and back, with the tokenizers library doing the segmentation."""
+"""Encoding texts as SentencePiece ids and back, with a tokenizer that is rebuilt from the model file.
+
+The tokenizers library does the segmentation, on several threads. The sentencepiece library only checks it.
+"""
 
 from collections.abc import Callable
 from functools import lru_cache, partial
@@ -12,22 +15,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rillmap.llm import segments
-from rillmap.llm.arrays import balanced_slices, bounds_of, listed, packed, unpacked
+from rillmap.llm.arrays import balanced_slices, bounds_of, list_sums, listed, packed, unpacked
 from rillmap.llm.piece_model import SPACE_MARKER, Kind, PieceModel
 from rillmap.llm.tasks import map_values, utf8
 
 _IDS = pa.list_(pa.int32())
 _IDS_AT_ONCE = 2**20
 
-# Texts on which rebuilt tokenizers are known to go wrong: white space, the names of special pieces, and rare scripts.
-_PROBES = (
-    "",
-    " two  words \t and\r\n\n more ",
-    *(f"a{' ' * count}b" for count in range(2, 40)),
-    f"<s> </s><unk> <0x41> {SPACE_MARKER}a {SPACE_MARKER} b",
-    "1234.5 aaaaaaaaaaa ........ Straße é ﬁ 漢字 \U0001f9ea\U000e0101  \x00",
-)
-
 
 class PieceCodec:
     """A model that is ready to encode and decode Arrow arrays."""
@@ -46,10 +40,8 @@ class PieceCodec:
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each binary text."""
-        parts, bounds = self._cut(texts, b" ")
-        ids = self._memo.look_up(parts)
-        return listed(ids.values, ids.offsets.to_numpy()[bounds])
+        """The ids of each binary text, whether they decode to it, and whether the sentencepiece library agrees."""
+        return segments.in_balanced_batches(self._encode_some, texts)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -57,27 +49,23 @@ class PieceCodec:
         parts = [self._decode_some(id_lists[part], lengths[part]) for part in balanced_slices(lengths, _IDS_AT_ONCE)]
         return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
-    def encode_checked(self, texts: pa.Array) -> pa.Array:
-        """The ids of each binary text, and whether they decode to it."""
-        ids = self.encode(texts)
-        restored = pc.equal(self.decode(ids).cast(texts.type), texts)
-        return pa.StructArray.from_arrays([ids, restored], ["token_ids", "round_trip"])
-
-    def agrees(self, texts: pa.Array) -> pa.Array:
-        """Whether the sentencepiece library gives the same ids for each whole binary text."""
-        expected = self._original.encode([text.decode(errors="replace") for text in texts.to_pylist()], num_threads=1)
-        return pa.array([ids == other for ids, other in zip(self.encode(texts).to_pylist(), expected)], pa.bool_())
-
-    def verify(self) -> None:
-        """Refuse a model on whose own pieces, or on some awkward texts, the two libraries differ."""
-        texts = [*_PROBES, *(piece.text.replace(SPACE_MARKER, " ") for piece in self._model.pieces)]
-        for text, agrees in zip(texts, self.agrees(pa.array(texts, pa.binary())).to_pylist()):
-            if not agrees:
-                raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text!r}")
+    def _encode_some(self, texts: pa.Array) -> pa.Array:
+        parts, bounds = self._cut(texts, b" ")
+        part_ids, differs = self._memo.look_up(parts).flatten()
+        ids = listed(part_ids.values, part_ids.offsets.to_numpy()[bounds])
+        columns = {
+            "token_ids": ids,
+            "round_trip": pc.equal(self.decode(ids).cast(texts.type), texts),
+            "has_parity": list_sums(differs.to_numpy(), bounds) == 0,
+        }
+        return pa.record_batch(columns).to_struct_array()
 
     def _encode_segments(self, parts: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast([part[1:] for part in parts], add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
+        """A segment's leading space is dropped, since the model puts its marker before every text."""
+        texts = [part[1:] for part in parts]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        differs = [int(one != other) for one, other in zip(ids, self._original.encode(texts, num_threads=1))]
+        return pa.StructArray.from_arrays([pa.array(ids, _IDS), pa.array(differs, pa.int8())], ["ids", "differs"])
 
     def _decode_some(self, id_lists: pa.Array, lengths: np.ndarray) -> pa.Array:
         ids, bounds, size = id_lists.flatten().fill_null(-1).to_numpy(), bounds_of(lengths), len(self._is_spoken)
@@ -86,50 +74,40 @@ class PieceCodec:
         spoken = bounds_of(self._is_spoken[ids])
         is_opening = spoken[:-1] == np.repeat(spoken[bounds[:-1]], lengths)
         data, offsets = unpacked(self._surfaces.take(ids + size * is_opening))
-        return pa.array([text.decode(errors="replace") for text in packed(data, offsets[bounds]).to_pylist()], pa.string())
+        return pa.array(
+            [text.decode(errors="replace") for text in packed(data, offsets[bounds]).to_pylist()], pa.string()
+        )
 
 
 def with_pieces(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
-    """Add `token_ids`, without begin or end ids, and `round_trip`: whether they decode to the very same text.
+    """Add `token_ids`, without begin or end ids, and two checks of every row.
 
-    With byte fallback and no normalization they do, unless the text holds the space marker itself or is no valid UTF-8.
-    The model is checked against the sentencepiece library first.
+    `has_parity` tells whether the sentencepiece library gives the same ids for all its words, and `round_trip` whether
+    the ids decode to the very same text. With byte fallback and no normalization they do, unless the text holds the
+    space marker itself, or bytes that are no valid UTF-8 and so count as U+FFFD.
     """
-    result = "STRUCT<token_ids ARRAY<INT>, round_trip BOOLEAN>"
-    encoded = _apply(docs.sparkSession, model_file, _in_batches(PieceCodec.encode_checked), utf8(text_column), result)
-    others = [name for name in docs.columns if name.lower() not in ("token_ids", "round_trip")]
-    row = F.struct(*(docs[docs.columns.index(name)] for name in others))
-    return docs.select(row.alias("row"), encoded.alias("encoded")).select("row.*", "encoded.*")
+    result = "STRUCT<token_ids ARRAY<INT>, round_trip BOOLEAN, has_parity BOOLEAN>"
+    encoded = _apply(docs.sparkSession, model_file, PieceCodec.encode, utf8(text_column), result)
+    others = docs.drop("token_ids", "round_trip", "has_parity")
+    return others.select(F.struct("*").alias("row"), encoded.alias("encoded")).select("row.*", "encoded.*")
 
 
-def with_decoded(docs: DataFrame, model_file: str, ids_column: str = "token_ids", text_column: str = "text") -> DataFrame:
-    """Add the text of each list of ids. A null list is empty; a null id, or one outside the model, is the unknown piece."""
+def with_decoded(
+    docs: DataFrame, model_file: str, ids_column: str = "token_ids", text_column: str = "text"
+) -> DataFrame:
+    """Add the text of each list of ids. A null list is empty; a null or foreign id is the unknown piece."""
     ids = F.col(ids_column).cast("ARRAY<BIGINT>")
     return docs.withColumn(text_column, _apply(docs.sparkSession, model_file, PieceCodec.decode, ids, "STRING"))
 
 
-def with_parity(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
-    """Add `has_parity`: whether the sentencepiece library gives the same ids for the whole text. This audit is slow."""
-    agrees = _apply(docs.sparkSession, model_file, _in_batches(PieceCodec.agrees), utf8(text_column), "BOOLEAN")
-    return docs.withColumn("has_parity", agrees)
-
-
 _Method = Callable[[PieceCodec, pa.Array], pa.Array]
 _codec = lru_cache(maxsize=1)(PieceCodec)
 
 
-@lru_cache(maxsize=4)
-def _verify(content: bytes) -> None:
-    PieceCodec(content).verify()
-
-
-def _in_batches(method: _Method) -> _Method:
-    return lambda codec, texts: segments.in_balanced_batches(partial(method, codec), texts)
-
-
 def _apply(spark: SparkSession, model_file: str, method: _Method, values: Column, result: str) -> Column:
     content = segments.broadcast_file(spark, model_file)
-    _verify(content.value)
+    # Refuse a wrong file before any task starts.
+    PieceModel.parse(content.value)
     return map_values(spark, partial(_call, content, segments.threads_per_task(spark), method), values, result)
 
 

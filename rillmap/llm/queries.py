@@ -78,9 +78,9 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
+    """Encode every document as SentencePiece ids, and check them by decoding and by the original library."""
     encoded = with_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_path(PIECE_MODEL))
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "round_trip")
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "round_trip", "has_parity")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,11 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_warc(pages, archives, CAPTURED_AT)
     id_type = type_of(pages, "page_id")
     return captured_pages(read_warc(spark, archives)).select(
-        F.col("page_id").cast(id_type), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(id_type)
+        F.col("page_id").cast(id_type),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type),
     )
 
 

@@ -74,7 +74,7 @@ def whole_segments(texts: pa.Array, prefix: bytes = b"") -> tuple[pa.Array, np.n
 
 
 class SegmentMemo:
-    """Applies an encoder to segments, and remembers its answers for the first ones seen, which are the frequent ones."""
+    """Applies an encoder to segments, and remembers its answers for the first seen, which are the frequent ones."""
 
     def __init__(self, encode: Encoder) -> None:
         self._encode = encode

@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from rillmap.llm import queries, segments
 from rillmap.llm.corpus import PIECE_MODEL, WORD_TOKENIZER
 from rillmap.llm.piece_model import SPACE_MARKER, Algorithm, Kind, PieceModel
-from rillmap.llm.pieces import PieceCodec, with_decoded, with_parity, with_pieces
+from rillmap.llm.pieces import PieceCodec, with_decoded, with_pieces
 from rillmap.llm.segments import tokenizer_path
 from rillmap.llm.token_counts import TokenCounter, splits_at_spaces, with_token_counts
 from tests.comparison import assert_same_rows
@@ -57,7 +57,9 @@ def unigram_model(byte_fallback, collapses_spaces, adds_prefix=True, algorithm=1
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(word, -2 - n * n % 31 / 16 - n / 1024, Kind.NORMAL) for n, word in enumerate(words)]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    listed = b"".join(
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces
+    )
     normalizer = field(3, adds_prefix) + field(4, collapses_spaces)
     return listed + field(2, field(3, algorithm) + field(35, byte_fallback)) + field(3, normalizer)
 
@@ -72,17 +74,22 @@ def model(request):
 @given(texts=TEXTS)
 def test_encoding_and_decoding_equal_sentencepiece(model, texts):
     codec, tokenizer, original = model
-    ids = codec.encode(binary(texts))
+    ids, _, has_parity = codec.encode(binary(texts)).flatten()
+    assert all(has_parity.to_pylist())
     assert ids.to_pylist() == original.encode(texts) == [encoding.ids for encoding in tokenizer.encode_batch(texts)]
     assert codec.decode(ids).to_pylist() == [original.decode(one) for one in ids.to_pylist()]
 
 
-def test_every_model_passes_its_own_parity_check(model):
-    model[0].verify()
+def test_every_piece_and_every_run_of_spaces_has_parity(model):
+    codec, _, original = model
+    texts = [*map(original.id_to_piece, range(len(original))), *(f"a{' ' * count}b" for count in range(70))]
+    assert codec.encode(binary(texts)).field("token_ids").to_pylist() == original.encode(texts)
 
 
 def test_the_model_file_is_read_in_full():
-    parsed, original = PieceModel.parse(content_of(PIECE_MODEL)), SentencePieceProcessor(model_proto=content_of(PIECE_MODEL))
+    parsed, original = PieceModel.parse(content_of(PIECE_MODEL)), SentencePieceProcessor(
+        model_proto=content_of(PIECE_MODEL)
+    )
     assert (parsed.algorithm, parsed.byte_fallback, parsed.splits_at_spaces) == (Algorithm.BPE, True, True)
     expected = [(original.id_to_piece(n), original.get_score(n)) for n in range(len(original))]
     assert [(piece.text, piece.score) for piece in parsed.pieces] == expected
@@ -95,27 +102,37 @@ def test_other_files_are_refused(content):
         PieceModel.parse(content)
 
 
-def test_a_tokenizer_that_differs_is_refused(monkeypatch):
-    monkeypatch.setattr(PieceModel, "tokenizer", lambda _: Tokenizer.from_buffer(content_of(WORD_TOKENIZER)))
-    with pytest.raises(ValueError, match="differs"):
-        PieceCodec(unigram_model(True, False)).verify()
+def test_a_word_on_which_the_libraries_differ_marks_its_text(monkeypatch):
+    tokenizer = PieceModel.parse(unigram_model(True, False)).tokenizer()
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), tokenizer.normalizer])
+    monkeypatch.setattr(PieceModel, "tokenizer", lambda _: tokenizer)
+    encoded = PieceCodec(unigram_model(True, False)).encode(binary(["a b", "a B a", ""]))
+    assert encoded.field("has_parity").to_pylist() == [True, False, True]
 
 
 def test_odd_rows_are_encoded_and_restored(spark):
     texts, path = [*ODD_TEXTS, long_text(), "twice", "twice", f"a{SPACE_MARKER}b"], tokenizer_path(PIECE_MODEL)
     docs = documents(spark, texts, [None] * len(texts), clashing=True)
     encoded = with_pieces(docs.withColumn("token_ids", F.lit("old")), path)
-    assert encoded.columns == [*docs.columns, "token_ids", "round_trip"]
-    result = with_parity(with_decoded(encoded, path, text_column="decoded"), path)
+    assert encoded.columns == [*docs.columns, "token_ids", "round_trip", "has_parity"]
+    result = with_decoded(encoded, path, text_column="decoded")
     expected = [
-        (text, library_encoder(PIECE_MODEL)(text or ""), text != texts[-1], (text or "").replace(SPACE_MARKER, " "), True)
+        (
+            text,
+            library_encoder(PIECE_MODEL)(text or ""),
+            text != texts[-1],
+            (text or "").replace(SPACE_MARKER, " "),
+            True,
+        )
         for text in texts
     ]
     assert_same_rows(result.select("text", "token_ids", "round_trip", "decoded", "has_parity"), expected)
 
 
 def test_odd_ids_are_decoded(spark):
-    lists = spark.createDataFrame([(None,), ([],), ([1, 2],), ([None],), ([10**10],), ([3 + 0xE2],)], "token_ids ARRAY<BIGINT>")
+    lists = spark.createDataFrame(
+        [(None,), ([],), ([1, 2],), ([None],), ([10**10],), ([3 + 0xE2],)], "token_ids ARRAY<BIGINT>"
+    )
     unknown = " \N{DOUBLE QUESTION MARK} "
     decoded = [row.text for row in with_decoded(lists, tokenizer_path(PIECE_MODEL)).collect()]
     assert decoded == ["", "", "", unknown, unknown, "\N{REPLACEMENT CHARACTER}"]
@@ -160,7 +177,9 @@ def test_odd_rows_are_counted(spark, name):
     docs = documents(spark, texts, [None] * len(texts), clashing=True).withColumn("n_tokens", F.lit("old"))
     counted = with_token_counts(docs, tokenizer_path(name))
     assert counted.columns == docs.columns
-    assert_same_rows(counted.select("text", "n_tokens"), [(text, len(library_encoder(name)(text or ""))) for text in texts])
+    assert_same_rows(
+        counted.select("text", "n_tokens"), [(text, len(library_encoder(name)(text or ""))) for text in texts]
+    )
 
 
 def test_invalid_bytes_count_as_replacement_characters(spark):
@@ -168,13 +187,15 @@ def test_invalid_bytes_count_as_replacement_characters(spark):
     docs = spark.sql("SELECT CAST(X'6120FF62' AS STRING) AS text")
     encoded = with_pieces(with_token_counts(docs, tokenizer_path(WORD_TOKENIZER)), tokenizer_path(PIECE_MODEL))
     expected = len(library_encoder(WORD_TOKENIZER)("a �b")), library_encoder(PIECE_MODEL)("a �b"), False
-    assert encoded.drop("text").first() == expected
+    assert encoded.drop("text", "has_parity").first() == expected
 
 
 def test_the_queries_equal_the_libraries_on_a_sample(spark, sample_folder):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_folder, "documents")}
     ids = {doc: library_encoder(PIECE_MODEL)(text) for doc, text in texts.items()}
-    assert_same_rows(queries.piece_encoding(spark, sample_folder), [(doc, len(one), one, True) for doc, one in ids.items()])
+    assert_same_rows(
+        queries.piece_encoding(spark, sample_folder), [(doc, len(one), one, True, True) for doc, one in ids.items()]
+    )
     counts = {doc: len(library_encoder(WORD_TOKENIZER)(text)) for doc, text in texts.items()}
     expected = [(doc, len(texts[doc].encode()), count, count > 2048) for doc, count in counts.items()]
     assert_same_rows(queries.token_counts(spark, sample_folder), expected)
