@@ -1,9 +1,9 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Of the k-grams inside each window of words, only the one with the least hash is kept as a fingerprint. The choice depends
-on the window's words alone, so a document and an item that share a window share its fingerprint. The fingerprints of
-both sides are joined, and every hit is extended over the words around it. No shared window is missed, and since the
-extension compares the words themselves, none is reported falsely.
+Of the k-grams inside each window of words, only the one with the least hash is kept as a fingerprint. The choice
+depends on the window's words alone, so a document and an item that share a window share its fingerprint. The
+fingerprints of both sides are joined, and every hit is extended over the words around it. No shared window is missed,
+and since the extension compares the words themselves, none is reported falsely.
 
 The benchmark may be of any size. Only a Bloom filter of bounded size is broadcast, to keep fingerprints that cannot
 match out of the join.

@@ -1,8 +1,8 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax (Goodman, 2001), in numpy.
 
-It reads and predicts *units*, numbered so that unit u is member `u % MEMBERS` of class `u // MEMBERS`. Predicting the class
-and then the member costs `CLASSES + MEMBERS` outputs per token instead of their product. Many texts run side by side in
-*lanes*; arrays are laid out `[step, lane]`, or `[feature, step, lane]`.
+It reads and predicts *units*, numbered so that unit u is member `u % MEMBERS` of class `u // MEMBERS`. Predicting the
+class and then the member costs `CLASSES + MEMBERS` outputs per token instead of their product. Many texts run side by
+side in *lanes*; arrays are laid out `[step, lane]`, or `[feature, step, lane]`.
 """
 
 import heapq
@@ -78,7 +78,9 @@ class Gru:
             state = states[:-1, -1]
         return list_sums(np.concatenate(scores).T.ravel()[places].astype(np.float64), bounds)
 
-    def learn(self, units: np.ndarray, bounds: np.ndarray, optimizer: Adam, rate: float, min_updates: int = 128) -> None:
+    def learn(
+        self, units: np.ndarray, bounds: np.ndarray, optimizer: Adam, rate: float, min_updates: int = 128
+    ) -> None:
         """One pass of truncated backpropagation over the lists, which are laid end to end and cut into equal lanes."""
         lanes = int(np.clip(len(units) // (WINDOW_STEPS * min_updates), 8, _MAX_LANES))
         steps, state = -(-len(units) // lanes), self.fresh_state(lanes)
@@ -150,7 +152,9 @@ class Gru:
         real = order[padding:]
         classes, members = np.divmod(targets.ravel()[real].astype(np.intp), MEMBERS)
         edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
-        groups = [(group, slice(*edges[group : group + 2])) for group in range(CLASSES) if edges[group] < edges[group + 1]]
+        groups = [
+            (group, slice(*edges[group : group + 2])) for group in range(CLASSES) if edges[group] < edges[group + 1]
+        ]
 
         features = states.reshape(-1, count).take(real, axis=1, mode="clip")
         class_odds, member_odds = layers.classes @ features, np.empty((MEMBERS, len(real)), states.dtype)
@@ -193,7 +197,9 @@ def _packed(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, int]:
     return seats[:, 1] * steps + seats[:, 0], steps
 
 
-def _windows(units: np.ndarray, bounds: np.ndarray, places: np.ndarray | slice, lanes: int, steps: int) -> Iterator[Window]:
+def _windows(
+    units: np.ndarray, bounds: np.ndarray, places: np.ndarray | slice, lanes: int, steps: int
+) -> Iterator[Window]:
     previous = np.roll(units, 1)
     previous[bounds[:-1]] = _START
     inputs, targets = np.full((lanes, steps), _START, np.int16), np.full((lanes, steps), _NO_TARGET, np.int16)

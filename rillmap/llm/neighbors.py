@@ -1,8 +1,8 @@
 """Approximate nearest neighbors by cosine, through a k-means tree whose search is widened to a measured recall.
 
-The tree is fitted on a bounded sample, and every vector is then filed under its leaf. The leaves are laid end to end and
-cut into *cells* of equal size, so a crowded leaf spans many cells and no cell outgrows a task. A query travels once to each
-cell that holds any of the leaves it visits, and is scored exactly against those leaves.
+The tree is fitted on a bounded sample, and every vector is then filed under its leaf. The leaves are laid end to end
+and cut into *cells* of equal size, so a crowded leaf spans many cells and no cell outgrows a task. A query travels once
+to each cell that holds any of the leaves it visits, and is scored exactly against those leaves.
 """
 
 import math
@@ -76,7 +76,9 @@ class VectorIndex:
         sample = _sample(vectors, total, max(max_sample_values // dimension, 1))
         tree = KMeansTree.fit(np.unique(_unit(_matrix(sample, dimension)), axis=0), branching, leaf_size, seed)
         shared_tree = spark.sparkContext.broadcast(tree)
-        entries = saved(map_batches(vectors, partial(_file, shared_tree, dimension), "id BIGINT, vector BINARY, leaf INT"))
+        entries = saved(
+            map_batches(vectors, partial(_file, shared_tree, dimension), "id BIGINT, vector BINARY, leaf INT")
+        )
         leaves, sizes = (column.to_numpy() for column in entries.groupBy("leaf").count().toArrow().columns)
         return cls(entries, dimension, shared_tree, bounds_of(np.bincount(leaves, sizes, tree.leaves).astype(np.int64)))
 
@@ -160,15 +162,21 @@ class _Candidates:
         """The best `k` entries for each query, among its `visited` leaves or among all."""
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
             found = []
-            for query, rough in enumerate(_unit(vectors[start:][:_QUERIES_AT_ONCE]) @ self._vectors.T / self._norms, start):
+            for query, rough in enumerate(
+                _unit(vectors[start:][:_QUERIES_AT_ONCE]) @ self._vectors.T / self._norms, start
+            ):
                 rows = np.arange(len(self._ids)) if visited is None else self._rows_in(visited[query].values.to_numpy())
                 rows = rows[self._ids[rows] != ids[query]]
                 # A matrix product may differ in its last digits from row to row, so close calls are scored afresh.
                 if len(rows) > k:
                     rows = rows[rough[rows] >= np.partition(rough[rows], -k)[-k] - 1e-9]
-                scores = (self._vectors[rows] * vectors[query]).sum(axis=1) / (self._norms[rows] * _norms(vectors[query]))
+                scores = (self._vectors[rows] * vectors[query]).sum(axis=1) / (
+                    self._norms[rows] * _norms(vectors[query])
+                )
                 best = np.lexsort((self._ids[rows], -scores))[:k]
-                found.append((np.full(len(best), ids[query]), self._ids[rows[best]], self._leaves[rows[best]], scores[best]))
+                found.append(
+                    (np.full(len(best), ids[query]), self._ids[rows[best]], self._leaves[rows[best]], scores[best])
+                )
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "id", "leaf", "score"])
 
     def _rows_in(self, leaves: np.ndarray) -> np.ndarray:
@@ -177,7 +185,9 @@ class _Candidates:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("ARRAY<DOUBLE>").alias("vector"))
+    vectors = rows.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("ARRAY<DOUBLE>").alias("vector")
+    )
     # NaN is greater than any other number.
     largest = "greatest(array_max(vector), -array_min(vector))"
     is_whole = "size(array_compact(vector)) = size(vector)"
@@ -198,7 +208,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(batch: pa.RecordBatch, dimension: int) -> np.ndarray:
-    """Listed vectors as rows, each scaled by a power of two, which changes no cosine and keeps squares from overflowing."""
+    """Vectors as rows, each scaled by a power of two, which changes no cosine and keeps its squares finite."""
     vectors = batch["vector"].flatten().to_numpy().reshape(-1, dimension)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
@@ -218,7 +228,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _file(tree: Broadcast, dimension: int, batches: Batches) -> Batches:
     for batch in batches:
         vectors = _matrix(batch, dimension)
-        yield pa.record_batch({"id": batch["id"], "vector": packed_rows(vectors), "leaf": tree.value.leaves_of(vectors)})
+        yield pa.record_batch(
+            {"id": batch["id"], "vector": packed_rows(vectors), "leaf": tree.value.leaves_of(vectors)}
+        )
 
 
 def _scan(queries: Broadcast, dimension: int, k: int, batches: Batches) -> Batches:
@@ -238,7 +250,13 @@ def _place(leaf_bounds: np.ndarray, cell_rows: int, batches: Batches) -> Batches
 
 
 def _route(
-    tree: Broadcast, leaf_bounds: np.ndarray, cell_rows: int, dimension: int, visits: int, least_rows: int, batches: Batches
+    tree: Broadcast,
+    leaf_bounds: np.ndarray,
+    cell_rows: int,
+    dimension: int,
+    visits: int,
+    least_rows: int,
+    batches: Batches,
 ) -> Batches:
     """One row for each query and cell, with the leaves that the query visits there."""
     sizes = np.diff(leaf_bounds)
@@ -268,11 +286,15 @@ def _route(
 def _search_cells(dimension: int, k: int, batches: Batches) -> Batches:
     """Each cell's entries come first and are held. Its queries, however many, stream past them."""
     held_cell = candidates = None
-    for (cell, is_query), runs in groupby(_runs(batches), lambda run: (run["cell"][0].as_py(), run["is_query"][0].as_py())):
+    for (cell, is_query), runs in groupby(
+        _runs(batches), lambda run: (run["cell"][0].as_py(), run["is_query"][0].as_py())
+    ):
         if not is_query:
             entries = pa.concat_batches(list(runs))
             leaves = entries["leaves"].flatten().to_numpy()
-            held_cell, candidates = cell, _Candidates(entries["id"].to_numpy(), _stored_matrix(entries, dimension), leaves)
+            held_cell, candidates = cell, _Candidates(
+                entries["id"].to_numpy(), _stored_matrix(entries, dimension), leaves
+            )
         elif cell == held_cell:
             for run in runs:
                 yield from candidates.nearest(run["id"].to_numpy(), _stored_matrix(run, dimension), k, run["leaves"])

@@ -1,6 +1,7 @@
 """Scoring the quality of documents with a byte-level network that is learned from labelled ones."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def train_classifier(
     steps: int = TRAINING_STEPS,
     seed: int = 0,
 ) -> ByteConvNet:
-    """Fit the network to `labels(id, label)`, on a repeatable sample of at most `max_rows` and `max_bytes` of whole texts.
+    """Fit the network to `labels(id, label)`, on a repeatable sample of whole texts within both bounds.
 
     Labels other than 0 and 1, and rows without an id, are ignored. Repeated rows count once, and a document with both
     labels counts for both. Without any labels every text scores one half.
@@ -40,8 +41,8 @@ def train_classifier(
             chosen.append(row)
             room -= row.bytes
 
-    sample = texts.where(F.expr(f"draw IN ({', '.join(['NULL', *(f'{row.draw}L' for row in chosen)])})"))
-    sample = sample.groupBy("draw").agg(F.first("text").alias("text")).toArrow()
+    draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array([row.draw for row in chosen], pa.int64())}))
+    sample = texts.join(F.broadcast(draws), "draw", "semi").groupBy("draw").agg(F.first("text").alias("text")).toArrow()
     places = {draw: place for place, draw in enumerate(sample["draw"].to_pylist())}
     examples = sample["text"].combine_chunks().take(np.array([places[row.draw] for row in chosen], int))
     return ByteConvNet.fit(examples, np.array([row.label for row in chosen]), steps, seed)

@@ -36,7 +36,8 @@ passages AS (
     SELECT doc_id, unnest(range(len(words) - width + 1)) AS start,
         unnest([words[i + 1 : i + width] FOR i IN range(len(words) - width + 1)]) AS passage
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM docs)),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
     count(place) > 0 AS contaminated
@@ -45,9 +46,11 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 
 WARC_ROUND_TRIP = """
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 originals AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    SELECT *,
+        if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
     FROM payloads)
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM originals

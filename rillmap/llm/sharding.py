@@ -1,8 +1,8 @@
 """Placing rows in shards by descending a weighted tree of regions, racks and shards.
 
-At each level every child draws `-ln(u) / weight`, where u is a hash of the row's key and the child's name, and the least
-draw wins (Weil et al., "CRUSH", 2006). A child therefore wins in proportion to its weight, and its draw changes only if
-its weight does. So no row ever moves between two subtrees whose weights stay as they are.
+At each level every child draws `-ln(u) / weight`, where u is a hash of the row's key and the child's name, and the
+least draw wins (Weil et al., "CRUSH", 2006). A child therefore wins in proportion to its weight, and its draw changes
+only if its weight does. So no row ever moves between two subtrees whose weights stay as they are.
 """
 
 import json
@@ -79,7 +79,11 @@ def _subtrees(shards: Sequence[Shard], levels: Sequence[str], path: str) -> list
     label = attrgetter(levels[0])
     children = {f"{path}/{name}": list(below) for name, below in groupby(sorted(shards, key=label), label)}
     return [
-        {"name": name, "weight": math.fsum(shard.weight for shard in below), "content": _subtrees(below, levels[1:], name)}
+        {
+            "name": name,
+            "weight": math.fsum(shard.weight for shard in below),
+            "content": _subtrees(below, levels[1:], name),
+        }
         for name, below in children.items()
     ]
 

@@ -1,8 +1,8 @@
 """The token counts of a whole corpus, and the units by which a recurrent network knows its tokens.
 
-A token is a word between ASCII white space, with A-Z lower-cased, or the end of a text. It is named by a 64-bit hash whose
-lowest byte is its *ending*, a hash of its last two bytes. The most frequent tokens are units of their own. Every other
-token shares the unit of its ending, which tells much about its language and its place in a sentence.
+A token is a word between ASCII white space, with A-Z lower-cased, or the end of a text. It is named by a 64-bit hash
+whose lowest byte is its *ending*, a hash of its last two bytes. The most frequent tokens are units of their own. Every
+other token shares the unit of its ending, which tells much about its language and its place in a sentence.
 """
 
 import math
@@ -45,7 +45,7 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class FrequentTokens:
-    """The frequent tokens, with the count and unit of each. `masses` is the smoothed count of all that a unit stands for."""
+    """The frequent tokens, with the count and unit of each. `masses` are the smoothed counts of the units."""
 
     tokens: np.ndarray
     counts: np.ndarray

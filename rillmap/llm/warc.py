@@ -8,7 +8,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +53,10 @@ def write_warc(
 ) -> int:
     """Write one record per row into a new folder, and return their number. `_SUCCESS` marks the folder as complete.
 
-    Of equal payloads of `min_revisit_bytes` or more, the one with the least id, and then URL, is a response, and the others
-    are revisits that refer to it. A null page is empty, and a null URL is `about:blank`; spaces and control characters in
-    URLs are percent-encoded. A row without an id is always a response. Repeated rows give repeated, identical records.
+    Of equal payloads of `min_revisit_bytes` or more, the one with the least id, and then URL, is a response, and the
+    others are revisits that refer to it. A null page is empty, and a null URL is `about:blank`; spaces and control
+    characters in URLs are percent-encoded. A row without an id is always a response. Repeated rows give repeated,
+    identical records.
     """
     spark = pages.sparkSession
     if path_exists(spark, folder):
@@ -90,8 +91,8 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, skips_damage: bool = False) -> DataFrame:
     """`(file, offset, length, headers, http_header, payload)` for each record of the `.warc.gz` files at `path`.
 
-    Each task scans some ranges of `split_bytes` and owns the records that start inside them, so no index is needed. Header
-    names are in lower case. Bytes that belong to no valid record fail the job, unless `skips_damage`.
+    Each task scans some ranges of `split_bytes` and owns the records that start inside them, so no index is needed.
+    Header names are in lower case. Bytes that belong to no valid record fail the job, unless `skips_damage`.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz").select("path", "length")
     splits = files.where("length > 0").selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
@@ -102,10 +103,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, sk
 
 
 def captured_pages(records: DataFrame) -> DataFrame:
-    """`(page_id, url, record_type, payload_bytes, payload_digest, refers_to)` for the responses and revisits of `read_warc`.
+    """`(page_id, url, record_type, payload_bytes, payload_digest, refers_to)` for each response and revisit.
 
-    Size and SHA-256 are computed from the payload that was read, for a revisit from that of its response. `refers_to` is
-    that response's page id. All three are null if the response is not among the records.
+    Size and SHA-256 are computed from the payload that was read, for a revisit from that of its response. `refers_to`
+    is that response's page id. All three are null if the response is not among the records.
     """
     header = F.col("headers").getItem
     captures = records.select(
@@ -121,24 +122,28 @@ def captured_pages(records: DataFrame) -> DataFrame:
     facts = F.struct("payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     referred = aggregate(responses, ["response_id"], facts=F.min(facts)).select("response_id", "facts.*")
     revisits = captures.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    return responses.unionByName(revisits.join(referred, "response_id", "left"), allowMissingColumns=True).drop("response_id")
+    return responses.unionByName(
+        revisits.join(referred, "response_id", "left"), allowMissingColumns=True
+    ).drop("response_id")
 
 
 def _record_id(page_id: str, url: str) -> Column:
     return F.format_string("<urn:uuid:%s>", uuid5(F.concat_ws(" ", "digest", F.col(page_id).cast("string"), url)))
 
 
-def _locate(uri: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it."""
     scheme, colon, rest = uri.partition(":")
     if not colon or scheme == "file":
-        return pa.fs.LocalFileSystem(), "/" + rest.lstrip("/") if colon else uri
-    return pa.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+        return LocalFileSystem(), "/" + rest.lstrip("/") if colon else uri
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def _write_partition(folder: str, date: str, level: int, batches: Batches) -> Batches:
-    """Write under a hidden name and rename at the end, so that a retried task replaces its file and readers see it whole."""
-    rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
+    """Write under a hidden name and then rename, so that a retried task replaces its file and none is seen in part."""
+    rows = (
+        row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist()
+    )
     members = (_page_record(row, date, level) for row in rows)
     if not (first := next(members, None)):
         return
@@ -177,8 +182,12 @@ def _read_splits(split_bytes: int, skips_damage: bool, batches: Batches) -> Batc
         (file_system, path), rows, held = _locate(split["path"]), [], 0
         with file_system.open_input_file(path) as file:
             try:
-                for record in Archive(file).records_starting_in(split["start"], split["start"] + split_bytes, skips_damage):
-                    rows.append((split["path"], record.start, record.end - record.start, record.headers, *record.http_parts()))
+                for record in Archive(file).records_starting_in(
+                    split["start"], split["start"] + split_bytes, skips_damage
+                ):
+                    rows.append(
+                        (split["path"], record.start, record.end - record.start, record.headers, *record.http_parts())
+                    )
                     held += len(record.block)
                     if held >= _BATCH_BYTES:
                         yield _record_batch(rows)

@@ -16,7 +16,8 @@ _READ_BYTES = 2**20
 _INFLATE_BYTES = 2**13
 _MAX_HEADER_BYTES = 2**24
 
-# Deflate copies at most 65,535 bytes unchanged in one piece, so an archive inside a payload cannot stay intact for longer.
+# Deflate copies at most 65,535 bytes unchanged in one piece, so an archive inside a payload cannot
+# stay intact for longer.
 _PROOF_BYTES = 2**16
 
 

@@ -1,4 +1,4 @@
-"""The recurrent model against a step-by-step version, its counts against plain counting, and its gain on held-out text."""
+"""The recurrent model against a step-by-step version, against plain counting, and on held-out text."""
 
 import math
 import random
@@ -56,7 +56,9 @@ def test_the_gradient_equals_finite_differences(network):
     window.inputs[3, 1], window.targets[5, 2] = UNITS, -1
     gradient = network.gradient(window, state)[1]
     for direction in chance.normal(0, 1e-6, (5, len(gradient))):
-        higher, lower = (Gru(HIDDEN, network.weights + step).gradient(window, state)[0] for step in (direction, -direction))
+        higher, lower = (
+            Gru(HIDDEN, network.weights + step).gradient(window, state)[0] for step in (direction, -direction)
+        )
         assert 2 * gradient @ direction == pytest.approx(higher - lower, rel=1e-4)
 
 
@@ -86,7 +88,9 @@ def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_documents(spa
 def test_the_model_learns_the_order_of_words(spark):
     cycle = "red green blue cyan black white".split()
     model = LanguageModel.train(documents(spark, [" ".join((cycle * 30)[n % 6 : 100 + n % 50]) for n in range(400)]))
-    ordered, backwards = model.score(documents(spark, [" ".join(cycle * 9), " ".join(cycle[::-1] * 9)])).sort("doc_id").collect()
+    ordered, backwards = model.score(
+        documents(spark, [" ".join(cycle * 9), " ".join(cycle[::-1] * 9)])
+    ).sort("doc_id").collect()
     assert ordered.base_score == pytest.approx(backwards.base_score)
     assert backwards.score < ordered.base_score < 3 * ordered.score
 

@@ -18,16 +18,22 @@ from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
 def test_suffixes_are_sorted_and_intervals_know_their_common_prefix(spark):
     chance = random.Random(1)
     stem = chance.choices("abc", k=45)
-    sequences = [stem + ["a", "b"], stem + ["c"], stem[7:], ["a"] * 21, ["b"], *(chance.choices("ab", k=12) for _ in range(9))]
+    sequences = [
+        stem + ["a", "b"], stem + ["c"], stem[7:], ["a"] * 21, ["b"], *(chance.choices("ab", k=12) for _ in range(9))
+    ]
     suffixes = ["".join(sequence[start:]) for sequence in sequences for start in range(len(sequence))]
     rows = [(position, len(suffix), suffix[0]) for position, suffix in enumerate(suffixes)]
-    array = SuffixArray.build(spark.createDataFrame(rows, "position BIGINT, length INT, symbol STRING"), through_depth=5)
+    array = SuffixArray.build(
+        spark.createDataFrame(rows, "position BIGINT, length INT, symbol STRING"), through_depth=5
+    )
     assert array.depths[:5] == [1, 2, 4, 5, 10]
     assert [suffixes[row.position] for row in array.suffixes.orderBy("ranks").collect()] == sorted(suffixes)
 
     prefixes = {suffix[:5] for suffix in suffixes if len(suffix) >= 5}
     groups = [[n for n, suffix in enumerate(suffixes) if suffix.startswith(prefix)] for prefix in prefixes]
-    expected = [(len(group), group[0], len(commonprefix([suffixes[n] for n in group]))) for group in groups if group[1:]]
+    expected = [
+        (len(group), group[0], len(commonprefix([suffixes[n] for n in group]))) for group in groups if group[1:]
+    ]
     assert_same_rows(array.lcp_intervals(array.members(5)).select("copies", "earliest", "lcp"), expected)
 
 
@@ -84,7 +90,9 @@ def test_odd_rows_have_their_stated_results(spark):
 
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [row[:2] for row in [*expected, expected[-1]] if row[1] or not row[2]])
+    assert_same_rows(
+        kept.select("doc_id", "text"), [row[:2] for row in [*expected, expected[-1]] if row[1] or not row[2]]
+    )
 
 
 def test_the_query_is_right_on_a_sample_and_runs_no_python(spark, sample_folder, monkeypatch, capsys):

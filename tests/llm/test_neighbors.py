@@ -35,7 +35,8 @@ def recall(found, expected):
 
 def clustered(count, clusters, dimension=16):
     chance = np.random.default_rng(0)
-    return chance.normal(size=(clusters, dimension))[np.arange(count) % clusters] + chance.normal(0, 0.35, (count, dimension))
+    centers = chance.normal(size=(clusters, dimension))
+    return centers[np.arange(count) % clusters] + chance.normal(0, 0.35, (count, dimension))
 
 
 def test_the_queue_gives_every_leaf_once_and_a_vector_s_own_leaf_early():
@@ -84,7 +85,9 @@ def test_a_vector_that_fills_a_third_of_the_rows_is_spread_over_cells_and_ties_g
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 0.5], 1: [2.0, 1.0], 2: [-1e300, 1e300], 3: [1e-300, 0.0], 4: [-3.0, -1.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    rows = embeddings(spark, [*usable.items(), *enumerate(odd, 10), (None, [1.0, 1.0]), (1, usable[1]), (4, [-4.0, 9.0])])
+    rows = embeddings(
+        spark, [*usable.items(), *enumerate(odd, 10), (None, [1.0, 1.0]), (1, usable[1]), (4, [-4.0, 9.0])]
+    )
     rows = rows.withColumns({name: F.lit(name) for name in CLASHING})
     assert_same_rows(nearest_neighbors(rows, rows, 5), every_vector(usable, usable, 5))
     assert nearest_neighbors(rows.where("vec_id = 0"), rows.where("vec_id = 0"), 5).isEmpty()

@@ -55,7 +55,9 @@ def test_held_out_documents_are_told_apart(spark, sample_folder):
     rows = quality_scores(spark, sample_folder).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.85), (1, 0.98)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) >= least
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        ) >= least
 
 
 def test_odd_rows_and_labels_have_their_stated_results(spark):
@@ -64,7 +66,9 @@ def test_odd_rows_and_labels_have_their_stated_results(spark):
     docs = documents(spark, [*texts, texts[0], texts[1]], [*range(len(texts)), None, 1], clashing=True)
     labels = [*((n, n % 2) for n in range(30)), (1, 1), (None, 1), (31, None), (32, 7), (40, 0), (999, 0)]
     net = train_classifier(docs, labelled(spark, labels), steps=60)
-    assert np.array_equal(net.weights, train_classifier(docs.coalesce(1), labelled(spark, labels[::-1]), steps=60).weights)
+    assert np.array_equal(
+        net.weights, train_classifier(docs.coalesce(1), labelled(spark, labels[::-1]), steps=60).weights
+    )
 
     scores = {row.text: row.score for row in with_quality(docs, net).collect()}
     assert scores[None] == pytest.approx(scores[""]) and all(0 <= score <= 1 for score in scores.values())

@@ -16,13 +16,17 @@ KEYS = 60_000
 
 
 def placements(spark, *trees):
-    return rows_of(spark.range(KEYS).select(*(tree.shard_of(F.col("id")).alias(f"s{n}") for n, tree in enumerate(trees))))
+    return rows_of(
+        spark.range(KEYS).select(*(tree.shard_of(F.col("id")).alias(f"s{n}") for n, tree in enumerate(trees)))
+    )
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
     tree = TREE.reweighted(0, 4).reweighted(13, 0).grown("region-1", "rack-new", weight=2)
     counts = Counter(shard for (shard,) in placements(spark, tree))
-    assert [counts[shard.number] for shard in tree.shards] == pytest.approx([KEYS * s.weight / 31 for s in tree.shards], rel=0.1)
+    assert [counts[shard.number] for shard in tree.shards] == pytest.approx(
+        [KEYS * s.weight / 31 for s in tree.shards], rel=0.1
+    )
 
 
 def test_a_new_shard_takes_its_share_of_rows_only_into_itself(spark):
@@ -44,11 +48,14 @@ def test_rows_never_move_between_subtrees_whose_weights_stay(spark, weight):
 def test_slots_have_no_gaps_whatever_the_rows_and_the_partitioning(spark, output):
     texts = [*ODD_TEXTS, long_text(), *map(str, range(600)), "twice", "twice"]
     ids = [None, *range(413), *[7] * 202]
-    docs, tree = documents(spark, texts, ids, clashing=True).withColumn("shard", F.lit("old")), ShardTree.regular(1, 1, 2)
+    docs = documents(spark, texts, ids, clashing=True).withColumn("shard", F.lit("old"))
+    tree = ShardTree.regular(1, 1, 2)
     written = write_shards(docs, tree, output)
     assert_same_rows(written.drop("shard", "slot"), rows_of(docs.drop("shard")))
     places = rows_of(written.select("shard", "slot"))
-    assert sorted(places) == [(shard, slot) for shard, size in sorted(Counter(s for s, _ in places).items()) for slot in range(size)]
+    assert sorted(places) == [
+        (shard, slot) for shard, size in sorted(Counter(s for s, _ in places).items()) for slot in range(size)
+    ]
     assert written.where("doc_id = 7").select("shard").distinct().count() == 1
     assert written.where("doc_id = 7").select(F.input_file_name()).distinct().count() > 1
     assert sorted(path.name for path in Path(output).glob("shard=*")) == ["shard=0", "shard=1"]
