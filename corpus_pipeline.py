@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, their number, and whether they decode to it."""
+    """Replace each text by its SentencePiece ids, their number, and the outcome of their checks."""
     encoded = with_pieces(docs, tokenizer_path(PIECE_MODEL))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
