@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillmap.llm.arrays import bounds_of, listed, packed_rows, ranges, run_bounds, scrambled, unpacked
+from rillmap.llm.arrays import bounds_of, listed, owners_of, packed_rows, ranges, run_bounds, scrambled, unpacked
 from rillmap.llm.kmeans_tree import KMeansTree
-from rillmap.llm.tasks import Batches, map_batches
+from rillmap.llm.tasks import Batches, bounded_sample, map_batches
 from rillmap.sources.scratch import saved
 
 # The bounds of the tree's sample and of a cell, in vector components: 32 MB and 8 MB.
@@ -70,10 +70,9 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Fit the tree on a sample of at most `max_sample_values` components, and file all vectors."""
         spark, vectors = rows.sparkSession, saved(_usable(rows, id_column, vector_column))
-        commonest = vectors.agg(F.mode(F.size("vector"), deterministic=True), F.count("*")).first()
-        dimension, total = commonest[0] or 1, commonest[1]
+        dimension = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         vectors = vectors.where(F.size("vector") == dimension)
-        sample = _sample(vectors, total, max(max_sample_values // dimension, 1))
+        sample = bounded_sample(vectors, F.xxhash64("id", F.lit(seed)), max(max_sample_values // dimension, 1))
         tree = KMeansTree.fit(np.unique(_unit(_matrix(sample, dimension)), axis=0), branching, leaf_size, seed)
         shared_tree = spark.sparkContext.broadcast(tree)
         entries = saved(
@@ -92,7 +91,7 @@ class VectorIndex:
     ) -> Calibration:
         """Widen the search until sampled queries reach the target recall, with two standard errors to spare."""
         asked = self._asked(queries, id_column, vector_column)
-        sample, tree = _sample(asked, 0, CALIBRATION_QUERIES), self.tree.value
+        sample, tree = bounded_sample(asked, F.xxhash64("id"), CALIBRATION_QUERIES), self.tree.value
         ids, vectors = sample["id"].to_numpy(), _matrix(sample, self.dimension)
         scan = partial(_scan, queries.sparkSession.sparkContext.broadcast((ids, vectors)), self.dimension, k)
         truth = _best(map_batches(self.entries, scan, _FOUND), k).toArrow()
@@ -161,27 +160,36 @@ class _Candidates:
     def nearest(self, ids: np.ndarray, vectors: np.ndarray, k: int, visited: pa.ListArray | None = None) -> Batches:
         """The best `k` entries for each query, among its `visited` leaves or among all."""
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
-            found = []
-            for query, rough in enumerate(
-                _unit(vectors[start:][:_QUERIES_AT_ONCE]) @ self._vectors.T / self._norms, start
-            ):
-                rows = np.arange(len(self._ids)) if visited is None else self._rows_in(visited[query].values.to_numpy())
-                rows = rows[self._ids[rows] != ids[query]]
-                # A matrix product may differ in its last digits from row to row, so close calls are scored afresh.
-                if len(rows) > k:
-                    rows = rows[rough[rows] >= np.partition(rough[rows], -k)[-k] - 1e-9]
-                scores = (self._vectors[rows] * vectors[query]).sum(axis=1) / (
-                    self._norms[rows] * _norms(vectors[query])
-                )
-                best = np.lexsort((self._ids[rows], -scores))[:k]
-                found.append(
-                    (np.full(len(best), ids[query]), self._ids[rows[best]], self._leaves[rows[best]], scores[best])
-                )
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            units = _unit(vectors[part])
+            met = self._with_all(units) if visited is None else self._with_leaves(units, visited[part])
+            found = [self._best(*query, *cosines, k) for query, cosines in zip(zip(ids[part], vectors[part]), met)]
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "id", "leaf", "score"])
 
-    def _rows_in(self, leaves: np.ndarray) -> np.ndarray:
-        starts = np.searchsorted(self._leaves, leaves)
-        return ranges(starts, np.searchsorted(self._leaves, leaves, "right") - starts)
+    def _with_all(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, all rows and its cosines with them."""
+        return ((np.arange(len(self._ids)), cosines) for cosines in units @ self._vectors.T / self._norms)
+
+    def _with_leaves(self, units: np.ndarray, visited: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for just the rows of its leaves, with one matrix product per leaf for all that visit it."""
+        leaves, bounds = visited.flatten().to_numpy(), bounds_of(visited.value_lengths().to_numpy())
+        starts, ends = np.searchsorted(self._leaves, leaves), np.searchsorted(self._leaves, leaves, "right")
+        products, queries, by_leaf = np.empty((len(units), len(self._ids))), owners_of(bounds), np.argsort(leaves)
+        for visits in np.split(by_leaf, run_bounds(leaves[by_leaf])[1:-1]):
+            rows = slice(starts[visits[0]], ends[visits[0]])
+            products[queries[visits], rows] = units[queries[visits]] @ self._vectors[rows].T
+        for query, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
+            rows = ranges(starts[own], ends[own] - starts[own])
+            yield rows, products[query, rows] / self._norms[rows]
+
+    def _best(self, query: int, vector: np.ndarray, rows: np.ndarray, cosines: np.ndarray, k: int) -> tuple:
+        """A matrix product may differ in its last digits from row to row, so all close calls are scored afresh."""
+        if len(rows) > k + 1:
+            rows = rows[cosines >= np.partition(cosines, -k - 1)[-k - 1] - 1e-9]
+        rows = rows[self._ids[rows] != query]
+        scores = (self._vectors[rows] * vector).sum(axis=1) / (self._norms[rows] * _norms(vector))
+        best = np.lexsort((self._ids[rows], -scores))[:k]
+        return np.full(len(best), query), self._ids[rows[best]], self._leaves[rows[best]], scores[best]
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -195,13 +203,6 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _sample(vectors: DataFrame, total: int, size: int) -> pa.RecordBatch:
-    """Up to `size` rows by a hash of the id. A known `total` lets each task pass on only its share."""
-    draw = F.shiftrightunsigned(F.xxhash64("id"), 1) / float(2**63)
-    sample = vectors.where(draw * total <= 1.25 * size).orderBy(draw).limit(size).toArrow()
-    return pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
-
-
 def _best(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.llm.byte_cnn import ByteConvNet
-from rillmap.llm.tasks import map_values, utf8
+from rillmap.llm.tasks import bounded_sample, map_values, utf8
+from rillmap.sources.scratch import saved
 
 # The bounds of the training sample. It is fitted in one process; scoring covers every byte of every row.
 MAX_TRAINING_ROWS = 8_000
@@ -35,17 +37,14 @@ def train_classifier(
     texts = texts.withColumn("draw", F.xxhash64("id", "text", F.lit(seed)))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     labelled = texts.selectExpr("id", "draw", "length(text) AS bytes").join(known.where("label IN (0, 1)"), "id")
-    chosen, room = [], max_bytes
-    for row in labelled.distinct().orderBy("draw", "label").limit(max_rows).collect():
-        if row.bytes <= room:
-            chosen.append(row)
-            room -= row.bytes
+    drawn = bounded_sample(saved(labelled.distinct()), F.xxhash64("draw", "label"), max_rows)
+    drawn = drawn.filter(drawn["bytes"].to_numpy() <= max_bytes)
+    drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes)
 
-    draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array([row.draw for row in chosen], pa.int64())}))
+    draws = docs.sparkSession.createDataFrame(pa.table({"draw": drawn["draw"]}))
     sample = texts.join(F.broadcast(draws), "draw", "semi").groupBy("draw").agg(F.first("text").alias("text")).toArrow()
-    places = {draw: place for place, draw in enumerate(sample["draw"].to_pylist())}
-    examples = sample["text"].combine_chunks().take(np.array([places[row.draw] for row in chosen], int))
-    return ByteConvNet.fit(examples, np.array([row.label for row in chosen]), steps, seed)
+    examples = sample["text"].take(pc.index_in(drawn["draw"], sample["draw"])).combine_chunks()
+    return ByteConvNet.fit(examples, drawn["label"].to_numpy(), steps, seed)
 
 
 def with_quality(docs: DataFrame, net: ByteConvNet, text_column: str = "text") -> DataFrame:

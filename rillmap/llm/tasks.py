@@ -1,5 +1,6 @@
 """Running numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -62,6 +63,13 @@ def map_groups(
     return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), on_whole_groups, schema)
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int) -> pa.RecordBatch:
+    """The `size` rows with the least `draw`, a 64-bit hash, in that order. Each task passes on only about its share."""
+    share = (size + 8 * math.sqrt(size) + 32) / max(rows.count(), 1)
+    sample = rows.where(draw / float(2**64) + 0.5 <= share).orderBy(draw).limit(size).toArrow()
+    return pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
+
+
 def by_bytes(batches: Iterable[pa.RecordBatch], budget: int = BATCH_BYTES) -> Batches:
     """Cut batches so that each holds about `budget` bytes in its column `text`, or one longer text."""
     for batch in batches:
