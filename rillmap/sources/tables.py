@@ -94,8 +94,8 @@ class CatalogSchema:
 class KeyedTable:
     """A Parquet table that is changed by key, rewriting only the partitions that hold those keys.
 
-    `partition` is a non-null column of `schema` whose value never changes for a key: a day or a hash bucket.
-    Every change can be repeated without effect, which makes the table a safe sink for replayed micro-batches.
+    It stays plain Parquet, for tools that know nothing of versioned folders. `partition` is a non-null column of
+    `schema` whose value never changes for a key, such as a hash bucket. Every change can be repeated without effect.
 
     Spark swaps a partition by deleting it and then moving the new one in. So that nothing is lost if the application
     dies in between, the new partitions are first written to `<path>.pending`, where they count until they are in place.
@@ -112,30 +112,17 @@ class KeyedTable:
         if pending is None:
             return stored
         untouched = stored.where(~F.col(self.partition).isin(self._partitions(pending)))
-        return untouched.unionByName(pending.where("stays").drop("stays"))
+        return untouched.unionByName(pending)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of `rows`."""
-        return self.read(rows.sparkSession).where(F.col(self.partition).isin(self._partitions(rows)))
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with `rows`."""
-        replace_files(rows.hint("rebalance", self.partition), self.path, partitionBy=self.partition)
-
-    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Let `rows` replace the stored rows with equal keys, and drop those with the keys of `outdated`."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Let `rows` replace the stored rows with equal keys."""
         spark = rows.sparkSession
         if not path_exists(spark, self.path):
             self._write_partitions(rows)
             return
-        changes = rows.withColumn("stays", F.lit(True))
-        if outdated is not None:
-            removals = outdated.selectExpr(*self.keys, self.partition, "false AS stays")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = checkpointed(changes)
+        rows = checkpointed(rows)
         self._apply_pending(spark)
-        kept = self._without(changes).withColumn("stays", F.lit(True))
-        replace_files(kept.unionByName(changes), self._pending_path)
+        replace_files(self._neighbors_of(rows).unionByName(rows), self._pending_path)
         _set_flag(spark, self._pending_flag, raised=True)
         self._apply_pending(spark)
 
@@ -152,22 +139,19 @@ class KeyedTable:
 
     def _apply_pending(self, spark: SparkSession) -> None:
         pending = self._pending(spark)
-        if pending is None:
-            return
-        remaining = pending.where("stays").drop("stays")
-        self._write_partitions(remaining)
-        # A dynamic overwrite passes over the partitions that are left without rows.
-        for emptied in self._partitions(pending) - self._partitions(remaining):
-            replace_files(remaining.drop(self.partition).limit(0), f"{self.path}/{self.partition}={emptied}")
-        _set_flag(spark, self._pending_flag, raised=False)
+        if pending is not None:
+            self._write_partitions(pending)
+            _set_flag(spark, self._pending_flag, raised=False)
 
     def _partitions(self, rows: DataFrame) -> set:
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def _without(self, changed: DataFrame) -> DataFrame:
+    def _neighbors_of(self, changed: DataFrame) -> DataFrame:
+        """The stored rows that share a partition, but no key, with the changed ones."""
+        stored = self.read(changed.sparkSession).where(F.col(self.partition).isin(self._partitions(changed)))
         same_key = reduce(and_, (F.equal_null(f"stored.{key}", f"changed.{key}") for key in self.keys))
         changed_keys = changed.select(*dict.fromkeys([self.partition, *self.keys])).distinct().alias("changed")
-        return self.read_partitions_of(changed).alias("stored").join(changed_keys, same_key, "anti")
+        return stored.alias("stored").join(changed_keys, same_key, "anti")
 
     def _write_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.

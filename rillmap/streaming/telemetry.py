@@ -3,33 +3,26 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillmap.operators.telemetry import COUNTERS, RESOURCE_KEY, hourly_throughput
-from rillmap.sources.tables import KeyedTable
-from rillmap.streaming.sinks import accumulate, start_batches
+from rillmap.sources.versions import Table, Version
+from rillmap.streaming.sinks import start_versions
 
-_SCHEMA = """cluster_id STRING, resource_type STRING, resource_key STRING, window_start TIMESTAMP,
-    received_bytes DOUBLE, sent_bytes DOUBLE, received_records DOUBLE, sent_records DOUBLE, active BOOLEAN,
-    batch_id BIGINT, hour BIGINT"""
+_HOURS = Table(
+    "hours",
+    """cluster_id STRING, resource_type STRING, resource_key STRING, window_start TIMESTAMP,
+    received_bytes DOUBLE, sent_bytes DOUBLE, received_records DOUBLE, sent_records DOUBLE, active BOOLEAN""",
+    keys=[*RESOURCE_KEY, "window_start"],
+    totals=[*(f"sum({counter}) AS {counter}" for counter in COUNTERS), "bool_or(active) AS active"],
+)
 
 
 def start_throughput(points: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
-    """Keep one row per resource and hour up to date. A batch rewrites only the hours that it has points for."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        totals = hourly_throughput(batch).withColumn("hour", F.expr("unix_seconds(window_start) div 3600"))
-        sums = [F.sum(counter).alias(counter) for counter in COUNTERS]
-        accumulate(_table(folder), totals, batch_id, *sums, F.bool_or("active").alias("active"))
-
-    return start_batches(points, process, folder, every)
+    """Keep one row per resource and hour up to date. A batch writes only the totals of its own points."""
+    return start_versions(points, lambda version, batch: version.add(_HOURS, hourly_throughput(batch)), folder, every)
 
 
 def read_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of `start_throughput`."""
-    return _table(folder).read(spark).drop("batch_id", "hour")
-
-
-def _table(folder: str) -> KeyedTable:
-    return KeyedTable(f"{folder}/hours", _SCHEMA, [*RESOURCE_KEY, "window_start", "hour"], "hour")
+    return Version(spark, folder).read(_HOURS)

@@ -27,13 +27,14 @@ def rows(spark):
 @pytest.fixture
 def table(rows, output):
     created = KeyedTable(output, SCHEMA, ["key"], "part")
-    created.create(rows("('a', 1, 0), (NULL, 1, 0), ('b', 1, 1), ('c', 1, 2)"))
+    created.upsert(rows("('a', 1, 0), (NULL, 1, 0), ('b', 1, 1), ('c', 1, 2)"))
     return created
 
 
-def test_an_upsert_matches_null_keys_and_can_empty_a_partition(spark, rows, table):
-    table.upsert(rows("(NULL, 2, 0), ('d', 2, 3)"), outdated=rows("('b', 0, 1)"))
-    assert_same_rows(spark.read.parquet(table.path), [("a", 1, 0), (None, 2, 0), ("c", 1, 2), ("d", 2, 3)])
+def test_an_upsert_matches_null_keys_and_adds_partitions(spark, rows, table):
+    table.upsert(rows("(NULL, 2, 0), ('d', 2, 3)"))
+    expected = [("a", 1, 0), (None, 2, 0), ("b", 1, 1), ("c", 1, 2), ("d", 2, 3)]
+    assert_same_rows(spark.read.parquet(table.path), expected)
 
 
 def test_nothing_is_lost_if_the_application_dies_while_swapping_a_partition(spark, rows, table, monkeypatch):
