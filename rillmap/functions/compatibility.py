@@ -61,7 +61,7 @@ def breaks(old_type: str, old_text: str, new_type: str, new_text: str) -> list[t
 
 
 def _base_types(declared: object) -> dict[str, dict]:
-    """The base types of a type or union, each with its definition. There are none where no type is stated."""
+    """The base types of a type or union, each with its definition. There are none where none is stated or implied."""
     bases, pending = {}, [(declared, {})]
     while pending:
         value, definition = pending.pop()
@@ -70,7 +70,8 @@ def _base_types(declared: object) -> dict[str, dict]:
         elif isinstance(value, list):
             pending += [(member, definition) for member in reversed(value)]
         elif isinstance(value, dict):
-            pending.append((value.get("type"), value))
+            implied = "object" if "properties" in value else "record" if "fields" in value else None
+            pending.append((value.get("type", implied), value))
     return bases
 
 

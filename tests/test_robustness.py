@@ -2,15 +2,17 @@
 
 import json
 import random
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
+from rillmap.functions.compatibility import breaks
 from rillmap.queries import all_queries
 from rillmap.sources.scratch import shared_folder
 from tests.brute_force.estate import parse
 from tests.comparison import assert_same_rows
-from tests.landing import file_edge, file_node, graph_file, land, message, run_event
+from tests.landing import avro, file_edge, file_node, graph_file, land, message, run_event
 from tests.odd_estate import ODD_TABLES
 
 WRONG_VALUES = ["7", "1e400", "true", '""', '"{"', '["x", null]', '{"a": 1, "a": {"b": 2, "b": 3}}', "[[]]", "null"]
@@ -38,12 +40,17 @@ def corrupted(value, chance):
     return corrupted_json(parse(value), chance) if isinstance(parse(value), dict) else value
 
 
+def own_names(row):
+    """The columns in which a copy must differ, or only the last copy would be read."""
+    return {"item_name"} if "subject" in row else {"node_id", "src_id", "dst_id"} & set(row)
+
+
 @pytest.fixture(scope="module")
 def corrupted_folder(spark, tmp_path_factory):
     chance, tables = random.Random(11), dict(ODD_TABLES)
     for name in sorted(set(tables) - {"clusters"}):
         tables[name] = [
-            corrupted(row, chance) | {key: f"{copy}{row[key]}" for key in {"node_id", "src_id", "dst_id"} & set(row)}
+            corrupted(row, chance) | {key: f"{copy}{row[key]}" for key in own_names(row)}
             for copy in range(25)
             for row in tables[name]
         ]
@@ -55,6 +62,15 @@ def test_query_survives_corrupted_json(spark, corrupted_folder, name):
     assert all_queries()[name](spark, corrupted_folder).toArrow().num_rows
 
 
+def test_no_pair_of_corrupted_schemas_fails_the_comparison():
+    line = {"type": "array", "items": ["null", avro(kind={"type": "enum", "symbols": ["A", "\ud800"]})]}
+    schemas = [avro(id="long", lines=line), {"type": ["object"], "properties": {"a": line}, "required": ["a"]}]
+    chance = random.Random(3)
+    texts = [corrupted_json(chance.choice(schemas), chance) for _ in range(3000)]
+    found = [breaks("AVRO", old, "AVRO", new) for old, new in pairwise(texts)]
+    assert "".join(path + reason for pair in found for path, reason in pair).encode()
+
+
 def test_uploads_with_a_crafted_tail_are_rejected(spark, tmp_path):
     tails = ['],"x":[1', '],"closed":true} trailing junk']
     event = run_event("jobs j")["payload"]
