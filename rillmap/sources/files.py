@@ -11,6 +11,12 @@ def _located(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that other libraries find the same place as Spark does."""
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
     file_system, hadoop_path = _located(spark, path)
