@@ -3,7 +3,8 @@
 Archives are opened with Arrow's file systems: a shared mount, S3, GCS, Azure or HDFS.
 """
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 from urllib.parse import quote
 
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rillmap.functions.identifiers import uuid5
+from rillmap.functions.times import in_utc
+from rillmap.llm.arrays import balanced_slices, byte_lengths
 from rillmap.llm.tasks import Batches, map_batches
-from rillmap.llm.warc_format import Archive, DamagedArchive, gzip_member
-from rillmap.operators.relational import aggregate
-from rillmap.sources.files import path_exists, write_bytes
+from rillmap.llm.warc_format import Archive, DamagedArchive, Record, gzip_member
+from rillmap.operators.relational import aggregate, union_all
+from rillmap.sources.files import path_exists, qualified, write_bytes
 from rillmap.sources.scratch import saved
 
 MIN_REVISIT_BYTES = 100
@@ -59,6 +62,7 @@ def write_warc(
     identical records.
     """
     spark = pages.sparkSession
+    folder = qualified(spark, folder)
     if path_exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     captures = pages.select(
@@ -81,7 +85,7 @@ def write_warc(
         F.length("payload").alias("payload_bytes"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
-    date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = in_utc(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = map_batches(records, partial(_write_partition, folder, date, compression_level), "records BIGINT")
     total = written.agg(F.sum("records")).first()[0] or 0
     write_bytes(spark, f"{folder}/_SUCCESS", b"")
@@ -122,9 +126,7 @@ def captured_pages(records: DataFrame) -> DataFrame:
     facts = F.struct("payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     referred = aggregate(responses, ["response_id"], facts=F.min(facts)).select("response_id", "facts.*")
     revisits = captures.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    return responses.unionByName(
-        revisits.join(referred, "response_id", "left"), allowMissingColumns=True
-    ).drop("response_id")
+    return union_all([responses, revisits.join(referred, "response_id", "left")]).drop("response_id")
 
 
 def _record_id(page_id: str, url: str) -> Column:
@@ -132,19 +134,17 @@ def _record_id(page_id: str, url: str) -> Column:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
-    scheme, colon, rest = uri.partition(":")
-    if not colon or scheme == "file":
-        return LocalFileSystem(), "/" + rest.lstrip("/") if colon else uri
+    """Arrow's file system for a qualified path as Hadoop spells it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def _write_partition(folder: str, date: str, level: int, batches: Batches) -> Batches:
     """Write under a hidden name and then rename, so that a retried task replaces its file and none is seen in part."""
-    rows = (
-        row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist()
-    )
-    members = (_page_record(row, date, level) for row in rows)
+    parts = (batch[part] for batch in batches for part in balanced_slices(byte_lengths(batch["payload"]), _BATCH_BYTES))
+    members = (_page_record(row, date, level) for part in parts for row in part.to_pylist())
     if not (first := next(members, None)):
         return
     (file_system, path), task = _locate(folder), TaskContext.get()
@@ -178,24 +178,25 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
 
 
 def _read_splits(split_bytes: int, skips_damage: bool, batches: Batches) -> Batches:
-    for split in (split for batch in batches for split in batch.to_pylist()):
-        (file_system, path), rows, held = _locate(split["path"]), [], 0
-        with file_system.open_input_file(path) as file:
-            try:
-                for record in Archive(file).records_starting_in(
-                    split["start"], split["start"] + split_bytes, skips_damage
-                ):
-                    rows.append(
-                        (split["path"], record.start, record.end - record.start, record.headers, *record.http_parts())
-                    )
-                    held += len(record.block)
-                    if held >= _BATCH_BYTES:
-                        yield _record_batch(rows)
-                        rows, held = [], 0
-            except DamagedArchive as damage:
-                raise DamagedArchive(f"{split['path']}: {damage}") from None
-        if rows:
+    for uri, start in (split.values() for batch in batches for split in batch.to_pylist()):
+        file_system, path = _locate(uri)
+        try:
+            with file_system.open_input_file(path) as file:
+                yield from _batched(uri, Archive(file).records_starting_in(start, start + split_bytes, skips_damage))
+        except DamagedArchive as damage:
+            raise DamagedArchive(f"{uri}: {damage}") from None
+
+
+def _batched(uri: str, records: Iterable[Record]) -> Batches:
+    rows, held = [], 0
+    for record in records:
+        rows.append((uri, record.start, record.end - record.start, record.headers, *record.http_parts()))
+        held += len(record.block) + record.end - record.start
+        if held >= _BATCH_BYTES:
             yield _record_batch(rows)
+            rows, held = [], 0
+    if rows:
+        yield _record_batch(rows)
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
