@@ -1,12 +1,14 @@
 """Groups of near-duplicate documents, by banded HyperMinHash sketches and verification on the full shingle sets.
 
-No bucket is capped and no pairs are listed. The work on a group of copies stays in proportion to its size:
+No bucket is capped, and no pair ever leaves a task:
 
 1. Documents with equal sets are folded into one.
-2. Each document that shares a bucket follows a *leader*, the most central document of its buckets. A leader's
-   followers are cut into bounded *blocks*, and each block is compared within itself and with the leader.
-3. That settles most buckets. In the others, the members outside the largest connected class are screened against all
-   members, tile by tile, on their sketches alone. Only those that pass meet again with their full sets.
+2. Each bucket names its most central member. The buckets that name the same one, which in a group of copies are nearly
+   all, are merged into a *circle*, so that their members are not compared once per band.
+3. A document follows the center of its main circle, its *leader*. A leader's followers are cut into bounded *blocks*,
+   and each block is compared within itself and with the leader. For close copies this is linear, and settles all.
+4. In the circles that remain open, the members outside the largest connected class are screened against all members,
+   tile by tile, on their sketches alone. Only those that pass meet again with their full sets.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,19 +46,19 @@ def duplicate_groups(
     distinct = saved(aggregate(linkable, ["digest", "size"], doc=F.min("doc"), buckets=F.first("buckets")))
     copies = linkable.join(distinct.selectExpr("digest", "doc AS original"), "digest").select("doc", "original")
 
-    members = _bucket_members(distinct)
+    circles = _circles(distinct)
     suspects = saved(
         map_batches(
-            texts.join(_blocks(members, block_documents), "doc").distinct(),
+            texts.join(_blocks(circles, block_documents), "doc").distinct(),
             similarity.spelled_out,
             "doc BIGINT, leader BIGINT, block BIGINT, size BIGINT, registers BINARY, shingles BINARY",
         ).where("size > 0")
     )
     within = saved(map_groups(_leader_tiles(suspects), "tile", similarity.verified, _VERIFIED, "follows", "root"))
     classes = within.where("tile = block").selectExpr("root AS doc", "block", "joined AS root")
-    open_tiles = _bucket_tiles(members, classes, block_documents).join(suspects.select("doc", "size", "registers"), "doc")
-    meetings = map_groups(open_tiles, "tile", similarity.screened, "doc BIGINT, other_block BIGINT")
-    across = map_groups(_meeting_tiles(meetings, classes, suspects), "tile", similarity.verified, _VERIFIED, "root")
+    sketched = _circle_tiles(circles, classes, block_documents).join(suspects.select("doc", "size", "registers"), "doc")
+    likely = map_groups(sketched, "tile", similarity.screened, "tile BIGINT, doc BIGINT, side BIGINT, root BIGINT")
+    across = map_groups(likely.join(suspects, "doc"), "tile", similarity.verified, _VERIFIED, "root")
 
     links = within.union(across).select("root", "joined").union(copies).where("root != joined")
     return sets.join(connected_components(links), F.expr("doc = node"), "left").select(
@@ -75,23 +77,23 @@ def drop_near_duplicates(
     return docs.join(dropped, docs[id_column] == dropped[id_column], "anti").dropDuplicates([id_column, text_column])
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """`(bucket, doc, size, crowd)` for the buckets whose `crowd` is more than one document."""
+def _circles(sets: DataFrame) -> DataFrame:
+    """`(center, doc, load, votes)` for the documents that share a bucket. A center has the most company."""
     entries = sets.select("doc", "size", F.explode("buckets").alias("bucket"))
     crowds = saved(entries.groupBy("bucket").agg(F.expr("count(*) AS crowd")).where("crowd > 1"))
-    return saved(entries.join(crowds, "bucket"))
+    members = entries.join(crowds, "bucket").groupBy("doc").agg(
+        F.expr(f"ceil(max(size) / {_SHINGLES_PER_DOCUMENT}) AS load"),
+        F.expr("sum(crowd) AS company"),
+        F.expr("collect_list(struct(bucket, crowd)) AS buckets"),
+    )
+    members = saved(members).select("doc", "load", "company", F.inline("buckets"))
+    centers = aggregate(members, ["bucket"], center=F.expr("max_by(doc, struct(company, doc))"))
+    return saved(members.join(centers, "bucket").groupBy("center", "doc", "load").agg(F.expr("sum(crowd) AS votes")))
 
 
-def _blocks(members: DataFrame, block_documents: int) -> DataFrame:
-    """`(doc, leader, block)`. Each bucket names its member with the most company, and a document takes the majority."""
-    standings = members.groupBy("doc").agg(F.expr("sum(crowd) AS company"), F.expr("collect_list(bucket) AS buckets"))
-    entries = standings.select("doc", "company", F.explode("buckets").alias("bucket"))
-    nominees = aggregate(entries, ["bucket"], nominee=F.expr("max_by(doc, struct(company, doc))"))
-    followers = members.join(nominees, "bucket").groupBy("doc").agg(
-        F.mode("nominee", deterministic=True).alias("leader"),
-        F.expr(f"greatest(max(size) / {_SHINGLES_PER_DOCUMENT}, 1) AS load"),
-    )
-    followers = saved(followers)
+def _blocks(circles: DataFrame, block_documents: int) -> DataFrame:
+    """`(doc, leader, block)`."""
+    followers = circles.groupBy("doc", "load").agg(F.expr("max_by(center, struct(votes, center)) AS leader"))
     ways = aggregate(followers, ["leader"], ways=F.ceil(F.sum("load") / block_documents))
     return followers.join(ways, "leader").select("doc", "leader", F.xxhash64("leader", _one_of("ways")).alias("block"))
 
@@ -108,33 +110,26 @@ def _leader_tiles(suspects: DataFrame) -> DataFrame:
     return residents.unionByName(guests).selectExpr("*", "doc AS side", "doc AS root")
 
 
-def _bucket_tiles(members: DataFrame, classes: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles that cover the unsettled pairs of every bucket.
+def _circle_tiles(circles: DataFrame, classes: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles that cover the unsettled pairs of every circle.
 
-    A bucket is cut into sides: first the `minor` ones, then the `major` ones, which hold its largest class. Every
+    A circle is cut into sides: first the `minor` ones, then the `major` ones, which hold its largest class. Every
     minor side meets every side, and major sides need not meet each other.
     """
-    seats = members.select("bucket", "doc").join(classes, "doc")
-    per_class = seats.groupBy("bucket", "root").agg(
-        F.expr("count(*) AS docs"), F.expr("min(block) AS low"), F.expr("max(block) AS high")
+    seats = circles.join(classes, "doc")
+    per_class = seats.groupBy("center", "root").agg(
+        F.expr("sum(load) AS load"), F.expr("min(block) AS low"), F.expr("max(block) AS high")
     )
     unsettled = aggregate(
         per_class,
-        ["bucket"],
+        ["center"],
         is_open=F.expr("count(*) > 1 AND min(low) < max(high)"),
-        largest=F.expr("max_by(root, struct(docs, root))"),
-        major=F.ceil(F.max("docs") / block_documents),
-        minor=F.ceil((F.sum("docs") - F.max("docs")) / block_documents),
+        largest=F.expr("max_by(root, struct(load, root))"),
+        major=F.ceil(F.max("load") / block_documents),
+        minor=F.ceil((F.sum("load") - F.max("load")) / block_documents),
     ).where("is_open")
     side = F.when(F.expr("root = largest"), F.col("minor") + _one_of("major")).otherwise(_one_of("minor"))
     opposite = F.explode(F.expr("sequence(0, IF(root = largest, minor, minor + major) - 1)"))
-    seated = seats.join(unsettled, "bucket").select("*", side.alias("side"), opposite.alias("opposite"))
-    tile = "xxhash64(bucket, least(side, opposite), greatest(side, opposite)) AS tile"
-    return seated.selectExpr("doc", "block", "root", tile, "IF(side = opposite, doc, side) AS side")
-
-
-def _meeting_tiles(meetings: DataFrame, classes: DataFrame, suspects: DataFrame) -> DataFrame:
-    """One tile for each pair of blocks, holding just the documents that may have a link across."""
-    wanted = meetings.repartition("doc").distinct().join(classes.drop("block"), "doc").join(suspects, "doc")
-    tile = "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile"
-    return wanted.selectExpr(tile, "block", "block AS side", "root", "size", "registers", "shingles")
+    seated = seats.join(unsettled, "center").select("*", side.alias("side"), opposite.alias("opposite"))
+    tile = "xxhash64(center, least(side, opposite), greatest(side, opposite)) AS tile"
+    return seated.selectExpr(tile, "doc", "IF(side = opposite, doc, side) AS side", "root")

@@ -64,14 +64,11 @@ class Similarity:
             )
 
     def screened(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
-        """`(doc, other_block)`: the blocks in which, by the sketches, a document may have a link yet to be found."""
-        docs, blocks = tiles["doc"].to_numpy(), tiles["block"].to_numpy()
-        names, numbers = np.unique(blocks, return_inverse=True)
-        wanted = [np.empty(0, np.int64)]
-        for left, right in self._likely_pairs(tiles, "side", "root", "block"):
-            wanted.append(np.union1d(left * len(names) + numbers[right], right * len(names) + numbers[left]))
-        rows, others = np.divmod(np.unique(np.concatenate(wanted)), len(names))
-        return pa.record_batch({"doc": docs[rows], "other_block": names[others]})
+        """The rows that, by the sketches, may have a link within their tile that is yet to be found."""
+        passes = np.zeros(len(tiles), bool)
+        for left, right in self._likely_pairs(tiles):
+            passes[left] = passes[right] = True
+        return tiles.select(["tile", "doc", "side", "root"]).filter(passes)
 
     def verified(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """Confirm links on the full sets. `joined` is the root of the tile's first row that a row is connected with."""
@@ -85,7 +82,7 @@ class Similarity:
                 parents[row] = row = parents[parents[row]]
             return row
 
-        for left, right in self._likely_pairs(tiles, "side", "root"):
+        for left, right in self._likely_pairs(tiles):
             for one, other in zip(left.tolist(), right.tolist()):
                 first, second = sorted((top(one), top(other)))
                 if first != second and self._links(sets[one], sets[other]):
@@ -99,15 +96,16 @@ class Similarity:
         shared = np.count_nonzero(both[1:] == both[:-1])
         return 100 * shared >= self.percent * (len(both) - shared)
 
-    def _likely_pairs(self, tiles: pa.RecordBatch, *differing: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of a tile's rows that differ in these columns, and that neither size nor estimate rules out."""
+    def _likely_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a tile's rows that need comparing, and that neither size nor estimate rules out."""
         registers = unpacked(tiles["registers"], np.uint16)[0].reshape(len(tiles), -1)
-        sizes, labels = tiles["size"].to_numpy(), [tiles[name].to_numpy() for name in differing]
+        sizes, labels = tiles["size"].to_numpy(), [tiles[name].to_numpy() for name in ("side", "root")]
         bounds, rows = run_bounds(tiles["tile"].to_numpy()), np.arange(len(tiles))
         later = bounds[1:][owners_of(bounds)] - rows - 1
         for part in balanced_slices(later, _PAIRS_AT_ONCE):
             left, right = np.repeat(rows[part], later[part]), ranges(rows[part] + 1, later[part])
-            is_open = 100 * np.minimum(sizes[left], sizes[right]) >= self.percent * np.maximum(sizes[left], sizes[right])
+            smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+            is_open = 100 * smaller >= self.percent * larger
             for label in labels:
                 is_open &= label[left] != label[right]
             left, right = left[is_open], right[is_open]
