@@ -4,10 +4,10 @@ Each document becomes a sequence of line ids. A line that occurs once can be par
 there, and only the stretches of repeated lines are sorted. An interval of the suffix array whose members share a long
 enough prefix is a repeated run: its earliest member is the original, and the others are deleted.
 
-Lines end at a line feed and compare by a 128-bit hash, without trailing white space. Blank lines belong to the line above
-them, so they neither break a run nor make one. A copy is later if its document has a greater id, or if it starts further
-down in the same document. A null id comes first. Rows equal in id and text are one document, not copies of each other;
-rows that share only an id are ordered by a hash of their texts.
+Lines end at a line feed and compare by a 128-bit hash, without trailing white space. Blank lines belong to the line
+above them, so they neither break a run nor make one. A copy is later if its document has a greater id, or if it starts
+further down in the same document. A null id comes first. Rows equal in id and text are one document, not copies of each
+other; rows that share only an id are ordered by a hash of their texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,13 +40,10 @@ def later_copies(
         raise ValueError("a run needs at least one line")
     stretches = _repeated_stretches(docs, id_column, text_column)
     array = SuffixArray.build(stretches, through_depth=min_lines)
-    members = array.members(min_lines)
-    if long_line_bytes is not None and min_lines > 1:
-        long_lines = stretches.where(F.col("bytes") >= long_line_bytes)
-        members = members.unionByName(array.members(1).join(long_lines, "position", "semi"))
-    members = saved(members)
-    runs = members.select("depth", "interval", "position").join(array.lcp_intervals(members), ["depth", "interval"])
-    later = runs.where("position > earliest").join(stretches, "position")
+    is_long = F.coalesce(F.col("bytes") >= F.lit(long_line_bytes), F.lit(False))
+    members = array.members(1, min_lines).join(stretches.drop("length", "symbol"), "position")
+    members = saved(members.where((F.col("depth") == min_lines) | is_long))
+    later = members.join(array.lcp_intervals(members), ["depth", "interval"]).where("position > earliest")
     return later.selectExpr(*_DOCUMENT, "line AS start", "line + lcp AS end", "copies")
 
 

@@ -1,8 +1,8 @@
 """A distributed suffix array of many sequences, by prefix doubling (Manber and Myers, 1993), in DataFrame functions.
 
 A suffix is a row. The suffixes of one sequence have consecutive `position`s, and `length` counts the symbols up to the
-sequence's end. Every step is a sort of distinct keys, an aggregate or a join that Spark can split, so a symbol that makes
-up most of the input never lands in one task.
+sequence's end. Every step is a sort of distinct keys, an aggregate or a join that Spark can split, so a symbol that
+makes up most of the input never lands in one task.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillmap.operators.relational import aggregate, union_all
-from rillmap.sources.scratch import saved_step
+from rillmap.sources.scratch import saved, saved_step
 
 
 @dataclass(frozen=True)
@@ -45,21 +45,21 @@ class SuffixArray:
             level, measured = saved_step(paired, open=F.count_if("is_open"))
             settled.append(level.where("NOT is_open").select("position", "length", "ranks"))
             if not measured["open"]:
-                return cls(union_all(settled), depths)
+                return cls(saved(union_all(settled)), depths)
             unsettled = level.where("is_open").withColumn("leading", F.element_at("ranks", -1))
             ranked = _ranked(unsettled, ["leading", "following"])
             depths.append(depth + step)
 
-    def members(self, depth: int) -> DataFrame:
-        """The suffixes with `depth` and `interval`, which is equal for those that agree in their first `depth` symbols.
+    def members(self, *depths: int) -> DataFrame:
+        """The suffixes, once for each `depth`, with an `interval` that is equal for those that agree so far.
 
         A suffix that is too short, or that is known to agree with no other, may be left out.
         """
-        if depth not in self.depths and depth < self.depths[-1]:
-            raise ValueError(f"the array was not built through depth {depth}")
-        level = self.depths.index(depth) if depth in self.depths else len(self.depths)
-        members = self.suffixes.select("*", F.lit(depth).alias("depth"), F.get("ranks", level).alias("interval"))
-        return members.where(F.col("interval").isNotNull() & (F.col("length") >= depth))
+        if skipped := [depth for depth in depths if depth not in self.depths and depth < self.depths[-1]]:
+            raise ValueError(f"the array was not built through the depths {skipped}")
+        members = self.suffixes.withColumn("depth", F.explode(F.lit(sorted(set(depths)))))
+        level = F.array_position(F.lit(self.depths), F.col("depth")).cast("int") - 1
+        return members.withColumn("interval", F.get("ranks", level)).where("`interval` IS NOT NULL AND length >= depth")
 
     def lcp_intervals(self, members: DataFrame) -> DataFrame:
         """`(depth, interval, copies, earliest, lcp)` for the intervals with several `members`.
