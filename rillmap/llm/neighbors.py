@@ -287,9 +287,7 @@ def _route(
 def _search_cells(dimension: int, k: int, batches: Batches) -> Batches:
     """Each cell's entries come first and are held. Its queries, however many, stream past them."""
     held_cell = candidates = None
-    for (cell, is_query), runs in groupby(
-        _runs(batches), lambda run: (run["cell"][0].as_py(), run["is_query"][0].as_py())
-    ):
+    for (cell, is_query), runs in groupby(_runs(batches), _kind_of):
         if not is_query:
             entries = pa.concat_batches(list(runs))
             leaves = entries["leaves"].flatten().to_numpy()
@@ -301,6 +299,10 @@ def _search_cells(dimension: int, k: int, batches: Batches) -> Batches:
                 yield from candidates.nearest(run["id"].to_numpy(), _stored_matrix(run, dimension), k, run["leaves"])
 
 
+def _kind_of(run: pa.RecordBatch) -> tuple[int, int]:
+    return run["cell"][0].as_py(), run["is_query"][0].as_py()
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bounds = run_bounds(batch["cell"].to_numpy(), batch["is_query"].to_numpy())
