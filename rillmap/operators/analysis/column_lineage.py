@@ -23,6 +23,8 @@ from rillmap.session import concurrently
 from rillmap.sources.scratch import saved, saved_step
 
 _SELECT = ["job_id", "select"]
+_IS_FLINK = "kind = 'flink_statement'"
+_IS_KSQL = "kind = 'ksql_query'"
 _WINDOW_COLUMNS = "array('window_start', 'window_end', 'window_time')"
 
 # What speaks against a column as the meaning of a name, the weightiest first.
@@ -77,22 +79,15 @@ def column_lineage(crawl: DataFrame) -> DataFrame:
 
 
 def _statements(crawl: DataFrame) -> DataFrame:
-    listings = union_all([sql_jobs.flink_jobs(crawl), sql_jobs.ksql_jobs(crawl)])
-    listings = listings.select(
-        "job_id", "seq", "kind", "environment_id", "cluster_id", "sql_job.sql_text", "sql_job.sink_topics"
+    listings = union_all([sql_jobs.flink_jobs(crawl), sql_jobs.ksql_jobs(crawl)]).selectExpr(
+        "job_id", "seq", "kind", "environment_id", "cluster_id", "sql_job.sql_text AS sql", "sql_job.sink_topics"
     )
-    return latest(listings, ["job_id"], "seq").withColumn(
-        "sql", select_lists.without_comments("sql_text")
-    ).drop("sql_text")
+    return latest(listings, ["job_id"], "seq").withColumn("sql", select_lists.without_comments("sql"))
 
 
 def _targets(jobs: DataFrame, crawl: DataFrame) -> DataFrame:
-    sinks = jobs.where("kind = 'flink_statement'").withColumn(
-        "table_name", F.explode_outer(sql_text.written_tables("sql"))
-    )
-    queries = jobs.where("kind = 'ksql_query'").withColumn(
-        "topic_name", F.explode_outer(F.array_compact("sink_topics"))
-    )
+    sinks = jobs.where(_IS_FLINK).withColumn("table_name", F.explode_outer(sql_text.written_tables("sql")))
+    queries = jobs.where(_IS_KSQL).withColumn("topic_name", F.explode_outer(F.array_compact("sink_topics")))
     return union_all([sql_jobs.with_flink_topic(sinks, crawl), queries]).select(
         "job_id",
         platform_id("kafka_topic", "topic_name").alias("target_id"),
@@ -110,13 +105,13 @@ def _with_topics(inputs: DataFrame, jobs: DataFrame, crawl: DataFrame) -> DataFr
     """Add the relation that each input `reads`, and for a table its topic `source_id` and its `field_names`."""
     inputs = saved(inputs.join(jobs.select("job_id", "kind", "environment_id", "cluster_id"), "job_id"))
     tables = inputs.where("subquery IS NULL AND written_name IS NOT NULL")
-    of_flink = tables.where("kind = 'flink_statement'").withColumn("table_name", sql_text.unqualified("written_name"))
-    of_ksql = tables.where("kind = 'ksql_query'").withColumn("table_name", sql_text.unquoted("written_name"))
+    of_flink = tables.where(_IS_FLINK).withColumn("table_name", sql_text.unqualified("written_name"))
+    of_ksql = tables.where(_IS_KSQL).withColumn("table_name", sql_text.unquoted("written_name"))
     topics = union_all([sql_jobs.with_flink_topic(of_flink, crawl), sql_jobs.with_ksql_topic(of_ksql, crawl)])
     schemas = current_schemas(crawl).where("role = 'value' AND size(fields) > 0")
-    described = topics.withColumn("source_id", platform_id("kafka_topic", "topic_name")).join(
-        schemas.selectExpr("topic_id AS source_id", "fields.name AS field_names"), "source_id", "left"
-    )
+    schemas = schemas.selectExpr("topic_id AS source_id", "fields.name AS field_names")
+    named = topics.where("table_name != ''").withColumn("source_id", platform_id("kafka_topic", "topic_name"))
+    described = named.join(schemas, "source_id", "left")
     return union_all([described, inputs.where("subquery IS NOT NULL")]).selectExpr(
         *_SELECT, "input", "alias", "time_column", "coalesce(subquery, input) AS reads", "source_id", "field_names"
     )

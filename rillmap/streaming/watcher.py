@@ -209,7 +209,7 @@ class RunningWatcher:
         return self._last_refresh
 
     def stop(self) -> None:
-        """Stop both streams. A refresh that is cut short leaves no trace, and is made up for after the next start."""
+        """Stop both streams. A refresh that is cut short changes no graph, and is made up for after the next start."""
         self._ticker.stop()
         self._intake.stop()
 

@@ -1,6 +1,8 @@
 """Column lineage and schema compatibility, on crawls whose answers are worked out by hand."""
 
 import json
+import random
+import re
 
 import pytest
 
@@ -119,6 +121,15 @@ STATEMENTS = {
 }
 
 
+def garbled(chance):
+    """One of the statements, corrupted on purpose: some tokens are dropped, and others put in."""
+    strays = [*"( ) ( ) [ ] , ; * . ' ` -- /* SELECT FROM WITH AS UNION JOIN".split(), "\x015\x01", ""]
+    tokens = re.findall(r"\w+|\S", chance.choice(list(STATEMENTS.values()))[0])
+    return "INSERT INTO result " + " ".join(
+        token if chance.random() < 0.85 else chance.choice(strays) for token in tokens
+    )
+
+
 def short(node_id):
     return node_id and node_id.split(":")[-1]
 
@@ -131,6 +142,7 @@ def traced(spark, tmp_path_factory):
         schema_version("hours-value", 1, avro(window_start="long", n="long")),
         flink("cut-off", "INSERT INTO result SELECT (id, (SELECT"),
         flink("unbalanced", "INSERT INTO result SELECT id)) FROM (SELECT * FROM ) x, ,"),
+        *(flink(f"garbled-{n}", garbled(random.Random(n))) for n in range(300)),
         flink("ddl", "CREATE TABLE orders_t (id BIGINT) WITH ('kafka.topic' = 'orders')"),
         flink("union", "INSERT INTO result SELECT outdated FROM orders"),
         *(flink(name, f"INSERT INTO result {sql}") for name, (sql, _) in STATEMENTS.items()),
