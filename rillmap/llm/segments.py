@@ -101,4 +101,7 @@ class SegmentMemo:
 def in_balanced_batches(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply a function to batches of texts that hold about equally many bytes."""
     parts = list(balanced_slices(byte_lengths(texts), LOOKUP_BYTES)) or [slice(0)]
-    return pa.concat_arrays([function(texts[part]) for part in parts])
+    results = pa.concat_arrays([function(texts[part]) for part in parts])
+    # A worker outlives its task, and would hold on to a hundred megabytes of freed buffers.
+    pa.default_memory_pool().release_unused()
+    return results
