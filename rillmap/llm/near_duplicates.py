@@ -7,18 +7,20 @@ No bucket is capped, and no pair ever leaves a task:
    all, are merged into a *circle*, so that their members are not compared once per band.
 3. A document follows the center of its main circle, its *leader*. A leader's followers are cut into bounded *blocks*,
    and each block is compared within itself and with the leader. For close copies this is linear, and settles all.
-4. In the circles that remain open, the members outside the largest connected class are screened against all members,
+4. A large circle that remains open, such as the pages of one template, sheds the members that have too many shingles of
+   their own to be linked with anyone.
+5. In the circles still open, the members outside the largest connected class are screened against all members,
    tile by tile, on their sketches alone. Only those that pass meet again with their full sets.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmap.llm.similar_sets import Similarity
+from rillmap.llm.similar_sets import Similarity, shingle_holders
 from rillmap.llm.tasks import map_batches, map_groups, utf8
 from rillmap.operators.graph.components import connected_components
-from rillmap.operators.relational import aggregate
-from rillmap.sources.scratch import saved
+from rillmap.operators.relational import aggregate, union_all
+from rillmap.sources.scratch import saved, saved_step
 
 # The documents on one side of a tile. A long document counts once for every so many shingles.
 BLOCK_DOCUMENTS = 256
@@ -56,7 +58,11 @@ def duplicate_groups(
     )
     within = saved(map_groups(_leader_tiles(suspects), "tile", similarity.verified, _VERIFIED, "follows", "root"))
     classes = within.where("tile = block").selectExpr("root AS doc", "block", "joined AS root")
-    sketched = _circle_tiles(circles, classes, block_documents).join(suspects.select("doc", "size", "registers"), "doc")
+    seats, measured = saved_step(_open_seats(circles.join(classes, "doc"), block_documents), most=F.max("minor"))
+    if (measured["most"] or 0) > 1:
+        hopeful = seats.join(_hopeless(seats.where("minor > 1"), suspects, similarity), ["center", "doc"], "anti")
+        seats = _open_seats(saved(hopeful.drop("largest", "major", "minor")), block_documents)
+    sketched = _circle_tiles(seats).join(suspects.select("doc", "size", "registers"), "doc")
     likely = map_groups(sketched, "tile", similarity.screened, "tile BIGINT, doc BIGINT, side BIGINT, root BIGINT")
     across = map_groups(likely.join(suspects, "doc"), "tile", similarity.verified, _VERIFIED, "root")
 
@@ -110,13 +116,11 @@ def _leader_tiles(suspects: DataFrame) -> DataFrame:
     return residents.unionByName(guests).selectExpr("*", "doc AS side", "doc AS root")
 
 
-def _circle_tiles(circles: DataFrame, classes: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles that cover the unsettled pairs of every circle.
+def _open_seats(seats: DataFrame, block_documents: int) -> DataFrame:
+    """The members of the circles that have unsettled pairs.
 
-    A circle is cut into sides: first the `minor` ones, then the `major` ones, which hold its largest class. Every
-    minor side meets every side, and major sides need not meet each other.
+    A circle is cut into sides: first the `minor` ones, then the `major` ones, which hold its `largest` class.
     """
-    seats = circles.join(classes, "doc")
     per_class = seats.groupBy("center", "root").agg(
         F.expr("sum(load) AS load"), F.expr("min(block) AS low"), F.expr("max(block) AS high")
     )
@@ -127,9 +131,33 @@ def _circle_tiles(circles: DataFrame, classes: DataFrame, block_documents: int)
         largest=F.expr("max_by(root, struct(load, root))"),
         major=F.ceil(F.max("load") / block_documents),
         minor=F.ceil((F.sum("load") - F.max("load")) / block_documents),
-    ).where("is_open")
+    )
+    return seats.join(unsettled.where("is_open").drop("is_open"), "center")
+
+
+def _hopeless(seats: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(center, doc)` for the members that cannot be linked within their circle.
+
+    At best, the circle's smallest member holds every shingle of a document that any other member holds.
+    """
+    sets = saved(suspects.join(seats, "doc", "semi").select("doc", "size", "shingles"))
+    holders = map_batches(sets, shingle_holders, "shingle BIGINT, doc BIGINT, holders BIGINT").groupBy("shingle")
+    own = holders.agg(F.expr("min(doc) AS doc"), F.expr("sum(holders) AS holders")).where("holders = 1")
+    # An id with several texts has no bound.
+    bounds = union_all([own.select("doc", "holders"), sets.select("doc", "size")]).groupBy("doc").agg(
+        F.expr("min(size) AS size"), F.expr("IF(count(size) = 1, min(size) - count(holders), NULL) AS shared")
+    )
+    members = saved(seats.select("center", "doc").join(bounds, "doc"))
+    may_link = f"coalesce(100 * shared >= {similarity.percent} * size, true)"
+    smallest = aggregate(members, ["center"], smallest=F.expr(f"min(IF({may_link}, size, NULL))"))
+    least_union = "size + greatest(smallest - shared, 0)"
+    return members.join(smallest, "center").where(f"100 * shared < {similarity.percent} * ({least_union})")
+
+
+def _circle_tiles(seats: DataFrame) -> DataFrame:
+    """Tiles in which every minor side meets every side. Major sides need not meet each other."""
     side = F.when(F.expr("root = largest"), F.col("minor") + _one_of("major")).otherwise(_one_of("minor"))
     opposite = F.explode(F.expr("sequence(0, IF(root = largest, minor, minor + major) - 1)"))
-    seated = seats.join(unsettled, "center").select("*", side.alias("side"), opposite.alias("opposite"))
+    seated = seats.select("*", side.alias("side"), opposite.alias("opposite"))
     tile = "xxhash64(center, least(side, opposite), greatest(side, opposite)) AS tile"
     return seated.selectExpr(tile, "doc", "IF(side = opposite, doc, side) AS side", "root")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from rillmap.llm import hyperminhash
 from rillmap.llm.arrays import (
     balanced_slices,
+    byte_lengths,
     list_sums,
     listed,
     owners_of,
@@ -23,7 +24,7 @@ from rillmap.llm.arrays import (
     scrambled,
     unpacked,
 )
-from rillmap.llm.tasks import Batches, by_bytes
+from rillmap.llm.tasks import BATCH_BYTES, Batches, by_bytes
 from rillmap.llm.words import Words, shingle_sets
 
 _PAIRS_AT_ONCE = 4096
@@ -112,3 +113,13 @@ class Similarity:
             estimates = hyperminhash.estimated_jaccard(registers[left], registers[right], sizes[left], sizes[right])
             is_likely = hyperminhash.may_reach(self.percent / 100, *estimates)
             yield left[is_likely], right[is_likely]
+
+
+def shingle_holders(batches: Batches) -> Batches:
+    """Partial counts of the documents that hold each shingle, with one of those documents."""
+    for batch in batches:
+        for part in balanced_slices(byte_lengths(batch["shingles"]), 4 * BATCH_BYTES):
+            shingles, bounds = unpacked(batch["shingles"][part], np.int64)
+            distinct, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
+            docs = batch["doc"][part].take(owners_of(bounds)[firsts])
+            yield pa.record_batch({"shingle": distinct, "doc": docs, "holders": holders})

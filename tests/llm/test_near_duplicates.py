@@ -104,7 +104,11 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_same_rows(kept.select("doc_id", "text"), {row for row, result in zip(rows, expected) if result[-1]})
 
 
-def test_the_work_on_a_large_group_of_near_copies_stays_in_proportion(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("own_words", "kept", "tiles_each"), [(1, 1, 2), (30, 3000, 3)], ids=["near copies", "one template"]
+)
+def test_the_work_on_a_large_bucket_stays_in_proportion(spark, monkeypatch, own_words, kept, tiles_each):
+    """Comparing all blocks with each other would put each document in 60 tiles."""
     chance, map_groups, tiles = random.Random(4), near_duplicates.map_groups, []
 
     def measured(rows, key, *arguments):
@@ -113,9 +117,9 @@ def test_the_work_on_a_large_group_of_near_copies_stays_in_proportion(spark, mon
 
     monkeypatch.setattr(near_duplicates, "map_groups", measured)
     base = prose(chance, 200)
-    groups = duplicate_groups(documents(spark, [edited(chance, base, 1) for _ in range(3000)]), block_documents=50)
-    assert groups.where("kept").count() == 1
-    assert max(tiles) < 100 and sum(tiles) < 2 * 3000
+    texts = [" ".join([base, *(f"{doc}-{n}" for n in range(own_words))]) for doc in range(3000)]
+    assert duplicate_groups(documents(spark, texts), block_documents=50).where("kept").count() == kept
+    assert max(tiles) < 100 and sum(tiles) < tiles_each * 3000
 
 
 @pytest.mark.parametrize("settings", [(0, 80), (5, 0), (5, 101)])
