@@ -36,13 +36,14 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
 def fractions_quoted(text: ColumnOrName) -> Column:
     """Turn the fractions of a JSON text into marked strings. Parsed as numbers, they would be rounded to doubles."""
     skipped = rf'(?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+'
-    return F.regexp_replace(text, rf"\G({skipped})({_FRACTION})(?!\s*+:)", f'$1"{_MARK}$2"')
+    quoting = F.regexp_replace(text, rf"\G({skipped})({_FRACTION})(?!\s*+:)", f'$1"{_MARK}$2"')
+    return F.call_function("if", F.rlike(text, F.lit(r"\d[.eE][-+\d]")), quoting, text)
 
 
 def fractions_unquoted(value: ColumnOrName) -> Column:
     """Undo `fractions_quoted` in a value that was parsed as text."""
     restored = F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")
-    return F.nvl2(F.nullif(F.instr(value, _MARK), F.lit(0)), restored, value)
+    return F.call_function("if", F.contains(value, F.lit(_MARK)), restored, value)
 
 
 def attribute(key: str, data_type: str = "STRING") -> Column:
