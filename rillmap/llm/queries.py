@@ -100,9 +100,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document without the runs of lines that repeat earlier ones."""
+    """Give every document without the lines that repeat earlier ones, however short they are."""
     docs = read_corpus_table(spark, folder, "documents")
-    return with_lines_deduplicated(docs.select("doc_id", "text"))
+    return with_lines_deduplicated(docs.select("doc_id", "text"), min_lines=1)
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,16 @@ import random
 from itertools import pairwise
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import deduplicate_lines
 from rillmap.llm.line_dedup import drop_repeated_lines, later_copies, with_lines_deduplicated
 from rillmap.llm.queries import line_deduplication
 from rillmap.llm.suffix_array import SuffixArray
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, write_tables
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -104,4 +106,15 @@ def test_the_query_is_right_on_a_sample_and_runs_no_python(spark, sample_folder,
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 5 and not any(word in plans for word in ("Python", "Arrow", "Pandas", "RDD"))
     rows = sorted((row["doc_id"], row["text"]) for row in sample_rows(sample_folder, "documents"))
-    assert_same_rows(result, by_running_set(rows, 2, 50))
+    assert_same_rows(result, by_running_set(rows, 1, None))
+
+
+def test_a_short_line_between_unique_neighbors_stays_only_where_it_first_occurs(spark, tmp_path):
+    # The texts are made up for the test: one short line is in nearly all of them, and another in just two.
+    texts = [*(f"above {n}\nShare this\nbelow {n}" for n in range(30)), "x\nfirst", "second\nx"]
+    kept = [texts[0], *(f"above {n}\nbelow {n}" for n in range(1, 30)), "x\nfirst", "second"]
+    folder = write_tables(tmp_path, documents=pa.table({"doc_id": range(len(texts)), "text": texts}))
+    expected = [(n, text, int(text != texts[n])) for n, text in enumerate(kept)]
+    assert_same_rows(line_deduplication(spark, folder), expected)
+    staged = deduplicate_lines(spark, documents(spark, [*texts, "Share this"]), folder)
+    assert_same_rows(staged, [(n, text, len(text)) for n, text in enumerate(kept)])
