@@ -4,20 +4,14 @@ from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillmap.operators.orders import HIGH_VALUE_PRICE, enriched_orders, high_value_orders, order_stats
 from rillmap.sources.tables import read_or_empty
-from rillmap.sources.versions import Table, Version
-from rillmap.streaming.sinks import append_batch, start_appending, start_batches, start_versions
+from rillmap.streaming.sinks import append_batch, start_appending, start_batches
 
 _PURCHASE = "product_name STRING, quantity INT, price DECIMAL(10, 2), order_status STRING"
-_STATS = Table(
-    "stats",
-    "order_status STRING, window_start TIMESTAMP, window_end TIMESTAMP, order_count BIGINT, total_quantity BIGINT",
-    keys=["order_status", "window_start", "window_end"],
-    totals=["sum(order_count) AS order_count", "sum(total_quantity) AS total_quantity"],
-)
 
 
 def start_enriched_orders(
@@ -51,10 +45,17 @@ def read_high_value_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_order_stats(orders: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
-    """Keep one row per status and minute up to date. The table is the only state, so an order counts however late."""
-    return start_versions(orders, lambda version, batch: version.add(_STATS, order_stats(batch)), folder, every)
+    """Append each batch's own totals per status and minute. No state is kept, so an order counts however late."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_batch(order_stats(batch), f"{folder}/stats", batch_id)
+
+    return start_batches(orders, process, folder, every)
 
 
 def read_order_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of `start_order_stats`."""
-    return Version(spark, folder).read(_STATS)
+    """One row per status and minute: the sum of what `start_order_stats` has written so far."""
+    schema = """order_status STRING, window_start TIMESTAMP, window_end TIMESTAMP, order_count BIGINT,
+        total_quantity BIGINT"""
+    minutes = read_or_empty(spark, f"{folder}/stats", schema).groupBy("order_status", "window_start", "window_end")
+    return minutes.agg(F.sum("order_count").alias("order_count"), F.sum("total_quantity").alias("total_quantity"))

@@ -3,26 +3,26 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillmap.operators.telemetry import COUNTERS, RESOURCE_KEY, hourly_throughput
-from rillmap.sources.versions import Table, Version
-from rillmap.streaming.sinks import start_versions
-
-_HOURS = Table(
-    "hours",
-    """cluster_id STRING, resource_type STRING, resource_key STRING, window_start TIMESTAMP,
-    received_bytes DOUBLE, sent_bytes DOUBLE, received_records DOUBLE, sent_records DOUBLE, active BOOLEAN""",
-    keys=[*RESOURCE_KEY, "window_start"],
-    totals=[*(f"sum({counter}) AS {counter}" for counter in COUNTERS), "bool_or(active) AS active"],
-)
+from rillmap.sources.tables import read_or_empty
+from rillmap.streaming.sinks import append_batch, start_batches
 
 
 def start_throughput(points: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
-    """Keep one row per resource and hour up to date. A batch writes only the totals of its own points."""
-    return start_versions(points, lambda version, batch: version.add(_HOURS, hourly_throughput(batch)), folder, every)
+    """Append each batch's own totals per resource and hour. No state is kept, so a point counts however late."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_batch(hourly_throughput(batch), f"{folder}/hours", batch_id)
+
+    return start_batches(points, process, folder, every)
 
 
 def read_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of `start_throughput`."""
-    return Version(spark, folder).read(_HOURS)
+    """One row per resource and hour: the sum of what `start_throughput` has written so far."""
+    schema = """cluster_id STRING, resource_type STRING, resource_key STRING, window_start TIMESTAMP,
+        received_bytes DOUBLE, sent_bytes DOUBLE, received_records DOUBLE, sent_records DOUBLE, active BOOLEAN"""
+    hours = read_or_empty(spark, f"{folder}/hours", schema).groupBy(*RESOURCE_KEY, "window_start")
+    return hours.agg(*(F.sum(counter).alias(counter) for counter in COUNTERS), F.bool_or("active").alias("active"))
