@@ -1,6 +1,7 @@
 """Encoding texts as SentencePiece ids and back, with a tokenizer that is rebuilt from the model file.
 
-The tokenizers library does the segmentation, on several threads. The sentencepiece library only checks it.
+The tokenizers library does the segmentation, on several threads. The sentencepiece library only checks it, on the
+uncut texts.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rillmap.llm import segments
-from rillmap.llm.arrays import balanced_slices, bounds_of, list_sums, listed, packed, unpacked
+from rillmap.llm.arrays import balanced_slices, bounds_of, listed, packed, unpacked
 from rillmap.llm.piece_model import SPACE_MARKER, Kind, PieceModel
 from rillmap.llm.tasks import map_values, utf8
 
@@ -51,12 +52,12 @@ class PieceCodec:
 
     def _encode_some(self, texts: pa.Array) -> pa.Array:
         parts, bounds = self._cut(texts, b" ")
-        part_ids, differs = self._memo.look_up(parts).flatten()
+        part_ids = self._memo.look_up(parts)
         ids = listed(part_ids.values, part_ids.offsets.to_numpy()[bounds])
         columns = {
             "token_ids": ids,
             "round_trip": pc.equal(self.decode(ids).cast(texts.type), texts),
-            "has_parity": list_sums(differs.to_numpy(), bounds) == 0,
+            "has_parity": pa.array(map(self._has_parity, texts, ids), pa.bool_()),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -64,8 +65,11 @@ class PieceCodec:
         """A segment's leading space is dropped, since the model puts its marker before every text."""
         texts = [part[1:] for part in parts]
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        differs = [int(one != other) for one, other in zip(ids, self._original.encode(texts, num_threads=1))]
-        return pa.StructArray.from_arrays([pa.array(ids, _IDS), pa.array(differs, pa.int8())], ["ids", "differs"])
+        return pa.array(ids, _IDS)
+
+    def _has_parity(self, text: pa.BinaryScalar, ids: pa.ListScalar) -> bool:
+        """The sentencepiece library gets the whole text, so that a cut which changes the ids shows too."""
+        return self._original.encode(text.as_py().decode(errors="replace")) == ids.values.to_numpy().tolist()
 
     def _decode_some(self, id_lists: pa.Array, lengths: np.ndarray) -> pa.Array:
         ids, bounds, size = id_lists.flatten().fill_null(-1).to_numpy(), bounds_of(lengths), len(self._is_spoken)
@@ -82,7 +86,7 @@ class PieceCodec:
 def with_pieces(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
     """Add `token_ids`, without begin or end ids, and two checks of every row.
 
-    `has_parity` tells whether the sentencepiece library gives the same ids for all its words, and `round_trip` whether
+    `has_parity` tells whether the sentencepiece library gives the same ids for the uncut text, and `round_trip` whether
     the ids decode to the very same text. With byte fallback and no normalization they do, unless the text holds the
     space marker itself, or bytes that are no valid UTF-8 and so count as U+FFFD.
     """

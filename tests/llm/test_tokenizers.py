@@ -110,6 +110,16 @@ def test_a_word_on_which_the_libraries_differ_marks_its_text(monkeypatch):
     assert encoded.field("has_parity").to_pylist() == [True, False, True]
 
 
+def test_a_cut_that_changes_the_ids_marks_its_text(monkeypatch):
+    # Without its guard, the text is cut behind a space marker, in the middle of a piece.
+    monkeypatch.setattr(segments, "_BEFORE_END_OF_WIDE_SPACE", ())
+    texts = ["a b", f"a{SPACE_MARKER} 1", ""]
+    ids, _, has_parity = PieceCodec(content_of(PIECE_MODEL)).encode(binary(texts)).flatten()
+    agrees = [one == library_encoder(PIECE_MODEL)(text) for one, text in zip(ids.to_pylist(), texts)]
+    assert agrees == [True, False, True]
+    assert has_parity.to_pylist() == agrees
+
+
 def test_odd_rows_are_encoded_and_restored(spark):
     texts, path = [*ODD_TEXTS, long_text(), "twice", "twice", f"a{SPACE_MARKER}b"], tokenizer_path(PIECE_MODEL)
     docs = documents(spark, texts, [None] * len(texts), clashing=True)
