@@ -1,16 +1,19 @@
 """How far a breaking schema change reaches, column by column."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmap.operators.analysis.column_lineage import column_lineage
 from rillmap.operators.analysis.schema_evolution import breaking_changes
 from rillmap.operators.graph.propagation import walk
-from rillmap.operators.relational import aggregate
+from rillmap.operators.relational import aggregate, union_all
 from rillmap.operators.skew import salted_left_join
 from rillmap.session import concurrently
 from rillmap.sources.scratch import saved
 
+_SOURCE = ["topic_id", "field_name"]
+_TARGET = ["target_id", "column_name"]
+
 
 def breaking_change_impact(crawl: DataFrame) -> DataFrame:
     """`(topic_id, field_name, target_id, column_name, version, hop, job_id)` per column that a broken field feeds.
@@ -22,30 +25,31 @@ def breaking_change_impact(crawl: DataFrame) -> DataFrame:
     links, changes = concurrently(
         crawl.sparkSession, lambda: saved(_links(crawl)), lambda: saved(breaking_changes(crawl).where("role = 'value'"))
     )
-    broken = saved(_broken_fields(changes, links).withColumn("seed", _column("topic_id", "field_name")))
-    reached = walk(links, broken.selectExpr("seed", "seed AS node")).withColumnRenamed("node", "tail")
-    last_links = salted_left_join(links.drop("topic_id", "field_name"), reached, "tail").where("head != seed")
-    nearest = aggregate(
-        last_links, ["seed", "target_id", "column_name"], way=F.expr("min(struct(hop + 1 AS hop, job_id))")
-    )
-    return nearest.join(broken, "seed").select("topic_id", "field_name", "target_id", "column_name", "version", "way.*")
-
-
-def _column(topic: str, name: str) -> Column:
-    return F.to_json(F.array(topic, name))
+    # The search runs on numbers, and leaves out the columns that no job reads, since those can only end a way.
+    fields = saved(_numbered_fields(changes, links))
+    onward = links.join(fields, _SOURCE).groupBy(*_SOURCE, "tail", *_TARGET).agg(F.min("job_id").alias("job_id"))
+    onward = saved(onward.drop(*_SOURCE))
+    arcs = onward.join(fields.select(*_SOURCE, "tail").toDF(*_TARGET, "head"), _TARGET)
+    broken = fields.where("version IS NOT NULL").withColumnRenamed("tail", "seed")
+    reached = walk(arcs, broken.selectExpr("seed", "seed AS node")).withColumnRenamed("node", "tail")
+    last_links = salted_left_join(onward, reached, "tail").where("seed IS NOT NULL")
+    nearest = aggregate(last_links, ["seed", *_TARGET], way=F.expr("min(struct(hop + 1 AS hop, job_id))"))
+    others = nearest.join(broken, "seed").where("topic_id != target_id OR field_name != column_name")
+    return others.select(*_SOURCE, *_TARGET, "version", "way.*")
 
 
 def _links(crawl: DataFrame) -> DataFrame:
     lineage = column_lineage(crawl).where("source_id IS NOT NULL AND target_id IS NOT NULL")
-    lineage = lineage.withColumnsRenamed({"source_id": "topic_id", "source_field": "field_name"})
-    links = aggregate(lineage, ["topic_id", "field_name", "target_id", "column_name"], job_id=F.min("job_id"))
-    return links.withColumns({"tail": _column("topic_id", "field_name"), "head": _column("target_id", "column_name")})
+    return lineage.selectExpr("source_id AS topic_id", "source_field AS field_name", *_TARGET, "job_id")
 
 
-def _broken_fields(changes: DataFrame, links: DataFrame) -> DataFrame:
+def _numbered_fields(changes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each field that is read or broken, with a number `tail` and the highest `version` that breaks it, if any."""
     named = changes.where("field_path != ''").selectExpr(
         "topic_id", "substring_index(field_path, '.', 1) AS field_name", "version"
     )
-    records = aggregate(changes.where("field_path = ''"), ["topic_id"], version=F.max("version"))
-    read_fields = links.select("topic_id", "field_name").distinct().join(records, "topic_id")
-    return aggregate(named.unionByName(read_fields), ["topic_id", "field_name"], version=F.max("version"))
+    records = aggregate(changes.where("field_path = ''"), ["topic_id"], record_version=F.max("version"))
+    fields = aggregate(union_all([named, links.select(_SOURCE)]), _SOURCE, version=F.max("version"))
+    return fields.join(records, "topic_id", "left").selectExpr(
+        *_SOURCE, "greatest(version, record_version) AS version", "monotonically_increasing_id() AS tail"
+    )

@@ -2,7 +2,8 @@
 
 Every query and every table in a statement is a *relation* with numbered columns. Stars are expanded to give each
 relation its columns, each name in a select list is joined to a column of an input, and those links are followed down to
-the tables. Stars and links are both followed by doubling, so n levels of nesting take about log n joins.
+the tables. Stars and links are both followed by doubling, so n levels of nesting take about log n joins. Only the
+statements that are nested so deep take part in them. Until the end, a statement goes by a number, `job`.
 
 Every table also has a column `*` that stands for all fields its schema does not list. Where the schema is known, that
 column is *hidden*: it is no output, but a name that nothing else explains still leads to it.
@@ -22,7 +23,8 @@ from rillmap.operators.relational import latest, union_all
 from rillmap.session import concurrently
 from rillmap.sources.scratch import saved, saved_step
 
-_SELECT = ["job_id", "select"]
+_SELECT = ["job", "select"]
+_OFFER = ["next", "offered_name", "source_id"]
 _IS_FLINK = "kind = 'flink_statement'"
 _IS_KSQL = "kind = 'ksql_query'"
 _WINDOW_COLUMNS = "array('window_start', 'window_end', 'window_time')"
@@ -58,14 +60,16 @@ def column_lineage(crawl: DataFrame) -> DataFrame:
     )
     columns = saved(_columns(items, inputs))
     origins = _origins(columns, items, inputs).where(F.col("relation") == OUTERMOST_QUERY)
-    outputs = columns.where(f"relation = {OUTERMOST_QUERY} AND position > 0").select("job_id", "position", "name")
-    traced = outputs.join(origins, ["job_id", "position"], "left").join(_has_open_star(outputs), "job_id")
+    outputs = columns.where(f"relation = {OUTERMOST_QUERY} AND position > 0").select("job", "position", "name")
+    has_open_star = F.expr("bool_or(name <=> '*') OVER (PARTITION BY job)")
+    traced = outputs.join(origins, ["job", "position"], "left").withColumn("has_open_star", has_open_star)
     # An unexpanded star stands for any number of columns, which leaves the positions in a column list unknown.
     listed_name = "IF(has_open_star, NULL, get(insert_columns, position - 1))"
-    named = targets.join(traced, "job_id", "left").withColumn(
+    named = targets.join(traced, "job", "left").withColumn(
         "column_name", F.expr(f"coalesce({listed_name}, name, 'EXPR$' || (position - 1))")
     )
-    return named.selectExpr(
+    lineage = named.selectExpr(
+        "job",
         "job_id",
         "target_id",
         "column_name",
@@ -75,20 +79,23 @@ def column_lineage(crawl: DataFrame) -> DataFrame:
                 WHEN is_computed THEN 'computed' WHEN lower(column_name) != lower(field) THEN 'renamed'
                 ELSE 'copied' END AS derivation""",
         "in_schema IS TRUE AS in_schema",
-    ).distinct()
+    )
+    return lineage.distinct().drop("job")
 
 
 def _statements(crawl: DataFrame) -> DataFrame:
     listings = union_all([sql_jobs.flink_jobs(crawl), sql_jobs.ksql_jobs(crawl)]).selectExpr(
         "job_id", "seq", "kind", "environment_id", "cluster_id", "sql_job.sql_text AS sql", "sql_job.sink_topics"
     )
-    return latest(listings, ["job_id"], "seq").withColumn("sql", select_lists.without_comments("sql"))
+    jobs = latest(listings, ["job_id"], "seq")
+    return jobs.withColumns({"job": F.monotonically_increasing_id(), "sql": select_lists.without_comments("sql")})
 
 
 def _targets(jobs: DataFrame, crawl: DataFrame) -> DataFrame:
     sinks = jobs.where(_IS_FLINK).withColumn("table_name", F.explode_outer(sql_text.written_tables("sql")))
     queries = jobs.where(_IS_KSQL).withColumn("topic_name", F.explode_outer(F.array_compact("sink_topics")))
     return union_all([sql_jobs.with_flink_topic(sinks, crawl), queries]).select(
+        "job",
         "job_id",
         platform_id("kafka_topic", "topic_name").alias("target_id"),
         select_lists.insert_columns("sql").alias("insert_columns"),
@@ -97,13 +104,13 @@ def _targets(jobs: DataFrame, crawl: DataFrame) -> DataFrame:
 
 def _with_relations(items: DataFrame) -> DataFrame:
     """The first select of a query names its columns, and so stands for it. A later one goes by its own number."""
-    is_first = F.col("select") == F.min("select").over(Window.partitionBy("job_id", "query"))
+    is_first = F.col("select") == F.min("select").over(Window.partitionBy("job", "query"))
     return items.withColumn("relation", F.when(is_first, F.col("query")).otherwise(F.col("select")))
 
 
 def _with_topics(inputs: DataFrame, jobs: DataFrame, crawl: DataFrame) -> DataFrame:
     """Add the relation that each input `reads`, and for a table its topic `source_id` and its `field_names`."""
-    inputs = saved(inputs.join(jobs.select("job_id", "kind", "environment_id", "cluster_id"), "job_id"))
+    inputs = saved(inputs.join(jobs.select("job", "kind", "environment_id", "cluster_id"), "job"))
     tables = inputs.where("subquery IS NULL AND written_name IS NOT NULL")
     of_flink = tables.where(_IS_FLINK).withColumn("table_name", sql_text.unqualified("written_name"))
     of_ksql = tables.where(_IS_KSQL).withColumn("table_name", sql_text.unquoted("written_name"))
@@ -118,16 +125,18 @@ def _with_topics(inputs: DataFrame, jobs: DataFrame, crawl: DataFrame) -> DataFr
 
 
 def _columns(items: DataFrame, inputs: DataFrame) -> DataFrame:
-    """`(job_id, relation, query, position, name, place)` for the columns of every select and table.
+    """`(job, relation, query, position, name, place, source_id, job_has_star)` per column of a select or table.
 
     `place` sorts a relation's columns. For one that a star brings in, it lists the item, the input, 0, and the column's
-    place in that input's relation; or 1 for a window column. Hidden columns have negative positions.
+    place in that input's relation; or 1 for a window column. Hidden columns have negative positions. Only a table's own
+    columns have a `source_id`.
     """
-    owner = ["job_id", "relation", "query"]
+    owner = ["job", "relation", "query"]
     fields = inputs.where("source_id IS NOT NULL").selectExpr(
-        "job_id",
+        "job",
         "reads AS relation",
         "reads AS query",
+        "source_id",
         "array_size(field_names) AS listed",
         "posexplode(coalesce(field_names, array()) || array('*')) AS (pos, name)",
     )
@@ -135,7 +144,7 @@ def _columns(items: DataFrame, inputs: DataFrame) -> DataFrame:
     starred = starred.withColumn("is_windowed", F.isnotnull("time_column"))
     windows = starred.where("is_windowed").selectExpr("*", f"posexplode({_WINDOW_COLUMNS}) AS (pos, name)")
     entries = [
-        fields.selectExpr(*owner, "array(pos) AS place", "name", "pos = listed AS is_hidden"),
+        fields.selectExpr(*owner, "array(pos) AS place", "name", "pos = listed AS is_hidden", "source_id"),
         items.where("star_of IS NULL").selectExpr(*owner, "array(part) AS place", "name"),
         starred.selectExpr(*owner, "array(part, input, 0) AS place", "reads AS next", "is_windowed"),
         windows.selectExpr(*owner, "array(part, input, 1, pos) AS place", "name"),
@@ -143,61 +152,75 @@ def _columns(items: DataFrame, inputs: DataFrame) -> DataFrame:
     is_window_column = f"array_contains({_WINDOW_COLUMNS}, lower(further.name))"
     expanded = _followed(
         union_all(entries).selectExpr("*", "relation AS node", "false AS is_replaced"),
-        keeps=[*owner, "node"],
+        keeps=[*owner, "node", "source_id"],
         place="place || further.place",
         is_windowed="is_windowed OR further.is_windowed",
         is_replaced=f"further.is_replaced OR is_windowed AND {is_window_column}",
     ).where("is_replaced IS NOT TRUE")
+    expanded = expanded.withColumn("job_has_star", F.expr("bool_or(size(place) > 1) OVER (PARTITION BY job)"))
     sign = F.expr("IF(is_hidden, -1, 1)")
-    position = sign * F.row_number().over(Window.partitionBy("job_id", "relation", sign).orderBy("place"))
-    return expanded.select(*owner, position.alias("position"), "name", "place")
+    position = sign * F.row_number().over(Window.partitionBy("job", "relation", sign).orderBy("place"))
+    return expanded.select(*owner, position.alias("position"), "name", "place", "source_id", "job_has_star")
 
 
 def _origins(columns: DataFrame, items: DataFrame, inputs: DataFrame) -> DataFrame:
-    """`(job_id, relation, position, source_id, field, in_schema, is_computed)`; `field` is null for an open star.
+    """`(job, relation, position, source_id, field, in_schema, is_computed)`; `field` is null for an open star.
 
     The selects of a union link from the same `node`, their query's column at that position.
     """
-    own = columns.selectExpr("*", "struct(query AS relation, position) AS node")
-    offered = columns.selectExpr(
-        "job_id",
+    own = columns.where("source_id IS NULL").selectExpr(
+        "* EXCEPT (source_id)", "struct(query AS relation, position) AS node"
+    )
+    offered = columns.where(F.col("query") != OUTERMOST_QUERY).selectExpr(
+        "job",
         "relation AS reads",
         "name AS offered_name",
         "place AS offered_place",
         "struct(relation, position) AS next",
-    )
-    tables = inputs.where("source_id IS NOT NULL").selectExpr("job_id", "reads AS relation", "source_id")
-    of_tables = own.join(tables, ["job_id", "relation"]).selectExpr(
-        "job_id", "node", "source_id", "nullif(name, '*') AS field", "name != '*' AS in_schema"
+        "source_id",
+        "job_has_star",
     )
 
     starred = own.selectExpr("*", "get(place, 1) AS input", "slice(place, 4, size(place)) AS offered_place")
-    starred = starred.join(inputs, ["job_id", "input"])
-    of_stars = starred.where("get(place, 2) = 0").join(offered, ["job_id", "reads", "offered_place"])
+    starred = starred.join(inputs.drop("source_id"), ["job", "input"])
+    of_stars = starred.where("get(place, 2) = 0").join(offered.where("job_has_star"), ["job", "reads", "offered_place"])
     windows = starred.where("get(place, 2) = 1").selectExpr("*", "array(name) AS path", "0 AS distance")
 
     expressions = items.where("star_of IS NULL").drop("query", "name")
-    listed = own.withColumn("part", F.get("place", 0)).join(expressions, ["job_id", "relation", "part"])
+    listed = own.withColumn("part", F.get("place", 0)).join(expressions, ["job", "relation", "part"])
     first_columns = "transform(subqueries, query -> struct(query AS relation, 1 AS position))"
-    of_subqueries = listed.selectExpr("job_id", "node", f"explode({first_columns}) AS next", "true AS is_computed")
+    of_subqueries = listed.selectExpr("job", "node", f"explode({first_columns}) AS next", "true AS is_computed")
     mentions = listed.selectExpr(*_SELECT, "node", "is_bare", "explode(paths) AS path")
     of_names = _resolved(union_all([mentions.join(_visible(items, inputs), _SELECT), windows]), offered)
 
-    links = union_all([of_tables, of_stars.select("job_id", "node", "next"), of_subqueries, of_names])
+    links = union_all([of_stars.select("job", "node", *_OFFER), of_subqueries, of_names])
     return _followed(
-        links.fillna({"is_computed": False}),
-        keeps=["job_id", "node"],
+        _ended_at_tables(links),
+        keeps=["job", "node"],
         field="coalesce(further.field, field)",
         is_computed="is_computed OR further.is_computed",
-    ).select("job_id", "node.*", "source_id", "field", "in_schema", "is_computed")
+    ).select("job", "node.*", "source_id", "field", "in_schema", "is_computed")
+
+
+def _ended_at_tables(links: DataFrame) -> DataFrame:
+    """A link to a table's column names its field at once, which leaves nothing to follow in a flat statement."""
+    return links.selectExpr(
+        "job",
+        "node",
+        "IF(source_id IS NULL, next, NULL) AS next",
+        "source_id",
+        "IF(source_id IS NULL OR offered_name = '*', field, coalesce(offered_name, field)) AS field",
+        "source_id IS NOT NULL AND offered_name != '*' AS in_schema",
+        "is_computed IS TRUE AS is_computed",
+    )
 
 
 def _visible(items: DataFrame, inputs: DataFrame) -> DataFrame:
     """The inputs that each select can name: its own, and at a `distance` those of the select lists around it."""
     selects = items.select(*_SELECT, "query").distinct()
-    hosts = items.selectExpr("job_id", "select AS next", "explode(subqueries) AS query")
+    hosts = items.selectExpr("job", "select AS next", "explode(subqueries) AS query")
     own = inputs.selectExpr(*_SELECT, "alias", "time_column", "reads", "0 AS distance")
-    enclosing = selects.join(hosts, ["job_id", "query"]).selectExpr(*_SELECT, "next", "1 AS distance")
+    enclosing = selects.join(hosts, ["job", "query"]).selectExpr(*_SELECT, "next", "1 AS distance")
     scopes = union_all([own, enclosing]).withColumn("node", F.col("select"))
     return _followed(scopes, keeps=[*_SELECT, "node"], distance="distance + further.distance").select(own.columns)
 
@@ -215,28 +238,34 @@ def _resolved(mentions: DataFrame, offered: DataFrame) -> DataFrame:
         f"time_column IS NOT NULL AND array_contains({_WINDOW_COLUMNS}, lower(written)) AS is_window",
         "IF(is_window, time_column, written) AS field",
     )
-    sought = mentions.withColumn("key", F.expr("explode(array(lower(field), '*'))"))
-    candidates = sought.join(offered.withColumn("key", F.lower("offered_name")), ["job_id", "reads", "key"])
+    # Names meet columns in a window rather than a join, so that one shuffle by job serves both matching and ranking.
+    offers = offered.where("offered_name IS NOT NULL").select("job", "reads", F.struct(*_OFFER).alias("offer"))
+    keys = F.expr("explode(IF(offer IS NULL, array(lower(field), '*'), array(lower(offer.offered_name))))")
+    both = union_all([mentions, offers]).repartition("job").withColumn("key", keys)
+    matches = F.collect_list("offer").over(Window.partitionBy("job", "reads", "key"))
+    sought = both.withColumn("matches", matches).where("offer IS NULL")
+    candidates = sought.select(*mentions.columns, "key", F.inline("matches"))
     rank = F.rank().over(Window.partitionBy(*_SELECT, "node", "path").orderBy(*map(F.expr, _DRAWBACKS)))
     is_computed = "NOT is_bare OR is_window OR size(path) > 1 + int(is_qualified) AS is_computed"
     best = candidates.withColumn("rank", rank).where("rank = 1")
-    return best.selectExpr("job_id", "node", "next", "field", is_computed)
+    return best.selectExpr("job", "node", *_OFFER, "field", is_computed)
 
 
 def _followed(rows: DataFrame, keeps: Sequence[str], **combined: str) -> DataFrame:
     """Replace each row that points to a `next` node of its job by that node's rows, until no such row is left.
 
     The result `keeps` some columns of the row, and takes the others from the `further` row, unless they are `combined`.
+    A job is set aside as soon as none of its rows points on, so that it is not written again for deeper ones.
     """
     sources = {name: f"`{name}`" if name in keeps else f"further.{name}" for name in rows.columns} | combined
     values = [f"{source} AS `{name}`" for name, source in sources.items()]
+    is_finished = F.count("next").over(Window.partitionBy("job")) == 0
+    finished = []
     while True:
-        rows, measured = saved_step(rows, open=F.count("next"))
+        step, measured = saved_step(rows.withColumn("is_finished", is_finished), open=F.count("next"))
+        finished.append(step.where("is_finished").drop("is_finished"))
         if not measured["open"]:
-            return rows
-        further = rows.select("job_id", F.col("node").alias("next"), F.struct("*").alias("further"))
-        rows = rows.where("next IS NULL").union(rows.join(further, ["job_id", "next"]).selectExpr(*values).distinct())
-
-
-def _has_open_star(outputs: DataFrame) -> DataFrame:
-    return outputs.groupBy("job_id").agg(F.expr("bool_or(name <=> '*') AS has_open_star"))
+            return union_all(finished)
+        rows = step.where("NOT is_finished").drop("is_finished")
+        further = rows.select("job", F.col("node").alias("next"), F.struct("*").alias("further"))
+        rows = rows.where("next IS NULL").union(rows.join(further, ["job", "next"]).selectExpr(*values).distinct())

@@ -20,43 +20,46 @@ OUTERMOST_QUERY = -1
 # The words at which a clause ends. Conditions need none, since only the beginning of an input is read.
 _CLAUSES = ("WITH", "SELECT", "FROM", "BY", "UNION", "EXCEPT", "INTERSECT", ";")
 
+# As rows of tokens, a statement takes many times the room of its text, and a task sorts them all.
+SQL_BYTES_PER_TASK = 2**21
+
 
 @dataclass(frozen=True)
 class Outline:
-    """`parts(job_id, query, select, clause, part, text, ends_at, query_ends_at)`: the clauses, cut at commas."""
+    """`parts(job, query, select, clause, part, text, ends_at, query_ends_at)`: the clauses, cut at commas."""
 
     parts: DataFrame
 
     @classmethod
     def of(cls, statements: DataFrame) -> "Outline":
-        """Take apart `statements(job_id, sql)`, which are `without_comments`."""
+        """Take apart `statements(job, sql)`, which are `without_comments`."""
         in_query = _so_far("query")
         is_keyword = F.col("is_outside") & F.col("word").isin(*_CLAUSES)
         is_separator = is_keyword | (F.col("is_outside") & F.col("word").isin(",", "JOIN"))
         tokens = _tokens_by_query(statements).select(
-            "job_id",
+            "job",
             "query",
             "pos",
             F.when(~is_separator, F.col("token")).alias("token"),
             _last(is_keyword & (F.col("word") == "SELECT"), F.col("pos"), in_query).alias("select"),
             _last(is_keyword, F.col("word"), in_query).alias("clause"),
             _last(is_separator, F.col("pos"), in_query).alias("part"),
-            F.max("pos").over(Window.partitionBy("job_id", "query")).alias("query_ends_at"),
+            F.max("pos").over(Window.partitionBy("job", "query")).alias("query_ends_at"),
         )
-        parts = tokens.groupBy("job_id", "query", "select", "clause", "part", "query_ends_at").agg(
+        parts = tokens.groupBy("job", "query", "select", "clause", "part", "query_ends_at").agg(
             F.expr("array_join(sort_array(collect_list(struct(pos, token))).token, '') AS text"),
             F.max("pos").alias("ends_at"),
         )
         return cls(saved(_with_bare_queries_as_selects(parts)))
 
     def items(self) -> DataFrame:
-        """`(job_id, query, select, part, star_of, name, is_bare, paths, subqueries)` for each item of a select list.
+        """`(job, query, select, part, star_of, name, is_bare, paths, subqueries)` for each item of a select list.
 
         `name` is the alias, or the column that the item consists of. `paths` are the dotted names in the item.
         """
         listed = self.parts.where("clause = 'SELECT' AND text != ''")
         item = F.struct(*(value.alias(name) for name, value in select_lists.item_parts("text").items()))
-        items = with_parsed(listed, "item", item).select("job_id", "query", "select", "part", "item.*")
+        items = with_parsed(listed, "item", item).select("job", "query", "select", "part", "item.*")
         last, before = "try_element_at(terms, -1)", "try_element_at(terms, -2)"
         is_implied = f"alias IS NULL AND size({last}.path) = 1 AND {before}.ends_operand"
         items = items.withColumns(
@@ -74,21 +77,21 @@ class Outline:
         )
 
     def inputs(self) -> DataFrame:
-        """`(job_id, select, input, alias, subquery, written_name, time_column)`. A CTE counts as its subquery.
+        """`(job, select, input, alias, subquery, written_name, time_column)`. A CTE counts as its subquery.
 
         A CTE is known from its end to the end of the query that defines it, and the nearest one hides all others.
         """
         inputs = self.parts.where("clause = 'FROM'").withColumns(select_lists.input_parts("text"))
         definitions = self.parts.where("clause = 'WITH'").select(
-            "job_id",
+            "job",
             F.lower(select_lists.defined_name("text")).alias("known_as"),
             F.struct("ends_at", "query_ends_at", select_lists.subquery_in("text").alias("query")).alias("definition"),
         )
-        definitions = definitions.groupBy("job_id", "known_as").agg(F.collect_list("definition").alias("definitions"))
+        definitions = definitions.groupBy("job", "known_as").agg(F.collect_list("definition").alias("definitions"))
         named = inputs.withColumn("known_as", F.lower(sql_text.unquoted("written_name")))
         nearest = "array_max(filter(definitions, cte -> part BETWEEN cte.ends_at AND cte.query_ends_at)).query"
-        return named.join(definitions, ["job_id", "known_as"], "left").select(
-            "job_id",
+        return named.join(definitions, ["job", "known_as"], "left").select(
+            "job",
             "select",
             F.col("part").alias("input"),
             F.lower(F.coalesce("alias", sql_text.unqualified("written_name"))).alias("alias"),
@@ -98,17 +101,22 @@ class Outline:
         )
 
 
+def _dealt_out(statements: DataFrame) -> DataFrame:
+    """Partition by the length of the SQL. Adaptive execution would go by its compressed size, and overfill tasks."""
+    size = statements.agg(F.sum(F.octet_length("sql"))).first()[0] or 0
+    cores = statements.sparkSession.sparkContext.defaultParallelism
+    return statements.repartition(max(cores, size // SQL_BYTES_PER_TASK + 1), "job")
+
+
 def _tokens_by_query(statements: DataFrame) -> DataFrame:
     """Each token with its innermost `query`, and whether it `is_outside` all further brackets.
 
     To the query around it, a subquery is a single placeholder token.
     """
-    tokens = statements.repartition("job_id").select(
-        "job_id", F.posexplode(select_lists.tokens("sql")).alias("pos", "token")
-    )
+    tokens = _dealt_out(statements).select("job", F.posexplode(select_lists.tokens("sql")).alias("pos", "token"))
     tokens = tokens.withColumn("word", F.upper(F.regexp_extract("token", r"(?U)\S+", 0)))
     tokens = tokens.selectExpr("*", "word IN ('(', '[') AS opens", "word IN (')', ']') AS closes")
-    following = F.lead("word", default="").over(Window.partitionBy("job_id").orderBy("pos"))
+    following = F.lead("word", default="").over(Window.partitionBy("job").orderBy("pos"))
     # Both brackets of a pair lie on the level of what they enclose.
     level = F.sum(F.expr("int(opens) - int(closes)")).over(_so_far()) + F.expr("int(closes)")
     tokens = tokens.withColumns({"level": level, "opens_query": F.col("opens") & following.isin("SELECT", "WITH")})
@@ -120,7 +128,7 @@ def _tokens_by_query(statements: DataFrame) -> DataFrame:
     opening = _last(F.col("opens_query"), F.col("pos"), _so_far("nesting"))
     placeholder = select_lists.placeholder(F.col("bracket.pos"))
     return tokens.select(
-        "job_id",
+        "job",
         "pos",
         "word",
         "opens_query",
@@ -139,11 +147,11 @@ def _with_bare_queries_as_selects(parts: DataFrame) -> DataFrame:
         record(select="ends_at", clause=F.lit(word), part="ends_at", text=text) for word, text in clauses.items()
     )
     rows = F.when(is_bare, F.array(*spelled)).otherwise(F.array(F.struct("select", "clause", "part", "text")))
-    return parts.select("job_id", "query", "ends_at", "query_ends_at", F.inline(rows))
+    return parts.select("job", "query", "ends_at", "query_ends_at", F.inline(rows))
 
 
 def _so_far(*within: str) -> WindowSpec:
-    return Window.partitionBy("job_id", *within).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    return Window.partitionBy("job", *within).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _last(condition: Column, value: Column, window: WindowSpec) -> Column:

@@ -1,4 +1,4 @@
-"""On graphs where many origins meet, the rows that a query saves stay in proportion to its input and its result."""
+"""Where many origins meet or SQL is nested deep, the rows that a query saves are in proportion to input and result."""
 
 from pathlib import Path
 
@@ -9,7 +9,7 @@ from rillmap.queries import all_queries
 from rillmap.sources.scratch import shared_folder
 from tests.brute_force import ANSWERS, Estate
 from tests.comparison import assert_same_rows
-from tests.landing import edge, land, node
+from tests.landing import avro, edge, flink, land, node, schema_version
 
 ORIGINS = [f"origin-{n}" for n in range(1500)]
 
@@ -48,3 +48,21 @@ def test_no_pairs_are_listed_on_the_way(spark, tmp_path, query, shape):
     assert_same_rows(all_queries()[query](spark, folder), expected)
     saved_rows = sum(pq.read_metadata(path).num_rows for path in set(scratch.rglob("*.parquet")) - earlier)
     assert 0 < saved_rows < 10 * (len(nodes) + len(pairs) + len(expected))
+
+
+def test_flat_statements_are_not_saved_again_for_a_deeply_nested_one(spark, tmp_path):
+    fields, readers = {f"f{n}": "int" for n in range(20)}, [f"flat{n}" for n in range(150)]
+    crawl = [
+        schema_version("a-value", 1, avro(**fields)),
+        schema_version("a-value", 2, avro(**fields | {"f0": "string"})),
+        flink("deep", "INSERT INTO deep SELECT * FROM " + "(SELECT * FROM " * 20 + "(SELECT f0 FROM flat0" + ")" * 21),
+        *(flink(name, f"INSERT INTO {name} SELECT {', '.join(fields)} FROM a") for name in readers),
+    ]
+    topic, job = "confluent:kafka_topic:env-a:", "confluent:flink_job:env-a:"
+    hops = dict.fromkeys(readers, 1) | {"deep": 2}
+    expected = [(topic + "a", "f0", topic + name, "f0", 2, hop, job + name) for name, hop in hops.items()]
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.parquet"))
+    assert_same_rows(all_queries()["breaking_change_impact"](spark, land(tmp_path, crawl_items=crawl)), expected)
+    saved_rows = sum(pq.read_metadata(path).num_rows for path in set(scratch.rglob("*.parquet")) - earlier)
+    assert 0 < saved_rows < 15 * len(fields) * len(readers)
