publish_event_pairs: read the graph less often and cut facets once

Symptom: Writing event pairs scanned the nodes four times and the edges twice, reshuffled the same datasets and lists, and cut every dataset's facets at least twice.
Evidence: On 0.02 GB (295,395 nodes, 318,785 edges) it read 2,081,388 rows through 16 exchanges; two stages spent 36 task seconds on a pushed-down filter that repeated the facet cut.
Fix: Links and schemas share one pass over each table, a job is grouped with its datasets in one shuffle, unlinked datasets skip that shuffle, and pairs are not tested for datasets again. The events are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1521 -> 1293 s, shuffle 2.42 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.77 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 336 -> 213 MB; at 6 GB of input CPU 6254 -> 4718 s, shuffle 14.44 -> 8.29 GB, spill 0.00 -> 0.01 GB, read 23.36 -> 22.60 GB, longest task 43 -> 47 s, peak JVM execution memory of a task 403 -> 361 MB; with hot keys, at 1 GB of input CPU 1735 -> 1356 s, shuffle 2.42 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.77 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 336 -> 213 MB.

@@ -10,12 +10,20 @@ from rillmap.operators.relational import earliest
 from rillmap.sources.documents import with_parsed
 
 
-def linked_schemas(graph: Graph) -> DataFrame:
-    """The `has_schema` edges that lead to a node with fields, each with those `fields(name, type, description)`."""
-    scope = graph_scope(graph.nodes)
+def with_fields(nodes: DataFrame) -> DataFrame:
+    """Add the `fields(name, type, description)` that each node lists in its attributes."""
     listed_fields = attribute("fields", "ARRAY<STRING>")
     fields = F.transform(objects_in(listed_fields, "name STRING, type STRING, description STRING, doc STRING"), _field)
-    schemas = with_parsed(graph.nodes, "fields", fields).where("size(fields) > 0")
+    return with_parsed(nodes, "fields", fields)
+
+
+def linked_schemas(graph: Graph, parsed_nodes: DataFrame | None = None) -> DataFrame:
+    """The `has_schema` edges that lead to a node with fields, each with those `fields`.
+
+    A caller that already has the nodes `with_fields` can pass them as `parsed_nodes`.
+    """
+    scope = graph_scope(graph.nodes)
+    schemas = (with_fields(graph.nodes) if parsed_nodes is None else parsed_nodes).where("size(fields) > 0")
     links = graph.edges.where("edge_type = 'has_schema'")
     return links.join(schemas.selectExpr(*scope, "node_id AS dst_id", "fields"), [*scope, "dst_id"])
 

@@ -55,45 +55,54 @@ def entities(nodes: DataFrame) -> DataFrame:
     return nodes_of_type(nodes, *DATASET_TYPES, *JOB_TYPES).withColumns({"entity": entity, "namespace": namespace})
 
 
-def described_entities(graph: Graph, producer: str = PRODUCER) -> DataFrame:
-    """`entities` with their `facets` as JSON, and with `facet_names`, `field_count` and `partition_count`."""
+def described_entities(graph: Graph, producer: str = PRODUCER, parsed_nodes: DataFrame | None = None) -> DataFrame:
+    """`entities` with their `facets` as JSON, and with `facet_names`, `field_count` and `partition_count`.
+
+    `parsed_nodes` is passed on to `linked_schemas`.
+    """
     keys = [*graph_scope(graph.nodes), "node_id"]
+    # Lists do not shrink by being collected early, so one shuffle by node serves both the grouping and the join.
     schemas = aggregate(
-        linked_schemas(graph).withColumnRenamed("src_id", "node_id"),
+        linked_schemas(graph, parsed_nodes).withColumnRenamed("src_id", "node_id").repartition(*keys),
         keys,
         field_count=F.sum(F.size("fields")),
         fields=F.expr("flatten(sort_array(collect_list(struct(seq, dst_id, fields))).fields)"),
     )
-    partitions = first_attribute("partitions", "partitions_count").try_cast("int")
-    counts = {
-        "field_count": F.expr("IF(entity = 'dataset', int(coalesce(field_count, 0)), NULL)"),
-        "partition_count": F.when(F.col("node_type") == "kafka_topic", partitions),
-    }
+    field_count = F.expr("IF(entity = 'dataset', int(coalesce(field_count, 0)), NULL)")
     names, facets = [], {}
     for name, (applies, members) in _facets().items():
         header = {"_producer": F.lit(producer), "_schemaURL": F.lit(_FACET_SCHEMAS.get(name, _CUSTOM_FACET_SCHEMA))}
         names.append(F.when(applies, name))
         facets[name] = F.when(applies, record(**header, **members))
-    counted = entities(graph.nodes).join(schemas, keys, "left").withColumns(counts)
+    # The few attributes in use are read before the join, which then need not shuffle all the others.
+    details = _details()
+    detailed = entities(graph.nodes).withColumns(details)
+    counted = detailed.join(schemas, keys, "left").withColumn("field_count", field_count)
     return counted.withColumns(
         {"facet_names": sorted_set(F.array(*names)), "facets": F.nullif(json_object(**facets), F.lit("{}"))}
-    )
+    ).drop(*details.keys() - {"partition_count"})
+
+
+def _details() -> dict[str, Column]:
+    """The attributes that facets show, each for the node types that show it."""
+    node_type = F.col("node_type")
+    is_topic, is_connector = node_type == "kafka_topic", node_type == "connector"
+    return {
+        "partition_count": F.when(is_topic, first_attribute("partitions", "partitions_count").try_cast("int")),
+        "replication_factor": F.when(is_topic, attribute("replication_factor").try_cast("int")),
+        "connector_class": F.when(is_connector, first_attribute("connector.class", "connector_class")),
+        "connector_type": F.when(is_connector, first_attribute("connector_type", "direction")),
+        "sql_text": F.when(node_type.isin(*SQL_JOB_TYPES), first_attribute("query", "sql")),
+    }
 
 
 def _facets() -> dict[str, tuple[Column, dict]]:
     """Per facet: which nodes have it, and its members."""
-    node_type, sql = F.col("node_type"), first_attribute("query", "sql")
+    node_type, sql = F.col("node_type"), F.col("sql_text")
     place = {"cluster_id": "cluster_id", "environment_id": "environment_id"}
     fields = F.expr("transform(fields, f -> struct(coalesce(f.name, '') AS name, f.type, f.description))")
-    topic = {
-        "partitions": "partition_count",
-        "replication_factor": attribute("replication_factor").try_cast("int"),
-        "tags": listed("tags"),
-    }
-    connector = {
-        "connector_class": first_attribute("connector.class", "connector_class"),
-        "connector_type": first_attribute("connector_type", "direction"),
-    }
+    topic = {"partitions": "partition_count", "replication_factor": "replication_factor", "tags": listed("tags")}
+    connector = {"connector_class": "connector_class", "connector_type": "connector_type"}
     return {
         "schema": (F.col("field_count") > 0, {"fields": fields}),
         "dataSource": ((F.col("entity") == "dataset") & is_filled("url"), {"name": "display_name", "uri": "url"}),

@@ -78,9 +78,13 @@ def publish_process_patches(graph: Graph, catalog_items: DataFrame, output: str)
     return replace_files(assets.process_patches(graph.nodes, catalog_items), f"{output}/patches")
 
 
-def write_events(events: DataFrame, output: str) -> int:
-    """Replace `events` with a line of JSON per event that has datasets, be it from a graph or from the event log."""
-    return replace_files(with_datasets(events).select(wire_payload()), f"{output}/events", "text")
+def write_events(events: DataFrame, output: str, all_have_datasets: bool = False) -> int:
+    """Replace `events` with a line of JSON per event that has datasets, be it from a graph or from the event log.
+
+    `all_have_datasets` spares that test, for which Spark computes the lists of datasets a second time.
+    """
+    kept = events if all_have_datasets else with_datasets(events)
+    return replace_files(kept.select(wire_payload()), f"{output}/events", "text")
 
 
 def google_events(graph: Graph, as_of: datetime) -> DataFrame:
@@ -131,7 +135,8 @@ def publish_event_pairs(
 ) -> Report:
     """Replace `events` with a START and a COMPLETE per run, for catalogs that insist on both."""
     report = Report("event_pairs")
-    report.count(events=write_events(event_pairs(graph_events(graph, as_of), allowed), output))
+    pairs = event_pairs(graph_events(graph, as_of), allowed)
+    report.count(events=write_events(pairs, output, all_have_datasets=True))
     return report
 
 
