@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from rillmap import Graph
 from rillmap.operators.openlineage.from_graph import graph_events
+from rillmap.operators.publish import assets
 from rillmap.plans import publish
 from rillmap.sources.graph_store import read_graph
+from rillmap.sources.landed import read_table
 from tests.comparison import assert_same_rows
 from tests.landing import AS_OF, edge, graph_of, node
 
@@ -22,6 +24,10 @@ def steps(plans, pattern):
     return sum(bool(re.search(pattern, line)) for plan in plans for line in plan.splitlines())
 
 
+def named(node_id, node_type, name):
+    return node(name, node_type) | {"node_id": node_id}
+
+
 @pytest.fixture
 def plans(spark, many_partitions, monkeypatch):
     """The physical plan of everything that the test checkpoints or writes."""
@@ -49,9 +55,6 @@ def test_event_pairs_scan_the_edges_once_and_cut_the_facets_once(spark, odd_fold
 
 @pytest.mark.usefixtures("many_partitions")
 def test_events_of_null_repeated_and_dangling_ids(spark):
-    def named(node_id, node_type, name):
-        return node(name, node_type) | {"node_id": node_id}
-
     nodes = [
         *(named("job", "connector", name) for name in ("job-1", "job-2")),
         *(named("in", "kafka_topic", name) for name in ("in-1", "in-2")),
@@ -93,3 +96,34 @@ def test_any_node_with_fields_is_a_schema_but_only_in_its_own_graph(spark):
         for row in events.selectExpr("graph_id", "job_name", "inline(inputs || outputs)").collect()
     }
     assert found == {("wired", "j"): ["s", "j", "s"], ("bare", "_identity_t"): []}
+
+
+def test_finished_google_entries_are_shuffled_once(spark, odd_folder, output, plans):
+    graph = read_graph(spark, odd_folder)
+    report = publish.publish_google_lineage(graph, read_table(spark, odd_folder, "catalog_items"), output, AS_OF)
+    assert not report.errors
+    assert steps(plans, "Exchange .*(entry_id|bucket)") == 1
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_entries_of_null_repeated_and_colliding_ids_survive_a_rerun(spark, output):
+    nodes = [
+        *[named("t", "kafka_topic", "a b")] * 2,
+        named("s", "kafka_topic", "A_B"),
+        named("t", "connector", "twin"),
+        named(None, "kafka_topic", "no-id") | {"attributes": '{"description": "Its own"}'},
+        node("no-name", qualified_name=None),
+        node("no-cluster", cluster_id=""),
+        node("schema", "schema", {"fields": [{"name": "f"}]}),
+    ]
+    entries = assets.catalog_entries(graph_of(spark, nodes, [edge("t", "schema", "has_schema")]))
+    expected = [
+        ("lkc-core1-a_b", "t", "Kafka topic on cluster lkc-core1", '{"fields":[{"name":"f"}]}'),
+        ("connector-lkc-core1-twin", "t", "Kafka connector on cluster lkc-core1", '{"fields":[{"name":"f"}]}'),
+        ("lkc-core1-no-id", None, "Its own", "{}"),
+    ]
+    assert publish.publish_catalog_entries(entries.limit(0), output) == 0
+    for _ in range(2):
+        assert publish.publish_catalog_entries(entries, f"{output}/full") == 3
+        stored = spark.read.parquet(f"{output}/full/entries")
+        assert_same_rows(stored.select("entry_id", "node_id", "description", "aspect"), expected)
