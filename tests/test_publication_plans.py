@@ -10,10 +10,11 @@ from rillmap import Graph
 from rillmap.operators.openlineage.from_graph import graph_events
 from rillmap.operators.publish import assets
 from rillmap.plans import publish
+from rillmap.queries import publication
 from rillmap.sources.graph_store import read_graph
 from rillmap.sources.landed import read_table
 from tests.comparison import assert_same_rows
-from tests.landing import AS_OF, edge, graph_of, node
+from tests.landing import AS_OF, edge, graph_of, land, node
 
 
 def plan_of(rows):
@@ -127,3 +128,35 @@ def test_entries_of_null_repeated_and_colliding_ids_survive_a_rerun(spark, outpu
         assert publish.publish_catalog_entries(entries, f"{output}/full") == 3
         stored = spark.read.parquet(f"{output}/full/entries")
         assert_same_rows(stored.select("entry_id", "node_id", "description", "aspect"), expected)
+
+
+def test_datazone_assets_are_built_once_for_the_upsert_and_the_result(spark, odd_folder, plans):
+    result = publication.publish_datazone_lineage(spark, odd_folder)
+    assert steps([plan_of(result)], "Exchange|FileScan") == 0
+    assert sum("Schema fields:" in plan for plan in plans) == 1
+
+
+def test_datazone_gives_every_topic_and_stores_one_per_external_id(spark, tmp_path, output, monkeypatch):
+    nodes = [
+        *(named(node_id, "kafka_topic", "shared") for node_id in ("a", "b", "b", None)),
+        node("no-name", qualified_name=None),
+        node("no-cluster", cluster_id=""),
+        node("schema", "schema", {"fields": [{"name": "f"}]}),
+    ]
+    folder = land(tmp_path, graph_nodes=nodes, graph_edges=[edge(end, "schema", "has_schema") for end in ("a", None)])
+    monkeypatch.setattr(publication, "scratch_folder", lambda *_: output)
+    result = publication.publish_datazone_lineage(spark, folder)
+    assert_same_rows(result.select("node_id", "field_count"), [("a", 1), ("b", 0), ("b", 0), (None, 0)])
+    stored = spark.read.parquet(f"{output}/assets")
+    assert_same_rows(stored.select("external_id", "node_id"), [("kafka:lkc-core1.shared", "b")])
+
+
+def test_shared_assets_that_fail_do_not_stop_the_datazone_events(spark, odd_folder, output, monkeypatch):
+    def fail(_):
+        raise OSError("interrupted by the test")
+
+    monkeypatch.setattr(assets, "datazone_assets", fail)
+    monkeypatch.setattr(publication, "scratch_folder", lambda *_: output)
+    with pytest.raises(OSError):
+        publication.publish_datazone_lineage(spark, odd_folder)
+    assert not spark.read.text(f"{output}/events").isEmpty()
